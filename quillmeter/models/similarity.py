@@ -1,0 +1,62 @@
+"""Documents that are alike in wording, and words that are alike in use."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quillmeter.graphs.edges import undirected_edges
+from quillmeter.operators.counts import word_counts, word_pairs
+from quillmeter.operators.documents import weighted_postings
+from quillmeter.operators.neighbours import nearest_neighbours
+from quillmeter.operators.skew import join_group_figures
+from quillmeter.scratch import materialize
+
+# Raising context counts to this power keeps rare contexts from dominating a word vector.
+CONTEXT_SMOOTHING = 0.75
+
+
+def similar_documents(corpus: DataFrame, k: int = 5, quality: float = 0.9) -> DataFrame:
+    """For each `document`, up to `k` neighbours with the cosine `similarity` of their TF-IDF."""
+    vectors = (
+        weighted_postings(corpus)
+        .where(F.col("weight") > 0)
+        .withColumnsRenamed({"document": "item", "word": "feature"})
+    )
+    return nearest_neighbours(vectors, k, quality).select(
+        F.col("item").alias("document"), "neighbour", "similarity"
+    )
+
+
+def word_vectors(corpus: DataFrame, min_total: int = 20, reach: int = 2) -> DataFrame:
+    """A sparse vector for each word seen `min_total` times: rows of `word`, `context`, `weight`.
+
+    The contexts are the frequent words at most `reach` words away. A weight is their positive
+    pointwise mutual information with smoothed context counts, the matrix that skip-gram training
+    factorizes (Levy, Goldberg and Dagan, 2015). It needs counts only, and no model in one place.
+    """
+    frequent = materialize(
+        word_counts(corpus).where(F.col("total") >= min_total).select("word"), "frequent_words"
+    )
+    pairs = undirected_edges(word_pairs(corpus, reach), "first_word", "second_word")
+    together = materialize(
+        pairs.toDF("word", "context", "together")
+        .join(frequent, "word", "left_semi")
+        .join(frequent.toDF("context"), "context", "left_semi"),
+        "contexts",
+    )
+    margins = materialize(
+        together.groupBy("word").agg(F.count("*").alias("size"), F.sum("together").alias("margin")),
+        "margins",
+    )
+    for side in ("word", "context"):
+        figures = margins.toDF(side, "size", f"{side}_margin")
+        together = join_group_figures(together, figures, side, "size").drop("size")
+    smoothed_total = margins.agg(F.sum(F.col("margin") ** CONTEXT_SMOOTHING)).scalar()
+    expected = F.col("word_margin") * F.col("context_margin") ** CONTEXT_SMOOTHING / smoothed_total
+    weight = F.log(F.col("together") / expected)
+    return together.select("word", "context", weight.alias("weight")).where(F.col("weight") > 0)
+
+
+def similar_words(vectors: DataFrame, k: int = 5, quality: float = 0.8) -> DataFrame:
+    """For each `word` of `word_vectors`, its `k` closest words by `place` and cosine."""
+    neighbours = nearest_neighbours(vectors.toDF("item", "feature", "weight"), k, quality)
+    return neighbours.select(F.col("item").alias("word"), "place", "neighbour", "similarity")
