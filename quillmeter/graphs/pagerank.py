@@ -1,14 +1,18 @@
 """Weighted PageRank, iterated until every single score is within a stated relative error."""
 
 import math
+from collections.abc import Callable
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillmeter.operators.skew import join_group_figures
 from quillmeter.scratch import checkpoint, materialize
+from quillmeter.session import iteration_settings, shuffle_partitions
 
-STEPS_PER_CHECKPOINT = 12
+STEPS_PER_PLAN = 5
+STEPS_PER_CHECK = 10
+MIN_EDGES_PER_TASK = 50_000
 
 
 def pagerank(
@@ -21,75 +25,84 @@ def pagerank(
     fraction `tolerance` of its limit. Say `symmetric` if every edge has an equal reverse edge;
     that allows steps which converge several times faster.
     """
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = edges.sparkSession
     edges = materialize(edges, "edges")
-    nodes = materialize(_nodes(edges, partitions), "nodes")
+    edge_count = edges.count()
+    partitions = min(edge_count // MIN_EDGES_PER_TASK + 1, shuffle_partitions(spark))
+    nodes = materialize(_nodes(edges, edges_per_shard=edge_count // (2 * partitions) + 1), "nodes")
+    described = nodes.drop("shards")
     node_count, total_weight, most_shards = nodes.agg(
         F.count("*"), F.sum("in_weight"), F.max("shards")
     ).first()
     if node_count == 0:
-        return nodes.drop("shards", "in_edges").withColumn("score", F.lit(0.0))
+        return described.withColumn("score", F.lit(0.0))
 
     # The links stay where they are, and only the scores travel. Should an executor be lost, its
     # links are rebuilt from the stored edges.
-    keys = ["node", "shard"] if most_shards > 1 else ["node"]
-    links = _links(edges, nodes).repartition(partitions, *keys).persist()
+    id_of = _numbering(nodes, node_count)
+    keys = ["id", "shard"] if most_shards > 1 else ["id"]
+    links = _links(edges, nodes, id_of).repartition(partitions, *keys)
     start = 1 - damping + damping * node_count * F.col("in_weight") / total_weight
-    scores = nodes.select("node", "shards", start.alias("score"))
+    scores = nodes.select(id_of("node").alias("id"), "shards", "out_weight", start.alias("score"))
 
     # A change that is small relative to every score can add up for only so many further steps,
     # until damping has shrunk all the mass there is below the smallest score.
     horizon = math.log(node_count / (1 - damping), 1 / damping) + 1 / (1 - damping)
     allowed_change = tolerance / (2 * horizon)
     change = 1.0
-    try:
-        while change > allowed_change:
-            for stride in _strides(allowed_change / change, damping, symmetric):
-                scores = _step(scores, links, keys, damping, stride)
-            scores, change, mass = _rescaled(checkpoint(scores), node_count, damping)
-    finally:
-        links.unpersist()
-    final = scores.select("node", (F.col("score") / mass).alias("score"))
-    return nodes.drop("shards", "in_edges").join(final, "node")
-
-
-def _nodes(edges: DataFrame, partitions: int) -> DataFrame:
-    """The degrees of each node, and the `shards` it needs to keep within half a partition."""
+    step = _stepper(links, keys, damping)
+    with iteration_settings(spark, partitions):
+        links.persist()
+        try:
+            while change > allowed_change:
+                strides = _strides(allowed_change / change, damping, symmetric)
+                for first in range(0, len(strides), STEPS_PER_PLAN):
+                    scores = checkpoint(reduce(step, strides[first : first + STEPS_PER_PLAN], scores))
+                scores, change, mass = _rescaled(scores, node_count, damping)
+        finally:
+            links.unpersist()
+    final = scores.select("id", (F.col("score") / mass).alias("score"))
+    return described.withColumn("id", id_of("node")).join(final, "id").drop("id")
+
+
+def _nodes(edges: DataFrame, edges_per_shard: int) -> DataFrame:
+    """The degrees of each node, and the number of `shards` that its edges fill."""
     ends = edges.select("weight", F.posexplode(F.array("source", "target")).alias("end", "node"))
     leaves = F.col("end") == 0
-    all_edges = edges.agg(F.count("*")).scalar()
     return (
         ends.groupBy("node")
         .agg(
             F.count_if(leaves).alias("out_edges"),
-            F.count_if(~leaves).alias("in_edges"),
             F.sum(F.when(leaves, F.col("weight")).otherwise(0)).alias("out_weight"),
             F.sum(F.when(~leaves, F.col("weight")).otherwise(0)).alias("in_weight"),
         )
-        .withColumn("shards", F.ceil(F.col("out_edges") * 2 * partitions / all_edges))
+        .withColumn("shards", F.ceil(F.col("out_edges") / edges_per_shard))
     )
 
 
-def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The `share` of its score that a `node` passes to a `target`.
+def _numbering(nodes: DataFrame, node_count: int) -> Callable[[str], Column]:
+    """A hash that gives every node a number of its own. Steps join numbers faster than names."""
+    seed = 0
+    while nodes.select(F.xxhash64(F.lit(seed), "node")).distinct().count() < node_count:
+        seed += 1
+    return partial(F.xxhash64, F.lit(seed))
 
-    Each node also has a link to itself without a share. It keeps the node in every step and
+
+def _links(edges: DataFrame, nodes: DataFrame, id_of: Callable[[str], Column]) -> DataFrame:
+    """The edges from an `id` to a `target`, those of a hub dealt out over its shards.
+
+    Each node also has a link to itself without a weight. It keeps the node in every step and
     brings its old score along, which saves a second join.
     """
-    senders = nodes.select(F.col("node").alias("source"), "out_edges", "out_weight", "shards")
-    passing = join_group_figures(edges, senders, "source", "out_edges").select(
-        F.col("source").alias("node"),
-        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-        "target",
-        (F.col("weight") / F.col("out_weight")).alias("share"),
-    )
-    keeping = nodes.select(
-        "node",
-        F.lit(0).alias("shard"),
-        F.col("node").alias("target"),
-        F.col("shards").alias("own_shards"),
+    # A hub has over half a partition's worth of edges, so there are fewer than two per partition.
+    hubs = nodes.where(F.col("shards") > 1).select(F.col("node").alias("source"), "shards")
+    passing = edges.join(F.broadcast(hubs), "source", "left").select(
+        id_of("source").alias("id"),
+        F.pmod(id_of("target"), F.coalesce("shards", F.lit(1))).alias("shard"),
+        id_of("target").alias("target"),
+        "weight",
     )
-    return passing.unionByName(keeping, allowMissingColumns=True)
+    return passing.union(nodes.select(id_of("node"), F.lit(0), id_of("node"), F.lit(None)))
 
 
 def _strides(reduction: float, damping: float, symmetric: bool) -> list[float]:
@@ -100,31 +113,34 @@ def _strides(reduction: float, damping: float, symmetric: bool) -> list[float]:
     its change is what gets measured.
     """
     rate = (1 - math.sqrt(1 - damping**2)) / damping if symmetric else damping
-    steps = min(math.ceil(math.log(reduction / 2, rate)), STEPS_PER_CHECKPOINT)
+    steps = min(math.ceil(math.log(reduction / 2, rate)), STEPS_PER_CHECK)
     if not symmetric:
         return [1.0] * steps
     roots = [damping * math.cos((step + 0.5) * math.pi / steps) for step in range(steps)]
     return [*(1 / (1 - root) for root in reversed(roots)), 1.0]
 
 
-def _step(
-    scores: DataFrame, links: DataFrame, keys: list[str], damping: float, stride: float
-) -> DataFrame:
-    if "shard" in keys:
-        last_shard = F.greatest(F.col("shards") - 1, F.lit(0))
-        scores = scores.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard)))
-    old = F.sum(F.when(F.col("share").isNull(), F.col("score")))
-    inflow = F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0))
-    change = 1 - damping + damping * inflow - old
-    return (
-        links.join(scores.hint("shuffle_hash"), keys)
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.max("own_shards").alias("shards"),
-            (old + stride * change).alias("score"),
-            change.alias("change"),
-        )
+def _stepper(links: DataFrame, keys: list[str], damping: float) -> Callable:
+    """A function that takes scores one step of a given stride along `links`."""
+    own_shards, own_out_weight, own_score = (
+        F.max(F.when(F.col("weight").isNull(), F.col(name))).alias(name)
+        for name in ("shards", "out_weight", "score")
     )
+    inflow = F.sum(F.try_divide(F.col("score") * F.col("weight"), "out_weight"))
+    change = (1 - damping + damping * F.coalesce(inflow, F.lit(0.0)) - own_score).alias("change")
+    every_shard = F.explode(F.sequence(F.lit(0), F.greatest(F.col("shards") - 1, F.lit(0))))
+    receiver = F.col("target").alias("id")
+
+    def step(scores: DataFrame, stride: float) -> DataFrame:
+        if "shard" in keys:
+            scores = scores.withColumn("shard", every_shard)
+        return (
+            links.join(scores.hint("shuffle_hash"), keys)
+            .groupBy(receiver)
+            .agg(own_shards, own_out_weight, (own_score + stride * change).alias("score"), change)
+        )
+
+    return step
 
 
 def _rescaled(scores: DataFrame, node_count: int, damping: float) -> tuple[DataFrame, float, float]:

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillmeter.scratch import checkpoint, materialize
+from quillmeter.session import shuffle_partitions
+
+MAX_BROADCAST_EDGES = 1_000_000
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -15,14 +18,19 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.where(F.col("source") != F.col("target")), "edges")
     # Weight and hops are packed into one integer, so that a plain minimum prefers fewer hops.
-    radix = edges.count() + 1
+    edge_count = edges.count()
+    radix = edge_count + 1
     steps = edges.select("source", "target", (F.col("weight") * radix + 1).alias("cost"))
     onward = steps.toDF("via", "target", "onward_cost")
+    if edge_count <= MAX_BROADCAST_EDGES:
+        onward = F.broadcast(onward)
 
     best = improved = steps
     while not improved.isEmpty():
+        # Few paths turn into many extensions, so they are spread however small they are.
         extended = (
             improved.withColumnRenamed("target", "via")
+            .repartition(shuffle_partitions(edges.sparkSession), "source")
             .join(onward, "via")
             .where(F.col("source") != F.col("target"))
             .select("source", "target", (F.col("cost") + F.col("onward_cost")).alias("cost"))

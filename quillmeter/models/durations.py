@@ -3,13 +3,12 @@
 import math
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillmeter.functions.times import midnight_of, weekday_of
-from quillmeter.models.linear import category, train_and_store
+from quillmeter.models.linear import apply_stored_model, train_and_store
 from quillmeter.operators.trips import pickup_time, plausible_trips
 
 PRIOR_SECONDS_PER_MILE = 300
@@ -19,11 +18,11 @@ SHRINKAGE = 0.0005
 def _features() -> dict[str, Column]:
     is_weekend = weekday_of(F.col("pickup_second")) > 5
     return {
-        "hour": category(F.col("pickup_hour")),
-        "weekend_hour": category(F.when(is_weekend, F.col("pickup_hour"))),
-        "distance_band": category(F.floor(F.log("trip_distance") * 4)),
-        "origin": category(F.col("pulocationid")),
-        "destination": category(F.col("dolocationid")),
+        "hour": F.col("pickup_hour"),
+        "weekend_hour": F.when(is_weekend, F.col("pickup_hour")),
+        "distance_band": F.floor(F.log("trip_distance") * 4),
+        "origin": F.col("pulocationid"),
+        "destination": F.col("dolocationid"),
     }
 
 
@@ -50,15 +49,11 @@ def train_duration_model(raw: DataFrame, before: date, path: str) -> None:
 def predict_durations(raw: DataFrame, since: date, path: str) -> DataFrame:
     """The plausible trips picked up `since` a day, with the stored model's `predicted_seconds`."""
     trips = plausible_trips(raw).where(F.col("pickup_second") >= midnight_of(since))
-    return (
-        PipelineModel.load(path)
-        .transform(trips.withColumns(_features()))
-        .select(
-            pickup_time(),
-            "pulocationid",
-            "dolocationid",
-            "trip_distance",
-            "duration_seconds",
-            (F.exp("prediction") * F.col("trip_distance")).alias("predicted_seconds"),
-        )
+    return apply_stored_model(trips, _features(), path).select(
+        pickup_time(),
+        "pulocationid",
+        "dolocationid",
+        "trip_distance",
+        "duration_seconds",
+        (F.exp("prediction") * F.col("trip_distance")).alias("predicted_seconds"),
     )

@@ -1,44 +1,37 @@
 """The training routine that the linear trip models share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillmeter.scratch import materialize
 
-UNKNOWN = "unknown"
 
-
-def category(value: Column) -> Column:
-    """A value as a category; nulls and empty texts form one as well."""
-    return F.coalesce(F.nullif(value.cast("string"), F.lit("")), F.lit(UNKNOWN))
+def _traits(names: Sequence[str]) -> Column:
+    """A row's categories as texts such as 'hour=18'. A null is a category too: the bare name."""
+    return F.array(*[F.concat_ws("=", F.lit(name), name) for name in names])
 
 
 def train_and_store(
     cells: DataFrame, categories: Sequence[str], learner: Estimator, prior: Sequence[float], path: str
 ) -> None:
-    """Fit `learner` to cells of `categories`, `label` and `weight`, and store the model at `path`.
+    """Fit `learner` to cells of `categories`, `label` and `weight`; store the model at a new `path`.
 
-    A category that training never saw has no effect on a prediction. The labels in `prior` count
-    as one trip each, of which nothing else is known; they decide while there is no history.
+    Every category gets a coefficient. The labels in `prior` count as one trip each, of which
+    nothing else is known; they decide while there is no history.
     """
     smoothing = cells.sparkSession.range(1, numPartitions=1).select(
-        *[F.lit(UNKNOWN).alias(name) for name in categories],
-        F.explode(F.lit(list(prior))).alias("label"),
-        F.lit(1).alias("weight"),
-    )
-    indexes = [f"{name}_index" for name in categories]
-    flags = [f"{name}_flags" for name in categories]
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCols=list(categories), outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=flags),
-            VectorAssembler(inputCols=flags, outputCol="features"),
-            learner,
-        ]
+        F.array(*map(F.lit, categories)), F.explode(F.lit(list(prior))), F.lit(1)
     )
-    model = pipeline.fit(materialize(cells.unionByName(smoothing), "training_cells"))
-    model.write().save(path)
+    examples = cells.select(_traits(categories).alias("traits"), "label", "weight").union(smoothing)
+    pipeline = Pipeline(stages=[CountVectorizer(inputCol="traits", outputCol="features"), learner])
+    pipeline.fit(materialize(examples, "training_cells")).write().save(path)
+
+
+def apply_stored_model(rows: DataFrame, categories: Mapping[str, Column], path: str) -> DataFrame:
+    """Add the predictions of the model at `path`. A category that it never saw has no effect."""
+    described = rows.withColumns(dict(categories)).withColumn("traits", _traits(list(categories)))
+    return PipelineModel.load(path).transform(described)

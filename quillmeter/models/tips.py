@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quillmeter.functions.amounts import is_positive
 from quillmeter.functions.times import midnight_of
-from quillmeter.models.linear import category, train_and_store
+from quillmeter.models.linear import apply_stored_model, train_and_store
 from quillmeter.operators.trips import CARD_PAYMENT, pickup_time, valid_trips
 
 SHRINKAGE = 0.005
@@ -20,12 +19,12 @@ def _features() -> dict[str, Column]:
     """Neither the tip nor the total, which contains it, is among them."""
     pace = (F.col("dropoff_second") - F.col("pickup_second")) / F.col("trip_distance")
     return {
-        "area": category(F.concat_ws("/", "borough", "service_zone")),
-        "hour": category(F.col("pickup_hour")),
-        "vendor": category(F.col("vendorid")),
-        "tariff": category(F.col("ratecodeid")),
-        "distance_band": category(F.floor(F.log("trip_distance"))),
-        "pace_band": category(F.floor(F.log(pace) * 3)),
+        "area": F.concat_ws("/", "borough", "service_zone"),
+        "hour": F.col("pickup_hour"),
+        "vendor": F.col("vendorid"),
+        "tariff": F.col("ratecodeid"),
+        "distance_band": F.floor(F.log("trip_distance")),
+        "pace_band": F.floor(F.log(pace) * 3),
     }
 
 
@@ -35,7 +34,7 @@ def _card_trips(raw: DataFrame, zones: DataFrame) -> DataFrame:
         valid_trips(raw)
         .where((F.col("payment_type") == CARD_PAYMENT) & F.col("tip_amount").isNotNull())
         .join(areas, "pulocationid", "left")
-        .withColumns({**_features(), "tipped": is_positive("tip_amount")})
+        .withColumn("tipped", is_positive("tip_amount"))
     )
 
 
@@ -45,6 +44,7 @@ def train_tip_model(raw: DataFrame, zones: DataFrame, before: date, path: str) -
     cells = (
         _card_trips(raw, zones)
         .where(F.col("pickup_second") < midnight_of(before))
+        .withColumns(_features())
         .groupBy(*features, F.col("tipped").cast("double").alias("label"))
         .agg(F.count("*").alias("weight"))
     )
@@ -55,14 +55,10 @@ def train_tip_model(raw: DataFrame, zones: DataFrame, before: date, path: str) -
 def predict_tips(raw: DataFrame, zones: DataFrame, since: date, path: str) -> DataFrame:
     """The card trips picked up `since` a day, with the stored model's `probability` of a tip."""
     trips = _card_trips(raw, zones).where(F.col("pickup_second") >= midnight_of(since))
-    return (
-        PipelineModel.load(path)
-        .transform(trips)
-        .select(
-            pickup_time(),
-            "pulocationid",
-            "dolocationid",
-            "tipped",
-            vector_to_array("probability")[1].alias("probability"),
-        )
+    return apply_stored_model(trips, _features(), path).select(
+        pickup_time(),
+        "pulocationid",
+        "dolocationid",
+        "tipped",
+        vector_to_array(F.col("probability"))[1].alias("probability"),
     )

@@ -1,71 +1,74 @@
 """Topics discovered from word counts alone, by latent semantic analysis and k-means.
 
-Files come as postings: rows of `file_path`, `word` and `occurrences`. Words are hashed into a
-fixed number of buckets, which bounds both a file's vector and the model, whatever the vocabulary.
+Files come as postings: rows of `file_path`, `word` and `occurrences`.
 """
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillmeter.models.embedding import bucket_of, embed
 from quillmeter.operators.ranking import top_per_group
+from quillmeter.operators.skew import join_group_figures
 from quillmeter.scratch import materialize
 
-BUCKETS = 1 << 16
 # Words in fewer files than this say nothing about what files have in common.
 MIN_FILES = 3
-# Spare directions and repeated passes make randomized subspace iteration accurate
-# (Halko, Martinsson and Tropp, 2011).
-SPARE_DIRECTIONS = 10
-PASSES = 3
 
 
 def assign_topics(file_postings: DataFrame, k: int = 6, seed: int = 1) -> DataFrame:
-    """Each `file_path` with its `word_count` and its `topic`, from 1 to `k`."""
-    bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int").alias("bucket")
+    """Each `file_path` with its `word_count`, `distinct_words` and `topic`, from 1 to `k`.
+
+    A file that has only rare words cannot be placed, and goes to the first topic.
+    """
     files = materialize(
-        file_postings.groupBy("file_path", bucket)
-        .agg(F.sum("occurrences").alias("occurrences"))
-        .groupBy("file_path")
-        .agg(
-            F.sum("occurrences").alias("word_count"),
-            F.collect_list(F.struct("bucket", "occurrences")).alias("entries"),
+        file_postings.groupBy("file_path").agg(
+            F.sum("occurrences").alias("word_count"), F.count("*").alias("distinct_words")
         ),
-        "file_vectors",
+        "files",
+    )
+    points = embed(_weights(file_postings, files.count()), k, seed).select(
+        F.col("item").alias("file_path"), array_to_vector("position").alias("features")
     )
-    file_count = files.count()
-    if file_count <= 1:
-        return files.select("file_path", "word_count", F.lit(1).alias("topic"))
+    if points.isEmpty():
+        return files.withColumn("topic", F.lit(1))
+    clusters = KMeans(k=k, seed=seed, tol=0.01).fit(points).transform(points)
+    topic = F.coalesce("prediction", F.lit(0)) + 1
+    return materialize(
+        files.join(clusters, "file_path", "left").select(*files.columns, topic.alias("topic")),
+        "topics",
+    )
+
 
-    rarity = _rarity(files, file_count)
-    directions = np.random.default_rng(seed).standard_normal((BUCKETS, k + SPARE_DIRECTIONS))
-    for _ in range(PASSES):
-        directions = _sharpened(files, rarity, directions)
-    located = materialize(_located(files, rarity, directions[:, :k]), "file_positions")
-    points = located.withColumn("features", array_to_vector("position"))
+def _weights(file_postings: DataFrame, file_count: int) -> DataFrame:
+    """The TF-IDF matrix of the files, with the occurrences damped by a logarithm."""
+    rarity = (
+        file_postings.groupBy(bucket_of("word"))
+        .count()
+        .where(F.col("count") >= MIN_FILES)
+        .select("bucket", F.log1p(file_count / F.col("count")).alias("rarity"))
+    )
     return (
-        KMeans(k=k, seed=seed, tol=1e-3)
-        .fit(points)
-        .transform(points)
-        .select("file_path", "word_count", (F.col("prediction") + 1).alias("topic"))
+        file_postings.select(F.col("file_path").alias("item"), bucket_of("word"), "occurrences")
+        .join(F.broadcast(rarity), "bucket")
+        .groupBy("item", "bucket")
+        .agg(F.sum(F.log1p("occurrences") * F.col("rarity")).alias("weight"))
     )
 
 
 def describe_topics(file_postings: DataFrame, topics: DataFrame, words: int = 10) -> DataFrame:
     """Each `topic` with its `topic_words`: those it uses most beyond their share in all files."""
-    usage = materialize(
-        file_postings.join(topics, "file_path")
+    usage = (
+        join_group_figures(file_postings, topics, "file_path", "distinct_words")
         .groupBy("topic", "word")
-        .agg(F.sum("occurrences").alias("uses")),
-        "topic_usage",
+        .agg(F.sum("occurrences").alias("uses"))
+        .withColumn("word_uses", F.sum("uses").over(Window.partitionBy("word")))
     )
-    for key in ("topic", "word"):
-        usage = usage.join(usage.groupBy(key).agg(F.sum("uses").alias(f"{key}_uses")), key)
+    sizes = topics.groupBy("topic").agg(F.sum("word_count").alias("topic_uses"))
     all_uses = topics.agg(F.sum("word_count")).scalar()
     lift = (F.col("uses") / F.col("topic_uses")) * (all_uses / F.col("word_uses"))
-    scored = usage.withColumn("score", F.col("uses") * F.log(lift))
+    scored = usage.join(F.broadcast(sizes), "topic").withColumn("score", F.col("uses") * F.log(lift))
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return (
         top_per_group(scored, ["topic"], [F.desc("score"), "word"], words)
@@ -85,78 +88,3 @@ def topic_purity(topics: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.max("count").alias("agreeing"), F.sum("count").alias("entries"))
         .agg((F.sum("agreeing") / F.sum("entries")).alias("purity"))
     )
-
-
-def _by_bucket(rows: DataFrame) -> np.ndarray:
-    """Rows of a `bucket` and some numbers as a matrix; there are at most `BUCKETS` of them."""
-    table = rows.toArrow()
-    matrix = np.zeros((BUCKETS, table.num_columns - 1))
-    matrix[table["bucket"].to_numpy()] = np.column_stack(table.columns[1:])
-    return matrix
-
-
-def _rarity(files: DataFrame, file_count: int) -> np.ndarray:
-    """The inverse document frequency of each bucket, and zero for those that are too rare."""
-    spread = files.select(F.explode("entries.bucket").alias("bucket")).groupBy("bucket").count()
-    weights = spread.where(F.col("count") >= min(MIN_FILES, file_count // 2)).select(
-        "bucket", F.log((file_count + 1) / F.col("count"))
-    )
-    return _by_bucket(weights)[:, 0]
-
-
-def _projector(files: DataFrame, rarity: np.ndarray, directions: np.ndarray):
-    """A function from an Arrow batch of files to their TF-IDF entries and their projections."""
-    model = files.sparkSession.sparkContext.broadcast((rarity, np.ascontiguousarray(directions.T)))
-
-    def project(batch):
-        weight_of, axes = model.value
-        entries = batch["entries"].flatten()
-        owners = batch["entries"].value_parent_indices().to_numpy()
-        buckets = entries.field("bucket").to_numpy()
-        weights = np.log1p(entries.field("occurrences").to_numpy()) * weight_of[buckets]
-        owners, buckets, weights = (values[weights > 0] for values in (owners, buckets, weights))
-        weights = weights / np.sqrt(np.bincount(owners, weights**2))[owners]
-        positions = [np.bincount(owners, weights * axis[buckets], len(batch)) for axis in axes]
-        return owners, buckets, weights, np.array(positions, dtype=float)
-
-    return project
-
-
-def _sharpened(files: DataFrame, rarity: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """One pass over the files that turns `directions` towards those in which files differ most."""
-    project = _projector(files, rarity, directions)
-    shape = directions.T.shape
-    names = [f"axis_{axis}" for axis in range(shape[0])]
-
-    def multiply(batches):
-        import pyarrow
-
-        sums = np.zeros(shape)
-        for batch in batches:
-            owners, buckets, weights, positions = project(batch)
-            for total, position in zip(sums, positions):
-                total += np.bincount(buckets, weights * position[owners], len(total))
-        used = np.flatnonzero(sums.any(axis=0))
-        yield pyarrow.record_batch([used, *sums[:, used]], ["bucket", *names])
-
-    schema = ", ".join(["bucket long", *[f"{name} double" for name in names]])
-    product = files.select("entries").mapInArrow(multiply, schema).groupBy("bucket").sum(*names)
-    return np.linalg.svd(_by_bucket(product), full_matrices=False).U
-
-
-def _located(files: DataFrame, rarity: np.ndarray, directions: np.ndarray) -> DataFrame:
-    """Each file's `position` along `directions`, scaled to length one."""
-    project = _projector(files, rarity, directions)
-
-    def locate(batches):
-        import pyarrow
-
-        for batch in batches:
-            positions = project(batch)[-1]
-            lengths = np.linalg.norm(positions, axis=0)
-            scaled = positions / np.where(lengths > 0, lengths, 1.0)
-            yield batch.drop_columns("entries").append_column(
-                "position", pyarrow.array(scaled.T.tolist())
-            )
-
-    return files.mapInArrow(locate, "file_path string, word_count long, position array<double>")

@@ -17,13 +17,22 @@ def most_frequent_first() -> list[Column]:
     return [F.desc("total"), F.asc("word")]
 
 
+def _chunk_counts(corpus: DataFrame) -> DataFrame:
+    """The `count` of each `chunk` of text between spaces.
+
+    A space ends a word under every tokenizer, and cutting at spaces is far cheaper than tokenizing.
+    Chunks repeat so much that tokenizing each only once makes a count about three times faster.
+    """
+    return corpus.select(F.explode(F.split("line", " ")).alias("chunk")).groupBy("chunk").count()
+
+
 def word_counts(corpus: DataFrame, tokenizer: str = "folded") -> DataFrame:
-    """The `total` of each `word`. Works on streams as well.
+    """The `total` of each `word`.
 
     Every task counts its own lines first, so it shuffles one row even for the commonest word.
     """
-    occurrences = corpus.select(each_word("line", tokenizer))
-    return occurrences.groupBy("word").agg(F.count("*").alias("total"))
+    readings = _chunk_counts(corpus).select(each_word("chunk", tokenizer), "count")
+    return readings.groupBy("word").agg(F.sum("count").alias("total"))
 
 
 def tokenized_lines(corpus: DataFrame) -> DataFrame:
@@ -35,14 +44,17 @@ def tokenized_lines(corpus: DataFrame) -> DataFrame:
 
 def compare_tokenizers(corpus: DataFrame) -> DataFrame:
     """Each word's total under every tokenizer, and whether they `agree`, from a single scan."""
-    readings = corpus.select(
-        F.posexplode(F.array(*[words("line", name) for name in TOKENIZERS])).alias("way", "words")
-    )
-    totals = [f"{name}_total" for name in TOKENIZERS]
+    every_way = F.array(*[words("chunk", name) for name in TOKENIZERS])
+    totals = {
+        f"{name}_total": F.sum(F.when(F.col("way") == way, F.col("count")).otherwise(0))
+        for way, name in enumerate(TOKENIZERS)
+    }
     return (
-        readings.select("way", F.explode("words").alias("word"))
+        _chunk_counts(corpus)
+        .select(F.posexplode(every_way).alias("way", "words"), "count")
+        .select("way", F.explode("words").alias("word"), "count")
         .groupBy("word")
-        .agg(*[F.count_if(F.col("way") == way).alias(total) for way, total in enumerate(totals)])
+        .agg(*[total.alias(name) for name, total in totals.items()])
         .withColumn("agree", F.least(*totals) == F.greatest(*totals))
     )
 

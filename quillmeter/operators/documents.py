@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillmeter.operators.index import postings, with_document_count
+from quillmeter.operators.neighbours import nearest_neighbours
 from quillmeter.operators.ranking import best_score_first, top_per_group
 from quillmeter.scratch import materialize
 
@@ -40,10 +41,10 @@ def profile_documents(corpus: DataFrame) -> DataFrame:
     )
 
 
-def weighted_postings(corpus: DataFrame, unit: str = "document") -> DataFrame:
+def weighted_postings(corpus: DataFrame) -> DataFrame:
     """The postings with their TF-IDF `weight`: occurrences times ln(documents / document_count)."""
-    stored = materialize(postings(corpus, unit=unit), "postings")
-    documents = stored.agg(F.count_distinct(unit)).scalar()
+    stored = materialize(postings(corpus), "postings")
+    documents = stored.agg(F.count_distinct("document")).scalar()
     return with_document_count(stored).withColumn(
         "weight", F.col("occurrences") * F.log(documents / F.col("document_count"))
     )
@@ -55,3 +56,15 @@ def keywords(corpus: DataFrame, k: int = 10) -> DataFrame:
     return top_per_group(scored, ["document"], [best_score_first("score"), "word"], k).select(
         "document", "place", "word", "occurrences", "score"
     )
+
+
+def similar_documents(corpus: DataFrame, k: int = 5, quality: float = 0.92) -> DataFrame:
+    """For each `document`, up to `k` neighbours with the cosine `similarity` of their TF-IDF."""
+    vectors = (
+        weighted_postings(corpus)
+        .where(F.col("weight") > 0)
+        .withColumnsRenamed({"document": "item", "word": "feature"})
+    )
+    return nearest_neighbours(vectors, k, quality).select(
+        F.col("item").alias("document"), "neighbour", "similarity"
+    )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillmeter.scratch import materialize
+from quillmeter.session import shuffle_partitions
 
 
 def best_score_first(name: str) -> Column:
@@ -29,10 +30,9 @@ def top_per_group(
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn("place", place).where(F.col("place") <= k)
 
-    settings = rows.sparkSession.conf
-    if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        parts = int(settings.get("spark.sql.shuffle.partitions"))
-        rows = best(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(parts)))
+    spark = rows.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = best(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark))))
     return best(rows, *keys)
 
 

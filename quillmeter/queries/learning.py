@@ -4,7 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillmeter.models import clusters, demand, durations, fares, similarity, subjects, tips, topics
+from quillmeter.models import clusters, demand, durations, fares, subjects, tips, topics
+from quillmeter.models.word_vectors import closest_words, learn_word_vectors
+from quillmeter.operators.documents import similar_documents
 from quillmeter.operators.index import postings
 from quillmeter.scratch import materialize, new_folder
 from quillmeter.sources.tables import load_book_lines, load_table
@@ -60,7 +62,7 @@ def subject_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the files into six topics without labels; the catalogue only judges the outcome."""
     files = _file_postings(spark, data_dir)
-    assigned = materialize(topics.assign_topics(files), "topics")
+    assigned = topics.assign_topics(files)
     purity = topics.topic_purity(assigned, load_table(spark, data_dir, "book_subjects"))
     return assigned.join(topics.describe_topics(files, assigned), "topic").select(
         "file_path", "word_count", "topic", "topic_words", purity.scalar().alias("purity")
@@ -69,9 +71,9 @@ def document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend five documents of similar wording for each document."""
-    return similarity.similar_documents(load_book_lines(spark, data_dir))
+    return similar_documents(load_book_lines(spark, data_dir))
 
 
 def word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five words used most like each frequent word, as candidates to widen a search."""
-    return similarity.similar_words(similarity.word_vectors(load_book_lines(spark, data_dir)))
+    return closest_words(learn_word_vectors(load_book_lines(spark, data_dir)))

@@ -3,7 +3,8 @@
 The jobs run on any session; this is the one that the command line and the tests use.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -35,3 +36,36 @@ def local_session(
             **(settings or {}),
         }
     )
+
+
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change settings of the session for the enclosed actions, and put them back afterwards."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def iteration_settings(spark: SparkSession, partitions: int) -> AbstractContextManager:
+    """Settings for repeating a step whose partitioning is settled.
+
+    The step is not planned anew after every stage, and its repetitions share their compiled code.
+    """
+    return tuned(
+        spark,
+        {
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.codegen.useIdInClassName": False,
+        },
+    )
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

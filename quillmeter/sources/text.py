@@ -1,10 +1,13 @@
 """Folders of UTF-8 text files, read as and written from a corpus of lines."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quillmeter.functions.paths import UNKNOWN_DOCUMENT, is_hidden
+from quillmeter.session import tuned
 from quillmeter.sources.catalog import declare_external_table
 from quillmeter.sources.files import qualified
 
@@ -12,6 +15,12 @@ LINE_SCHEMA = StructType([StructField("line", StringType())])
 LINES_PER_VOLUME = 250_000
 
 
+def _batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """List many subfolders in a few tasks per core; Spark would start a task for each folder."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def _named_lines(lines: DataFrame) -> DataFrame:
     # Spark reports the name percent-encoded, but leaves "+" alone, which would decode to a space.
     encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
@@ -26,14 +35,17 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     Lines end at LF, CRLF or CR. A byte-order mark is dropped, and files whose name starts with
     '_' or '.' are skipped.
     """
-    return _named_lines(spark.read.schema(LINE_SCHEMA).text(folder, recursiveFileLookup=True))
+    with _batched_listing(spark):
+        return _named_lines(spark.read.schema(LINE_SCHEMA).text(folder, recursiveFileLookup=True))
 
 
 def declare_corpus_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Declare the one-column external table `name` over `folder`, and read it as `read_corpus`."""
-    return _named_lines(
-        declare_external_table(spark, name, folder, "text", LINE_SCHEMA, recursiveFileLookup="true")
-    )
+    with _batched_listing(spark):
+        lines = declare_external_table(
+            spark, name, folder, "text", LINE_SCHEMA, recursiveFileLookup="true"
+        )
+        return _named_lines(lines)
 
 
 def write_named_files(pieces: DataFrame, folder: str) -> None:

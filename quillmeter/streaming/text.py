@@ -1,9 +1,10 @@
 """Word totals and an inverted index, kept current from streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quillmeter.operators.counts import word_counts
+from quillmeter.functions.words import each_word
 from quillmeter.plans.corpus_refresh import StoredIndex
 from quillmeter.plans.word_count import COUNT_SCHEMA
 from quillmeter.sources.keyed import KeyedTable
@@ -18,7 +19,8 @@ class LiveWordTotals:
 
     def follow(self, lines: DataFrame) -> DataStreamWriter:
         """The job that counts a stream with a column `line`."""
-        counts = word_counts(lines, self._tokenizer)
+        occurrences = lines.select(each_word("line", self._tokenizer))
+        counts = occurrences.groupBy("word").agg(F.count("*").alias("total"))
         return counts.writeStream.outputMode("update").foreachBatch(self._totals.merge)
 
     def read(self) -> DataFrame:
