@@ -16,11 +16,9 @@ AXES = ("log_miles", "log_minutes", "log_amount")
 
 # Trips within 5% of each other on every axis share a cell, so the cells don't grow with the trips.
 CELL_WIDTH = 0.05
-# With fewer cells than this for each centre, the grid is too coarse to stand in for the points.
-CELLS_PER_CENTRE = 20
-REFINEMENT = 16
-FINEST_WIDTH = 1e-15
-MAX_DRIFT = 0.01
+STAND_INS = 20_000
+MAX_DRIFT = 0.015
+ROUNDING_ERROR = 1e-16
 
 Point = tuple[float, ...]
 
@@ -28,8 +26,9 @@ Point = tuple[float, ...]
 def cluster_trips(raw: DataFrame, k: int = 6, seed: int = 1) -> DataFrame:
     """`k` centres, numbered by distance, with the `trips` nearest to each and their `squared_error`.
 
-    The centres are found on a grid of weighted cells. They are then checked against all plausible
-    trips, and moved until each lies within `MAX_DRIFT` of the mean of its own.
+    The many passes of k-means run on a small likeness of the data. Its centres are then checked
+    against all plausible trips, and moved until each lies within `MAX_DRIFT` of the mean of its
+    own; usually the first check is the last. There are fewer centres only for fewer distinct trips.
     """
     minutes = F.col("duration_seconds") / SECONDS_PER_MINUTE
     points = (
@@ -39,59 +38,58 @@ def cluster_trips(raw: DataFrame, k: int = 6, seed: int = 1) -> DataFrame:
     )
     centres = _first_centres(points, k, seed)
     while True:
-        clusters = materialize(_assign(points, centres), "clusters")
-        means = [tuple(row.mean) for row in sorted(clusters.select("cluster_no", "mean").collect())]
+        assigned = _assigned(points, centres)
+        clusters = materialize(_summed_up(assigned, centres), "clusters")
+        means = [tuple(row.mean) for row in sorted(clusters.collect())]
+        spare = _farthest_point(assigned) if len(means) < k else []
         drift = max(map(math.dist, centres, means), default=0.0)
-        if len(means) == len(centres) and drift <= MAX_DRIFT:
+        if len(means) == len(centres) and drift <= MAX_DRIFT and not spare:
             return clusters.drop("mean")
-        centres = sorted(means)
-
-
-def _cells(points: DataFrame, wanted: int) -> DataFrame:
-    """The mean point and `weight` of each cell, on a grid fine enough for `wanted` cells."""
-    width = CELL_WIDTH
-    while True:
-        cells = materialize(
-            points.groupBy(*[F.floor(F.col(axis) / width) for axis in AXES])
-            .agg(
-                F.array(*map(F.avg, AXES)).alias("point"),
-                F.count("*").alias("weight"),
-                F.greatest(*[F.max(axis) - F.min(axis) for axis in AXES]).alias("extent"),
-            )
-            .select("point", "weight", "extent"),
-            "cells",
-        )
-        number, extent = cells.agg(F.count("*"), F.max("extent")).first()
-        if number >= wanted or not extent or width == FINEST_WIDTH:
-            return cells
-        width = max(extent / REFINEMENT, FINEST_WIDTH)
+        centres = sorted(means + spare)
 
 
 def _first_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
-    cells = _cells(points, CELLS_PER_CENTRE * k)
-    if cells.isEmpty():
+    """K-means on about `STAND_INS` cell means, each repeated in proportion to its trips."""
+    cells = materialize(
+        points.groupBy(*[F.floor(F.col(axis) / CELL_WIDTH) for axis in AXES])
+        .agg(F.array(*map(F.avg, AXES)).alias("point"), F.count("*").alias("trips"))
+        .select("point", "trips"),
+        "cells",
+    )
+    trips = cells.agg(F.sum("trips")).first()[0]
+    if not trips:
         return []
-    learner = KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=MAX_DRIFT / 2)
-    model = learner.fit(cells.withColumn("features", array_to_vector("point")))
+    repeats = F.floor(F.col("trips") * min(STAND_INS / trips, 1.0) + F.rand(seed)).cast("int")
+    stand_ins = cells.select(F.explode(F.array_repeat("point", repeats)).alias("point"))
+    learner = KMeans(k=k, seed=seed, maxIter=100, tol=MAX_DRIFT / 3, solver="row")
+    model = learner.fit(stand_ins.select(array_to_vector("point").alias("features")))
     return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
 
 
-def _assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    """Give each point to its nearest centre, ties to the first, and sum up every cluster."""
+def _assigned(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
+    """Give each point the `cluster_no` of its nearest centre, ties to the first, and its `error`."""
     errors = F.array(
         *[sum((F.col(axis) - at) ** 2 for axis, at in zip(AXES, centre)) for centre in centres]
-    ).cast("array<double>")
-    nearest = F.array_position("errors", F.array_min("errors")).cast("int")
+    )
+    return (
+        points.withColumn("errors", errors.cast("array<double>"))
+        .withColumn("error", F.array_min("errors"))
+        .withColumn("cluster_no", F.array_position("errors", F.col("error")).cast("int"))
+    )
+
+
+def _summed_up(assigned: DataFrame, centres: Sequence[Point]) -> DataFrame:
     coordinates = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")
     centre = F.element_at(coordinates, F.col("cluster_no"))
-    return (
-        points.withColumn("errors", errors)
-        .withColumn("cluster_no", nearest)
-        .groupBy("cluster_no")
-        .agg(
-            *[centre[index].alias(axis) for index, axis in enumerate(AXES)],
-            F.count("*").alias("trips"),
-            F.sum(F.array_min("errors")).alias("squared_error"),
-            F.array(*map(F.avg, AXES)).alias("mean"),
-        )
+    return assigned.groupBy("cluster_no").agg(
+        *[centre[index].alias(axis) for index, axis in enumerate(AXES)],
+        F.count("*").alias("trips"),
+        F.sum("error").alias("squared_error"),
+        F.array(*map(F.avg, AXES)).alias("mean"),
     )
+
+
+def _farthest_point(assigned: DataFrame) -> list[Point]:
+    """The point that most needs a centre of its own, unless every point lies on one."""
+    apart = assigned.where(F.col("error") > ROUNDING_ERROR)
+    return [tuple(row) for row in apart.orderBy(F.desc("error")).select(*AXES).take(1)]

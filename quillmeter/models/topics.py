@@ -33,7 +33,7 @@ def assign_topics(file_postings: DataFrame, k: int = 6, seed: int = 1) -> DataFr
     )
     if points.isEmpty():
         return files.withColumn("topic", F.lit(1))
-    clusters = KMeans(k=k, seed=seed, tol=0.01).fit(points).transform(points)
+    clusters = KMeans(k=k, seed=seed, tol=0.01, solver="row").fit(points).transform(points)
     topic = F.coalesce("prediction", F.lit(0)) + 1
     return materialize(
         files.join(clusters, "file_path", "left").select(*files.columns, topic.alias("topic")),

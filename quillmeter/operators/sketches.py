@@ -74,6 +74,8 @@ def frequent_words(corpus: DataFrame, one_in: int = 1_000) -> DataFrame:
             F.count("*").alias("words"),
             F.call_function("approx_top_k_accumulate", F.col("word"), counters).alias("sketch"),
         )
+        # With a key, a corpus without words gives no row rather than an unusable sketch.
+        .groupBy(F.lit("corpus"))
         .agg(
             F.sum("words").alias("corpus_total"),
             F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
@@ -117,7 +119,6 @@ def _filter_slot() -> dict[str, Column]:
     """The `block` of a `word` in a filter of `filter_size` blocks, and the `mask` it sets there."""
     word_hash = F.xxhash64("word")
     bit_hash = F.xxhash64(word_hash)
-    # A shift looks at the lowest six bits of its distance only.
     distances = [
         F.shiftrightunsigned(bit_hash, 6 * bit).bitwiseAND(63).cast("int")
         for bit in range(BITS_PER_WORD)

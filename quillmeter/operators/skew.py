@@ -19,10 +19,10 @@ def join_group_figures(rows: DataFrame, figures: DataFrame, key: str, size: str)
     hot = figures.where(F.col(size) > all_rows / MAX_HOT_KEYS).select(
         key, F.struct(*names).alias("hot_figures")
     )
-    other = figures.select(
-        key, F.lit(0).cast("long").alias("salt"), F.struct(*names).alias("other_figures")
-    )
-    salt = F.when(F.col("hot_figures").isNull(), 0).otherwise(F.xxhash64(*rows.columns))
+    # A constant salt would be folded away, and the join be partitioned by the key alone.
+    plain_salt = F.xxhash64(key)
+    other = figures.select(key, plain_salt.alias("salt"), F.struct(*names).alias("other_figures"))
+    salt = F.when(F.col("hot_figures").isNull(), plain_salt).otherwise(F.xxhash64(*rows.columns))
     found = F.coalesce("hot_figures", "other_figures")
     return (
         rows.join(F.broadcast(hot), key, "left")

@@ -18,7 +18,8 @@ DEFAULT_SHARDS = 3
 
 def write_count_shards(counts: DataFrame, target: str, shards: int = DEFAULT_SHARDS) -> None:
     """Replace `target` with `word<TAB>total` files, each sorted and no word in two of them."""
-    sharded = counts.repartition(shards, "word").sortWithinPartitions("word")
+    # By the bare word, this could pass for the count's own shuffle, whose parts Spark may merge.
+    sharded = counts.repartition(shards, F.hash("word")).sortWithinPartitions("word")
     sharded.select(F.concat_ws("\t", "word", "total")).write.mode("overwrite").text(target)
 
 

@@ -15,6 +15,18 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Iterative jobs cut their lineage often; Spark drops the checkpoints they have left behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs of many small steps spend much of their time on building and compiling plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+# On one machine the inputs are small, and are worth cutting finer to keep all cores busy.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 
@@ -33,6 +45,7 @@ def local_session(
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
+            **LOCAL_SETTINGS,
             **(settings or {}),
         }
     )

@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quillmeter.sources.files import exists, qualified
 from quillmeter.sources.tsv import FORMATS
 
 
@@ -34,11 +35,14 @@ def declare_external_table(
     Dropping the table keeps the files. A managed table of that name is never replaced, because
     its data would go with it.
     """
+    # Spark would take a missing folder for an empty table, and a job would publish that.
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is nothing at {path}")
     if spark.catalog.tableExists(_checked(name)):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
-    return spark.catalog.createTable(name, path, source, schema, **options)
+    return spark.catalog.createTable(name, qualified(spark, path), source, schema, **options)
 
 
 def replace_table(rows: DataFrame, name: str, storage: str = "tsv") -> DataFrame:

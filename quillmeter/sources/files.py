@@ -1,4 +1,4 @@
-"""Questions about paths, answered by whichever file system Spark uses for them."""
+"""Paths and folders, on whichever file system Spark uses for them."""
 
 from itertools import permutations
 
@@ -17,6 +17,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make sure that the folder `path` exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

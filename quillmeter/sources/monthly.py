@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from quillmeter.sources.files import matching_paths
+from quillmeter.sources.files import exists
 from quillmeter.sources.tsv import FORMATS
 
 MONTH_KEYS = ("year", "month")
@@ -40,7 +40,7 @@ class MonthlyTable:
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return bool(matching_paths(self.spark, self.path))
+        return exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The stored rows. Filters on year and month skip whole partitions."""

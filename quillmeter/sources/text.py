@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quillmeter.functions.paths import UNKNOWN_DOCUMENT, is_hidden
 from quillmeter.session import tuned
 from quillmeter.sources.catalog import declare_external_table
-from quillmeter.sources.files import qualified
+from quillmeter.sources.files import create_folder, qualified
 
 LINE_SCHEMA = StructType([StructField("line", StringType())])
 LINES_PER_VOLUME = 250_000
@@ -54,6 +54,7 @@ def write_named_files(pieces: DataFrame, folder: str) -> None:
     Spark's writers choose their own file names, so the executors write these themselves. A file
     is streamed under a hidden name and appears whole; a task that is run again does no harm.
     """
+    create_folder(pieces.sparkSession, folder)
     root = qualified(pieces.sparkSession, folder).replace("s3a://", "s3://", 1)
 
     # Defined here so that it travels to the executors by value, without this package.

@@ -1,10 +1,13 @@
 """Helpers that the tests share."""
 
+import io
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import AbstractContextManager, redirect_stdout
 from datetime import UTC, date, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -74,19 +77,6 @@ def file_states(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change settings of the session for a while."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in `data_dir`."""
     connection = duckdb.connect()
@@ -124,3 +114,27 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     relation = database(data_dir).sql(statement)
     assert actual.columns == list(relation.columns)
     assert_rows(actual, relation.fetchall())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping(owner: type, method: str, after_calls: int = 1) -> AbstractContextManager:
+    """Let `method` do its work, but raise `Stop` once it has done so `after_calls` times."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopped(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(calls) >= after_calls:
+            raise Stop
+        return result
+
+    return patch.object(owner, method, stopped)
