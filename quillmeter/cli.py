@@ -7,19 +7,36 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from quillmeter.functions.words import TOKENIZERS
 from quillmeter.operators.pairs import merged_postings
+from quillmeter.operators.search import rank_documents
 from quillmeter.plans import inverted_index, word_count
-from quillmeter.plans.corpus_refresh import StoredWordCounts
+from quillmeter.plans.corpus_refresh import DROP_SCHEMA, StoredWordCounts
 from quillmeter.plans.steps import JobFailed, log
 from quillmeter.plans.trip_analytics import TripAnalyticsJob
 from quillmeter.plans.trip_loads import DeliveryLoader
 from quillmeter.queries.registry import QUERIES
 from quillmeter.session import get_session
 from quillmeter.sources.files import require_apart
-from quillmeter.sources.text import read_corpus
+from quillmeter.sources.raw_trips import DELIVERED_SCHEMA
+from quillmeter.sources.text import LINE_SCHEMA, read_corpus
 from quillmeter.sources.tsv import FORMATS
+from quillmeter.streaming import text, trips
+from quillmeter.streaming.feeds import file_feed
+
+# The streaming jobs, with the format and the schema of the files that they read.
+STREAMS = {
+    "word-totals": (text.LiveWordTotals, "text", LINE_SCHEMA),
+    "index": (text.LiveIndex, "parquet", DROP_SCHEMA),
+    "curated-trips": (trips.LiveCuratedTrips, "parquet", DELIVERED_SCHEMA),
+    "distinct-trips": (trips.LiveDistinctTrips, "parquet", DELIVERED_SCHEMA),
+    "hourly-traffic": (trips.LiveHourlyTraffic, "parquet", DELIVERED_SCHEMA),
+    "payment-share": (trips.LivePaymentShare, "parquet", DELIVERED_SCHEMA),
+    "costliest-trips": (trips.LiveCostliestTrips, "parquet", DELIVERED_SCHEMA),
+    "busy-spells": (trips.LiveBusySpells, "parquet", DELIVERED_SCHEMA),
+}
 
 
 def _database(spark: SparkSession, name: str) -> str:
@@ -77,6 +94,26 @@ def _apply_drops(spark: SparkSession, args: argparse.Namespace) -> None:
     StoredWordCounts(spark, args.store).apply(spark.read.parquet(args.drops))
 
 
+def _search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the documents of a stored index that best match a text."""
+    searches = spark.range(1).select(
+        F.col("id").alias("search_id"), F.lit(args.text).alias("search_text")
+    )
+    hits = rank_documents(StoredWordCounts(spark, args.store).file_postings(), searches)
+    hits.orderBy("place").drop("search_id").show(truncate=False)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a result current from the files that arrive in a folder."""
+    job_type, source, schema = STREAMS[args.job]
+    job = job_type(spark, args.result)
+    feed = file_feed(spark, args.source, args.schema or schema, source)
+    if args.every:
+        job.start(feed, args.checkpoint, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(feed, args.checkpoint)
+
+
 def _trips(spark: SparkSession, args: argparse.Namespace) -> None:
     """Curate raw trips, build the five reports and export them."""
     targets = args.curated, _database(spark, args.database), args.export
@@ -123,13 +160,21 @@ def _parser() -> argparse.ArgumentParser:
     command(_index_table, "source", "database", "export", tokenizer="letters")
     command(_merge_postings, "source", "result")
     command(_apply_drops, "drops", "store")
+    command(_search, "store", "text")
 
-    trips = command(_trips, "source", "curated", "database", "export")
-    trips.add_argument("--year", type=int, required=True, help="the year of the hourly averages")
-    trips.add_argument("--costliest", type=int, default=10, help="how many costly trips to list")
-    trips.add_argument("--storage", choices=FORMATS, default="parquet")
+    reports = command(_trips, "source", "curated", "database", "export")
+    reports.add_argument("--year", type=int, required=True, help="the year of the hourly averages")
+    reports.add_argument("--costliest", type=int, default=10, help="how many costly trips to list")
+    reports.add_argument("--storage", choices=FORMATS, default="parquet")
     command(_load_deliveries, "source", "store")
 
+    stream = command(_stream)
+    stream.add_argument("job", choices=STREAMS)
+    for folder in ("source", "result", "checkpoint"):
+        stream.add_argument(folder)
+    stream.add_argument("--schema", help="the columns of the files, if not the usual ones")
+    stream.add_argument("--every", help="keep running, with a batch every '5 minutes', say")
+
     query = command(_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("tables")

@@ -19,6 +19,8 @@ HOURS_PER_WEEK = 168
 FRACTION_DIGITS = {"s": 0, "ms": 3, "us": 6, "ns": 9}
 SECOND_DIGITS = 10
 
+_DIGITS = r"\A[0-9]+\z"
+
 
 def whole_units(value: Column, size: int) -> Column:
     """`value` divided by `size` and rounded down, also below zero."""
@@ -50,12 +52,12 @@ def epoch_unit(text: Column) -> Column:
         F.when(F.length(text) <= SECOND_DIGITS + digits, unit)
         for unit, digits in FRACTION_DIGITS.items()
     ]
-    return F.when(text.rlike(r"\A[0-9]+\z"), F.coalesce(*by_length))
+    return F.when(text.rlike(_DIGITS), F.coalesce(*by_length))
 
 
 def seconds_in_unit(text: Column, unit: Column) -> Column:
-    """An all-digit epoch of the given unit, cut to whole seconds; null without a unit."""
-    ticks = text.try_cast("decimal(19, 0)")
+    """An epoch of the given unit, cut to whole seconds; null without a unit or for other text."""
+    ticks = F.when(text.rlike(_DIGITS), text.try_cast("decimal(19, 0)"))
     return F.coalesce(
         *[
             F.when(unit == name, F.call_function("div", ticks, F.lit(10**digits)))

@@ -34,7 +34,9 @@ def _matches(text: Column, pattern: str) -> Column:
 
 def folded_words(text: Column | str) -> Column:
     """Lower-case, fold accents, and keep the whole words that consist of a-z and ñ only."""
-    return _matches(F.translate(F.lower(text), ACCENTED_VOWELS, PLAIN_VOWELS), _WHOLE_WORD)
+    is_ascii = F.octet_length(text) == F.length(text)
+    folded = F.translate(F.lower(text), ACCENTED_VOWELS, PLAIN_VOWELS)
+    return _matches(F.when(is_ascii, F.lower(text)).otherwise(folded), _WHOLE_WORD)
 
 
 def letter_runs(text: Column | str) -> Column:

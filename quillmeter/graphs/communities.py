@@ -18,7 +18,7 @@ class _Grouping(NamedTuple):
 
     @property
     def members(self) -> DataFrame:
-        """Each `node` with its `group`, its `strength` and the part of that which stays `inside`."""
+        """Each `node` with its `group`, its `strength` and the part of that which is `inside`."""
         inside = F.when(F.col("group") == F.col("other"), F.col("share")).otherwise(0.0)
         return self.ties.groupBy("node", "group").agg(
             F.sum("share").alias("strength"), F.sum(inside).alias("inside")
@@ -78,7 +78,8 @@ def _move_nodes(
     alone = members.select(
         "node", F.concat_ws(":", F.lit(attempt), "node").alias("other"), F.lit(0.0).alias("share")
     )
-    volume_change = F.coalesce("other_volume", F.lit(0.0)) - F.col("group_volume") + F.col("strength")
+    left_behind = F.col("group_volume") - F.col("strength")
+    volume_change = F.coalesce("other_volume", F.lit(0.0)) - left_behind
     gain = 2 * (F.col("share") - F.col("inside") - F.col("strength") * volume_change)
     options = (
         grouping.ties.where(F.col("group") != F.col("other"))

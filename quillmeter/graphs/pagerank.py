@@ -57,7 +57,8 @@ def pagerank(
             while change > allowed_change:
                 strides = _strides(allowed_change / change, damping, symmetric)
                 for first in range(0, len(strides), STEPS_PER_PLAN):
-                    scores = checkpoint(reduce(step, strides[first : first + STEPS_PER_PLAN], scores))
+                    planned = strides[first : first + STEPS_PER_PLAN]
+                    scores = checkpoint(reduce(step, planned, scores))
                 scores, change, mass = _rescaled(scores, node_count, damping)
         finally:
             links.unpersist()

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillmeter.operators.skew import broadcast_if_few
 from quillmeter.scratch import checkpoint, materialize
 from quillmeter.session import shuffle_partitions
 
-MAX_BROADCAST_EDGES = 1_000_000
-
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For each `source` and each other `target` that it reaches, the least total `weight`.
@@ -21,9 +20,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     edge_count = edges.count()
     radix = edge_count + 1
     steps = edges.select("source", "target", (F.col("weight") * radix + 1).alias("cost"))
-    onward = steps.toDF("via", "target", "onward_cost")
-    if edge_count <= MAX_BROADCAST_EDGES:
-        onward = F.broadcast(onward)
+    onward = broadcast_if_few(steps.toDF("via", "target", "onward_cost"), edge_count)
 
     best = improved = steps
     while not improved.isEmpty():

@@ -24,7 +24,7 @@ Point = tuple[float, ...]
 
 
 def cluster_trips(raw: DataFrame, k: int = 6, seed: int = 1) -> DataFrame:
-    """`k` centres, numbered by distance, with the `trips` nearest to each and their `squared_error`.
+    """`k` centres, numbered by distance, with their nearest `trips` and their `squared_error`.
 
     The many passes of k-means run on a small likeness of the data. Its centres are then checked
     against all plausible trips, and moved until each lies within `MAX_DRIFT` of the mean of its
@@ -67,7 +67,7 @@ def _first_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
 
 
 def _assigned(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    """Give each point the `cluster_no` of its nearest centre, ties to the first, and its `error`."""
+    """Give each point the `cluster_no` of its first nearest centre, and its squared `error`."""
     errors = F.array(
         *[sum((F.col(axis) - at) ** 2 for axis, at in zip(AXES, centre)) for centre in centres]
     )

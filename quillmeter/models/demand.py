@@ -20,6 +20,8 @@ HALF_LIFE_DAYS = 84
 # For an hour in which it expects this many pickups, a zone's own record counts as much as the
 # pattern of all zones.
 PATTERN_WEIGHT = 50
+# A count this many times above all others of its zone and hour is not expected to recur.
+SPIKE_FACTOR = 5
 
 
 def forecast_week(raw: DataFrame, zones: DataFrame, start: date) -> DataFrame:
@@ -34,56 +36,64 @@ def forecast_week(raw: DataFrame, zones: DataFrame, start: date) -> DataFrame:
         .agg(F.count("*").alias("trips")),
         "hourly_pickups",
     ).dropna()
-    week = zones.select(
-        "locationid", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("hour")
-    )
-    first_second = F.col("hour").cast("long") * SECONDS_PER_HOUR + midnight_of(start)
+    rates = _weekly_rates(_weighted_history(counts.where(F.col("hour") < 0)))
+    first_second = F.col("hour") * SECONDS_PER_HOUR + midnight_of(start)
     return (
-        week.join(counts, ["locationid", "hour"], "left")
-        .join(_weekly_rates(counts.where(F.col("hour") < 0)), ["locationid", "hour"], "left")
+        _with_every_hour(zones)
+        .join(counts, ["locationid", "hour"], "left")
+        .join(rates, ["locationid", "hour"], "left")
         .select("locationid", time_text(first_second).alias("window_start"), "trips", "forecast")
         .fillna(0)
     )
 
 
-def _weekly_rates(history: DataFrame) -> DataFrame:
-    """The expected pickups of each zone in each `hour` of the week.
+def _with_every_hour(zones: DataFrame) -> DataFrame:
+    hours = F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)).cast("array<long>")
+    return zones.select("locationid", F.explode(hours).alias("hour"))
 
-    A zone's share of all pickups times the pattern of all zones gives a first estimate, which the
-    zone's own record corrects as far as it has one. Recent days weigh more, and days without any
-    trip are taken for gaps in the data.
+
+def _weighted_history(counts: DataFrame) -> DataFrame:
+    """The past counts by `hour` of the week, as `pickups` that weigh less the older they are.
+
+    A one-off spike, such as a delivery repeated many times over, is cut down to what other weeks
+    make believable.
     """
     day = whole_units(F.col("hour"), HOURS_PER_DAY)
-    weighted = history.withColumns(
+    same_hour = Window.partitionBy("locationid", "hour").orderBy("trips", "day")
+    believable = F.least("trips", (F.lag("trips").over(same_hour) + 1) * SPIKE_FACTOR)
+    weighted = counts.withColumns(
         {
             "day": day,
             "weekday": F.pmod(day, F.lit(7)),
             "recency": F.pow(2.0, day / HALF_LIFE_DAYS),
             "hour": F.pmod("hour", F.lit(HOURS_PER_WEEK)),
         }
-    )
-    pickups = F.sum(F.col("trips") * F.col("recency"))
+    ).withColumn("pickups", believable * F.col("recency"))
+    return materialize(weighted, "history")
+
+
+def _weekly_rates(history: DataFrame) -> DataFrame:
+    """The expected pickups of each zone in each `hour` of the week.
+
+    A zone's share of all pickups times the pattern of all zones gives a first estimate, which the
+    zone's own record corrects as far as it has one. Days without any trip are gaps in the data.
+    """
     days_seen = (
-        weighted.select("day", "weekday", "recency")
+        history.select("day", "weekday", "recency")
         .distinct()
         .groupBy("weekday")
         .agg(F.sum("recency").alias("days"))
     )
-    pattern = (
-        weighted.groupBy("weekday", "hour").agg(pickups.alias("all_zones")).join(days_seen, "weekday")
-    )
-    every_hour = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))
+    pattern = history.groupBy("weekday", "hour").agg(F.sum("pickups").alias("all_zones"))
     records = (
-        weighted.select("locationid")
-        .distinct()
-        .withColumn("hour", every_hour)
-        .unionByName(weighted, allowMissingColumns=True)
+        _with_every_hour(history.select("locationid").distinct())
+        .unionByName(history, allowMissingColumns=True)
         .groupBy("locationid", "hour")
-        .agg(F.coalesce(pickups, F.lit(0.0)).alias("seen"))
+        .agg(F.coalesce(F.sum("pickups"), F.lit(0.0)).alias("seen"))
         .withColumn("zone_total", F.sum("seen").over(Window.partitionBy("locationid")))
     )
-    expected = F.col("all_zones") * F.try_divide("zone_total", weighted.agg(pickups).scalar())
+    expected = F.col("all_zones") * F.col("zone_total") / history.agg(F.sum("pickups")).scalar()
     correction = (F.col("seen") + PATTERN_WEIGHT) / (expected + PATTERN_WEIGHT)
-    return records.join(pattern, "hour").select(
-        "locationid", "hour", F.try_divide(expected * correction, "days").alias("forecast")
+    return records.join(pattern.join(days_seen, "weekday"), "hour").select(
+        "locationid", "hour", (expected * correction / F.col("days")).alias("forecast")
     )

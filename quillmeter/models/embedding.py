@@ -35,7 +35,7 @@ def embed(entries: DataFrame, dimensions: int, seed: int) -> DataFrame:
         .agg(F.collect_list(F.struct("bucket", "weight")).alias("entries")),
         "sparse_rows",
     )
-    directions = np.random.default_rng(seed).standard_normal((dimensions + SPARE_DIRECTIONS, BUCKETS))
+    directions = np.random.default_rng(seed).normal(size=(dimensions + SPARE_DIRECTIONS, BUCKETS))
     for _ in range(PASSES):
         directions = _sharpened(items, directions)
     project = _projector(items, directions[:dimensions])
@@ -83,8 +83,9 @@ def _sharpened(items: DataFrame, directions: np.ndarray) -> np.ndarray:
         yield pa.record_batch([used, *sums[:, used]], ["bucket", *axes])
 
     schema = ", ".join(["bucket long", *[f"{axis} double" for axis in axes]])
+    partial_sums = items.select("entries").mapInArrow(multiply, schema)
     # One row per bucket comes back: the model itself, a few megabytes.
-    sums = items.select("entries").mapInArrow(multiply, schema).groupBy("bucket").sum(*axes).toArrow()
+    sums = partial_sums.groupBy("bucket").sum(*axes).toArrow()
     product = np.zeros(shape)
     product[:, sums["bucket"].to_numpy()] = [column.to_numpy() for column in sums.columns[1:]]
     return np.ascontiguousarray(np.linalg.svd(product.T, full_matrices=False).U.T)

@@ -16,9 +16,13 @@ def _traits(names: Sequence[str]) -> Column:
 
 
 def train_and_store(
-    cells: DataFrame, categories: Sequence[str], learner: Estimator, prior: Sequence[float], path: str
+    cells: DataFrame,
+    categories: Sequence[str],
+    learner: Estimator,
+    prior: Sequence[float],
+    path: str,
 ) -> None:
-    """Fit `learner` to cells of `categories`, `label` and `weight`; store the model at a new `path`.
+    """Fit `learner` to cells of `categories`, `label` and `weight`, and store it at a new `path`.
 
     Every category gets a coefficient. The labels in `prior` count as one trip each, of which
     nothing else is known; they decide while there is no history.

@@ -25,7 +25,7 @@ def is_held_out() -> Column:
 
 
 def train_subject_model(file_postings: DataFrame, entries: DataFrame, path: str) -> None:
-    """Learn from catalogue `entries` of `file_path` and `subject`; store the model at a new `path`."""
+    """Learn from `entries` of `file_path` and `subject`, and store the model at a new `path`."""
     labels = entries.dropna(subset=["subject"]).groupBy("file_path", "subject").count()
     sizes = file_postings.groupBy("file_path").agg(F.count("*").alias("size"))
     catalogue = materialize(

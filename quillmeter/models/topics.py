@@ -68,7 +68,8 @@ def describe_topics(file_postings: DataFrame, topics: DataFrame, words: int = 10
     sizes = topics.groupBy("topic").agg(F.sum("word_count").alias("topic_uses"))
     all_uses = topics.agg(F.sum("word_count")).scalar()
     lift = (F.col("uses") / F.col("topic_uses")) * (all_uses / F.col("word_uses"))
-    scored = usage.join(F.broadcast(sizes), "topic").withColumn("score", F.col("uses") * F.log(lift))
+    score = F.col("uses") * F.log(lift)
+    scored = usage.join(F.broadcast(sizes), "topic").withColumn("score", score)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return (
         top_per_group(scored, ["topic"], [F.desc("score"), "word"], words)

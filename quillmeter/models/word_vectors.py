@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quillmeter.models.embedding import bucket_of, embed
 from quillmeter.operators.counts import word_counts, word_pairs
@@ -38,7 +39,9 @@ def learn_word_vectors(
         pairs = pairs.join(F.broadcast(frequent.toDF(side)), side, "left_semi")
     both_ways = F.stack(F.lit(2), "first_word", "second_word", "second_word", "first_word")
     together = materialize(
-        pairs.select(both_ways.alias("item", "context")).groupBy("item", bucket_of("context")).count(),
+        pairs.select(both_ways.alias("item", "context"))
+        .groupBy("item", bucket_of("context"))
+        .count(),
         "contexts",
     )
     return embed(_mutual_information(together), dimensions, seed).toDF("word", "vector")
@@ -66,6 +69,7 @@ def closest_words(vectors: DataFrame, k: int = 5) -> DataFrame:
     table = vectors.toArrow().sort_by("word").combine_chunks()
     model = vectors.sparkSession.sparkContext.broadcast(table)
     k = min(k, len(table) - 1)
+    schema = StructType.fromDDL("word string, neighbour string, similarity double")
 
     def search(batches):
         def matrix(rows):
@@ -82,11 +86,10 @@ def closest_words(vectors: DataFrame, k: int = 5) -> DataFrame:
                 cosines[np.arange(len(words)), np.searchsorted(names, words)] = -np.inf
                 best = np.argpartition(-cosines, k - 1)[:, :k]
                 columns = np.repeat(words, k), names[best], np.take_along_axis(cosines, best, 1)
-                yield pa.record_batch([*map(np.ravel, columns)], ["word", "neighbour", "similarity"])
+                yield pa.record_batch([column.ravel() for column in columns], schema.names)
 
-    found = vectors.repartition(shuffle_partitions(vectors.sparkSession), "word").mapInArrow(
-        search, "word string, neighbour string, similarity double"
-    )
+    spread = vectors.repartition(shuffle_partitions(vectors.sparkSession), "word")
+    found = spread.mapInArrow(search, schema)
     return top_per_group(found, ["word"], [F.desc("similarity"), "neighbour"], k).select(
         "word", "place", "neighbour", "similarity"
     )

@@ -95,7 +95,7 @@ def top_words_per_group(rows: DataFrame, text: str, group: str, k: int) -> DataF
 
 
 def word_pairs(corpus: DataFrame, reach: int = 1) -> DataFrame:
-    """A row for each `first_word` and each `second_word` at most `reach` words later in its line."""
+    """A row for each `first_word` and each `second_word` up to `reach` words later in its line."""
     # The outer form keeps Spark from adding an emptiness filter that would tokenize again.
     positions = corpus.select(words("line").alias("words")).select(
         "words", F.posexplode_outer("words").alias("position", "first_word")

@@ -92,4 +92,5 @@ def _search(units: DataFrame, k: int, depth: int) -> DataFrame:
         F.stack(F.lit(2), "item", "neighbour", "neighbour", "item").alias("item", "neighbour"),
         "similarity",
     )
-    return _best(both_ways.groupBy("item", "neighbour").agg(F.max("similarity").alias("similarity")), k)
+    pairs = both_ways.groupBy("item", "neighbour").agg(F.max("similarity").alias("similarity"))
+    return _best(pairs, k)

@@ -98,7 +98,7 @@ def profile_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def compare_time_readings(raw: DataFrame) -> DataFrame:
-    """Each distinct pickup text as its unit reads it, `unit_time`, and as curating does, `cut_time`."""
+    """Each distinct pickup text read by its unit, `unit_time`, and as in curating, `cut_time`."""
     text = F.col("raw_time")
     return (
         raw.groupBy(F.col("tpep_pickup_datetime").alias("raw_time"))

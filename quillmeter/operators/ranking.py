@@ -32,7 +32,8 @@ def top_per_group(
 
     spark = rows.sparkSession
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = best(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark))))
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark)))
+        rows = best(rows, *keys, salt)
     return best(rows, *keys)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillmeter.functions.words import each_word, words
-from quillmeter.operators.index import occurrences
 from quillmeter.operators.ranking import best_score_first, top_per_group
 from quillmeter.operators.skew import join_group_figures
 from quillmeter.scratch import materialize
@@ -85,17 +84,19 @@ def match_phrases(positions: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def rank_documents(
-    corpus: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
+    posting_rows: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
 ) -> DataFrame:
-    """The `k` documents with the highest BM25 `score` for each search."""
+    """The `k` documents with the highest BM25 `score` for each search.
+
+    `posting_rows` have `word`, `document` and `occurrences`; a pair may come in several rows.
+    """
     # Words that nobody searches for matter only to a document's length, so they are counted
     # together under a null term.
     asked = search_vocabulary(searches).withColumn("term", F.col("word"))
     counts = materialize(
-        occurrences(corpus)
-        .join(asked, "word", "left")
+        posting_rows.join(asked, "word", "left")
         .groupBy("document", F.col("term").alias("word"))
-        .agg(F.count("*").alias("occurrences")),
+        .agg(F.sum("occurrences").alias("occurrences")),
         "term_counts",
     )
     lengths = counts.groupBy("document").agg(F.sum("occurrences").alias("length"))
@@ -119,7 +120,9 @@ def rank_documents(
     )
 
 
-def _segment(word: str, length: Column, part: Column, parts: int, shift: Column | int = 0) -> Column:
+def _segment(
+    word: str, length: Column, part: Column, parts: int, shift: Column | int = 0
+) -> Column:
     """The stretch of `word` where, moved by `shift`, a word of `length` has its segment `part`."""
     start, end = (F.floor(length * bound / parts).cast("int") for bound in (part, part + 1))
     return F.col(word).substr(F.greatest(start + shift, F.lit(0)) + 1, end - start)

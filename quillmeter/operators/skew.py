@@ -1,9 +1,15 @@
-"""A join for keys as uneven as the words of a language."""
+"""Joins for keys as uneven as the words of a language."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark `count` narrow rows for broadcasting if they are few; more are joined by a shuffle."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
 def join_group_figures(rows: DataFrame, figures: DataFrame, key: str, size: str) -> DataFrame:

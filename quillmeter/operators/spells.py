@@ -50,15 +50,29 @@ def _spells_within_days(raw: DataFrame, max_pause: int) -> DataFrame:
     )
 
 
-def spell_changes(known: DataFrame, raw: DataFrame, max_pause: int = MAX_PAUSE_SECONDS) -> DataFrame:
+def _within_reach(known: DataFrame, raw: DataFrame, max_pause: int) -> DataFrame:
+    """The known spells that lie on or next to a day on which a trip of `raw` was picked up."""
+    pickup_day = whole_units(F.col("pickup_second"), SECONDS_PER_DAY)
+    pickup_days = valid_trips(raw).select(pickup_day.alias("day")).distinct()
+    days_reached = F.sequence(
+        whole_units(F.col("first_second") - max_pause, SECONDS_PER_DAY),
+        whole_units(F.col("last_second") + max_pause, SECONDS_PER_DAY),
+    )
+    return known.where(
+        F.arrays_overlap(days_reached, pickup_days.agg(F.collect_list("day")).scalar())
+    )
+
+
+def spell_changes(
+    known: DataFrame, raw: DataFrame, max_pause: int = MAX_PAUSE_SECONDS
+) -> DataFrame:
     """What the valid trips of `raw` do to the `known` spells.
 
     The result has a row for each spell that is new or has grown, and one marked `absorbed` for
     each known spell that has become part of an earlier one.
     """
-    pieces = known.withColumn("is_new", F.lit(False)).unionByName(
-        _spells_within_days(raw, max_pause).withColumn("is_new", F.lit(True))
-    )
+    old = _within_reach(known, raw, max_pause).withColumn("is_new", F.lit(False))
+    pieces = old.unionByName(_spells_within_days(raw, max_pause).withColumn("is_new", F.lit(True)))
     run = Window.partitionBy("pulocationid", "run")
     # The earliest piece stands for its run, so it keeps its own start and takes the other figures.
     figures = {name: figure.over(run) for name, figure in _run_figures().items()}

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from quillmeter.functions.amounts import is_positive
 from quillmeter.functions.times import (
+    FRACTION_DIGITS,
     SECONDS_PER_HOUR,
     epoch_seconds,
+    epoch_unit,
     hour_of,
+    seconds_in_unit,
     time_text,
     year_and_month,
 )
-from quillmeter.sources.raw_trips import require_needed_columns
+from quillmeter.sources.raw_trips import TIME_COLUMNS, require_needed_columns
 
 CARD_PAYMENT = 1
 MAX_TRIP_SECONDS = 6 * SECONDS_PER_HOUR
@@ -65,6 +68,23 @@ def with_seconds(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_whole_second_epochs(raw: DataFrame, unit: str | None = None) -> DataFrame:
+    """Rewrite both times as epoch seconds, from `unit` or else the unit that their length implies.
+
+    Curating reads ten digits, which puts a sub-second epoch of the year 2000 centuries ahead.
+    After this step it reads every epoch right. Other text stays as it is.
+    """
+    if unit is not None and unit not in FRACTION_DIGITS:
+        raise ValueError(f"unknown unit {unit!r}; choose from {', '.join(FRACTION_DIGITS)}")
+
+    def rewritten(name: str) -> Column:
+        text = F.col(name).cast("string")
+        seconds = seconds_in_unit(text, F.lit(unit) if unit else epoch_unit(text))
+        return F.coalesce(seconds.cast("string"), text)
+
+    return raw.withColumns({name: rewritten(name) for name in TIME_COLUMNS})
+
+
 def valid_trips(raw: DataFrame) -> DataFrame:
     """The valid records with all their columns, their times in seconds and their `pickup_hour`."""
     require_needed_columns(raw)

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from quillmeter.functions.paths import document_name, is_hidden
 from quillmeter.operators.index import postings
 from quillmeter.operators.ranking import top_per_group
+from quillmeter.operators.skew import broadcast_if_few
 from quillmeter.plans.word_count import COUNT_SCHEMA
 from quillmeter.scratch import materialize
 from quillmeter.sources.keyed import KeyedTable
 
+DROP_SCHEMA = "drop_id long, file_path string, dropped_at timestamp_ntz, content string"
+
 
 class StoredIndex:
     """The word counts of every file, and the latest drop seen for every path.
@@ -52,10 +55,11 @@ class StoredIndex:
         """Apply the latest drop of each path, unless it or a later one has been applied before."""
         current = self.version()
         news = materialize(self._unseen(drops, current), "drops")
-        if news.isEmpty():
+        files = news.count()
+        if files == 0:
             return
         dropped = postings(news.withColumnRenamed("content", "line"), unit="file_path")
-        outdated = self._postings.read(current, matching=news.select("file_path"))
+        outdated = self._postings.read(current, broadcast_if_few(news.select("file_path"), files))
         changes = (
             dropped.unionByName(
                 outdated.withColumnRenamed("occurrences", "before"), allowMissingColumns=True
@@ -70,7 +74,8 @@ class StoredIndex:
 
     def file_postings(self) -> DataFrame:
         """The `occurrences` of each `word` in each file, beside the file's `document` name."""
-        return self._postings.read(self.version()).withColumn("document", document_name("file_path"))
+        stored = self._postings.read(self.version())
+        return stored.withColumn("document", document_name("file_path"))
 
     def document_postings(self) -> DataFrame:
         """The `occurrences` of each `word` in each `document`, over all files of that name."""

@@ -7,20 +7,21 @@ from quillmeter.operators.index import cut_into_blocks, inverted_index, joined_l
 from quillmeter.plans.steps import JobRun
 from quillmeter.sources.catalog import replace_table, table_location
 from quillmeter.sources.files import require_apart
-from quillmeter.sources.text import declare_corpus_table, read_corpus
+from quillmeter.sources.text import declare_corpus_table, read_corpus, write_lines
 from quillmeter.sources.tsv import read_tsv, write_tsv
 
 
 def index_lines(index: DataFrame) -> DataFrame:
     """Each `word` with its `index_line`, such as `sol: ['a.txt', 'b.txt']`. Nothing is escaped."""
     names = F.array_join("documents", "', '")
-    return index.select("word", F.concat("word", F.lit(": ['"), names, F.lit("']")).alias("index_line"))
+    line = F.concat("word", F.lit(": ['"), names, F.lit("']"))
+    return index.select("word", line.alias("index_line"))
 
 
 def write_index_lines(lines: DataFrame, target: str) -> None:
     """Replace `target` with files of index lines, each sorted and no word in two of them."""
     sharded = lines.repartition("word").sortWithinPartitions("word")
-    sharded.select("index_line").write.mode("overwrite").text(target)
+    write_lines(sharded.select("index_line"), target)
 
 
 def read_index_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,9 @@ class JobRun:
         log.info("%s: step '%s' took %.1f s", self.job, name, self.seconds[name])
 
 
-def side_by_side(spark: SparkSession, action: Callable[[str], object], names: Iterable[str]) -> None:
+def side_by_side(
+    spark: SparkSession, action: Callable[[str], object], names: Iterable[str]
+) -> None:
     """Run an independent Spark action for each name at once, and wait for all of them."""
     with ThreadPoolExecutor() as pool:
         # Each action is wrapped on its own, so that it gets its own copy of the job properties.

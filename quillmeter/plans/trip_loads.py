@@ -14,6 +14,7 @@ from quillmeter.operators.trips import (
     with_seconds,
 )
 from quillmeter.scratch import materialize
+from quillmeter.sources.files import replaceable
 from quillmeter.sources.keyed import KeyedTable
 from quillmeter.sources.monthly import CURATED_SCHEMA, MONTH_KEYS, MonthlyTable
 from quillmeter.sources.tsv import read_tsv, write_tsv
@@ -101,9 +102,10 @@ def quarantine_rejects(raw: DataFrame, target: str) -> DataFrame:
     its valid trips are counted during the one scan that feeds the write.
     """
     seen = Observation()
-    counted = raw.observe(seen, F.count("*").alias("rows"), F.count_if(is_valid_trip()).alias("kept"))
+    counts = F.count("*").alias("rows"), F.count_if(is_valid_trip()).alias("kept")
+    counted = raw.observe(seen, *counts)
     rejected = counted.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
-    rejected.write.parquet(target, mode="overwrite")
+    rejected.write.parquet(replaceable(raw.sparkSession, target), mode="overwrite")
 
     stored = raw.sparkSession.read.schema(rejected.schema).parquet(target)
     rows, kept, quarantined = seen.get["rows"], seen.get["kept"], stored.count()

@@ -9,7 +9,7 @@ from quillmeter.plans.steps import JobRun
 from quillmeter.scratch import materialize
 from quillmeter.sources.catalog import append_to_table, replace_table, table_location
 from quillmeter.sources.files import require_apart
-from quillmeter.sources.text import declare_corpus_table, read_corpus
+from quillmeter.sources.text import declare_corpus_table, read_corpus, write_lines
 from quillmeter.sources.tsv import read_tsv, write_tsv
 
 COUNT_SCHEMA = "word string, total long"
@@ -20,7 +20,7 @@ def write_count_shards(counts: DataFrame, target: str, shards: int = DEFAULT_SHA
     """Replace `target` with `word<TAB>total` files, each sorted and no word in two of them."""
     # By the bare word, this could pass for the count's own shuffle, whose parts Spark may merge.
     sharded = counts.repartition(shards, F.hash("word")).sortWithinPartitions("word")
-    sharded.select(F.concat_ws("\t", "word", "total")).write.mode("overwrite").text(target)
+    write_lines(sharded.select(F.concat_ws("\t", "word", "total")), target)
 
 
 def read_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ def _delivered_files(spark: SparkSession, data_dir: str) -> str:
         F.lit(0).alias("piece_no"),
         F.col("content").alias("text"),
     )
-    write_named_files(files.distinct(), folder)
+    write_named_files(files.dropDuplicates(["file_path"]), folder)
     return folder
 
 

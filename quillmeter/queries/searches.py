@@ -1,6 +1,7 @@
 """Queries that answer the saved searches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quillmeter.operators import search
 from quillmeter.operators.counts import word_counts
@@ -9,7 +10,8 @@ from quillmeter.queries import sql
 from quillmeter.sources.tables import load_book_lines, load_table
 
 _TERMS = f"""
-terms AS (SELECT DISTINCT search_id, unnest({sql.words("search_text")}) AS word FROM saved_searches)"""
+terms AS (
+    SELECT DISTINCT search_id, unnest({sql.words("search_text")}) AS word FROM saved_searches)"""
 
 SEARCH_ALL_WORDS_SQL = f"""
 WITH {sql.CORPUS}, {_TERMS},
@@ -71,8 +73,8 @@ FROM scores QUALIFY place <= 10"""
 
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten best documents for each search by BM25."""
-    searches = load_table(spark, data_dir, "saved_searches")
-    return search.rank_documents(load_book_lines(spark, data_dir), searches)
+    postings = occurrences(load_book_lines(spark, data_dir)).withColumn("occurrences", F.lit(1))
+    return search.rank_documents(postings, load_table(spark, data_dir, "saved_searches"))
 
 
 # DuckDB counts edits in bytes, so ñ is first replaced by a single byte that no word holds.

@@ -6,9 +6,10 @@ The statements are written for clarity, not for scale, and share no logic with t
 FOLDED = r"""list_filter(
     regexp_extract_all(translate({lower}, 'áéíóúü', 'aeiouu'), '[\pL\pN_]+'),
     lambda w: regexp_full_match(w, '[a-zñ]+'))"""
+LETTERS_CASED = "list_transform(regexp_extract_all({text}, '[a-zA-ZñÑ]+'), lambda w: lower(w))"
 TOKENIZERS = {
     "folded": FOLDED,
-    "letters_cased": "list_transform(regexp_extract_all({text}, '[a-zA-ZñÑ]+'), lambda w: lower(w))",
+    "letters_cased": LETTERS_CASED,
     "letters": "regexp_extract_all({lower}, '[a-zñ]+')",
     "alnum": "regexp_extract_all({lower}, '[a-z0-9]+')",
 }
@@ -27,6 +28,11 @@ def seconds(text: str) -> str:
     return f"CASE WHEN regexp_full_match({head}, ' *[+-]?[0-9]+ *') THEN trim({head})::BIGINT END"
 
 
+def without_fraction(text: str) -> str:
+    """`text` without the last three, six or nine digits, if it is an epoch of 11 to 19."""
+    return rf"regexp_replace({text}, '^([0-9]{{8,10}})([0-9]{{3}}){{1,3}}$', '\1')"
+
+
 def time_text(second: str) -> str:
     """Seconds since 1970 as text."""
     return f"strftime(make_timestamp(({second})::BIGINT * 1000000), '%Y-%m-%d %H:%M:%S')"
@@ -69,7 +75,8 @@ LATEST_DROPS = f"""
 latest_drops AS (
     SELECT file_path, content FROM file_drops
     WHERE left({DOCUMENT}, 1) NOT IN ('_', '.')
-    QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY dropped_at DESC, drop_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY file_path ORDER BY dropped_at DESC, drop_id DESC) = 1)"""
 
 
 def valid_trips(table: str) -> str:

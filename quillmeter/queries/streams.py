@@ -9,13 +9,14 @@ from quillmeter.scratch import new_folder
 from quillmeter.sources.raw_trips import TRIP_COLUMNS
 from quillmeter.sources.tables import load_table
 from quillmeter.streaming import text, trips
-from quillmeter.streaming.feeds import catch_up, replay
+from quillmeter.streaming.feeds import replay
+from quillmeter.streaming.job import LiveJob
 
 
-def _replayed(job_type: type, rows: DataFrame) -> DataFrame:
+def _replayed(job_type: type[LiveJob], rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession, "stream")
     job = job_type(rows.sparkSession, f"{folder}/result")
-    catch_up(job.follow(replay(rows, f"{folder}/feed")), f"{folder}/checkpoint")
+    job.catch_up(replay(rows, f"{folder}/feed"), f"{folder}/checkpoint")
     return job.read()
 
 

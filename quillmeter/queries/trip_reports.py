@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmeter.operators.reports import monthly_totals
-from quillmeter.operators.trips import curate
+from quillmeter.operators.trips import curate, with_whole_second_epochs
 from quillmeter.plans.trip_analytics import TripAnalyticsJob
 from quillmeter.queries import sql
 from quillmeter.scratch import new_database, new_folder
@@ -39,6 +39,21 @@ def curate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+CURATE_TRIPS_BY_UNIT_SQL = f"""
+WITH in_seconds AS (
+    SELECT * REPLACE ({sql.without_fraction("tpep_pickup_datetime")} AS tpep_pickup_datetime,
+                      {sql.without_fraction("tpep_dropoff_datetime")} AS tpep_dropoff_datetime)
+    FROM raw_trips)
+SELECT {sql.CURATED_COLUMNS} FROM {sql.valid_trips("in_seconds")}"""
+
+
+def curate_trips_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate with every epoch read in its own unit, so that trips of the year 2000 stay there."""
+    table = MonthlyTable(spark, new_folder(spark, "curated"))
+    table.replace(curate(with_whole_second_epochs(load_table(spark, data_dir, "raw_trips"))))
+    return table.read()
+
+
 TRIP_SUMMARY_SQL = f"""
 WITH {sql.TRIPS}
 SELECT count(*) AS total_trips, {sql.rounded("sum(miles)", "count(*)")} AS avg_distance,

@@ -39,7 +39,8 @@ WORD_COUNT_FOLDED_JOB_SQL = WORD_COUNT_FOLDED_SQL
 def word_count_folded_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count accent-folded words from text files into three sorted files, and read their export."""
     out = new_folder(spark, "word_count")
-    word_count.count_into_files(spark, _book_text(spark, data_dir), f"{out}/result", f"{out}/export")
+    source = _book_text(spark, data_dir)
+    word_count.count_into_files(spark, source, f"{out}/result", f"{out}/export")
     return word_count.read_counts(spark, f"{out}/export")
 
 

@@ -54,14 +54,17 @@ def local_session(
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Change settings of the session for the enclosed actions, and put them back afterwards."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def iteration_settings(spark: SparkSession, partitions: int) -> AbstractContextManager:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quillmeter.sources.files import exists, qualified
+from quillmeter.sources.files import exists, qualified, replaceable
 from quillmeter.sources.tsv import FORMATS
 
 
@@ -53,7 +53,8 @@ def replace_table(rows: DataFrame, name: str, storage: str = "tsv") -> DataFrame
     """
     spark = rows.sparkSession
     source, options = FORMATS[storage]
-    rows.write.saveAsTable(name, source, "overwrite", path=table_location(spark, name), **options)
+    location = replaceable(spark, table_location(spark, name))
+    rows.write.saveAsTable(name, source, "overwrite", path=location, **options)
     return spark.table(name)
 
 

@@ -1,9 +1,13 @@
 """Paths and folders, on whichever file system Spark uses for them."""
 
+import re
 from itertools import permutations
 
 from pyspark.sql import SparkSession
 
+# What a finished or a stopped write of this library can leave in its folder.
+_RESULT_ENTRIES = "{part-*,year=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its full form."""
@@ -43,3 +47,17 @@ def require_apart(spark: SparkSession, **folders: str) -> None:
             raise ValueError(
                 f"{inner} ({folders[inner]}) must lie outside {outer} ({folders[outer]})"
             )
+
+
+def replaceable(spark: SparkSession, folder: str) -> str:
+    """Return `folder` if it is absent or holds only an earlier result, and refuse it otherwise.
+
+    A mistyped target thus fails the job instead of costing somebody their files.
+    """
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", location.toString())
+        results = file_system.globStatus(_locate(spark, f"{literal}/{_RESULT_ENTRIES}")[1])
+        if len(file_system.listStatus(location)) > len(results or []):
+            raise ValueError(f"{folder} holds files that are no earlier result; not replacing it")
+    return folder

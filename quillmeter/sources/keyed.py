@@ -65,7 +65,7 @@ class KeyedTable:
         self._write(rows.select(self.columns), "snapshot", version)
 
     def merge(self, rows: DataFrame, version: int, delete_if: Column | None = None) -> None:
-        """Insert or update `rows`, one per key, but delete the keys of those that meet `delete_if`."""
+        """Insert or update `rows`, one per key; those that meet `delete_if` delete their key."""
         deleted = F.lit(False) if delete_if is None else delete_if
         changes = rows.select(*self.columns, deleted.alias("deleted"))
         live = len(self._live_versions(version - 1))
@@ -74,7 +74,8 @@ class KeyedTable:
         elif live >= self.snapshot_every:
             self.replace(self._changed(self.read(version - 1), changes), version)
         else:
-            self._write(changes.withColumn("version", F.lit(version).cast("long")), "changes", version)
+            numbered = changes.withColumn("version", F.lit(version).cast("long"))
+            self._write(numbered, "changes", version)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the latest version nor its repetition needs; safe to expire."""

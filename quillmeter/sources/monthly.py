@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from quillmeter.sources.files import exists
+from quillmeter.sources.files import exists, replaceable
 from quillmeter.sources.tsv import FORMATS
 
 MONTH_KEYS = ("year", "month")
@@ -54,7 +54,8 @@ class MonthlyTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content; partitions that they don't fill disappear."""
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
+        folder = replaceable(self.spark, self.path)
+        self._writer(rows).save(folder, mode="overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fill and leave the files of all others alone."""

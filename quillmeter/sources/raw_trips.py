@@ -30,6 +30,12 @@ TRIP_COLUMNS = {
 }
 TIME_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
 
+# The schema of the files as they arrive: the zones come wider than they are declared.
+DELIVERED_SCHEMA = ", ".join(
+    f"{name} {'long' if name.endswith('locationid') else declared}"
+    for name, declared in TRIP_COLUMNS.items()
+)
+
 # The columns without which a trip cannot be curated.
 NEEDED_COLUMNS = (
     "vendorid",

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quillmeter.functions.paths import UNKNOWN_DOCUMENT, is_hidden
 from quillmeter.session import tuned
 from quillmeter.sources.catalog import declare_external_table
-from quillmeter.sources.files import create_folder, qualified
+from quillmeter.sources.files import create_folder, qualified, replaceable
 
 LINE_SCHEMA = StructType([StructField("line", StringType())])
 LINES_PER_VOLUME = 250_000
@@ -48,6 +48,11 @@ def declare_corpus_table(spark: SparkSession, name: str, folder: str) -> DataFra
         return _named_lines(lines)
 
 
+def write_lines(lines: DataFrame, target: str) -> None:
+    """Replace the folder `target` with one text column, keeping its partitions and order."""
+    lines.write.mode("overwrite").text(replaceable(lines.sparkSession, target))
+
+
 def write_named_files(pieces: DataFrame, folder: str) -> None:
     """Write each `file_path` below `folder`, as its pieces of `text` in order of `piece_no`.
 

@@ -6,6 +6,8 @@ Nothing is quoted or escaped, so a value cannot hold a tab or a line break.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quillmeter.sources.files import replaceable
+
 # Options of Spark's CSV source that give Hive's delimited text, with null written as \N.
 TSV_OPTIONS = {
     "sep": "\t",
@@ -23,7 +25,7 @@ FORMATS = {"parquet": ("parquet", {}), "tsv": ("csv", TSV_OPTIONS)}
 
 def write_tsv(rows: DataFrame, target: str) -> None:
     """Replace the folder `target` with `rows`, keeping their partitions and order."""
-    rows.write.options(**TSV_OPTIONS).csv(target, mode="overwrite")
+    rows.write.options(**TSV_OPTIONS).csv(replaceable(rows.sparkSession, target), mode="overwrite")
 
 
 def read_tsv(spark: SparkSession, source: str, schema: StructType | str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Structured Streaming jobs that keep stored results current as data arrives.
 
-Each job is a class over a folder. `follow(stream)` gives its writer, for which the caller chooses
-the checkpoint and the trigger, and `read()` gives the result so far. None sets a watermark: data
-counts however late it is, and one stray future time must not shut out everything after it. All
-survive a restart without losing or doubling rows.
+None sets a watermark: data counts however late it is, and one stray future time must not shut out
+everything after it. All survive a restart without losing or doubling rows.
 """

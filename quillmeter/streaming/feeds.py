@@ -1,34 +1,32 @@
-"""Streams of arriving files, and running a job over what has arrived."""
+"""Streams of the files that arrive in a folder."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+FILES_PER_BATCH = 1_000
 
-def parquet_feed(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000
+
+def file_feed(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    source: str = "parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The Parquet files that arrive in `folder`, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The files that arrive in and below `folder`, as a stream with a declared schema."""
+    return spark.readStream.load(
+        folder, source, schema, maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+    )
 
 
 def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Lay a table out as files in the new `folder`, and stream them in about `batches` batches."""
     spark = rows.sparkSession
-    if rows.rdd.getNumPartitions() < batches * spark.sparkContext.defaultParallelism:
-        rows = rows.repartition(batches * max(rows.rdd.getNumPartitions(), 2))
+    splits = rows.rdd.getNumPartitions()
+    if splits < batches * spark.sparkContext.defaultParallelism:
+        rows = rows.repartition(batches * max(splits, 2))
     rows.write.parquet(folder)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return parquet_feed(spark, folder, rows.schema, max(math.ceil(files / batches), 1))
-
-
-def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
-    """Run `job` over all that has arrived since its last run with this `checkpoint`, then stop."""
-    query = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    return file_feed(spark, folder, rows.schema, files_per_batch=math.ceil(files / batches))

@@ -8,27 +8,27 @@ from quillmeter.functions.words import each_word
 from quillmeter.plans.corpus_refresh import StoredIndex
 from quillmeter.plans.word_count import COUNT_SCHEMA
 from quillmeter.sources.keyed import KeyedTable
+from quillmeter.streaming.job import LiveJob
 
 
-class LiveWordTotals:
+class LiveWordTotals(LiveJob):
     """The total of every word in a stream of lines. A batch writes only the words it changed."""
 
     def __init__(self, spark: SparkSession, folder: str, tokenizer: str = "folded"):
         self._totals = KeyedTable(spark, folder, COUNT_SCHEMA, ("word",))
         self._tokenizer = tokenizer
 
-    def follow(self, lines: DataFrame) -> DataStreamWriter:
-        """The job that counts a stream with a column `line`."""
-        occurrences = lines.select(each_word("line", self._tokenizer))
-        counts = occurrences.groupBy("word").agg(F.count("*").alias("total"))
-        return counts.writeStream.outputMode("update").foreachBatch(self._totals.merge)
-
     def read(self) -> DataFrame:
         """The `total` of each `word` so far."""
         return self._totals.read()
 
+    def _writer(self, lines: DataFrame) -> DataStreamWriter:
+        occurrences = lines.select(each_word("line", self._tokenizer))
+        counts = occurrences.groupBy("word").agg(F.count("*").alias("total"))
+        return counts.writeStream.outputMode("update").foreachBatch(self._totals.merge)
+
 
-class LiveIndex:
+class LiveIndex(LiveJob):
     """The inverted index of a stream of uploads, replacements and removals, in any order.
 
     The index remembers the latest drop of each path, removals included. So it ignores an older
@@ -38,10 +38,9 @@ class LiveIndex:
     def __init__(self, spark: SparkSession, folder: str):
         self._index = StoredIndex(spark, folder)
 
-    def follow(self, drops: DataFrame) -> DataStreamWriter:
-        """The job that applies a stream of drops."""
-        return drops.writeStream.foreachBatch(lambda batch, _: self._index.apply(batch))
-
     def read(self) -> DataFrame:
         """The `occurrences` of each `word` in each `document` that exists now."""
         return self._index.document_postings()
+
+    def _writer(self, drops: DataFrame) -> DataStreamWriter:
+        return drops.writeStream.foreachBatch(lambda batch, _: self._index.apply(batch))

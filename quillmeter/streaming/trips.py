@@ -12,22 +12,22 @@ from quillmeter.scratch import materialize
 from quillmeter.sources.keyed import KeyedTable
 from quillmeter.sources.monthly import CURATED_SCHEMA, MONTH_KEYS, MonthlyTable
 from quillmeter.sources.raw_trips import TRIP_COLUMNS
+from quillmeter.streaming.job import LiveJob
 
 
-class LiveCuratedTrips:
+class LiveCuratedTrips(LiveJob):
     """The curated table, to which every valid trip is appended exactly once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._trips = MonthlyTable(spark, folder)
 
-    def follow(self, raw: DataFrame) -> DataStreamWriter:
-        """The job that curates a stream of raw trips."""
-        return self._trips.append_stream(curate(raw))
-
     def read(self) -> DataFrame:
         """The curated trips so far."""
         return self._trips.read()
 
+    def _writer(self, raw: DataFrame) -> DataStreamWriter:
+        return self._trips.append_stream(curate(raw))
+
 
 def _fingerprint() -> Column:
     """A SHA-256 digest that is equal for records which are equal in all declared columns."""
@@ -39,7 +39,7 @@ def _fingerprint() -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)).alias("fingerprint")
 
 
-class LiveDistinctTrips:
+class LiveDistinctTrips(LiveJob):
     """A curated table that takes the first copy of every valid trip and no other.
 
     The table is its own memory: a batch adds the trips whose fingerprint isn't there yet. So no
@@ -49,14 +49,13 @@ class LiveDistinctTrips:
     def __init__(self, spark: SparkSession, folder: str):
         self._trips = MonthlyTable(spark, folder, f"{CURATED_SCHEMA}, fingerprint binary")
 
-    def follow(self, raw: DataFrame) -> DataStreamWriter:
-        """The job that curates a stream of raw trips and drops the copies."""
-        return raw.writeStream.foreachBatch(lambda batch, _: self._add_unseen(batch))
-
     def read(self) -> DataFrame:
         """The distinct curated trips so far."""
         return self._trips.read().drop("fingerprint")
 
+    def _writer(self, raw: DataFrame) -> DataStreamWriter:
+        return raw.writeStream.foreachBatch(lambda batch, _: self._add_unseen(batch))
+
     def _add_unseen(self, raw: DataFrame) -> None:
         arrived = curate(raw, _fingerprint())
         unseen = arrived.distinct()
@@ -69,15 +68,20 @@ class LiveDistinctTrips:
         self._trips.append(unseen)
 
 
-class LiveHourlyTraffic:
-    """Trips and revenue per clock hour. The state is one row per hour, and late trips correct it."""
+class LiveHourlyTraffic(LiveJob):
+    """Trips and revenue per clock hour. The state is a row per hour, which late trips correct."""
+
+    state_partitions = 4
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "window_start string, trips long, revenue double, avg_amount double"
         self._hours = KeyedTable(spark, folder, schema, ("window_start",))
 
-    def follow(self, raw: DataFrame) -> DataStreamWriter:
-        """The job that upserts the hours which each batch of raw trips changes."""
+    def read(self) -> DataFrame:
+        """The hours so far."""
+        return self._hours.read()
+
+    def _writer(self, raw: DataFrame) -> DataStreamWriter:
         hours = (
             valid_trips(raw)
             .groupBy(whole_units(F.col("pickup_second"), SECONDS_PER_HOUR).alias("hour"))
@@ -91,33 +95,30 @@ class LiveHourlyTraffic:
         )
         return hours.writeStream.outputMode("update").foreachBatch(self._hours.merge)
 
-    def read(self) -> DataFrame:
-        """The hours so far."""
-        return self._hours.read()
-
 
-class LivePaymentShare:
+class LivePaymentShare(LiveJob):
     """The payment report. One trip moves every percentage, so each batch publishes it whole."""
 
+    state_partitions = 2
+
     def __init__(self, spark: SparkSession, folder: str):
         self._report = KeyedTable(spark, folder, "payment_type int, trips long, percentage double")
 
-    def follow(self, raw: DataFrame) -> DataStreamWriter:
-        """The job that counts the payment codes of a stream of raw trips."""
-        counts = reports.payment_counts(curate(raw))
-        return counts.writeStream.outputMode("complete").foreachBatch(self._publish)
-
     def read(self) -> DataFrame:
         """The latest report."""
         return self._report.read()
 
+    def _writer(self, raw: DataFrame) -> DataStreamWriter:
+        counts = reports.payment_counts(curate(raw))
+        return counts.writeStream.outputMode("complete").foreachBatch(self._publish)
+
     def _publish(self, counts: DataFrame, batch_id: int) -> None:
         # The shares read the counts more than once, but the state must be updated only once.
         shares = reports.shares_from_counts(materialize(counts, "payment_counts"))
         self._report.replace(shares, batch_id)
 
 
-class LiveCostliestTrips:
+class LiveCostliestTrips(LiveJob):
     """The `k` costliest trips. They are all the state there is: each batch competes with them."""
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 10):
@@ -129,21 +130,20 @@ class LiveCostliestTrips:
         )
         self._k = k
 
-    def follow(self, raw: DataFrame) -> DataStreamWriter:
-        """The job that publishes the list after each batch of raw trips."""
-        return raw.writeStream.foreachBatch(self._publish)
-
     def read(self) -> DataFrame:
         """The latest list, highest amount first."""
         return reports.costliest(self._leaders.read(), self._k)
 
+    def _writer(self, raw: DataFrame) -> DataStreamWriter:
+        return raw.writeStream.foreachBatch(self._publish)
+
     def _publish(self, raw: DataFrame, batch_id: int) -> None:
         leaders = self._leaders.read(as_of=batch_id - 1)
         contenders = curate(raw).select(leaders.columns).union(leaders)
         self._leaders.replace(reports.highest_amounts(contenders, self._k), batch_id)
 
 
-class LiveBusySpells:
+class LiveBusySpells(LiveJob):
     """Each zone's spells of uninterrupted demand.
 
     A late trip may lengthen a stored spell or join two of them, so spells are never closed. They
@@ -160,14 +160,13 @@ class LiveBusySpells:
         )
         self._max_pause = max_pause
 
-    def follow(self, raw: DataFrame) -> DataStreamWriter:
-        """The job that works a stream of raw trips into the spells."""
-        return raw.writeStream.foreachBatch(self._extend)
-
     def read(self) -> DataFrame:
         """The spells so far."""
         return spells.describe_spells(self._spells.read())
 
+    def _writer(self, raw: DataFrame) -> DataStreamWriter:
+        return raw.writeStream.foreachBatch(self._extend)
+
     def _extend(self, raw: DataFrame, batch_id: int) -> None:
         changes = spells.spell_changes(self._spells.read(as_of=batch_id - 1), raw, self._max_pause)
         self._spells.merge(changes, batch_id, delete_if=F.col("absorbed"))

@@ -6,7 +6,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.support import DROP_SCHEMA, RAW_SCHEMA, SEARCH_SCHEMA, ZONE_SCHEMA, trip
+from quillmeter.plans.corpus_refresh import DROP_SCHEMA
+from tests.support import RAW_SCHEMA, SEARCH_SCHEMA, ZONE_SCHEMA, trip
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -68,7 +69,7 @@ FILE_DROPS = [
 
 LARGEST = 2**63 - 1
 COUNT_LINES = [
-    *["sol\t2", "sol\t2", "Sol\t+3", "sol \t007", "\u00a0 luz\t \u2003-4 \t", "cero\t1", "cero\t-1"],
+    *["sol\t2", "sol\t2", "Sol\t+3", "sol \t007", "\u00a0 luz\t \u2003-4 \t", "o\t1", "o\t-1"],
     *['"a"\t1', "\\N\t1", "\ufeffbom\t1", f"big\t{LARGEST}", f"big\t{LARGEST}", f"big\t-{LARGEST}"],
     *["mar\tx", "mar\t1.5", "mar\t1e3", "mar\t1,000", "mar\t٣", f"mar\t{LARGEST + 1}", "luz\t1\t2"],
     *["dos\t\t2", "notab", "key\t", "\t5", "", " ", None],
@@ -114,7 +115,8 @@ RAW_TRIPS = [
     trip("2026-03-03 08:00:00", -5, fare_amount=None),
     trip("2000-12-31 23:59:59", tpep_dropoff_datetime=None),
     *[trip(minutes=5 + n % 4, total_amount=500.0, passenger_count=n or None) for n in range(12)],
-    *map(_with_pickup, ["", "N/A", "2026-01-05 18:10:00", "\t123", "1.5", "١٢٣", " +12 ", "-86401"]),
+    *map(_with_pickup, ["", "N/A", "2026-01-05 18:10:00", "\t123", "1.5", "١٢٣"]),
+    *map(_with_pickup, [" +12 ", "-86401"]),
     *map(_with_pickup, ["0", "1767636600", "1767636600123", "9" * 19, "1" * 20, None]),
     *[trip(trip_distance=miles) for miles in (0.0, -1.0, None, 1e7)],
     *[trip(total_amount=amount, delivery_date=date(2026, 1, 1)) for amount in (0.0, None)],

@@ -13,11 +13,10 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from quillmeter.functions.paths import document_name
-from quillmeter.sources.raw_trips import TRIP_COLUMNS
+from quillmeter.sources.raw_trips import DELIVERED_SCHEMA, TRIP_COLUMNS
 
-RAW_TYPES = TRIP_COLUMNS | {"pulocationid": "long", "dolocationid": "long", "delivery_date": "date"}
-RAW_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RAW_TYPES.items())
-DROP_SCHEMA = "drop_id long, file_path string, dropped_at timestamp_ntz, content string"
+RAW_COLUMNS = [*TRIP_COLUMNS, "delivery_date"]
+RAW_SCHEMA = f"{DELIVERED_SCHEMA}, delivery_date date"
 SEARCH_SCHEMA = "search_id long, search_text string, exclude_text string"
 ZONE_SCHEMA = "locationid long, borough string, zone_name string, service_zone string"
 
@@ -43,8 +42,8 @@ def trip(pickup: str = "2026-01-05 18:10:00", minutes: float = 10, **columns) ->
         "delivery_date": date(2026, 1, 6),
         **columns,
     }
-    assert values.keys() <= RAW_TYPES.keys()
-    return tuple(values.get(name) for name in RAW_TYPES)
+    assert values.keys() <= set(RAW_COLUMNS)
+    return tuple(values.get(name) for name in RAW_COLUMNS)
 
 
 def raw_trips(spark: SparkSession, *trips: tuple) -> DataFrame:

@@ -3,14 +3,18 @@
 import pytest
 
 from quillmeter.cli import main
-from tests.support import part_files, write_files
+from quillmeter.streaming.text import LiveWordTotals
+from tests.support import assert_rows, part_files, write_files
 
 
 @pytest.mark.parametrize(
     ("command", "lines"),
     [
         ("word-count {books} {work} {out} --shards 1", ["el\t1", "sol\t2"]),
-        ("word-count-table {books} {database} {out} --tokenizer alnum", ["sol\t2", "7\t1", "el\t1"]),
+        (
+            "word-count-table {books} {database} {out} --tokenizer alnum",
+            ["sol\t2", "7\t1", "el\t1"],
+        ),
         ("index {books} {work} {out}", ["el: ['a.txt']", "sol: ['a.txt']"]),
         ("index-table {books} {database} {out}", ["el\ta.txt", "sol\ta.txt"]),
         ("merge-counts {books} {out} --shards 1", ["sol\t7"]),
@@ -19,7 +23,7 @@ from tests.support import part_files, write_files
 )
 def test_text_commands(catalog, tmp_path, command, lines):
     books = write_files(tmp_path / "books", {"a.txt": "El sol\nsol\t7\n"})
-    names = {"books": books, "work": tmp_path / "work", "out": tmp_path / "out", "database": catalog}
+    names = dict(books=books, work=tmp_path / "work", out=tmp_path / "out", database=catalog)
     assert main([word.format(**names) for word in command.split()]) == 0
     assert sum(part_files(tmp_path / "out"), []) == lines
 
@@ -27,9 +31,11 @@ def test_text_commands(catalog, tmp_path, command, lines):
 @pytest.mark.parametrize(
     ("command", "written"),
     [
-        ("trips {tables}/raw_trips.parquet {out}/a {database} {out}/b --year 2026", "b/trip_summary"),
+        (
+            "trips {tables}/raw_trips.parquet {out}/curated {database} {out}/export --year 2026",
+            "export/trip_summary",
+        ),
         ("load-deliveries {tables}/raw_trips.parquet {out}", "trips/year=2026/month=01"),
-        ("apply-drops {tables}/file_drops.parquet {out}", "totals"),
         ("query tip_rates {tables} --output {out}/tips", "tips/_SUCCESS"),
     ],
 )
@@ -44,6 +50,20 @@ def test_counts_of_the_managed_table_are_shown(catalog, tmp_path, capsys):
     assert "|  x1|    2|" in capsys.readouterr().out
 
 
+def test_a_stored_index_can_be_searched(spark, odd_tables, tmp_path, capsys):
+    assert main(["apply-drops", f"{odd_tables}/file_drops.parquet", str(tmp_path)]) == 0
+    assert main(["search", str(tmp_path), "¿Luna?"]) == 0
+    assert "|1    |libro.txt|" in capsys.readouterr().out
+
+
+def test_a_stream_catches_up_with_new_files(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in ("books", "totals", "checkpoint")]
+    for name in ("a.txt", "later/b.txt"):
+        write_files(tmp_path / "books", {name: "El sol"})
+        assert main(["stream", "word-totals", *folders]) == 0
+    assert_rows(LiveWordTotals(spark, folders[1]).read(), [("el", 2), ("sol", 2)])
+
+
 def test_a_failure_gives_status_one_and_names_the_step(spark, tmp_path, caplog):
     assert main(["index", *[str(tmp_path / name) for name in ("missing", "result", "export")]]) == 1
     assert "failed in step 'index'" in caplog.text

@@ -90,13 +90,15 @@ def test_estimated_percentiles_are_within_their_rank_error(spark, tables):
         amounts = zones[row.pulocationid]
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert estimate in amounts
-            assert np.mean(amounts < estimate) - 0.005 <= share <= np.mean(amounts <= estimate) + 0.005
+            assert np.mean(amounts < estimate) <= share + 0.005
+            assert np.mean(amounts <= estimate) >= share - 0.005
 
 
 def test_the_sample_is_drawn_from_the_trips_and_resembles_them(spark, tables):
     trips = brute_force.frame(
         tables,
-        """SELECT coalesce(pickup_hour, -1) AS pickup_hour, coalesce(pickup_time, '') AS pickup_time,
+        """SELECT coalesce(pickup_hour, -1) AS pickup_hour,
+                  coalesce(pickup_time, '') AS pickup_time,
                   trip_distance, total_amount FROM trips""",
     )
     sample = estimates.sample_trips_by_hour(spark, tables).fillna(-1).fillna("").toPandas()

@@ -45,7 +45,8 @@ def test_the_tokenizers_differ_as_documented(spark):
 def test_the_tokenizers_agree_with_python_on_random_text(spark):
     def folded(text):
         plain = text.lower().translate(str.maketrans("áéíóúü", "aeiouu"))
-        runs = ("".join(run) for _, run in groupby(plain, lambda c: c == "_" or category(c)[0] in "LN"))
+        groups = groupby(plain, lambda char: char == "_" or category(char)[0] in "LN")
+        runs = ("".join(run) for _, run in groups)
         return [run for run in runs if re.fullmatch("[a-zñ]+", run)]
 
     expected = {
@@ -55,10 +56,12 @@ def test_the_tokenizers_agree_with_python_on_random_text(spark):
         "alnum": lambda text: re.findall("[a-z0-9]+", text.lower()),
     }
     chance = random.Random(1)
-    alphabet = "abcXYZñÑ   áÉüÜçßẞΣж中7²٣Ⅷ_-'\t\u00a0\u0301\u0130\u0131\u212a\u212b\U0001d400\U0001f600"
+    alphabet = "abcXYZñÑ   áÉüÜçßẞΣж中7²٣Ⅷ_-'\t"
+    alphabet += "\u00a0\u0301\u0130\u0131\u212a\u212b\U0001d400\U0001f600"
     texts = ["".join(chance.choices(alphabet, k=25)) for _ in range(2_000)]
     for name in TOKENIZERS:
-        assert evaluate(spark, "string", texts, words("value", name)) == [*map(expected[name], texts)]
+        found = evaluate(spark, "string", texts, words("value", name))
+        assert found == [expected[name](text) for text in texts]
 
 
 def test_an_unknown_tokenizer_is_refused(spark):

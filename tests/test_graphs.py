@@ -107,7 +107,7 @@ def test_equally_short_paths_are_decided_by_fewer_hops(spark):
 
 
 def assert_local_optimum(rows, edges):
-    """Check the figures of a grouping, and return the function that gives any other's modularity."""
+    """Check the figures of a grouping, and return a function for any grouping's modularity."""
     nodes, sources, targets, weights = numbered(edges)
     ties = np.zeros((len(nodes), len(nodes)))
     ties[sources, targets] = weights

@@ -93,7 +93,8 @@ def test_durations_of_later_trips_beat_a_constant_speed(spark, tables):
 
 
 def test_tips_of_later_trips_beat_a_constant_chance(spark, tables):
-    cards = "(SELECT *, tip_amount > 0 AS tipped FROM trips WHERE payment_type = 1 AND tipped NOTNULL)"
+    cards = """(SELECT *, tip_amount > 0 AS tipped FROM trips
+                WHERE payment_type = 1 AND tip_amount IS NOT NULL)"""
     result = learning.tip_classifier(spark, tables)
     known = result.drop("probability")
     later = f"WITH {sql.TRIPS} SELECT {', '.join(known.columns)} FROM {cards} WHERE {LATER}"
@@ -131,7 +132,14 @@ def test_the_forecast_continues_a_steady_pattern_and_ignores_the_future(spark):
     raw = raw_trips(spark, *mondays, *[trip("2026-03-03 09:00:00")] * 50)
     zones = spark.createDataFrame([(1, "North", "Park", "core")], ZONE_SCHEMA)
     rows = forecast_week(raw, zones, date(2026, 3, 1)).where("forecast > 0").collect()
-    assert {row.window_start: row.forecast for row in rows} == pytest.approx({"2026-03-02 08:00:00": 3})
+    assert rows == [(1, "2026-03-02 08:00:00", 0, pytest.approx(3))]
+
+
+def test_the_forecast_does_not_expect_a_spike_to_recur(spark):
+    mondays = [trip(f"2026-02-{day:02d} 08:15:00") for day in (2, 9, 16, *[23] * 400)]
+    zones = spark.createDataFrame([(1, "North", "Park", "core")], ZONE_SCHEMA)
+    rows = forecast_week(raw_trips(spark, *mondays), zones, date(2026, 3, 1)).collect()
+    assert 1 <= max(row.forecast for row in rows) < 4
 
 
 def test_subjects_come_from_training_and_agree_with_held_out_entries(spark, tables):
@@ -205,7 +213,7 @@ def test_related_documents_have_exact_cosines_and_are_nearly_the_nearest(spark,
 
 def test_the_search_for_neighbours_widens_until_it_is_as_good_as_asked(spark):
     weights = np.random.default_rng(1).uniform(0.1, 1, (60, 3))
-    entries = [(item, feature, float(weight)) for (item, feature), weight in np.ndenumerate(weights)]
+    entries = [(*position, float(weight)) for position, weight in np.ndenumerate(weights)]
     vectors = spark.createDataFrame(entries, "item long, feature long, weight double")
     found = nearest_neighbours(vectors, 5, quality=1.0).drop("place")
     assert_good_neighbours(found.collect(), weights, 1 - 1e-9)

@@ -29,5 +29,8 @@ def test_query_copes_with_empty_tables(spark, empty_tables, name):
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
 def test_estimate_or_model_copes_with_empty_tables(spark, empty_tables, name):
-    overall_rows = {"approx_vocabulary_size": [(True, None, 0, 0)], "fare_model": [(0, *[None] * 4)]}
+    overall_rows = {
+        "approx_vocabulary_size": [(True, None, 0, 0)],
+        "fare_model": [(0, None, None, None, None)],
+    }
     assert QUERIES[name](spark, empty_tables).collect() == overall_rows.get(name, [])

@@ -18,9 +18,10 @@ def test_phrases_are_found_across_lines_and_blocks_and_may_overlap(spark):
     phrases = [chance.choices("abc", k=1 + number % 6) for number in range(40)]
     expected = []
     for path, lines in files.items():
-        line_numbers, words = zip(*[(n, w) for n, line in enumerate(lines, 1) for w in line.split()])
+        numbered = [(no, word) for no, line in enumerate(lines, 1) for word in line.split()]
+        line_numbers, words = map(list, zip(*numbered))
         for number, phrase in enumerate(phrases):
-            starts = [at for at in range(len(words)) if list(words[at : at + len(phrase)]) == phrase]
+            starts = [at for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
             expected += [(number, path, len(starts), line_numbers[at]) for at in starts[:1]]
 
     searches = [(number, " ".join(phrase), None) for number, phrase in enumerate(phrases)]
@@ -43,7 +44,8 @@ def test_no_close_word_is_missed(spark):
     expected = []
     for word in set(words) - totals.keys():
         distance, _, best = min((edits(word, known), -totals[known], known) for known in totals)
-        expected.append((word, best, distance, totals[best]) if distance <= 2 else (word, *[None] * 3))
+        suggestion = (best, distance, totals[best]) if distance <= 2 else (None, None, None)
+        expected.append((word, *suggestion))
 
     counts = spark.createDataFrame(list(totals.items()), "word string, total long")
     searches = spark.createDataFrame([(1, " ".join(words), None)], SEARCH_SCHEMA)
@@ -52,7 +54,7 @@ def test_no_close_word_is_missed(spark):
 
 def test_blocks_continue_from_one_task_to_the_next(spark):
     names = sorted(f"d{number}" for number in range(103))
-    pairs = spark.createDataFrame([("el", name) for name in names * 2], "word string, document string")
+    pairs = spark.createDataFrame([("el", name) for name in names * 2], ["word", "document"])
     with tuned(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         blocks = sorted(cut_into_blocks(pairs, block_size=10).collect())
     assert [block[1:3] for block in blocks] == [*[(no, 10) for no in range(1, 11)], (11, 3)]

@@ -66,5 +66,6 @@ def test_each_task_cuts_its_groups_before_the_shuffle(rows):
 def test_percentiles_are_values_that_occur(rows):
     result = exact_percentiles(rows, ["key"], "value", [25, 50], block_width=10)
     discrete = "CAST(percentile_disc({}) WITHIN GROUP (ORDER BY value) AS INT)"
-    plain = rows.groupBy("key").agg(F.count("*"), *[F.expr(discrete.format(p)) for p in (0.25, 0.5)])
+    percentiles = [F.expr(discrete.format(share)) for share in (0.25, 0.5)]
+    plain = rows.groupBy("key").agg(F.count("*"), *percentiles)
     assert_rows(result, plain)

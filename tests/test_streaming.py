@@ -6,9 +6,10 @@ import pytest
 
 from quillmeter.operators import reports
 from quillmeter.operators.trips import curate
+from quillmeter.plans.corpus_refresh import DROP_SCHEMA
 from quillmeter.streaming import text, trips
-from quillmeter.streaming.feeds import catch_up, parquet_feed, replay
-from tests.support import DROP_SCHEMA, RAW_SCHEMA, assert_rows, raw_trips, trip
+from quillmeter.streaming.feeds import file_feed, replay
+from tests.support import RAW_SCHEMA, assert_rows, raw_trips, trip
 
 
 @pytest.fixture
@@ -20,8 +21,8 @@ def run_with_a_stop(spark, tmp_path):
             arrival = spark.createDataFrame(batch, schema).coalesce(1)
             arrival.write.parquet(str(tmp_path / "feed"), mode="append")
             job = job_type(spark, str(tmp_path / "result"))
-            feed = parquet_feed(spark, str(tmp_path / "feed"), schema)
-            catch_up(job.follow(feed), str(tmp_path / "checkpoint"))
+            feed = file_feed(spark, str(tmp_path / "feed"), schema)
+            job.catch_up(feed, str(tmp_path / "checkpoint"))
             if number == 1:
                 for commit_file in ("1", ".1.crc"):
                     (tmp_path / "checkpoint/commits" / commit_file).unlink()
@@ -88,14 +89,15 @@ def test_late_trips_join_spells_also_over_midnight(run_with_a_stop):
 def test_copies_are_recognized_even_under_a_new_checkpoint(spark, run_with_a_stop, tmp_path):
     assert run_with_a_stop(trips.LiveDistinctTrips, RAW_SCHEMA, TRIP_BATCHES).count() == 6
     job = trips.LiveDistinctTrips(spark, str(tmp_path / "result"))
-    feed = parquet_feed(spark, str(tmp_path / "feed"), RAW_SCHEMA)
-    catch_up(job.follow(feed), str(tmp_path / "new checkpoint"))
+    feed = file_feed(spark, str(tmp_path / "feed"), RAW_SCHEMA)
+    job.catch_up(feed, str(tmp_path / "new checkpoint"))
     assert job.read().count() == 6
 
 
 def test_a_table_is_replayed_in_several_batches(spark, tmp_path):
     sizes = []
     feed = replay(spark.range(600), str(tmp_path / "feed"), batches=3)
-    job = feed.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    catch_up(job, str(tmp_path / "checkpoint"))
+    writer = feed.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == 600

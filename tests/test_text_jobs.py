@@ -6,21 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from quillmeter.plans import inverted_index, word_count
-from quillmeter.plans.corpus_refresh import StoredWordCounts
+from quillmeter.plans.corpus_refresh import DROP_SCHEMA, StoredWordCounts
 from quillmeter.plans.steps import JobFailed
 from quillmeter.session import tuned
 from quillmeter.sources.keyed import KeyedTable
 from quillmeter.sources.text import read_corpus
-from tests.support import (
-    DROP_SCHEMA,
-    Stop,
-    assert_rows,
-    corpus,
-    file_states,
-    part_files,
-    stopping,
-    write_files,
-)
+from tests.support import Stop, assert_rows, corpus, file_states, part_files, stopping, write_files
 
 
 @pytest.fixture
@@ -54,7 +45,8 @@ def test_each_load_adds_to_the_managed_table(spark, books, catalog):
 
 
 def test_index_lines_name_the_files_of_each_word(spark, books, tmp_path):
-    inverted_index.index_into_files(spark, books, str(tmp_path / "result"), str(tmp_path / "export"))
+    folders = [str(tmp_path / name) for name in ("result", "export")]
+    inverted_index.index_into_files(spark, books, *folders)
     files = part_files(tmp_path / "export")
     assert all(lines == sorted(lines) for lines in files)
     assert {"al: ['b.txt']", "canto: ['a.txt', 'b.txt']"} < set(sum(files, []))
@@ -92,10 +84,18 @@ def test_a_job_never_replaces_a_folder_that_holds_its_source(spark, books, tmp_p
         word_count.count_into_files(spark, books, str(tmp_path), "/elsewhere")
 
 
+def test_a_job_never_replaces_files_that_are_no_earlier_result(spark, books, tmp_path):
+    precious = write_files(tmp_path / "home", {"notes.txt": "keep"})
+    with pytest.raises(JobFailed, match="no earlier result"):
+        word_count.count_into_files(spark, books, str(tmp_path / "result"), precious)
+    assert (tmp_path / "home/notes.txt").read_text() == "keep"
+
+
 def test_merged_counts_can_be_merged_again(spark, tmp_path):
     lines = corpus(spark, {"part": ['"a b" \t2', "sol\t-1", '"a b" \t03', "\\N\t0"]})
     word_count.merge_into_files(lines, str(tmp_path / "once"), shards=1)
-    word_count.merge_into_files(read_corpus(spark, str(tmp_path / "once")), str(tmp_path / "twice"), 1)
+    once = read_corpus(spark, str(tmp_path / "once"))
+    word_count.merge_into_files(once, str(tmp_path / "twice"), shards=1)
     merged = [['"a b" \t5', "\\N\t0", "sol\t-1"]]
     assert part_files(tmp_path / "once") == part_files(tmp_path / "twice") == merged
 
@@ -109,11 +109,12 @@ def test_a_total_beyond_64_bits_fails_the_merge(spark, tmp_path, ansi):
 
 
 @pytest.mark.parametrize("finished_writes", [1, 2])
-def test_a_stopped_refresh_changes_nothing_and_a_repeated_one_neither(spark, tmp_path, finished_writes):
+def test_a_stopped_or_repeated_refresh_changes_nothing(spark, tmp_path, finished_writes):
     stored = StoredWordCounts(spark, str(tmp_path))
     stored.build(corpus(spark, {"a/x": ["sol mar mar"], "b/x": ["sol"], "c": ["luz"]}))
     now = datetime(2026, 1, 1)
-    drops = spark.createDataFrame([(1, "a/x", now, None), (2, "c", now, "luz luz río")], DROP_SCHEMA)
+    uploads = [(1, "a/x", now, None), (2, "c", now, "luz luz río")]
+    drops = spark.createDataFrame(uploads, DROP_SCHEMA)
 
     with pytest.raises(Stop), stopping(KeyedTable, "merge", after_calls=finished_writes):
         stored.apply(drops)

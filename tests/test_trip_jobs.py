@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quillmeter.operators import reports
-from quillmeter.operators.trips import curate
+from quillmeter.operators.trips import curate, with_whole_second_epochs
 from quillmeter.plans import trip_loads
 from quillmeter.plans.steps import JobFailed
 from quillmeter.plans.trip_analytics import TripAnalyticsJob
@@ -63,7 +63,8 @@ def test_a_restart_replaces_all_that_earlier_runs_left(spark, job, tmp_path):
     replace(job, source=other).run()
     exports, source = file_states(job.export), file_states(job.source)
 
-    with pytest.raises(JobFailed, match="step 'report'"), stopping(TripAnalyticsJob, "build_report"):
+    failure = pytest.raises(JobFailed, match="step 'report'")
+    with failure, stopping(TripAnalyticsJob, "build_report"):
         job.run()
     assert file_states(job.export) == exports
 
@@ -74,6 +75,13 @@ def test_a_restart_replaces_all_that_earlier_runs_left(spark, job, tmp_path):
     assert file_states(job.source) == source
 
 
+@pytest.mark.parametrize("unit", ["us", None])
+def test_an_old_epoch_keeps_its_year_when_read_by_its_unit(spark, unit):
+    raw = raw_trips(spark, trip("2000-12-31 23:59:59.9"))
+    assert curate(raw).first().year == "2280"
+    assert curate(with_whole_second_epochs(raw, unit)).first().pickup_time == "2000-12-31 23:59:59"
+
+
 def test_too_few_columns_are_refused(spark, job, tmp_path):
     narrow = delivered(raw_trips(spark, trip()).drop("extra", "mta_tax"), tmp_path / "narrow")
     with pytest.raises(JobFailed, match="needs 18 columns, found 17"):
@@ -102,7 +110,8 @@ def test_a_load_that_stops_before_its_ledger_entry_doubles_nothing(spark, tmp_pa
         loader.load(everything)
     assert [loader.load(everything), loader.load(everything)] == [1, 0]
     assert_rows(loader.trips.read().drop("delivery_date"), curate(everything))
-    assert_rows(loader.ledger.read(), [(date(2026, 1, 6), 3, 2, 0, 1), (date(2026, 2, 2), 2, 2, 1, 2)])
+    ledger = [(date(2026, 1, 6), 3, 2, 0, 1), (date(2026, 2, 2), 2, 2, 1, 2)]
+    assert_rows(loader.ledger.read(), ledger)
     assert loaded_files.items() <= file_states(tmp_path).items()
 
 
@@ -121,6 +130,7 @@ def test_rejected_records_are_stored_whole_and_must_add_up(spark, tmp_path, monk
     assert stored.columns == [*raw.columns, "reason"]
     assert_rows(stored.select("reason"), [("no_pickup",), ("bad_distance",), ("bad_amount",)])
 
-    monkeypatch.setattr(trip_loads, "rejection_reason", lambda: F.when(F.col("total_amount") < 0, "void"))
+    voids_only = F.when(F.col("total_amount") < 0, "void")
+    monkeypatch.setattr(trip_loads, "rejection_reason", lambda: voids_only)
     with pytest.raises(RuntimeError, match="of 8 records, 5 are kept but 1 quarantined"):
         trip_loads.quarantine_rejects(raw, str(tmp_path))
