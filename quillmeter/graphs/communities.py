@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quillmeter.operators.ranking import top_per_group
 from quillmeter.scratch import checkpoint, materialize
+from quillmeter.session import iterating
 
 
 class _Grouping(NamedTuple):
@@ -38,17 +39,18 @@ def find_communities(edges: DataFrame, start: DataFrame, min_gain: float = 0.000
     """
     edges = materialize(edges, "edges")
     nodes = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("weight"))
-    shares = edges.withColumn("share", F.col("weight") / edges.agg(F.sum("weight")).first()[0])
+    edge_count, total_weight = edges.agg(F.count("*"), F.sum("weight")).first()
+    shares = edges.withColumn("share", F.col("weight") / total_weight)
     first_group = F.concat_ws(":", F.lit("start"), "group").alias("group")
-    grouping = _grouping(shares, nodes.join(start, "node", "left").select("node", first_group))
 
-    for attempt in count():
-        better = _move_nodes(shares, grouping, min_gain, attempt) or _merge_groups(
-            shares, grouping, min_gain
-        )
-        if better is None:
-            break
-        grouping = better
+    with iterating(edges.sparkSession, edge_count):
+        grouping = _grouping(shares, nodes.join(start, "node", "left").select("node", first_group))
+        for attempt in count():
+            better = _move_nodes(shares, grouping, min_gain, attempt)
+            better = better or _merge_groups(shares, grouping, min_gain)
+            if better is None:
+                break
+            grouping = better
 
     names = grouping.members.groupBy("group").agg(F.min("node").alias("community"))
     return (

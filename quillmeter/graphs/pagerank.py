@@ -3,16 +3,16 @@
 import math
 from collections.abc import Callable
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillmeter.scratch import checkpoint, materialize
-from quillmeter.session import iteration_settings, shuffle_partitions
+from quillmeter.session import iterating, shuffle_partitions
 
 STEPS_PER_PLAN = 5
 STEPS_PER_CHECK = 10
-MIN_EDGES_PER_TASK = 50_000
 
 
 def pagerank(
@@ -28,42 +28,45 @@ def pagerank(
     spark = edges.sparkSession
     edges = materialize(edges, "edges")
     edge_count = edges.count()
-    partitions = min(edge_count // MIN_EDGES_PER_TASK + 1, shuffle_partitions(spark))
-    nodes = materialize(_nodes(edges, edges_per_shard=edge_count // (2 * partitions) + 1), "nodes")
-    described = nodes.drop("shards")
-    node_count, total_weight, most_shards = nodes.agg(
-        F.count("*"), F.sum("in_weight"), F.max("shards")
-    ).first()
-    if node_count == 0:
-        return described.withColumn("score", F.lit(0.0))
-
-    # The links stay where they are, and only the scores travel. Should an executor be lost, its
-    # links are rebuilt from the stored edges.
-    id_of = _numbering(nodes, node_count)
-    keys = ["id", "shard"] if most_shards > 1 else ["id"]
-    links = _links(edges, nodes, id_of).repartition(partitions, *keys)
+    with iterating(spark, edge_count):
+        partitions = shuffle_partitions(spark)
+        nodes = materialize(_nodes(edges, edge_count // (2 * partitions) + 1), "nodes")
+        if edge_count == 0:
+            return nodes.drop("shards").withColumn("score", F.lit(0.0))
+
+        id_of = _numbering(nodes)
+        nodes = nodes.withColumn("id", id_of("node"))
+        keys = ["id"] if nodes.where(F.col("shards") > 1).isEmpty() else ["id", "shard"]
+        # The links stay where they are, and only the scores travel. Should an executor be lost,
+        # its links are rebuilt from the stored edges.
+        links = _links(edges, nodes, id_of).repartition(partitions, *keys).persist()
+        try:
+            scores = _converge(nodes, _stepper(links, keys, damping), tolerance, damping, symmetric)
+        finally:
+            links.unpersist()
+    return nodes.join(scores, "id").drop("id", "shards")
+
+
+def _converge(
+    nodes: DataFrame, step: Callable, tolerance: float, damping: float, symmetric: bool
+) -> DataFrame:
+    """Repeat `step` until the `score` of every `id` is close enough. Until then their mean is 1."""
+    node_count, total_weight = nodes.agg(F.count("*"), F.sum("in_weight")).first()
     start = 1 - damping + damping * node_count * F.col("in_weight") / total_weight
-    scores = nodes.select(id_of("node").alias("id"), "shards", "out_weight", start.alias("score"))
+    scores = nodes.select("id", "shards", "out_weight", start.alias("score"))
 
     # A change that is small relative to every score can add up for only so many further steps,
     # until damping has shrunk all the mass there is below the smallest score.
     horizon = math.log(node_count / (1 - damping), 1 / damping) + 1 / (1 - damping)
     allowed_change = tolerance / (2 * horizon)
     change = 1.0
-    step = _stepper(links, keys, damping)
-    with iteration_settings(spark, partitions):
-        links.persist()
-        try:
-            while change > allowed_change:
-                strides = _strides(allowed_change / change, damping, symmetric)
-                for first in range(0, len(strides), STEPS_PER_PLAN):
-                    planned = strides[first : first + STEPS_PER_PLAN]
-                    scores = checkpoint(reduce(step, planned, scores))
-                scores, change, mass = _rescaled(scores, node_count, damping)
-        finally:
-            links.unpersist()
-    final = scores.select("id", (F.col("score") / mass).alias("score"))
-    return described.withColumn("id", id_of("node")).join(final, "id").drop("id")
+    while True:
+        strides = _strides(allowed_change / change, damping, symmetric)
+        for first in range(0, len(strides), STEPS_PER_PLAN):
+            scores = checkpoint(reduce(step, strides[first : first + STEPS_PER_PLAN], scores))
+        scores, change, mass = _rescaled(scores, node_count, damping)
+        if change <= allowed_change:
+            return scores.select("id", (F.col("score") / mass).alias("score"))
 
 
 def _nodes(edges: DataFrame, edges_per_shard: int) -> DataFrame:
@@ -81,12 +84,14 @@ def _nodes(edges: DataFrame, edges_per_shard: int) -> DataFrame:
     )
 
 
-def _numbering(nodes: DataFrame, node_count: int) -> Callable[[str], Column]:
+def _numbering(nodes: DataFrame) -> Callable[[str], Column]:
     """A hash that gives every node a number of its own. Steps join numbers faster than names."""
-    seed = 0
-    while nodes.select(F.xxhash64(F.lit(seed), "node")).distinct().count() < node_count:
-        seed += 1
-    return partial(F.xxhash64, F.lit(seed))
+    hashes = (partial(F.xxhash64, F.lit(seed)) for seed in count())
+    return next(
+        id_of
+        for id_of in hashes
+        if nodes.agg(F.count_distinct(id_of("node")) == F.count("*")).first()[0]
+    )
 
 
 def _links(edges: DataFrame, nodes: DataFrame, id_of: Callable[[str], Column]) -> DataFrame:
@@ -103,7 +108,7 @@ def _links(edges: DataFrame, nodes: DataFrame, id_of: Callable[[str], Column]) -
         id_of("target").alias("target"),
         "weight",
     )
-    return passing.union(nodes.select(id_of("node"), F.lit(0), id_of("node"), F.lit(None)))
+    return passing.union(nodes.select("id", F.lit(0), "id", F.lit(None)))
 
 
 def _strides(reduction: float, damping: float, symmetric: bool) -> list[float]:
@@ -114,9 +119,9 @@ def _strides(reduction: float, damping: float, symmetric: bool) -> list[float]:
     its change is what gets measured.
     """
     rate = (1 - math.sqrt(1 - damping**2)) / damping if symmetric else damping
-    steps = min(math.ceil(math.log(reduction / 2, rate)), STEPS_PER_CHECK)
+    steps = min(math.ceil(math.log(reduction / 2, rate)), STEPS_PER_CHECK - 1)
     if not symmetric:
-        return [1.0] * steps
+        return [1.0] * (steps + 1)
     roots = [damping * math.cos((step + 0.5) * math.pi / steps) for step in range(steps)]
     return [*(1 / (1 - root) for root in reversed(roots)), 1.0]
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from quillmeter.operators.skew import broadcast_if_few
 from quillmeter.scratch import checkpoint, materialize
-from quillmeter.session import shuffle_partitions
+from quillmeter.session import iterating
+
+PASSES_PER_CHECK = 3
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -13,32 +15,23 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     `hops` is the fewest edges among the paths of that weight, and `direct_weight` is the weight of
     the direct edge, if any. Weights are positive integers. Each pass extends only the paths that
-    the pass before it improved, until none does.
+    the pass before it improved, until none does. While the edges are few enough to be broadcast,
+    the paths of a source stay in their task and a pass shuffles nothing.
     """
     edges = materialize(edges.where(F.col("source") != F.col("target")), "edges")
+    edge_count, sources = edges.agg(F.count("*"), F.count_distinct("source")).first()
     # Weight and hops are packed into one integer, so that a plain minimum prefers fewer hops.
-    edge_count = edges.count()
-    radix = edge_count + 1
+    radix = sources + 1
     steps = edges.select("source", "target", (F.col("weight") * radix + 1).alias("cost"))
-    onward = broadcast_if_few(steps.toDF("via", "target", "onward_cost"), edge_count)
-
-    best = improved = steps
-    while not improved.isEmpty():
-        # Few paths turn into many extensions, so they are spread however small they are.
-        extended = (
-            improved.withColumnRenamed("target", "via")
-            .repartition(shuffle_partitions(edges.sparkSession), "source")
-            .join(onward, "via")
-            .where(F.col("source") != F.col("target"))
-            .select("source", "target", (F.col("cost") + F.col("onward_cost")).alias("cost"))
-        )
-        best = checkpoint(
-            best.withColumn("old_cost", F.col("cost"))
-            .unionByName(extended, allowMissingColumns=True)
-            .groupBy("source", "target")
-            .agg(F.min("cost").alias("cost"), F.min("old_cost").alias("old_cost"))
-        )
-        improved = best.where(~F.col("cost").eqNullSafe(F.col("old_cost")))
+
+    with iterating(edges.sparkSession, edge_count * sources):
+        moves = materialize(_moves(steps), "moves")
+        moves = broadcast_if_few(moves, moves.count())
+        best = steps.withColumn("improved", F.lit(True)).repartition("source")
+        while not best.where("improved").isEmpty():
+            for _ in range(PASSES_PER_CHECK):
+                best = _extended(best, moves)
+            best = checkpoint(best)
 
     direct = edges.withColumnRenamed("weight", "direct_weight")
     return best.join(direct, ["source", "target"], "left").select(
@@ -48,3 +41,23 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         F.pmod("cost", F.lit(radix)).cast("int").alias("hops"),
         "direct_weight",
     )
+
+
+def _moves(steps: DataFrame) -> DataFrame:
+    """Where a path that ends at `via` may go: any may stay, and an improved one take an edge."""
+    onward = steps.select("source", F.lit(True), "target", "cost")
+    either = F.explode(F.lit([True, False]))
+    staying = steps.select("target").distinct().select("target", either, "target", F.lit(0))
+    return onward.union(staying).toDF("via", "improved", "target", "move_cost")
+
+
+def _extended(best: DataFrame, moves: DataFrame) -> DataFrame:
+    new_cost = F.min(F.col("cost") + F.col("move_cost"))
+    old_cost = F.min(F.when(F.col("move_cost") == 0, F.col("cost")))
+    return (
+        best.withColumnRenamed("target", "via")
+        .join(moves, ["via", "improved"])
+        .where(F.col("source") != F.col("target"))
+        .groupBy("source", "target")
+        .agg(new_cost.alias("cost"), (~new_cost.eqNullSafe(old_cost)).alias("improved"))
+    )

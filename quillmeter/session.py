@@ -29,6 +29,8 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
+MIN_ROWS_PER_TASK = 50_000
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources come from `spark-submit`."""
@@ -67,21 +69,31 @@ def tuned(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iter
                 spark.conf.set(name, value)
 
 
-def iteration_settings(spark: SparkSession, partitions: int) -> AbstractContextManager:
-    """Settings for repeating a step whose partitioning is settled.
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
 
-    The step is not planned anew after every stage, and its repetitions share their compiled code.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks for work that Spark cannot merge into fewer by itself.
+
+    This is the session's setting, but on one machine no more than its cores.
     """
-    return tuned(
-        spark,
-        {
-            "spark.sql.adaptive.enabled": False,
-            "spark.sql.shuffle.partitions": partitions,
-            "spark.sql.codegen.useIdInClassName": False,
-        },
-    )
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def iterating(spark: SparkSession, rows: int) -> AbstractContextManager:
+    """Settings for repeating a step over about this many `rows`.
+
+    The tasks are sized once instead of after every stage, and all repetitions share their compiled
+    code. The state of an iteration has no reliable size, so only what is marked gets broadcast.
+    """
+    partitions = min(rows // MIN_ROWS_PER_TASK + 1, shuffle_partitions(spark))
+    settings = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.codegen.useIdInClassName": False,
+        "spark.sql.shuffle.partitions": partitions,
+    }
+    return tuned(spark, settings)

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quillmeter.graphs import pagerank as pagerank_module
+from quillmeter import session
 from quillmeter.graphs.communities import find_communities
 from quillmeter.graphs.pagerank import pagerank
 from quillmeter.graphs.paths import shortest_paths
@@ -70,7 +70,7 @@ def test_zone_rank(spark, tables):
 
 
 def test_pagerank_splits_a_hub_and_settles_an_oscillating_walk(spark, monkeypatch):
-    monkeypatch.setattr(pagerank_module, "MIN_EDGES_PER_TASK", 10)
+    monkeypatch.setattr(session, "MIN_ROWS_PER_TASK", 10)
     edges = both_ways([(0, leaf, leaf) for leaf in range(1, 60)] + [(70, 71, 1), (71, 72, 5)])
     scores = pagerank(spark.createDataFrame(edges, EDGE_SCHEMA), 0.001, symmetric=True)
     assert_scores(scores.collect(), edges, 0.001)
