@@ -89,6 +89,11 @@ def _merge_postings(spark: SparkSession, args: argparse.Namespace) -> None:
     inverted_index.write_index_lines(inverted_index.index_lines(index), args.result)
 
 
+def _store_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a stored index and its word totals from a text folder."""
+    StoredWordCounts(spark, args.store).build(read_corpus(spark, args.source, with_paths=True))
+
+
 def _apply_drops(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a stored index and its word totals up to date with a Parquet table of uploads."""
     StoredWordCounts(spark, args.store).apply(spark.read.parquet(args.drops))
@@ -159,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_index, "source", "result", "export", tokenizer="folded")
     command(_index_table, "source", "database", "export", tokenizer="letters")
     command(_merge_postings, "source", "result")
+    command(_store_index, "source", "store")
     command(_apply_drops, "drops", "store")
     command(_search, "store", "text")
 

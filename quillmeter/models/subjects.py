@@ -2,7 +2,7 @@
 
 The model is a table of `word`, `subject` and `evidence`. It is as large as the vocabulary, so it
 is joined to the files instead of being held in memory. Files come as postings: rows of
-`file_path`, `word` and `occurrences`.
+`file_path`, `word` and `occurrences`. Lists and windows here hold at most one row per subject.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,17 +26,19 @@ def is_held_out() -> Column:
 
 def train_subject_model(file_postings: DataFrame, entries: DataFrame, path: str) -> None:
     """Learn from `entries` of `file_path` and `subject`, and store the model at a new `path`."""
-    labels = entries.dropna(subset=["subject"]).groupBy("file_path", "subject").count()
-    sizes = file_postings.groupBy("file_path").agg(F.count("*").alias("size"))
-    catalogue = materialize(
-        labels.groupBy("file_path")
-        .agg(F.collect_list(F.struct("subject", "count")).alias("labels"))
-        .join(sizes, "file_path", "right"),
-        "catalogue",
+    labels = materialize(
+        entries.dropna(subset=["subject"])
+        .groupBy("file_path", "subject")
+        .count()
+        .join(file_postings.select("file_path").distinct(), "file_path"),
+        "labels",
+    )
+    catalogue = labels.groupBy("file_path").agg(
+        F.collect_list(F.struct("subject", "count")).alias("labels")
     )
     # The logarithm keeps one word that a file repeats from outweighing all its others.
     usage = materialize(
-        join_group_figures(file_postings, catalogue, "file_path", "size")
+        join_group_figures(file_postings, catalogue, "file_path")
         .select("word", "occurrences", F.inline("labels"))
         .groupBy("word", "subject")
         .agg(F.sum(F.log1p("occurrences") * F.col("count")).alias("uses")),
@@ -50,10 +52,8 @@ def train_subject_model(file_postings: DataFrame, entries: DataFrame, path: str)
         .withColumn("all_uses", usage.agg(F.sum("uses")).scalar())
         .select("word", "subject", F.log1p(lift * SUBJECT_SHARE / (1 - SUBJECT_SHARE)))
     )
-    priors = (
-        catalogue.select(F.inline("labels"))
-        .groupBy(F.lit(PRIOR_WORD).alias("word"), "subject")
-        .agg(F.log(F.sum("count")).alias("evidence"))
+    priors = labels.groupBy(F.lit(PRIOR_WORD).alias("word"), "subject").agg(
+        F.log(F.sum("count")).alias("evidence")
     )
     priors.union(evidence).write.parquet(path)
 
@@ -61,17 +61,17 @@ def train_subject_model(file_postings: DataFrame, entries: DataFrame, path: str)
 def predict_subjects(file_postings: DataFrame, path: str) -> DataFrame:
     """Each file's `word_count` and `predicted_subject`, which is null only for an empty model."""
     model = file_postings.sparkSession.read.parquet(path)
-    files = file_postings.groupBy("file_path").agg(F.sum("occurrences").alias("word_count"))
+    files = materialize(
+        file_postings.groupBy("file_path").agg(F.sum("occurrences").alias("word_count")), "files"
+    )
     terms = file_postings.select("file_path", "word", F.log1p("occurrences").alias("uses")).union(
         files.select("file_path", F.lit(PRIOR_WORD), F.lit(1.0))
     )
-    clues = (
-        model.groupBy("word")
-        .agg(F.collect_list(F.struct("subject", "evidence")).alias("clues"))
-        .join(terms.groupBy("word").count(), "word", "right")
+    clues = model.groupBy("word").agg(
+        F.collect_list(F.struct("subject", "evidence")).alias("clues")
     )
     scores = (
-        join_group_figures(terms, clues, "word", "count")
+        join_group_figures(terms, clues, "word")
         .select("file_path", "uses", F.inline("clues"))
         .groupBy("file_path", "subject")
         .agg(F.sum(F.col("uses") * F.col("evidence")).alias("score"))

@@ -115,14 +115,10 @@ def collocations(corpus: DataFrame, min_total: int = 5) -> DataFrame:
         word_pairs(corpus).groupBy("first_word", "second_word").agg(F.count("*").alias("total")),
         "word_pairs",
     )
-    is_listed = F.col("total") >= min_total
-    listed = pairs.where(is_listed)
+    listed = pairs.where(F.col("total") >= min_total)
     for side in ("first", "second"):
-        margins = pairs.groupBy(f"{side}_word").agg(
-            F.sum("total").alias(f"{side}_total"), F.count_if(is_listed).alias("listed")
-        )
-        needed = margins.where(F.col("listed") > 0)
-        listed = join_group_figures(listed, needed, f"{side}_word", "listed").drop("listed")
+        margins = pairs.groupBy(f"{side}_word").agg(F.sum("total").alias(f"{side}_total"))
+        listed = join_group_figures(listed, margins, f"{side}_word")
     all_pairs = pairs.agg(F.sum("total")).scalar()
     lift = (F.col("total") / F.col("first_total")) * (all_pairs / F.col("second_total"))
     return listed.select("first_word", "second_word", "total", F.log(lift).alias("pmi"))

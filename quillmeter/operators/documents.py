@@ -65,6 +65,4 @@ def similar_documents(corpus: DataFrame, k: int = 5, quality: float = 0.92) -> D
         .where(F.col("weight") > 0)
         .withColumnsRenamed({"document": "item", "word": "feature"})
     )
-    return nearest_neighbours(vectors, k, quality).select(
-        F.col("item").alias("document"), "neighbour", "similarity"
-    )
+    return nearest_neighbours(vectors, k, quality).withColumnRenamed("item", "document")

@@ -34,25 +34,25 @@ def with_document_count(posting_rows: DataFrame) -> DataFrame:
     return join_group_figures(posting_rows, counts, "word", "document_count")
 
 
-def posting_lists(pairs: DataFrame) -> DataFrame:
+def posting_lists(pairs: DataFrame, ordered: bool = False) -> DataFrame:
     """One row per `word`, with its distinct `documents` as a sorted array.
 
     Repeats are removed in a shuffle by word and document, so the task of a common word receives
     just the names that its row has to hold. Where even those are too many for one row, use
-    `postings` or `cut_into_blocks`.
+    `postings` or `cut_into_blocks`. If `ordered`, the rows are sorted by word, which costs no
+    further shuffle.
     """
-    return (
-        pairs.select("word", "document")
-        .distinct()
-        .repartition("word")
-        .groupBy("word")
-        .agg(F.sort_array(F.collect_list("document")).alias("documents"))
-    )
+    distinct = pairs.select("word", "document").distinct()
+    by_word = distinct.repartitionByRange("word") if ordered else distinct.repartition("word")
+    lists = by_word.groupBy("word").agg(F.sort_array(F.collect_list("document")).alias("documents"))
+    return lists.sortWithinPartitions("word") if ordered else lists
 
 
-def inverted_index(corpus: DataFrame, tokenizer: str = "folded") -> DataFrame:
+def inverted_index(
+    corpus: DataFrame, tokenizer: str = "folded", ordered: bool = False
+) -> DataFrame:
     """For each `word`, the sorted array of the `documents` that contain it."""
-    return posting_lists(occurrences(corpus, tokenizer))
+    return posting_lists(occurrences(corpus, tokenizer), ordered)
 
 
 def joined_lists(index: DataFrame) -> DataFrame:

@@ -14,40 +14,52 @@ from quillmeter.scratch import materialize
 AUDITED_ITEMS = 64
 FEATURES_PER_DEPTH = 4
 WIDENING = 4
+ROUNDING_ERROR = 1e-9
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, quality: float = 0.9) -> DataFrame:
-    """Up to `k` rows of `item`, `neighbour`, `place` and their exact cosine `similarity`.
+    """Up to `k` rows of `item`, `neighbour` and their exact cosine `similarity`.
 
     Two items are compared if one is among the strongest in a leading feature of the other, so the
     work grows with the items and not with their pairs. How deep that goes is not fixed. Some items
     are also searched exhaustively, and the search widens, up to an exact one if need be, until
     their similarities add up to the share `quality` of the best possible.
     """
-    units = materialize(_unit_vectors(vectors), "unit_vectors")
-    audited = units.select("item").distinct().orderBy(F.xxhash64("item")).limit(AUDITED_ITEMS)
+    vectors = materialize(vectors.select("item", "feature", "weight"), "vectors")
+    norms = vectors.groupBy("item").agg(
+        F.count("*").alias("features"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
+    )
+    # The search runs on numbers instead of names. They are stored, so that they stay as they are.
+    items = materialize(norms.withColumn("number", F.monotonically_increasing_id()), "items")
+    units = materialize(
+        join_group_figures(vectors, items, "item", "features")
+        .select("number", "feature", F.col("weight") / F.col("norm"))
+        .toDF("item", "feature", "weight"),
+        "unit_vectors",
+    )
+    audited = items.orderBy(F.xxhash64("item")).limit(AUDITED_ITEMS).select("number").toDF("item")
+    found = _audited_search(units, audited, k, quality)
+
+    for side in ("item", "neighbour"):
+        names = items.select("number", "item").toDF(side, f"{side}_name")
+        found = join_group_figures(found, names, side)
+    return found.select("item_name", "neighbour_name", "similarity").toDF(
+        "item", "neighbour", "similarity"
+    )
+
+
+def _audited_search(units: DataFrame, audited: DataFrame, k: int, quality: float) -> DataFrame:
     audited_units = materialize(units.join(F.broadcast(audited), "item"), "audited_vectors")
     best_possible = _total_similarity(_best(_overlaps(audited_units, units), k))
-
     depth = k + 1
     while True:
         found = materialize(_search(units, k, depth), "neighbours")
         reached = _total_similarity(found.join(audited_units, "item", "left_semi"))
-        if reached >= quality * best_possible - 1e-9:
+        if reached >= quality * best_possible - ROUNDING_ERROR:
             return found
         depth *= WIDENING
 
 
-def _unit_vectors(vectors: DataFrame) -> DataFrame:
-    vectors = materialize(vectors.select("item", "feature", "weight"), "vectors")
-    norms = vectors.groupBy("item").agg(
-        F.count("*").alias("features"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
-    )
-    return join_group_figures(vectors, norms, "item", "features").select(
-        "item", "feature", (F.col("weight") / F.col("norm")).alias("weight")
-    )
-
-
 def _as_neighbours(units: DataFrame) -> DataFrame:
     return units.withColumnsRenamed({"item": "neighbour", "weight": "neighbour_weight"})
 

@@ -19,6 +19,7 @@ from quillmeter.operators.trips import (
     valid_trips,
     with_seconds,
 )
+from quillmeter.scratch import materialize
 from quillmeter.sources.raw_trips import TRIP_COLUMNS
 
 # The charges that should add up to a trip's total.
@@ -159,16 +160,13 @@ def reconcile_fares(raw: DataFrame) -> DataFrame:
     """How many of each vendor's valid trips show each gap between total and components."""
     components = sum(F.coalesce(cents(name), F.lit(0)) for name in FARE_COMPONENTS)
     gap = cents("total_amount") - components
-    gaps = (
-        raw.where(is_valid_trip())
-        # As a struct, the unknown vendor is a join key like any other.
-        .groupBy(F.struct("vendorid").alias("vendor"), gap.alias("gap_cents"))
-        .agg(F.count("*").alias("trips"))
-    )
-    vendors = gaps.groupBy("vendor").agg(
-        F.count("*").alias("gaps"), F.sum("trips").alias("vendor_trips")
+    # As a struct, the unknown vendor is a join key like any other.
+    keys = F.struct("vendorid").alias("vendor"), gap.alias("gap_cents")
+    gaps = materialize(
+        raw.where(is_valid_trip()).groupBy(*keys).agg(F.count("*").alias("trips")), "gaps"
     )
-    return join_group_figures(gaps, vendors, "vendor", "gaps").select(
+    vendors = gaps.groupBy("vendor").agg(F.sum("trips").alias("vendor_trips"))
+    return join_group_figures(gaps, vendors, "vendor").select(
         F.col("vendor.vendorid").alias("vendor_id"),
         "gap_cents",
         "trips",

@@ -10,6 +10,7 @@ from quillmeter.functions.words import each_word
 from quillmeter.operators.index import occurrences
 from quillmeter.operators.search import search_terms, search_vocabulary
 from quillmeter.operators.skew import join_group_figures
+from quillmeter.scratch import materialize
 
 # The sketches of all input tasks are first merged in this many lanes, so no task merges them all.
 MERGE_LANES = 256
@@ -135,7 +136,7 @@ def document_filters(corpus: DataFrame) -> DataFrame:
 
     A filter is one row of `blocks`. Only that of a very large document takes several pages.
     """
-    pairs = occurrences(corpus).distinct()
+    pairs = materialize(occurrences(corpus).distinct(), "word_pairs")
     vocabularies = pairs.groupBy("document").agg(F.count("*").alias("distinct_words"))
     doublings = F.ceil(F.log2(F.ceil(F.col("distinct_words") / WORDS_PER_BLOCK)))
     sizes = vocabularies.withColumn("filter_size", F.pow(2, doublings).cast("long"))

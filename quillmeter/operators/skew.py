@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 10_000
+from quillmeter.scratch import materialize
+
 MAX_BROADCAST_ROWS = 500_000
+MAX_HOT_KEYS = 10_000
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
@@ -12,27 +14,34 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
-def join_group_figures(rows: DataFrame, figures: DataFrame, key: str, size: str) -> DataFrame:
-    """Put the `figures` of each `key` beside its rows; they are null for a key without figures.
+def join_group_figures(
+    rows: DataFrame, figures: DataFrame, key: str, size: str | None = None
+) -> DataFrame:
+    """Put the `figures` of each `key`, one narrow row per key, beside its rows, or else nulls.
 
-    `figures` has one row per key, and its column `size` tells how many rows the key has. A key
-    is hot if it holds more than 1/MAX_HOT_KEYS of them, so there are fewer than MAX_HOT_KEYS hot
-    keys however large the data is. Their figures are broadcast and their rows are scattered over
-    all tasks. The other keys meet in an ordinary join.
+    The figures are computed once and counted. Few are broadcast. Of many, only those of the hot
+    keys are, whose rows are scattered over all tasks, and the other keys meet in a shuffle.
+    If a column of `figures` tells how many rows its key has, name it as `size` to save a scan.
     """
     names = [name for name in figures.columns if name != key]
-    all_rows = figures.agg(F.sum(size)).scalar()
-    hot = figures.where(F.col(size) > all_rows / MAX_HOT_KEYS).select(
-        key, F.struct(*names).alias("hot_figures")
-    )
-    # A constant salt would be folded away, and the join be partitioned by the key alone.
-    plain_salt = F.xxhash64(key)
-    other = figures.select(key, plain_salt.alias("salt"), F.struct(*names).alias("other_figures"))
-    salt = F.when(F.col("hot_figures").isNull(), plain_salt).otherwise(F.xxhash64(*rows.columns))
-    found = F.coalesce("hot_figures", "other_figures")
+    figures = materialize(figures, "figures")
+    if figures.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(figures), key, "left").select(*rows.columns, *names)
+
+    sizes = figures.select(key, size) if size else rows.groupBy(key).count()
+    packed = figures.select(key, F.struct(*names).alias("figures"))
+    hot = _hot_keys(sizes.toDF(key, "size")).join(packed, key, "left").toDF(key, "hot_size", "hot")
+    # The other keys cannot have a constant salt: Spark would fold it away and shuffle by key alone.
+    is_scattered = F.col("hot_size").isNotNull() | F.col(key).isNull()
+    salt = F.when(is_scattered, F.xxhash64(*rows.columns)).otherwise(F.xxhash64(key))
     return (
         rows.join(F.broadcast(hot), key, "left")
         .withColumn("salt", salt)
-        .join(other, [key, "salt"], "left")
-        .select(*rows.columns, *[found[name].alias(name) for name in names])
+        .join(packed.withColumn("salt", F.xxhash64(key)), [key, "salt"], "left")
+        .select(*rows.columns, *[F.coalesce("hot", "figures")[name].alias(name) for name in names])
     )
+
+
+def _hot_keys(sizes: DataFrame) -> DataFrame:
+    """The keys with over 1/MAX_HOT_KEYS of the rows, so always fewer than MAX_HOT_KEYS."""
+    return sizes.where(F.col("size") > sizes.agg(F.sum("size")).scalar() / MAX_HOT_KEYS)

@@ -63,8 +63,8 @@ def index_into_table(
     with run.step("declare"):
         corpus = declare_corpus_table(spark, lines_table, source)
     with run.step("index"):
-        index = joined_lists(inverted_index(corpus, tokenizer)).select("word", "documents")
-        stored = replace_table(index.orderBy("word"), result_table)
+        index = joined_lists(inverted_index(corpus, tokenizer, ordered=True))
+        stored = replace_table(index.select("word", "documents"), result_table)
     with run.step("export"):
         write_tsv(stored.orderBy("word"), export)
     return run

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from quillmeter.plans.steps import JobRun, side_by_side
 from quillmeter.sources.catalog import declare_external_table, replace_table, table_location
 from quillmeter.sources.files import require_apart
 from quillmeter.sources.monthly import MonthlyTable
-from quillmeter.sources.raw_trips import bind_by_position
+from quillmeter.sources.raw_trips import bind_delivery
 from quillmeter.sources.tsv import read_tsv, write_tsv
 
 
@@ -75,7 +75,8 @@ class TripAnalyticsJob:
     def curate(self) -> None:
         """Declare the external table `raw_trips` and replace the curated table from it."""
         raw = declare_external_table(self.spark, self._table("raw_trips"), self.source, "parquet")
-        self.trips.replace(curate(bind_by_position(raw)))
+        layouts = bind_delivery(raw, self.source, by_position=True)
+        self.trips.replace(reduce(DataFrame.union, map(curate, layouts)))
 
     def build_report(self, name: str) -> DataFrame:
         """Replace one tab-separated report table from the curated table, and return it."""

@@ -75,7 +75,7 @@ def load_corpus(spark: SparkSession, source: str, lines_table: str) -> DataFrame
 
     The table has its own files, so each line's document name is stored beside it.
     """
-    return append_to_table(read_corpus(spark, source).hint("rebalance"), lines_table)
+    return append_to_table(read_corpus(spark, source), lines_table)
 
 
 def load_and_count(

@@ -33,6 +33,11 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def literal(path: str) -> str:
+    """`path` as a glob pattern that matches only itself."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -56,8 +61,8 @@ def replaceable(spark: SparkSession, folder: str) -> str:
     """
     file_system, location = _locate(spark, folder)
     if file_system.exists(location):
-        literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", location.toString())
-        results = file_system.globStatus(_locate(spark, f"{literal}/{_RESULT_ENTRIES}")[1])
+        _, pattern = _locate(spark, f"{literal(location.toString())}/{_RESULT_ENTRIES}")
+        results = file_system.globStatus(pattern)
         if len(file_system.listStatus(location)) > len(results or []):
             raise ValueError(f"{folder} holds files that are no earlier result; not replacing it")
     return folder

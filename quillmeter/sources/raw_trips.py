@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
+from quillmeter.sources.files import literal
+
 # The declared columns of a trip record and their types, in the order of the files.
 TRIP_COLUMNS = {
     "vendorid": "int",
@@ -86,14 +90,43 @@ def bind_by_position(delivery: DataFrame) -> DataFrame:
     return delivery.select([_conformed(field, name) for field, name in zip(fields, TRIP_COLUMNS)])
 
 
-def read_trips(spark: SparkSession, paths: Sequence[str], by_position: bool = False) -> DataFrame:
-    """Read Parquet deliveries as one table of the declared columns.
+def _by_layout(delivery: DataFrame, paths: Sequence[str]) -> list[DataFrame]:
+    """Split the Parquet files of `delivery`, read from `paths`, into reads of one layout each.
 
-    Each path is bound by its own schema, so deliveries may differ in layout while the files of
-    one delivery may not.
+    Spark reads all files by the names and types of one of them, and would see only nulls in a
+    file with other names. Layouts change rarely, so halving the files soon separates them.
     """
+    spark = delivery.sparkSession
+    files = sorted(literal(unquote(name)) for name in delivery.inputFiles())
+    if len(files) <= 1 or _merged_types(spark, paths) == delivery.dtypes:
+        return [delivery]
+    halves = files[: len(files) // 2], files[len(files) // 2 :]
+    return [part for half in halves for part in _by_layout(spark.read.parquet(*half), half)]
+
+
+def _merged_types(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, str]] | None:
+    """The columns of all files together, which the executors look up; None if types conflict."""
+    try:
+        return spark.read.parquet(*paths, mergeSchema=True).dtypes
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return None
+
+
+def bind_delivery(delivery: DataFrame, path: str, by_position: bool = False) -> list[DataFrame]:
+    """The files at `path`, which `delivery` reads, as declared trips: one frame per layout."""
     bind = bind_by_position if by_position else bind_by_name
-    deliveries = [bind(spark.read.parquet(path)) for path in paths]
-    if len({tuple(delivery.dtypes) for delivery in deliveries}) != 1:
-        raise TripLayoutError("expected deliveries that store their times in one and the same type")
-    return reduce(DataFrame.union, deliveries)
+    return [bind(part) for part in _by_layout(delivery, [path])]
+
+
+def read_trips(spark: SparkSession, paths: Sequence[str], by_position: bool = False) -> DataFrame:
+    """Read Parquet deliveries, whose files may differ in layout, as one table of declared trips."""
+    parts = [
+        part
+        for path in paths
+        for part in bind_delivery(spark.read.parquet(path), path, by_position)
+    ]
+    if len({tuple(part.dtypes) for part in parts}) != 1:
+        raise TripLayoutError("the files store their times in different types; curate them apart")
+    return reduce(DataFrame.union, parts)

@@ -2,7 +2,7 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -12,7 +12,7 @@ from quillmeter.sources.catalog import declare_external_table
 from quillmeter.sources.files import create_folder, qualified, replaceable
 
 LINE_SCHEMA = StructType([StructField("line", StringType())])
-LINES_PER_VOLUME = 250_000
+LINES_PER_VOLUME = 65_536
 
 
 def _batched_listing(spark: SparkSession) -> AbstractContextManager:
@@ -21,22 +21,29 @@ def _batched_listing(spark: SparkSession) -> AbstractContextManager:
     return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def _named_lines(lines: DataFrame) -> DataFrame:
-    # Spark reports the name percent-encoded, but leaves "+" alone, which would decode to a space.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return lines.where(~is_hidden(F.col("_metadata.file_name"))).select(
-        F.url_decode(encoded).alias("document"), "line"
-    )
+def _file_property(name: str) -> Column:
+    # Spark reports paths percent-encoded, but leaves "+" alone, which would decode to a space.
+    return F.url_decode(F.replace(F.col(f"_metadata.{name}"), F.lit("+"), F.lit("%2B")))
+
 
+def _named_lines(lines: DataFrame, *extra: Column) -> DataFrame:
+    visible = lines.where(~is_hidden(F.col("_metadata.file_name")))
+    return visible.select(_file_property("file_name").alias("document"), "line", *extra)
 
-def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_corpus(spark: SparkSession, folder: str, with_paths: bool = False) -> DataFrame:
     """One row of `document` and `line` for each line of the files in and below `folder`.
 
     Lines end at LF, CRLF or CR. A byte-order mark is dropped, and files whose name starts with
-    '_' or '.' are skipped.
+    '_' or '.' are skipped. `with_paths` adds each line's `file_path`, relative to `folder`.
     """
     with _batched_listing(spark):
-        return _named_lines(spark.read.schema(LINE_SCHEMA).text(folder, recursiveFileLookup=True))
+        lines = spark.read.schema(LINE_SCHEMA).text(folder, recursiveFileLookup=True)
+    if not with_paths:
+        return _named_lines(lines)
+    start = len(qualified(spark, folder).rstrip("/") + "/") + 1
+    path = F.substr(_file_property("file_path"), F.lit(start))
+    return _named_lines(lines, path.alias("file_path"))
 
 
 def declare_corpus_table(spark: SparkSession, name: str, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from quillmeter.operators import skew
 from quillmeter.scratch import new_database
 from quillmeter.session import local_session
 from tests.odd_tables import write_odd_tables
@@ -35,7 +36,10 @@ def odd_tables(tmp_path_factory):
 
 
 @pytest.fixture(params=["sample_tables", "odd_tables"])
-def tables(request):
+def tables(request, monkeypatch):
+    if request.param == "odd_tables":
+        # The odd rows take the joins that are meant for data too large to broadcast.
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     return request.getfixturevalue(request.param)
 
 

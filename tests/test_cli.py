@@ -1,5 +1,7 @@
 """Every command runs its job and tells success from failure."""
 
+import re
+
 import pytest
 
 from quillmeter.cli import main
@@ -50,10 +52,13 @@ def test_counts_of_the_managed_table_are_shown(catalog, tmp_path, capsys):
     assert "|  x1|    2|" in capsys.readouterr().out
 
 
-def test_a_stored_index_can_be_searched(spark, odd_tables, tmp_path, capsys):
-    assert main(["apply-drops", f"{odd_tables}/file_drops.parquet", str(tmp_path)]) == 0
-    assert main(["search", str(tmp_path), "¿Luna?"]) == 0
-    assert "|1    |libro.txt|" in capsys.readouterr().out
+def test_a_stored_index_follows_uploads_and_can_be_searched(spark, odd_tables, tmp_path, capsys):
+    files = {"b/c/don quijoté+1%20.txt": "luna", "kept.txt": "luna luna"}
+    books, store = write_files(tmp_path / "my books", files), str(tmp_path / "store")
+    assert main(["store-index", books, store]) == 0
+    assert main(["apply-drops", f"{odd_tables}/file_drops.parquet", store]) == 0
+    assert main(["search", store, "¿Luna?"]) == 0
+    assert re.findall(r"\w+\.txt", capsys.readouterr().out) == ["kept.txt", "libro.txt"]
 
 
 def test_a_stream_catches_up_with_new_files(spark, tmp_path):

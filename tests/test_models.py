@@ -215,5 +215,5 @@ def test_the_search_for_neighbours_widens_until_it_is_as_good_as_asked(spark):
     weights = np.random.default_rng(1).uniform(0.1, 1, (60, 3))
     entries = [(*position, float(weight)) for position, weight in np.ndenumerate(weights)]
     vectors = spark.createDataFrame(entries, "item long, feature long, weight double")
-    found = nearest_neighbours(vectors, 5, quality=1.0).drop("place")
+    found = nearest_neighbours(vectors, 5, quality=1.0)
     assert_good_neighbours(found.collect(), weights, 1 - 1e-9)

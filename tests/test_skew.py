@@ -42,10 +42,13 @@ def test_running_totals_equal_a_window_over_the_whole_group(rows):
     assert largest_task_share(result) < 0.25 < largest_task_share(plain)
 
 
-def test_figures_reach_hot_and_other_keys_alike(rows, monkeypatch):
+@pytest.mark.parametrize("hot_key", [0, 7, None], ids=["known", "without figures", "null"])
+def test_figures_reach_their_rows_and_a_hot_key_is_scattered(rows, monkeypatch, hot_key):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 10)
-    figures = rows.where("key != 7").groupBy("key").agg(F.count("*").alias("size"))
-    result = skew.join_group_figures(rows, figures, "key", "size")
+    rows = rows.replace(0, hot_key, "key")
+    figures = rows.where("key != 7").groupBy("key").agg(F.max("value").alias("highest"))
+    result = skew.join_group_figures(rows, figures, "key")
     plain = rows.join(figures, "key", "left").select(result.columns)
     assert_rows(result, plain)
     assert largest_task_share(result) < 0.15 < largest_task_share(plain)

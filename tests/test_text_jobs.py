@@ -9,6 +9,7 @@ from quillmeter.plans import inverted_index, word_count
 from quillmeter.plans.corpus_refresh import DROP_SCHEMA, StoredWordCounts
 from quillmeter.plans.steps import JobFailed
 from quillmeter.session import tuned
+from quillmeter.sources.catalog import table_location
 from quillmeter.sources.keyed import KeyedTable
 from quillmeter.sources.text import read_corpus
 from tests.support import Stop, assert_rows, corpus, file_states, part_files, stopping, write_files
@@ -57,7 +58,8 @@ def test_the_index_table_is_exported_in_code_point_order(spark, books, tmp_path,
     with tuned(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         inverted_index.index_into_table(spark, books, *tables, str(tmp_path / "export"))
     lines = sum(part_files(tmp_path / "export"), [])
-    assert lines == sorted(lines)
+    stored = part_files(table_location(spark, tables[1]).removeprefix("file:"))
+    assert len(stored) > 1 and sum(stored, []) == lines == sorted(lines)
     assert lines[-3:] == ["sol\ta.txt, b.txt", "zorro\tb.txt", "ñu\tb.txt"]
 
 

@@ -82,6 +82,20 @@ def test_an_old_epoch_keeps_its_year_when_read_by_its_unit(spark, unit):
     assert curate(with_whole_second_epochs(raw, unit)).first().pickup_time == "2000-12-31 23:59:59"
 
 
+def test_files_of_one_folder_may_differ_in_names_and_types(spark, job, tmp_path):
+    raw = raw_trips(spark, trip())
+    pickup = F.expr("TIMESTAMP_NTZ '2026-01-05 18:10:00'")
+    layouts = [
+        raw,
+        raw.toDF(*[f"other_{name}" for name in raw.columns]),
+        raw.withColumns({"passenger_count": F.lit(1.0), "tpep_pickup_datetime": pickup}),
+    ]
+    for layout in layouts:
+        layout.coalesce(1).write.parquet(str(tmp_path / "all months"), mode="append")
+    replace(job, source=str(tmp_path / "all months")).curate()
+    assert_rows(job.trips.read(), curate(raw).collect() * 3)
+
+
 def test_too_few_columns_are_refused(spark, job, tmp_path):
     narrow = delivered(raw_trips(spark, trip()).drop("extra", "mta_tax"), tmp_path / "narrow")
     with pytest.raises(JobFailed, match="needs 18 columns, found 17"):
