@@ -57,13 +57,10 @@ def epoch_unit(text: Column) -> Column:
 
 def seconds_in_unit(text: Column, unit: Column) -> Column:
     """An epoch of the given unit, cut to whole seconds; null without a unit or for other text."""
-    ticks = F.when(text.rlike(_DIGITS), text.try_cast("decimal(19, 0)"))
-    return F.coalesce(
-        *[
-            F.when(unit == name, F.call_function("div", ticks, F.lit(10**digits)))
-            for name, digits in FRACTION_DIGITS.items()
-        ]
-    )
+    units, digits = F.lit(list(FRACTION_DIGITS)), F.lit(list(FRACTION_DIGITS.values()))
+    fraction = F.try_element_at(F.map_from_arrays(units, digits), unit)
+    whole = F.concat(F.lit("0"), F.left(text, F.length(text) - fraction))
+    return F.when(text.rlike(_DIGITS), whole.try_cast("long"))
 
 
 def epoch_seconds(time: Column, data_type: DataType) -> Column:

@@ -101,6 +101,16 @@ def hourly_average(trips: DataFrame, year: int | str) -> DataFrame:
     )
 
 
+def pickup_span() -> list[Column]:
+    """Aggregates: the `first_pickup` and the `last_pickup`."""
+    # Extremes of text would make Spark sort all trips; those of timestamps fit a hash table.
+    time = F.col("pickup_time").cast("timestamp_ntz")
+    return [
+        F.min(time).cast("string").alias("first_pickup"),
+        F.max(time).cast("string").alias("last_pickup"),
+    ]
+
+
 def monthly_totals(
     trips: DataFrame, *figures: Column, by: Sequence[Column | str] = ()
 ) -> DataFrame:

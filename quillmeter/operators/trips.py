@@ -72,7 +72,7 @@ def with_whole_second_epochs(raw: DataFrame, unit: str | None = None) -> DataFra
     """Rewrite both times as epoch seconds, from `unit` or else the unit that their length implies.
 
     Curating reads ten digits, which puts a sub-second epoch of the year 2000 centuries ahead.
-    After this step it reads every epoch right. Other text stays as it is.
+    After this step it reads every epoch right. Other text and real timestamps stay as they are.
     """
     if unit is not None and unit not in FRACTION_DIGITS:
         raise ValueError(f"unknown unit {unit!r}; choose from {', '.join(FRACTION_DIGITS)}")
@@ -82,7 +82,8 @@ def with_whole_second_epochs(raw: DataFrame, unit: str | None = None) -> DataFra
         seconds = seconds_in_unit(text, F.lit(unit) if unit else epoch_unit(text))
         return F.coalesce(seconds.cast("string"), text)
 
-    return raw.withColumns({name: rewritten(name) for name in TIME_COLUMNS})
+    epochs = [name for name, kind in raw.select(*TIME_COLUMNS).dtypes if "timestamp" not in kind]
+    return raw.withColumns({name: rewritten(name) for name in epochs})
 
 
 def valid_trips(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmeter.operators.quality import compare_deliveries
-from quillmeter.operators.reports import monthly_totals
+from quillmeter.operators.reports import monthly_totals, pickup_span
 from quillmeter.operators.trips import curate, curate_sources
 from quillmeter.plans.trip_loads import DeliveryLoader, HourlyTrafficReport
 from quillmeter.queries import sql
@@ -107,12 +107,7 @@ def curate_mixed_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = f"{CURATED_SCHEMA}, source_table string"
     table = MonthlyTable(spark, new_folder(spark, "curated"), schema)
     table.replace(curate_sources(sources))
-    return monthly_totals(
-        table.read(),
-        F.min("pickup_time").alias("first_pickup"),
-        F.max("pickup_time").alias("last_pickup"),
-        by=["source_table"],
-    )
+    return monthly_totals(table.read(), *pickup_span(), by=["source_table"])
 
 
 REISSUE_CHANGES_SQL = f"""

@@ -22,10 +22,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-# On one machine the inputs are small, and are worth cutting finer to keep all cores busy.
 LOCAL_SETTINGS = {
+    # On one machine the inputs are small, and are worth cutting finer to keep all cores busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.buffer.pageSize": "4m",
+    # There is one user, so streams may share compiled code with the session that starts them.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 

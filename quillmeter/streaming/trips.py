@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quillmeter.functions.amounts import EXACT_TYPE, mean_of, total_of
 from quillmeter.functions.times import SECONDS_PER_HOUR, time_text, whole_units
 from quillmeter.operators import reports, spells
+from quillmeter.operators.skew import broadcast_if_few
 from quillmeter.operators.trips import curate, valid_trips
 from quillmeter.scratch import materialize
 from quillmeter.sources.keyed import KeyedTable
@@ -57,15 +58,17 @@ class LiveDistinctTrips(LiveJob):
         return raw.writeStream.foreachBatch(lambda batch, _: self._add_unseen(batch))
 
     def _add_unseen(self, raw: DataFrame) -> None:
-        arrived = curate(raw, _fingerprint())
-        unseen = arrived.distinct()
-        if self._trips.exists():
-            # Copies share their pickup, so only the batch's own months can hold earlier ones.
-            months = arrived.select(*MONTH_KEYS).distinct().collect()
-            known = self._trips.read_months(months).select("fingerprint", F.lit(1).alias("known"))
-            # Spark would run an anti join before `distinct`, and send all copies to one task.
-            unseen = unseen.join(known, "fingerprint", "left").where(F.col("known").isNull())
-        self._trips.append(unseen)
+        arrived = curate(raw, _fingerprint()).distinct()
+        self._trips.append(self._without_known(arrived) if self._trips.exists() else arrived)
+
+    def _without_known(self, arrived: DataFrame) -> DataFrame:
+        arrived = materialize(arrived, "arrived")
+        # Copies share their pickup, so only the batch's own months can hold earlier ones.
+        months = arrived.groupBy(*MONTH_KEYS).agg(F.count("*").alias("trips")).collect()
+        stored = self._trips.read_months((month.year, month.month) for month in months)
+        asked = broadcast_if_few(arrived.select("fingerprint"), sum(row.trips for row in months))
+        known = stored.join(asked, "fingerprint", "left_semi")
+        return arrived.join(known, "fingerprint", "left_anti")
 
 
 class LiveHourlyTraffic(LiveJob):

@@ -63,6 +63,13 @@ def test_the_index_table_is_exported_in_code_point_order(spark, books, tmp_path,
     assert lines[-3:] == ["sol\ta.txt, b.txt", "zorro\tb.txt", "ñu\tb.txt"]
 
 
+def test_blocks_are_stored_in_order_of_word_and_block(spark, books, catalog):
+    blocks = inverted_index.publish_blocks(read_corpus(spark, books), f"{catalog}.blocks", 1)
+    files = [spark.read.parquet(path).collect() for path in sorted(blocks.inputFiles())]
+    stored = [(row.word, row.block_no) for rows in files for row in rows]
+    assert ("sol", 2) in stored and stored == sorted(stored)
+
+
 @pytest.mark.parametrize(
     "job",
     [
