@@ -13,7 +13,6 @@ from quillmeter.scratch import materialize
 
 AUDITED_ITEMS = 64
 FEATURES_PER_DEPTH = 4
-WIDENING = 4
 ROUNDING_ERROR = 1e-9
 
 
@@ -57,7 +56,7 @@ def _audited_search(units: DataFrame, audited: DataFrame, k: int, quality: float
         reached = _total_similarity(found.join(audited_units, "item", "left_semi"))
         if reached >= quality * best_possible - ROUNDING_ERROR:
             return found
-        depth *= WIDENING
+        depth *= 2
 
 
 def _as_neighbours(units: DataFrame) -> DataFrame:
@@ -84,7 +83,8 @@ def _total_similarity(pairs: DataFrame) -> float:
     return pairs.agg(F.sum("similarity")).first()[0] or 0.0
 
 
-def _search(units: DataFrame, k: int, depth: int) -> DataFrame:
+def _candidates(units: DataFrame, depth: int) -> DataFrame:
+    """For each `item`, the `depth` others that overlap most with its leading features."""
     strongest = materialize(
         top_per_group(units, ["feature"], [F.desc("weight"), "item"], depth), "strongest_items"
     )
@@ -93,10 +93,15 @@ def _search(units: DataFrame, k: int, depth: int) -> DataFrame:
     leading = top_per_group(
         shared, ["item"], [F.desc("weight"), "feature"], FEATURES_PER_DEPTH * depth
     )
-    candidates = _best(_overlaps(leading.drop("place"), strongest.drop("place")), depth)
+    pairs = _best(_overlaps(leading.drop("place"), strongest.drop("place")), depth)
+    return pairs.groupBy("item").agg(F.collect_list("neighbour").alias("candidates"))
+
+
+def _search(units: DataFrame, k: int, depth: int) -> DataFrame:
+    """The best `k` among each item's candidates, by their cosine over all features."""
     exact = _summed_products(
-        candidates.select("item", "neighbour")
-        .join(units, "item")
+        join_group_figures(units, _candidates(units, depth), "item")
+        .select(*units.columns, F.explode("candidates").alias("neighbour"))
         .join(_as_neighbours(units), ["neighbour", "feature"])
     )
     # A pair found from one side serves the other as well.

@@ -13,7 +13,7 @@ from quillmeter.operators.index import postings
 from quillmeter.operators.ranking import top_per_group
 from quillmeter.operators.skew import broadcast_if_few
 from quillmeter.plans.word_count import COUNT_SCHEMA
-from quillmeter.scratch import materialize
+from quillmeter.scratch import temporarily
 from quillmeter.sources.keyed import KeyedTable
 
 DROP_SCHEMA = "drop_id long, file_path string, dropped_at timestamp_ntz, content string"
@@ -54,23 +54,10 @@ class StoredIndex:
     def apply(self, drops: DataFrame) -> None:
         """Apply the latest drop of each path, unless it or a later one has been applied before."""
         current = self.version()
-        news = materialize(self._unseen(drops, current), "drops")
-        files = news.count()
-        if files == 0:
-            return
-        dropped = postings(news.withColumnRenamed("content", "line"), unit="file_path")
-        outdated = self._postings.read(current, broadcast_if_few(news.select("file_path"), files))
-        changes = (
-            dropped.unionByName(
-                outdated.withColumnRenamed("occurrences", "before"), allowMissingColumns=True
-            )
-            .fillna(0)
-            .groupBy("file_path", "word")
-            .agg(F.sum("occurrences").alias("occurrences"), F.sum("before").alias("before"))
-            .where(F.col("occurrences") != F.col("before"))
-        )
-        self._store_changes(changes, current + 1)
-        self._drops.merge(news, current + 1)
+        with temporarily(self._unseen(drops, current), "drops") as news:
+            if files := news.count():
+                self._store_changes(self._posting_changes(news, files, current), current + 1)
+                self._drops.merge(news, current + 1)
 
     def file_postings(self) -> DataFrame:
         """The `occurrences` of each `word` in each file, beside the file's `document` name."""
@@ -96,6 +83,19 @@ class StoredIndex:
             .select("file_path", "dropped_at", "drop_id", "content")
         )
 
+    def _posting_changes(self, news: DataFrame, files: int, version: int) -> DataFrame:
+        """The postings that `news` change, with their `occurrences` now and `before`."""
+        paths = broadcast_if_few(news.select("file_path"), files)
+        outdated = self._postings.read(version, paths).withColumnRenamed("occurrences", "before")
+        return (
+            postings(news.withColumnRenamed("content", "line"), unit="file_path")
+            .unionByName(outdated, allowMissingColumns=True)
+            .fillna(0)
+            .groupBy("file_path", "word")
+            .agg(F.sum("occurrences").alias("occurrences"), F.sum("before").alias("before"))
+            .where(F.col("occurrences") != F.col("before"))
+        )
+
     def _store_first(self, file_postings: DataFrame) -> None:
         self._postings.replace(file_postings, 0)
 
@@ -120,8 +120,11 @@ class StoredWordCounts(StoredIndex):
         self._totals.replace(totals, 0)
 
     def _store_changes(self, changes: DataFrame, version: int) -> None:
-        changes = materialize(changes, "posting_changes")
-        super()._store_changes(changes, version)
+        with temporarily(changes, "posting_changes") as stored:
+            super()._store_changes(stored, version)
+            self._update_totals(stored, version)
+
+    def _update_totals(self, changes: DataFrame, version: int) -> None:
         growth = (
             changes.groupBy("word")
             .agg(F.sum(F.col("occurrences") - F.col("before")).alias("growth"))

@@ -13,7 +13,7 @@ from quillmeter.operators.trips import (
     rejection_reason,
     with_seconds,
 )
-from quillmeter.scratch import materialize
+from quillmeter.scratch import temporarily
 from quillmeter.sources.files import replaceable
 from quillmeter.sources.keyed import KeyedTable
 from quillmeter.sources.monthly import CURATED_SCHEMA, MONTH_KEYS, MonthlyTable
@@ -50,11 +50,10 @@ class DeliveryLoader:
         # There is one delivery a day. As literals, the dates let the scan skip what is loaded.
         loaded = [entry.delivery_date for entry in self.ledger.read().collect()]
         pending = offered.where(~F.col("delivery_date").isin(loaded))
-        entries = materialize(self._ledger_entries(pending), "ledger_entries")
-        deliveries = entries.count()
-        if deliveries:
-            self.trips.replace_partitions(curate(pending, "delivery_date"))
-            self.ledger.merge(entries, self.ledger.latest_version() + 1)
+        with temporarily(self._ledger_entries(pending), "ledger_entries") as entries:
+            if deliveries := entries.count():
+                self.trips.replace_partitions(curate(pending, "delivery_date"))
+                self.ledger.merge(entries, self.ledger.latest_version() + 1)
         return deliveries
 
     @staticmethod

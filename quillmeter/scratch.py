@@ -5,11 +5,14 @@ Everything goes below the shared folder that the cluster names in `spark.checkpo
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quillmeter.session import is_local
+from quillmeter.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -47,10 +50,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Later readers get column pruning, and the planner gets a measured size to choose joins by.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def temporarily(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for the enclosed block only, so that a long-running stream leaves no litter."""
+    own_folder = new_folder(rows.sparkSession, label)
+    stored = _stored(rows, own_folder)
+    try:
+        yield stored
+    finally:
+        file_system, location = locate(rows.sparkSession, own_folder)
+        file_system.delete(location, True)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` to `folder`, which must not exist yet, and read them from there."""
+    rows.write.parquet(folder, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 _RESULT_ENTRIES = "{part-*,year=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its full form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -18,18 +18,18 @@ def _locate(spark: SparkSession, path: str):
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and from the root, so that it means the same on every machine."""
-    return _locate(spark, path)[1].toString()
+    return locate(spark, path)[1].toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def create_folder(spark: SparkSession, path: str) -> None:
     """Make sure that the folder `path` exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
@@ -40,7 +40,7 @@ def literal(path: str) -> str:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
@@ -59,9 +59,9 @@ def replaceable(spark: SparkSession, folder: str) -> str:
 
     A mistyped target thus fails the job instead of costing somebody their files.
     """
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if file_system.exists(location):
-        _, pattern = _locate(spark, f"{literal(location.toString())}/{_RESULT_ENTRIES}")
+        _, pattern = locate(spark, f"{literal(location.toString())}/{_RESULT_ENTRIES}")
         results = file_system.globStatus(pattern)
         if len(file_system.listStatus(location)) > len(results or []):
             raise ValueError(f"{folder} holds files that are no earlier result; not replacing it")

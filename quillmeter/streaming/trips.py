@@ -9,7 +9,7 @@ from quillmeter.functions.times import SECONDS_PER_HOUR, time_text, whole_units
 from quillmeter.operators import reports, spells
 from quillmeter.operators.skew import broadcast_if_few
 from quillmeter.operators.trips import curate, valid_trips
-from quillmeter.scratch import materialize
+from quillmeter.scratch import temporarily
 from quillmeter.sources.keyed import KeyedTable
 from quillmeter.sources.monthly import CURATED_SCHEMA, MONTH_KEYS, MonthlyTable
 from quillmeter.sources.raw_trips import TRIP_COLUMNS
@@ -58,11 +58,10 @@ class LiveDistinctTrips(LiveJob):
         return raw.writeStream.foreachBatch(lambda batch, _: self._add_unseen(batch))
 
     def _add_unseen(self, raw: DataFrame) -> None:
-        arrived = curate(raw, _fingerprint()).distinct()
-        self._trips.append(self._without_known(arrived) if self._trips.exists() else arrived)
+        with temporarily(curate(raw, _fingerprint()).distinct(), "arrived") as arrived:
+            self._trips.append(self._without_known(arrived) if self._trips.exists() else arrived)
 
     def _without_known(self, arrived: DataFrame) -> DataFrame:
-        arrived = materialize(arrived, "arrived")
         # Copies share their pickup, so only the batch's own months can hold earlier ones.
         months = arrived.groupBy(*MONTH_KEYS).agg(F.count("*").alias("trips")).collect()
         stored = self._trips.read_months((month.year, month.month) for month in months)
@@ -117,8 +116,8 @@ class LivePaymentShare(LiveJob):
 
     def _publish(self, counts: DataFrame, batch_id: int) -> None:
         # The shares read the counts more than once, but the state must be updated only once.
-        shares = reports.shares_from_counts(materialize(counts, "payment_counts"))
-        self._report.replace(shares, batch_id)
+        with temporarily(counts, "payment_counts") as stored:
+            self._report.replace(reports.shares_from_counts(stored), batch_id)
 
 
 class LiveCostliestTrips(LiveJob):

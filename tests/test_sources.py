@@ -1,5 +1,6 @@
 """Reading and writing files and tables."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -140,6 +141,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_temporary_result_is_gone_after_its_block(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with scratch.temporarily(spark.range(3), "numbers") as stored:
+        assert stored.count() == 3
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
