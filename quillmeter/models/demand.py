@@ -20,8 +20,8 @@ HALF_LIFE_DAYS = 84
 # For an hour in which it expects this many pickups, a zone's own record counts as much as the
 # pattern of all zones.
 PATTERN_WEIGHT = 50
-# A count this many times above all others of its zone and hour is not expected to recur.
-SPIKE_FACTOR = 5
+# A count this many times that of all other weeks together is not expected to recur.
+SPIKE_FACTOR = 3
 
 
 def forecast_week(raw: DataFrame, zones: DataFrame, start: date) -> DataFrame:
@@ -55,36 +55,39 @@ def _with_every_hour(zones: DataFrame) -> DataFrame:
 def _weighted_history(counts: DataFrame) -> DataFrame:
     """The past counts by `hour` of the week, as `pickups` that weigh less the older they are.
 
-    A one-off spike, such as a delivery repeated many times over, is cut down to what other weeks
-    make believable.
+    `days` is the weight of all the days of that weekday; a day without any trip is taken for a gap
+    in the data. A one-off spike, such as a delivery repeated many times over, is cut down to what
+    the other weeks make believable.
     """
     day = whole_units(F.col("hour"), HOURS_PER_DAY)
-    same_hour = Window.partitionBy("locationid", "hour").orderBy("trips", "day")
-    believable = F.least("trips", (F.lag("trips").over(same_hour) + 1) * SPIKE_FACTOR)
-    weighted = counts.withColumns(
+    dated = counts.withColumns(
         {
             "day": day,
             "weekday": F.pmod(day, F.lit(7)),
             "recency": F.pow(2.0, day / HALF_LIFE_DAYS),
             "hour": F.pmod("hour", F.lit(HOURS_PER_WEEK)),
         }
-    ).withColumn("pickups", believable * F.col("recency"))
-    return materialize(weighted, "history")
+    )
+    days_seen = (
+        dated.select("day", "weekday", "recency")
+        .distinct()
+        .groupBy("weekday")
+        .agg(F.sum("recency").alias("days"))
+    )
+    same_hour = Window.partitionBy("locationid", "hour")
+    other_weeks = F.sum("trips").over(same_hour) - F.col("trips")
+    ceiling = F.when(F.col("days") > 1, (other_weeks + 1) * SPIKE_FACTOR)
+    pickups = F.least("trips", ceiling) * F.col("recency")
+    return materialize(dated.join(days_seen, "weekday").withColumn("pickups", pickups), "history")
 
 
 def _weekly_rates(history: DataFrame) -> DataFrame:
     """The expected pickups of each zone in each `hour` of the week.
 
     A zone's share of all pickups times the pattern of all zones gives a first estimate, which the
-    zone's own record corrects as far as it has one. Days without any trip are gaps in the data.
+    zone's own record corrects as far as it has one.
     """
-    days_seen = (
-        history.select("day", "weekday", "recency")
-        .distinct()
-        .groupBy("weekday")
-        .agg(F.sum("recency").alias("days"))
-    )
-    pattern = history.groupBy("weekday", "hour").agg(F.sum("pickups").alias("all_zones"))
+    pattern = history.groupBy("hour", "days").agg(F.sum("pickups").alias("all_zones"))
     records = (
         _with_every_hour(history.select("locationid").distinct())
         .unionByName(history, allowMissingColumns=True)
@@ -94,6 +97,6 @@ def _weekly_rates(history: DataFrame) -> DataFrame:
     )
     expected = F.col("all_zones") * F.col("zone_total") / history.agg(F.sum("pickups")).scalar()
     correction = (F.col("seen") + PATTERN_WEIGHT) / (expected + PATTERN_WEIGHT)
-    return records.join(pattern.join(days_seen, "weekday"), "hour").select(
+    return records.join(pattern, "hour").select(
         "locationid", "hour", (expected * correction / F.col("days")).alias("forecast")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quillmeter.graphs.edges import undirected_edges
 from quillmeter.models.embedding import bucket_of, embed
 from quillmeter.operators.counts import word_counts, word_pairs
 from quillmeter.operators.ranking import top_per_group
@@ -34,14 +35,13 @@ def learn_word_vectors(
     least = counts.agg(F.sum("total")).scalar() / MAX_FREQUENT_WORDS
     frequent = counts.where(F.col("total") >= F.greatest(least, F.lit(min_total))).select("word")
 
-    pairs = word_pairs(corpus, reach).where(F.col("first_word") != F.col("second_word"))
+    pairs = word_pairs(corpus, reach)
     for side in pairs.columns:
         pairs = pairs.join(F.broadcast(frequent.toDF(side)), side, "left_semi")
-    both_ways = F.stack(F.lit(2), "first_word", "second_word", "second_word", "first_word")
     together = materialize(
-        pairs.select(both_ways.alias("item", "context"))
-        .groupBy("item", bucket_of("context"))
-        .count(),
+        undirected_edges(pairs, *pairs.columns)
+        .groupBy(F.col("source").alias("item"), bucket_of("target"))
+        .agg(F.sum("weight").alias("count")),
         "contexts",
     )
     return embed(_mutual_information(together), dimensions, seed).toDF("word", "vector")

@@ -71,15 +71,20 @@ def match_phrases(positions: DataFrame, searches: DataFrame) -> DataFrame:
     contradicted = (F.col("previous_word") != F.col("previous_term")) | (
         F.col("next_word") != F.col("next_term")
     )
-    matches = (
+    # A single word matches wherever it occurs, so its votes need no start and add up in each task.
+    start = F.when(F.col("phrase_length") > 1, F.col("word_no") - offset)
+    starts = (
         positions.join(terms, "word")
         .where(~F.coalesce(contradicted, F.lit(False)))
-        .groupBy("search_id", "file_path", "phrase_length", F.col("word_no") - offset)
-        .agg(F.count("*").alias("votes"), F.min("line_no").alias("line_no"))
-        .where(F.col("votes") == F.col("phrase_length"))
+        .groupBy("search_id", "file_path", "phrase_length", start)
+        .agg(
+            F.floor(F.count("*") / F.col("phrase_length")).alias("matches"),
+            F.min("line_no").alias("line_no"),
+        )
+        .where(F.col("matches") > 0)
     )
-    return matches.groupBy("search_id", "file_path").agg(
-        F.count("*").alias("match_count"), F.min("line_no").alias("first_line_no")
+    return starts.groupBy("search_id", "file_path").agg(
+        F.sum("matches").alias("match_count"), F.min("line_no").alias("first_line_no")
     )
 
 

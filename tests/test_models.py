@@ -135,8 +135,10 @@ def test_the_forecast_continues_a_steady_pattern_and_ignores_the_future(spark):
     assert rows == [(1, "2026-03-02 08:00:00", 0, pytest.approx(3))]
 
 
-def test_the_forecast_does_not_expect_a_spike_to_recur(spark):
-    mondays = [trip(f"2026-02-{day:02d} 08:15:00") for day in (2, 9, 16, *[23] * 400)]
+@pytest.mark.parametrize("hour", ["08", "03"], ids=["a usual hour", "an empty hour"])
+def test_the_forecast_does_not_expect_a_spike_to_recur(spark, hour):
+    mondays = [trip(f"2026-02-{day:02d} 08:15:00") for day in (2, 9, 16, 23)]
+    mondays += [trip(f"2026-02-23 {hour}:15:00")] * 400
     zones = spark.createDataFrame([(1, "North", "Park", "core")], ZONE_SCHEMA)
     rows = forecast_week(raw_trips(spark, *mondays), zones, date(2026, 3, 1)).collect()
     assert 1 <= max(row.forecast for row in rows) < 4
