@@ -45,7 +45,7 @@ def mean_of(name: str) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     """An exact quotient, rounded half up to two places. The denominator is a count.
 
-    Integer division rounds once; decimal division would round to its own scale first.
+    Integer division is used because a decimal quotient would be rounded to its own scale first.
     """
     divisor = F.nullif(denominator * 2, F.lit(0))
     hundredths = F.call_function(

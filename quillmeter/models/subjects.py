@@ -20,7 +20,7 @@ HELD_OUT_EVERY = 5
 
 
 def is_held_out() -> Column:
-    """Whether a catalogue entry is kept from training, so that it can judge the model."""
+    """Whether a catalogue entry is kept from training, so that it can test the model."""
     return F.pmod("entry_id", F.lit(HELD_OUT_EVERY)) == 0
 
 

@@ -37,13 +37,12 @@ def with_document_count(posting_rows: DataFrame) -> DataFrame:
 def posting_lists(pairs: DataFrame, ordered: bool = False) -> DataFrame:
     """One row per `word`, with its distinct `documents` as a sorted array.
 
-    Repeats are removed in a shuffle by word and document, so the task of a common word receives
-    just the names that its row has to hold. Where even those are too many for one row, use
-    `postings` or `cut_into_blocks`. If `ordered`, the rows are sorted by word, which costs no
-    further shuffle.
+    A shuffle by word and document removes the repeats and spreads a common word over all tasks.
+    Only the names that its row has to hold then meet in one. Where even those are too many for a
+    row, use `postings` or `cut_into_blocks`. If `ordered`, the rows are sorted by word.
     """
     distinct = pairs.select("word", "document").distinct()
-    by_word = distinct.repartitionByRange("word") if ordered else distinct.repartition("word")
+    by_word = distinct.repartitionByRange("word") if ordered else distinct
     lists = by_word.groupBy("word").agg(F.sort_array(F.collect_list("document")).alias("documents"))
     return lists.sortWithinPartitions("word") if ordered else lists
 

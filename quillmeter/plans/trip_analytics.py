@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quillmeter.operators import reports
 from quillmeter.operators.trips import curate
 from quillmeter.plans.steps import JobRun, side_by_side
-from quillmeter.sources.catalog import declare_external_table, replace_table, table_location
+from quillmeter.sources.catalog import database_location, declare_external_table, replace_table
 from quillmeter.sources.files import require_apart
 from quillmeter.sources.monthly import MonthlyTable
 from quillmeter.sources.raw_trips import bind_delivery
+from quillmeter.sources.tables import spread_small_scan
 from quillmeter.sources.tsv import read_tsv, write_tsv
 
 
@@ -46,7 +47,8 @@ class TripAnalyticsJob:
     storage: str = "parquet"
 
     def __post_init__(self):
-        tables = {name: table_location(self.spark, self._table(name)) for name in self.report_names}
+        folder = database_location(self.spark, self.database)
+        tables = {name: f"{folder}/{name}" for name in self.report_names}
         require_apart(
             self.spark, source=self.source, curated=self.curated, export=self.export, **tables
         )
@@ -75,7 +77,7 @@ class TripAnalyticsJob:
     def curate(self) -> None:
         """Declare the external table `raw_trips` and replace the curated table from it."""
         raw = declare_external_table(self.spark, self._table("raw_trips"), self.source, "parquet")
-        layouts = bind_delivery(raw, self.source, by_position=True)
+        layouts = map(spread_small_scan, bind_delivery(raw, self.source, by_position=True))
         self.trips.replace(reduce(DataFrame.union, map(curate, layouts)))
 
     def build_report(self, name: str) -> DataFrame:

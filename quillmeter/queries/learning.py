@@ -60,7 +60,7 @@ def subject_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the files into six topics without labels; the catalogue only judges the outcome."""
+    """Sort the files into six topics without labels; the catalogue only scores the outcome."""
     files = _file_postings(spark, data_dir)
     assigned = topics.assign_topics(files)
     purity = topics.topic_purity(assigned, load_table(spark, data_dir, "book_subjects"))

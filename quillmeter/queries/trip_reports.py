@@ -12,7 +12,7 @@ from quillmeter.plans.trip_analytics import TripAnalyticsJob
 from quillmeter.queries import sql
 from quillmeter.scratch import new_database, new_folder
 from quillmeter.sources.monthly import MonthlyTable
-from quillmeter.sources.tables import load_table, table_path
+from quillmeter.sources.tables import load_table, spread_small_scan, table_path
 
 REPORT_YEAR = 2026
 
@@ -35,7 +35,7 @@ CURATE_TRIPS_SQL = f"WITH {sql.TRIPS} SELECT {sql.CURATED_COLUMNS} FROM trips"
 def curate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid trips as tab-separated files by year and month, and read them back."""
     table = MonthlyTable(spark, new_folder(spark, "curated"), storage="tsv")
-    table.replace(curate(load_table(spark, data_dir, "raw_trips")))
+    table.replace(curate(spread_small_scan(load_table(spark, data_dir, "raw_trips"))))
     return table.read()
 
 
@@ -50,7 +50,8 @@ SELECT {sql.CURATED_COLUMNS} FROM {sql.valid_trips("in_seconds")}"""
 def curate_trips_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate with every epoch read in its own unit, so that trips of the year 2000 stay there."""
     table = MonthlyTable(spark, new_folder(spark, "curated"))
-    table.replace(curate(with_whole_second_epochs(load_table(spark, data_dir, "raw_trips"))))
+    raw = spread_small_scan(load_table(spark, data_dir, "raw_trips"))
+    table.replace(curate(with_whole_second_epochs(raw)))
     return table.read()
 
 

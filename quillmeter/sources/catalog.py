@@ -15,22 +15,22 @@ def _checked(name: str) -> str:
     return name
 
 
+def database_location(spark: SparkSession, database: str) -> str:
+    """The folder below which the tables of `database` lie."""
+    return dict(spark.sql(f"DESCRIBE DATABASE {_checked(database)}").collect())["Location"]
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder in which `replace_table` keeps the table `name`."""
     database, _, table = _checked(name).rpartition(".")
-    description = spark.sql(f"DESCRIBE DATABASE {database or spark.catalog.currentDatabase()}")
-    return f"{dict(description.collect())['Location']}/{table.lower()}"
+    folder = database_location(spark, database or spark.catalog.currentDatabase())
+    return f"{folder}/{table.lower()}"
 
 
 def declare_external_table(
-    spark: SparkSession,
-    name: str,
-    path: str,
-    source: str,
-    schema: StructType | None = None,
-    **options: str,
+    spark: SparkSession, name: str, path: str, source: str, schema: StructType | None = None
 ) -> DataFrame:
-    """Put a table name on existing files, in place of any earlier declaration.
+    """Put a table name on the files in and below `path`, in place of any earlier declaration.
 
     Dropping the table keeps the files. A managed table of that name is never replaced, because
     its data would go with it.
@@ -42,7 +42,8 @@ def declare_external_table(
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
-    return spark.catalog.createTable(name, qualified(spark, path), source, schema, **options)
+    location = qualified(spark, path)
+    return spark.catalog.createTable(name, location, source, schema, recursiveFileLookup="true")
 
 
 def replace_table(rows: DataFrame, name: str, storage: str = "tsv") -> DataFrame:

@@ -11,7 +11,7 @@ _RESULT_ENTRIES = "{part-*,year=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its full form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 

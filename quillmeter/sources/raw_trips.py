@@ -97,17 +97,21 @@ def _by_layout(delivery: DataFrame, paths: Sequence[str]) -> list[DataFrame]:
     file with other names. Layouts change rarely, so halving the files soon separates them.
     """
     spark = delivery.sparkSession
-    files = sorted(literal(unquote(name)) for name in delivery.inputFiles())
-    if len(files) <= 1 or _merged_types(spark, paths) == delivery.dtypes:
+    if _merged_types(spark, paths) == delivery.dtypes:
         return [delivery]
-    halves = files[: len(files) // 2], files[len(files) // 2 :]
-    return [part for half in halves for part in _by_layout(spark.read.parquet(*half), half)]
+    files = sorted(literal(unquote(name)) for name in delivery.inputFiles())
+    halves = filter(None, (files[: len(files) // 2], files[len(files) // 2 :]))
+    return [part for half in halves for part in _by_layout(_read(spark, half), half)]
+
+
+def _read(spark: SparkSession, paths: Sequence[str], **options: bool) -> DataFrame:
+    return spark.read.parquet(*paths, recursiveFileLookup=True, **options)
 
 
 def _merged_types(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, str]] | None:
     """The columns of all files together, which the executors look up; None if types conflict."""
     try:
-        return spark.read.parquet(*paths, mergeSchema=True).dtypes
+        return _read(spark, paths, mergeSchema=True).dtypes
     except Py4JJavaError as error:
         if "CANNOT_MERGE" not in str(error):
             raise
@@ -123,9 +127,7 @@ def bind_delivery(delivery: DataFrame, path: str, by_position: bool = False) ->
 def read_trips(spark: SparkSession, paths: Sequence[str], by_position: bool = False) -> DataFrame:
     """Read Parquet deliveries, whose files may differ in layout, as one table of declared trips."""
     parts = [
-        part
-        for path in paths
-        for part in bind_delivery(spark.read.parquet(path), path, by_position)
+        part for path in paths for part in bind_delivery(_read(spark, [path]), path, by_position)
     ]
     if len({tuple(part.dtypes) for part in parts}) != 1:
         raise TripLayoutError("the files store their times in different types; curate them apart")

@@ -22,7 +22,7 @@ def table_path(folder: str, name: str) -> str:
 def spread_small_scan(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Give every core some rows if the scan has too few splits. A large scan is left alone.
 
-    Tokenizing costs far more than reading, so a few megabytes of text are worth a shuffle.
+    Tokenizing and curating cost far more than reading, so a few megabytes are worth a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows

@@ -49,10 +49,7 @@ def read_corpus(spark: SparkSession, folder: str, with_paths: bool = False) -> D
 def declare_corpus_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Declare the one-column external table `name` over `folder`, and read it as `read_corpus`."""
     with _batched_listing(spark):
-        lines = declare_external_table(
-            spark, name, folder, "text", LINE_SCHEMA, recursiveFileLookup="true"
-        )
-        return _named_lines(lines)
+        return _named_lines(declare_external_table(spark, name, folder, "text", LINE_SCHEMA))
 
 
 def write_lines(lines: DataFrame, target: str) -> None:

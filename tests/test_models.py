@@ -158,7 +158,7 @@ def test_subjects_come_from_training_and_agree_with_held_out_entries(spark, tabl
         assert accuracy >= (0.85 if len(training) >= 1_000 else 0.6)
 
 
-def test_topics_are_described_by_their_own_words_and_judged_by_the_catalogue(spark, tables):
+def test_topics_are_described_by_their_own_words_and_scored_by_the_catalogue(spark, tables):
     files = {path: bag for path, bag in brute_force.bags(tables, "file_path").items() if path}
     found = learning.document_topics(spark, tables).toPandas()
     assert sorted(zip(found.file_path, found.word_count)) == sorted(

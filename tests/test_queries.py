@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
+from pathlib import Path
+
 import pytest
 
 from quillmeter.queries.registry import QUERIES, defining_sql
@@ -34,3 +36,8 @@ def test_estimate_or_model_copes_with_empty_tables(spark, empty_tables, name):
         "fare_model": [(0, None, None, None, None)],
     }
     assert QUERIES[name](spark, empty_tables).collect() == overall_rows.get(name, [])
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in listed] == []

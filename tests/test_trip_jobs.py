@@ -82,7 +82,7 @@ def test_an_old_epoch_keeps_its_year_when_read_by_its_unit(spark, unit):
     assert curate(with_whole_second_epochs(raw, unit)).first().pickup_time == "2000-12-31 23:59:59"
 
 
-def test_files_of_one_folder_may_differ_in_names_and_types(spark, job, tmp_path):
+def test_files_below_one_folder_may_differ_in_names_and_types(spark, job, tmp_path):
     raw = raw_trips(spark, trip())
     pickup = F.expr("TIMESTAMP_NTZ '2026-01-05 18:10:00'")
     layouts = [
@@ -90,8 +90,8 @@ def test_files_of_one_folder_may_differ_in_names_and_types(spark, job, tmp_path)
         raw.toDF(*[f"other_{name}" for name in raw.columns]),
         raw.withColumns({"passenger_count": F.lit(1.0), "tpep_pickup_datetime": pickup}),
     ]
-    for layout in layouts:
-        layout.coalesce(1).write.parquet(str(tmp_path / "all months"), mode="append")
+    for month, layout in enumerate(layouts):
+        delivered(layout.coalesce(1), tmp_path / f"all months/month={month}")
     replace(job, source=str(tmp_path / "all months")).curate()
     assert_rows(job.trips.read(), curate(raw).collect() * 3)
 
