@@ -22,6 +22,7 @@ def _chunk_counts(corpus: DataFrame) -> DataFrame:
 
     A space ends a word under every tokenizer, and cutting at spaces is far cheaper than tokenizing.
     Chunks repeat so much that tokenizing each only once makes a count about three times faster.
+    The price is that text without any spaces is shuffled line by line.
     """
     return corpus.select(F.explode(F.split("line", " ")).alias("chunk")).groupBy("chunk").count()
 

@@ -25,7 +25,6 @@ DEFAULT_SETTINGS = {
 LOCAL_SETTINGS = {
     # On one machine the inputs are small, and are worth cutting finer to keep all cores busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.files.openCostInBytes": "512k",
     "spark.buffer.pageSize": "4m",
     # There is one user, so streams may share compiled code with the session that starts them.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -58,7 +57,10 @@ def local_session(
 
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
-    """Change settings of the session for the enclosed actions, and put them back afterwards."""
+    """Change settings of the session for the enclosed actions, and put them back afterwards.
+
+    Other threads of the session see the change too, so jobs use this for matters of speed only.
+    """
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

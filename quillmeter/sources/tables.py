@@ -20,12 +20,16 @@ def table_path(folder: str, name: str) -> str:
 
 
 def spread_small_scan(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Give every core some rows if the scan has too few splits. A large scan is left alone.
+    """Give every core some rows if the scan would leave most idle. A large scan is left alone.
 
-    Tokenizing and curating cost far more than reading, so a few megabytes are worth a shuffle.
+    Tokenizing and curating cost far more than reading, so a few row groups are worth a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+    tasks = rows.rdd.getNumPartitions()
+    if cores / 2 < tasks <= 2 * cores:
+        # A row group is read by one task, however many splits it spans. This reads no column.
+        tasks = len(rows.select(F.spark_partition_id()).distinct().collect())
+    return rows.repartition(cores, *keys) if tasks <= cores / 2 else rows
 
 
 def load_book_lines(spark: SparkSession, folder: str) -> DataFrame:
