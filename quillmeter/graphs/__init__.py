@@ -1,5 +1,5 @@
 """Graph algorithms as iterated joins, and the graphs of words and zones that they run on.
 
 A graph is a DataFrame of `source`, `target` and `weight`, with one row per directed edge. Only
-single numbers, which steer the iterations, ever leave the executors.
+single rows, which steer the iterations, ever leave the executors.
 """

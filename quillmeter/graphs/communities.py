@@ -61,11 +61,13 @@ def find_communities(edges: DataFrame, start: DataFrame, min_gain: float = 0.000
 
 
 def _grouping(shares: DataFrame, groups: DataFrame) -> _Grouping:
-    ties = checkpoint(
+    # A checkpoint would keep the planner's size estimate, which these joins square on every pass.
+    ties = materialize(
         shares.join(groups.toDF("target", "other"), "target")
         .groupBy(F.col("source").alias("node"), "other")
         .agg(F.sum("share").alias("share"))
-        .join(groups, "node")
+        .join(groups, "node"),
+        "ties",
     )
     inside = F.sum(F.when(F.col("group") == F.col("other"), F.col("share")).otherwise(0.0))
     terms = ties.groupBy("group").agg((inside - F.sum("share") ** 2).alias("term"))
