@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from quillmeter.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 10_000
 
 
@@ -14,28 +16,40 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table has few enough rows and bytes to be sent to every executor."""
+    return stored.count() <= MAX_BROADCAST_ROWS and _bytes_of(stored) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcasting if it fits; a larger one is joined by a shuffle."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def join_group_figures(
     rows: DataFrame, figures: DataFrame, key: str, size: str | None = None
 ) -> DataFrame:
-    """Put the `figures` of each `key`, one narrow row per key, beside its rows, or else nulls.
+    """Put the `figures` of each `key`, one row per key, beside its rows, or else nulls.
 
-    The figures are computed once and counted. Few are broadcast. Of many, only those of the hot
+    The figures are computed once and measured. Few are broadcast. Of many, only those of the hot
     keys are, whose rows are scattered over all tasks, and the other keys meet in a shuffle.
     If a column of `figures` tells how many rows its key has, name it as `size` to save a scan.
     """
     names = [name for name in figures.columns if name != key]
     figures = materialize(figures, "figures")
-    if figures.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(figures):
         return rows.join(F.broadcast(figures), key, "left").select(*rows.columns, *names)
 
     sizes = figures.select(key, size) if size else rows.groupBy(key).count()
     packed = figures.select(key, F.struct(*names).alias("figures"))
     hot = _hot_keys(sizes.toDF(key, "size")).join(packed, key, "left").toDF(key, "hot_size", "hot")
+    hot = materialize(hot, "hot_figures")
+    hot = F.broadcast(hot) if _bytes_of(hot) <= MAX_BROADCAST_BYTES else hot
     # The other keys cannot have a constant salt: Spark would fold it away and shuffle by key alone.
     is_scattered = F.col("hot_size").isNotNull() | F.col(key).isNull()
     salt = F.when(is_scattered, F.xxhash64(*rows.columns)).otherwise(F.xxhash64(key))
     return (
-        rows.join(F.broadcast(hot), key, "left")
+        rows.join(hot, key, "left")
         .withColumn("salt", salt)
         .join(packed.withColumn("salt", F.xxhash64(key)), [key, "salt"], "left")
         .select(*rows.columns, *[F.coalesce("hot", "figures")[name].alias(name) for name in names])
@@ -45,3 +59,13 @@ def join_group_figures(
 def _hot_keys(sizes: DataFrame) -> DataFrame:
     """The keys with over 1/MAX_HOT_KEYS of the rows, so always fewer than MAX_HOT_KEYS."""
     return sizes.where(F.col("size") > sizes.agg(F.sum("size")).scalar() / MAX_HOT_KEYS)
+
+
+def _bytes_of(stored: DataFrame) -> int:
+    """About how many bytes the columns take whose width the number of rows does not bound."""
+    widths = [
+        F.sum(F.octet_length(F.col(field.name).cast("string")))
+        for field in stored.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    return sum(size or 0 for size in stored.agg(*widths).first()) if widths else 0

@@ -3,8 +3,10 @@
 The jobs run on any session; this is the one that the command line and the tests use.
 """
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -79,6 +81,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of this machine import the library, even if it is not installed.
+
+    A cluster gets it from `spark-submit --py-files` or has it installed.
+    """
+    if is_local(spark):
+        environment, home = spark.sparkContext.environment, str(Path(__file__).parents[1])
+        known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks for work that Spark cannot merge into fewer by itself.
 
