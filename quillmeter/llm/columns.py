@@ -26,11 +26,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each row of `docs` as a struct `row`, beside the `findings` for its `text_key`, or nulls.
+def with_findings(docs: DataFrame, findings: DataFrame, *carried: Column) -> DataFrame:
+    """The `carried` values of each row of `docs`, beside the `findings` for its `text_key` or nulls.
 
-    Findings belong to texts rather than ids, so null and repeated ids cannot mix them up, and
-    the struct keeps the documents' own columns apart from the findings.
+    Findings belong to texts rather than ids, so null and repeated ids cannot mix them up.
     """
-    rows = docs.select(F.struct("*").alias("row"), text_key())
+    rows = docs.select(*carried, text_key())
     return join_group_figures(rows, findings, "text_key").drop("text_key")

@@ -7,68 +7,63 @@ above zero for text like the trusted one, well below zero for text that only the
 Only built-in functions are used, and no text is shuffled.
 """
 
-from dataclasses import dataclass
+import json
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillmeter.llm.columns import let, whole_text
-from quillmeter.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
-ENDING_CHARS = 2
+GRAMS_PER_WORD = 3
+ENDING_BYTES = 2
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-MAX_BUCKETS = 1 << 22
+MAX_BUCKET_BITS = 20
 
 # Clean text scatters around zero if the raw corpus is clean too, so the line is drawn below zero.
 THRESHOLD = -0.2
 
 
-@dataclass(frozen=True)
-class QualityModel:
-    """`log_ratios` has one row of `bucket` and `log_ratio` for each of the `buckets`."""
-
-    log_ratios: DataFrame
-    buckets: int
-
-
-def fit_quality_model(
-    raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, smoothing: float = 5.0
-) -> QualityModel:
-    """Count the hashed n-grams of all `raw` and all `trusted` documents, and compare them.
+def fit_log_ratios(
+    raw: DataFrame, trusted: DataFrame, bucket_bits: int = 14, smoothing: float = 5.0
+) -> list[float]:
+    """The log-likelihood ratio of each bucket, from all `raw` and all `trusted` documents.
 
     A bucket's trusted count is set against the count that the raw multinomial expects. Both get
     `smoothing` added, so rare buckets say little, and without trusted text all ratios are zero.
     """
-    if not 0 < buckets <= MAX_BUCKETS:
-        raise ValueError(f"every task holds all buckets, so there may be 1 to {MAX_BUCKETS}")
-
-    def occurrences(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        grams = let(_words(whole_text()), _gram_hashes)
-        return docs.select(F.explode(grams).alias("gram")).select(
-            F.pmod("gram", F.lit(buckets)).alias("bucket"),
-            F.lit(int(not is_trusted)).alias("raw"),
-            F.lit(int(is_trusted)).alias("trusted"),
+    if not 0 < bucket_bits <= MAX_BUCKET_BITS:
+        raise ValueError(f"every task holds all buckets, so use 1 to {MAX_BUCKET_BITS} bits")
+
+    def count_buckets(docs: DataFrame) -> dict[int, int]:
+        words = F.col("words")
+        shifted = F.slice(F.array_prepend(words, ""), 1, F.size(words))
+        buckets = _buckets(F.col("previous"), F.col("word"), 1 << bucket_bits)
+        return dict(
+            docs.select(_words(whole_text()).alias("words"))
+            .select(F.inline(F.arrays_zip(shifted, words)).alias("previous", "word"))
+            .select(F.stack(F.lit(len(buckets)), *buckets).alias("bucket"))
+            .groupBy("bucket")
+            .count()
+            .collect()
         )
 
-    unused = raw.sparkSession.range(buckets).select("id", F.lit(0), F.lit(0))
-    counts = materialize(
-        occurrences(raw, False)
-        .union(occurrences(trusted, True))
-        .union(unused)
-        .groupBy("bucket")
-        .agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")),
-        "gram_counts",
-    )
-    scale = counts.agg(F.sum("trusted") / F.greatest(F.sum("raw"), F.lit(1))).first()[0]
-    ratio = (F.col("trusted") + smoothing) / (F.col("raw") * scale + smoothing)
-    return QualityModel(counts.select("bucket", F.log(ratio).alias("log_ratio")), buckets)
+    in_raw, in_trusted = count_buckets(raw), count_buckets(trusted)
+    scale = sum(in_trusted.values()) / max(sum(in_raw.values()), 1)
+    return [
+        math.log((in_trusted.get(at, 0) + smoothing) / (in_raw.get(at, 0) * scale + smoothing))
+        for at in range(1 << bucket_bits)
+    ]
 
 
-def assess_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def assess_quality(
+    docs: DataFrame, log_ratios: Sequence[float], threshold: float = THRESHOLD
+) -> DataFrame:
     """One row per row of `docs`, with its `doc_id`, its measures and the verdict.
 
     - `n_words`, `word_chars`: runs between ASCII white space, and the code points in them.
@@ -80,47 +75,41 @@ def assess_quality(docs: DataFrame, model: QualityModel, threshold: float = THRE
 
     A null or empty text has all measures zero and fails. Long texts are measured whole.
     """
-    return _assessed(docs, F.col("doc_id"), model, threshold).withColumnRenamed("row", "doc_id")
+    assessed = _assessed(docs, F.col("doc_id"), log_ratios, threshold)
+    return assessed.withColumnRenamed("row", "doc_id")
 
 
-def keep_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def keep_quality(
+    docs: DataFrame, log_ratios: Sequence[float], threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows of `docs` that `assess_quality` keeps."""
-    return _assessed(docs, F.struct("*"), model, threshold).where("kept").select("row.*")
-
-
-def _assessed(docs: DataFrame, row: Column, model: QualityModel, threshold: float) -> DataFrame:
-    """`row` and the results. They come from a generator, so no filter on them repeats the work."""
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "log_ratio")))
-    weights = model.log_ratios.agg(in_order["log_ratio"]).scalar()
-    text = F.col("text")
-
-    def measure(words: Column, table: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
-            _duplicate_lines(text).cast("long").alias("n_dup_lines"),
-            _repeated_words(words).cast("long").alias("n_repeat_words"),
-            _mean_weight(_gram_hashes(words), table, model.buckets).alias("log_ratio"),
-        )
-
-    def judge(measures: Column) -> Column:
-        words, repeated = measures["n_words"], measures["n_repeat_words"]
-        failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
-        return (
-            measures.dropFields("log_ratio")
-            .withField("base_failed", failed)
-            .withField("kept", ~failed & (measures["log_ratio"] >= threshold))
-            .withField("log_ratio", measures["log_ratio"])
-        )
-
-    def assess(table: Column) -> Column:
-        return let(let(_words(text), lambda words: measure(words, table)), judge)
-
+    return _assessed(docs, F.struct("*"), log_ratios, threshold).where("kept").select("row.*")
+
+
+def _assessed(
+    docs: DataFrame, row: Column, log_ratios: Sequence[float], threshold: float
+) -> DataFrame:
+    """`row` and the results. The measures come from a generator, so no filter repeats them."""
+    text, words = F.col("text"), F.col("words")
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_dup_lines": _duplicate_lines(text),
+        "n_repeat_words": _repeated_words(words),
+    }
+    measures = F.struct(
+        *[count.cast("long").alias(name) for name, count in counts.items()],
+        _mean_log_ratio(words, log_ratios).alias("log_ratio"),
+    )
+    n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
+    failed = (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEAT_PERCENT * n_words)
+    kept = ~failed & (F.col("log_ratio") >= threshold)
     return (
-        docs.select(row.alias("row"), whole_text().alias("text"), weights.alias("weights"))
-        .select("row", F.transform(F.array("weights"), assess).alias("results"))
-        .select("row", F.inline_outer("results"))
+        docs.select(row.alias("row"), whole_text().alias("text"))
+        .withColumn("words", _words(text))
+        .select("row", F.inline(F.array(measures)))
+        .select("row", *counts, failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
     )
 
 
@@ -128,27 +117,23 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def _gram_hashes(words: Column) -> Column:
-    """Three hashes per word: of the word, of it with the word before, and of its ending."""
-    return F.concat(
-        F.transform(words, lambda word: F.xxhash64(word)),
-        F.transform(words, lambda word, at: F.xxhash64(F.get(words, at - 1), word, F.lit(2))),
-        F.transform(
-            words, lambda word: F.xxhash64(F.substring(word, -ENDING_CHARS, ENDING_CHARS), F.lit(0))
-        ),
-    )
+def _buckets(previous: Column, word: Column, bucket_count: int) -> list[Column]:
+    """The buckets of a word's n-grams: itself, its pair with the word before, and its ending."""
+    ending = F.substring(word.cast("binary"), -ENDING_BYTES, ENDING_BYTES)
+    hashes = F.hash(word), F.hash(previous, word), F.bitwise_not(F.hash(ending))
+    return [value.bitwiseAND(bucket_count - 1) for value in hashes]
 
 
-def _mean_weight(hashes: Column, table: Column, buckets: int) -> Column:
-    def mean(grams: Column) -> Column:
-        total = F.aggregate(
-            grams,
-            F.lit(0.0),
-            lambda so_far, gram: so_far + table[F.pmod(gram, F.lit(buckets)).cast("int")],
-        )
-        return total / F.greatest(F.size(grams), F.lit(1))
+def _mean_log_ratio(words: Column, log_ratios: Sequence[float]) -> Column:
+    table = F.from_json(F.lit(json.dumps([round(x, 4) for x in log_ratios])), "array<double>")
+
+    def of_word(word: Column, at: Column) -> Column:
+        previous = F.coalesce(F.get(words, at - 1), F.lit(""))
+        first, *others = _buckets(previous, word, len(log_ratios))
+        return sum((F.get(table, bucket) for bucket in others), F.get(table, first))
 
-    return let(hashes, mean)
+    total = F.aggregate(F.transform(words, of_word), F.lit(0.0), lambda so_far, x: so_far + x)
+    return total / GRAMS_PER_WORD / F.greatest(F.size(words), F.lit(1))
 
 
 def _duplicate_lines(text: Column) -> Column:

@@ -1,9 +1,10 @@
 """Ready-made queries: each operator with its production settings, over a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillmeter.llm import quality, simhash
+from quillmeter.llm import private_data, quality, simhash
+from quillmeter.llm.private_labelers import KINDS
 from quillmeter.operators.skew import broadcast_if_few
 from quillmeter.sources.tables import load_table
 
@@ -13,11 +14,30 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicate_groups(load_table(spark, folder, "documents"))
 
 
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain kinds."""
+    certain = [kind.name for kind in KINDS if kind.decisive]
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(entries, ",")
+
+    return private_data.find_private_data(load_table(spark, folder, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in certain],
+        F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures and verdict, trusting the documents labelled as good."""
     docs = load_table(spark, folder, "documents")
-    model = quality.fit_quality_model(docs, trusted_documents(spark, folder))
-    return quality.assess_quality(docs, model)
+    log_ratios = quality.fit_log_ratios(docs, trusted_documents(spark, folder))
+    return quality.assess_quality(docs, log_ratios)
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
