@@ -24,6 +24,13 @@ def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     return slices_by_size(pc.binary_length(texts).to_numpy(), limit)
 
 
+def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of `values` between each two `bounds`, without copying them."""
+    offsets = pa.array(bounds.astype(np.int64) * values.itemsize).cast(pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def expand_ranges(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For all members of the half-open ranges: the number of its range, and the member."""
     sizes = ends - firsts

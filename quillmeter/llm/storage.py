@@ -1,0 +1,33 @@
+"""Files that tasks read and write themselves, in formats that Spark has no codec for."""
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark spells it, and the path within that file system."""
+    parts = re.fullmatch(r"([a-z][a-z0-9]+):(?://([^/]*))?(.*)", location, re.DOTALL)
+    if not parts or parts[1] == "file":
+        return fs.LocalFileSystem(), str(Path(parts[3] if parts else location).absolute())
+    scheme = "s3" if parts[1] in ("s3a", "s3n") else parts[1]
+    file_system, root = fs.FileSystem.from_uri(f"{scheme}://{parts[2] or ''}/")
+    return file_system, root.rstrip("/") + parts[3]
+
+
+@contextmanager
+def published(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name, and give it its real `name` once it is complete.
+
+    Readers never see half a file, and a repeated task replaces what its first attempt wrote.
+    """
+    file_system, path = resolve(folder)
+    draft = f"{path}/.{name}.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    file_system.move(draft, f"{path}/{name}")
