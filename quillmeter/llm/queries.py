@@ -3,17 +3,70 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillmeter.llm import private_data, quality, simhash
+from quillmeter.llm import (
+    decontamination,
+    languages,
+    licenses,
+    packing,
+    private_data,
+    quality,
+    simhash,
+    token_files,
+    toxicity,
+    warc,
+)
+from quillmeter.llm.license_templates import BASE_PHRASES
 from quillmeter.llm.private_labelers import KINDS
+from quillmeter.llm.tokenizing import Encoder, tokenizer_file
 from quillmeter.operators.skew import broadcast_if_few
+from quillmeter.scratch import new_folder
 from quillmeter.sources.tables import load_table
 
+VOCABULARY = "word_bpe_49k.json"
+END_ID = 1
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, and list what reading them back finds."""
+    archives = new_folder(spark, "archives")
+    warc.archive_pages(load_table(spark, folder, "pages"), archives)
+    return warc.list_archived_pages(spark, archives)
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, and give each one's place and checksum as read back."""
+    shards = new_folder(spark, "tokens")
+    token_files.write_token_files(load_table(spark, folder, "documents"), shards, default_encoder())
+    return token_files.read_token_files(spark, shards).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near duplicates."""
     return simhash.near_duplicate_groups(load_table(spark, folder, "documents"))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licence labels and best score, and where the base phrases stand in it."""
+
+    def labels_of(notices: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{notices}.label")), ",")
+
+    base = F.filter("notices", lambda notice: notice["template"] < len(BASE_PHRASES))
+    scanned = licenses.scan_licenses(load_table(spark, folder, "documents"))
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start_word").alias("first_word"),
+        F.array_max("base.start_word").alias("last_word"),
+        labels_of("base").alias("base_labels"),
+        labels_of("notices").alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the certain kinds."""
     certain = [kind.name for kind in KINDS if kind.decisive]
@@ -33,6 +86,31 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def length_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The bucket, batch and slot of every piece of every tokenized document."""
+    return packing.pack_documents(load_table(spark, folder, "documents"), default_encoder())
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains items of the table `benchmark`, and which."""
+    docs, benchmark = (load_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, learned from two thirds of the documents."""
+    docs, held_out = load_table(spark, folder, "documents"), _in_fold(1, of=3)
+    profiles = languages.fit_profiles(docs.where(~held_out))
+    predicted = languages.identify_languages(docs, profiles)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures and verdict, trusting the documents labelled as good."""
     docs = load_table(spark, folder, "documents")
@@ -40,8 +118,31 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.assess_quality(docs, log_ratios)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned from four fifths of the table `labels`."""
+    docs, held_out = load_table(spark, folder, "documents"), _in_fold(0, of=5)
+    model = toxicity.fit_toxicity(docs, load_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("clauses").cast("long").alias("n_clauses"),
+    )
+
+
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that the table `labels` marks as of good quality."""
     good = load_table(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
     docs = load_table(spark, folder, "documents")
     return docs.join(broadcast_if_few(good.distinct(), good.count()), "doc_id", "left_semi")
+
+
+def default_encoder() -> Encoder:
+    """The tokenizer of these queries, from the folder that `TOKENIZER_DIR` names."""
+    return Encoder(tokenizer_file(VOCABULARY), END_ID)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a row's `doc_id` falls into this fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
