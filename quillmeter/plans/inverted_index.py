@@ -5,10 +5,18 @@ from pyspark.sql import functions as F
 
 from quillmeter.operators.index import cut_into_blocks, inverted_index, joined_lists, occurrences
 from quillmeter.plans.steps import JobRun
-from quillmeter.sources.catalog import replace_table, table_location
+from quillmeter.sources.catalog import (
+    declare_external_table,
+    declare_view,
+    replace_table,
+    table_location,
+)
+from quillmeter.sources.exports import export_files
 from quillmeter.sources.files import require_apart
-from quillmeter.sources.text import declare_corpus_table, read_corpus, write_lines
-from quillmeter.sources.tsv import read_tsv, write_tsv
+from quillmeter.sources.text import LINE_SCHEMA, declare_corpus_table, read_corpus, write_lines
+
+# A word holds no tab, but a document's name may, so only the first tab of a line separates.
+_INDEX_FIELDS = (r"split_part(line, '\t', 1) AS word", r"split(line, '\t', 2)[1] AS documents")
 
 
 def index_lines(index: DataFrame) -> DataFrame:
@@ -42,7 +50,7 @@ def index_into_files(
         index = inverted_index(read_corpus(spark, source), tokenizer)
         write_index_lines(index_lines(index), result)
     with run.step("export"):
-        write_index_lines(read_index_lines(spark, result), export)
+        export_files(spark, result, export)
     return run
 
 
@@ -56,23 +64,28 @@ def index_into_table(
 ) -> JobRun:
     """Index through an external table over `source` into a tab-separated table, then export it.
 
-    Both the table and the export are sorted by word across all their files.
+    Both the table and the export are sorted by word across all their files. Nothing is quoted, so
+    the table is a view that splits the lines of `<result_table>_lines` at their first tab.
     """
-    require_apart(spark, source=source, result=table_location(spark, result_table), export=export)
+    result = table_location(spark, result_table)
+    require_apart(spark, source=source, result=result, export=export)
     run = JobRun("inverted index")
     with run.step("declare"):
         corpus = declare_corpus_table(spark, lines_table, source)
     with run.step("index"):
         index = joined_lists(inverted_index(corpus, tokenizer, ordered=True))
-        stored = replace_table(index.select("word", "documents"), result_table)
+        write_lines(index.select(F.concat_ws("\t", "word", "documents")), result)
+        stored = f"{result_table}_lines"
+        declare_external_table(spark, stored, result, "text", LINE_SCHEMA, lineSep="\n")
+        declare_view(spark, result_table, f"SELECT {', '.join(_INDEX_FIELDS)} FROM {stored}")
     with run.step("export"):
-        write_tsv(stored.orderBy("word"), export)
+        export_files(spark, result, export)
     return run
 
 
 def read_index_export(spark: SparkSession, folder: str) -> DataFrame:
     """Read the `word` and `documents` that `index_into_table` exported."""
-    return read_tsv(spark, folder, "word string, documents string")
+    return spark.read.text(folder, lineSep="\n").toDF("line").selectExpr(*_INDEX_FIELDS)
 
 
 def publish_blocks(corpus: DataFrame, table: str, block_size: int = 128) -> DataFrame:

@@ -8,9 +8,10 @@ from quillmeter.operators.pairs import merged_counts
 from quillmeter.plans.steps import JobRun
 from quillmeter.scratch import materialize
 from quillmeter.sources.catalog import append_to_table, replace_table, table_location
+from quillmeter.sources.exports import export_files
 from quillmeter.sources.files import require_apart
 from quillmeter.sources.text import declare_corpus_table, read_corpus, write_lines
-from quillmeter.sources.tsv import read_tsv, write_tsv
+from quillmeter.sources.tsv import read_tsv
 
 COUNT_SCHEMA = "word string, total long"
 DEFAULT_SHARDS = 3
@@ -42,7 +43,7 @@ def count_into_files(
     with run.step("count"):
         write_count_shards(word_counts(read_corpus(spark, source), tokenizer), result, shards)
     with run.step("export"):
-        write_count_shards(read_counts(spark, result), export, shards)
+        export_files(spark, result, export)
     return run
 
 
@@ -58,15 +59,16 @@ def count_into_table(
 
     Both the table and the export list the most frequent words first.
     """
-    require_apart(spark, source=source, result=table_location(spark, result_table), export=export)
+    result = table_location(spark, result_table)
+    require_apart(spark, source=source, result=result, export=export)
     run = JobRun("word count")
     with run.step("declare"):
         corpus = declare_corpus_table(spark, lines_table, source)
     with run.step("count"):
         counts = word_counts(corpus, tokenizer)
-        stored = replace_table(counts.orderBy(most_frequent_first()), result_table)
+        replace_table(counts.orderBy(most_frequent_first()), result_table)
     with run.step("export"):
-        write_tsv(stored.orderBy(most_frequent_first()), export)
+        export_files(spark, result, export)
     return run
 
 

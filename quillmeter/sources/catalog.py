@@ -1,12 +1,13 @@
 """Named tables in the session's catalog."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quillmeter.sources.files import exists, qualified, replaceable
-from quillmeter.sources.tsv import FORMATS
+from quillmeter.sources.tsv import FORMATS, fit_for_tsv
 
 
 def _checked(name: str) -> str:
@@ -28,7 +29,12 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def declare_external_table(
-    spark: SparkSession, name: str, path: str, source: str, schema: StructType | None = None
+    spark: SparkSession,
+    name: str,
+    path: str,
+    source: str,
+    schema: StructType | None = None,
+    **options: str,
 ) -> DataFrame:
     """Put a table name on the files in and below `path`, in place of any earlier declaration.
 
@@ -38,12 +44,38 @@ def declare_external_table(
     # Spark would take a missing folder for an empty table, and a job would publish that.
     if not exists(spark, path):
         raise FileNotFoundError(f"there is nothing at {path}")
+    _forget(spark, name)
+    options["recursiveFileLookup"] = "true"
+    return spark.catalog.createTable(name, qualified(spark, path), source, schema, **options)
+
+
+def declare_partitioned_table(
+    spark: SparkSession, name: str, path: str, storage: str, schema: str, keys: Sequence[str]
+) -> DataFrame:
+    """Like `declare_external_table`, with exactly the partitions by `keys` that `path` has now."""
+    _forget(spark, name)
+    source, options = FORMATS[storage]
+    options = options | {"path": qualified(spark, path)}
+    settings = ", ".join(f"{key} {{{key}}}" for key in options)
+    layout = f"USING {source} OPTIONS ({settings}) PARTITIONED BY ({', '.join(keys)})"
+    spark.sql(f"CREATE TABLE {name} ({schema}) {layout}", **options)
+    spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
+def declare_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Put a name on the SQL `query`, in place of an earlier view or external table."""
+    _forget(spark, name)
+    spark.sql(f"CREATE VIEW {name} AS {query}")
+    return spark.table(name)
+
+
+def _forget(spark: SparkSession, name: str) -> None:
     if spark.catalog.tableExists(_checked(name)):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        kind = spark.catalog.getTable(name).tableType
+        if kind not in ("EXTERNAL", "VIEW"):
             raise ValueError(f"{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {name}")
-    location = qualified(spark, path)
-    return spark.catalog.createTable(name, location, source, schema, recursiveFileLookup="true")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
 def replace_table(rows: DataFrame, name: str, storage: str = "tsv") -> DataFrame:
@@ -55,6 +87,7 @@ def replace_table(rows: DataFrame, name: str, storage: str = "tsv") -> DataFrame
     spark = rows.sparkSession
     source, options = FORMATS[storage]
     location = replaceable(spark, table_location(spark, name))
+    rows = fit_for_tsv(rows) if storage == "tsv" else rows
     rows.write.saveAsTable(name, source, "overwrite", path=location, **options)
     return spark.table(name)
 

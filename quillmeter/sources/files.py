@@ -1,12 +1,18 @@
 """Paths and folders, on whichever file system Spark uses for them."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import permutations
+from pathlib import Path
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # What a finished or a stopped write of this library can leave in its folder.
-_RESULT_ENTRIES = "{part-*,year=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
+_RESULT_ENTRIES = "{part-*,.part-*,year=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
 
 
 def locate(spark: SparkSession, path: str):
@@ -55,14 +61,40 @@ def require_apart(spark: SparkSession, **folders: str) -> None:
 
 
 def replaceable(spark: SparkSession, folder: str) -> str:
-    """Return `folder` if it is absent or holds only an earlier result, and refuse it otherwise.
+    """Return `folder` if it is new, empty or an earlier result, and refuse it otherwise.
 
-    A mistyped target thus fails the job instead of costing somebody their files.
+    A mistyped target thus fails the job instead of costing somebody their files. A result is known
+    by a hidden marker beside its folder, which is set here and outlasts a write that is stopped.
     """
     file_system, location = locate(spark, folder)
-    if file_system.exists(location):
+    parent, _, name = location.toString().rpartition("/")
+    _, marker = locate(spark, f"{parent}/.{name}.quillmeter")
+    if file_system.exists(location) and (entries := len(file_system.listStatus(location))):
         _, pattern = locate(spark, f"{literal(location.toString())}/{_RESULT_ENTRIES}")
-        results = file_system.globStatus(pattern)
-        if len(file_system.listStatus(location)) > len(results or []):
+        if not file_system.exists(marker) or entries > len(file_system.globStatus(pattern) or []):
             raise ValueError(f"{folder} holds files that are no earlier result; not replacing it")
+    file_system.createNewFile(marker)
     return folder
+
+
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """For work inside a task: Arrow's file system for a qualified path, and the path in it."""
+    parts = re.fullmatch(r"([a-z][a-z0-9]+):(?://([^/]*))?(.*)", location, re.DOTALL)
+    if not parts or parts[1] == "file":
+        return fs.LocalFileSystem(), str(Path(parts[3] if parts else location).absolute())
+    scheme = "s3" if parts[1] in ("s3a", "s3n") else parts[1]
+    file_system, root = fs.FileSystem.from_uri(f"{scheme}://{parts[2] or ''}/")
+    return file_system, root.rstrip("/") + parts[3]
+
+
+@contextmanager
+def published(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name, and give it its real `name` once it is complete.
+
+    Readers never see half a file, and a repeated task replaces what its first attempt wrote.
+    """
+    file_system, path = resolve(folder)
+    draft = f"{path}/.{name}.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    file_system.move(draft, f"{path}/{name}")

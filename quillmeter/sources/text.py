@@ -2,6 +2,7 @@
 
 from contextlib import AbstractContextManager
 
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -9,7 +10,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quillmeter.functions.paths import UNKNOWN_DOCUMENT, is_hidden
 from quillmeter.session import tuned
 from quillmeter.sources.catalog import declare_external_table
-from quillmeter.sources.files import create_folder, qualified, replaceable
+from quillmeter.sources.files import create_folder, qualified, replaceable, resolve
+from quillmeter.sources.tsv import refusing
 
 LINE_SCHEMA = StructType([StructField("line", StringType())])
 LINES_PER_VOLUME = 65_536
@@ -21,6 +23,16 @@ def _batched_listing(spark: SparkSession) -> AbstractContextManager:
     return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def _require_readable_names(spark: SparkSession, folder: str) -> None:
+    """Refuse the names that Hadoop cannot open, or would pass over without a word."""
+    file_system, path = resolve(qualified(spark, folder))
+    if file_system.get_file_info(path).type == FileType.Directory:
+        for file in file_system.get_file_info(FileSelector(path, recursive=True)):
+            name = file.base_name
+            if file.is_file and name[0] not in "._" and (":" in name or name.endswith("._COPYING_")):
+                raise ValueError(f"{file.path} cannot be read under this name")
+
+
 def _file_property(name: str) -> Column:
     # Spark reports paths percent-encoded, but leaves "+" alone, which would decode to a space.
     return F.url_decode(F.replace(F.col(f"_metadata.{name}"), F.lit("+"), F.lit("%2B")))
@@ -36,7 +48,10 @@ def read_corpus(spark: SparkSession, folder: str, with_paths: bool = False) -> D
 
     Lines end at LF, CRLF or CR. A byte-order mark is dropped, and files whose name starts with
     '_' or '.' are skipped. `with_paths` adds each line's `file_path`, relative to `folder`.
+    A file named like a compressed one must be one. A name with ':' is refused, and so is one that
+    marks an unfinished copy.
     """
+    _require_readable_names(spark, folder)
     with _batched_listing(spark):
         lines = spark.read.schema(LINE_SCHEMA).text(folder, recursiveFileLookup=True)
     if not with_paths:
@@ -48,12 +63,14 @@ def read_corpus(spark: SparkSession, folder: str, with_paths: bool = False) -> D
 
 def declare_corpus_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Declare the one-column external table `name` over `folder`, and read it as `read_corpus`."""
+    _require_readable_names(spark, folder)
     with _batched_listing(spark):
         return _named_lines(declare_external_table(spark, name, folder, "text", LINE_SCHEMA))
 
 
 def write_lines(lines: DataFrame, target: str) -> None:
     """Replace the folder `target` with one text column, keeping its partitions and order."""
+    lines = lines.select(refusing(lines[0], "\n"))
     lines.write.mode("overwrite").text(replaceable(lines.sparkSession, target))
 
 

@@ -1,9 +1,13 @@
 """Headerless tab-separated files, the format in which results are published.
 
-Nothing is quoted or escaped, so a value cannot hold a tab or a line break.
+Nothing is quoted or escaped, so a value with a tab or a line break is refused.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillmeter.sources.files import replaceable
@@ -23,9 +27,23 @@ TSV_OPTIONS = {
 FORMATS = {"parquet": ("parquet", {}), "tsv": ("csv", TSV_OPTIONS)}
 
 
+def refusing(text: Column, separators: str) -> Column:
+    """`text` as it is, or an error if it holds one of the `separators` of its file format."""
+    clashes = reduce(or_, map(text.contains, separators))
+    message = F.concat(F.lit("a value holds a separator of its file: "), F.substring(text, 1, 200))
+    return F.when(clashes, F.raise_error(message)).otherwise(text)
+
+
+def fit_for_tsv(rows: DataFrame) -> DataFrame:
+    """`rows`, which fail on a value that a tab-separated file cannot hold."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: refusing(F.col(name), "\t\n\r") for name in texts})
+
+
 def write_tsv(rows: DataFrame, target: str) -> None:
     """Replace the folder `target` with `rows`, keeping their partitions and order."""
-    rows.write.options(**TSV_OPTIONS).csv(replaceable(rows.sparkSession, target), mode="overwrite")
+    writer = fit_for_tsv(rows).write.options(**TSV_OPTIONS)
+    writer.csv(replaceable(rows.sparkSession, target), mode="overwrite")
 
 
 def read_tsv(spark: SparkSession, source: str, schema: StructType | str) -> DataFrame:

@@ -10,6 +10,8 @@ from quillmeter.plans.corpus_refresh import DROP_SCHEMA, StoredWordCounts
 from quillmeter.plans.steps import JobFailed
 from quillmeter.session import tuned
 from quillmeter.sources.catalog import table_location
+from quillmeter.sources.exports import export_files
+from quillmeter.sources.files import replaceable
 from quillmeter.sources.keyed import KeyedTable
 from quillmeter.sources.text import read_corpus
 from tests.support import Stop, assert_rows, corpus, file_states, part_files, stopping, write_files
@@ -21,9 +23,14 @@ def books(tmp_path):
     return write_files(tmp_path / "books", files)
 
 
+def earlier_result(spark, folder, files):
+    replaceable(spark, str(folder))
+    return write_files(folder, files)
+
+
 def test_word_counts_are_exported_in_sorted_disjoint_files(spark, books, tmp_path):
     folders = [str(tmp_path / name) for name in ("result", "export")]
-    write_files(tmp_path / "export", {"part-99999": "stale\t1\n"})
+    earlier_result(spark, tmp_path / "export", {"part-99999": "stale\t1\n"})
     assert list(word_count.count_into_files(spark, books, *folders).seconds) == ["count", "export"]
     for files in map(part_files, folders):
         assert len(files) == 3 and all(lines == sorted(lines) for lines in files)
@@ -63,6 +70,28 @@ def test_the_index_table_is_exported_in_code_point_order(spark, books, tmp_path,
     assert lines[-3:] == ["sol\ta.txt, b.txt", "zorro\tb.txt", "ñu\tb.txt"]
 
 
+def test_names_with_tabs_and_quotes_survive_in_the_table_and_its_export(spark, tmp_path, catalog):
+    books = write_files(tmp_path / "books", {'a\tb "\\N".txt': "sol", "ok.txt": "sol"})
+    tables, export = (f"{catalog}.lines", f"{catalog}.word_index"), str(tmp_path / "export")
+    for _ in range(2):
+        inverted_index.index_into_table(spark, books, *tables, export)
+    for index in (spark.table(tables[1]), inverted_index.read_index_export(spark, export)):
+        assert_rows(index, [("sol", 'a\tb "\\N".txt, ok.txt')])
+
+
+def test_an_export_is_the_same_files_and_takes_no_shuffle(spark, tmp_path):
+    result = write_files(tmp_path / "result", {"part-0": "b\r\n\0a\n", "part-1": "c" * 99 + "\n"})
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "export")
+    export_files(spark, result, str(tmp_path / "export"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert part_files(tmp_path / "export") == part_files(result)
+    assert (tmp_path / "export/_SUCCESS").exists()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("export"))
+    assert {len(job.stageIds) for job in jobs} == {1}
+
+
 def test_blocks_are_stored_in_order_of_word_and_block(spark, books, catalog):
     blocks = inverted_index.publish_blocks(read_corpus(spark, books), f"{catalog}.blocks", 1)
     files = [spark.read.parquet(path).collect() for path in sorted(blocks.inputFiles())]
@@ -80,7 +109,7 @@ def test_blocks_are_stored_in_order_of_word_and_block(spark, books, catalog):
     ],
 )
 def test_a_failed_job_says_so_and_leaves_the_last_export(spark, tmp_path, catalog, job):
-    export = write_files(tmp_path / "export", {"part-00000": "earlier\n"})
+    export = earlier_result(spark, tmp_path / "export", {"part-00000": "earlier\n"})
     tables = f"{catalog}.lines", f"{catalog}.result"
     targets = tables if job.__name__.endswith("table") else [str(tmp_path / "result")]
     with pytest.raises(JobFailed, match="missing"):
@@ -93,11 +122,12 @@ def test_a_job_never_replaces_a_folder_that_holds_its_source(spark, books, tmp_p
         word_count.count_into_files(spark, books, str(tmp_path), "/elsewhere")
 
 
-def test_a_job_never_replaces_files_that_are_no_earlier_result(spark, books, tmp_path):
-    precious = write_files(tmp_path / "home", {"notes.txt": "keep"})
+@pytest.mark.parametrize("name", ["notes.txt", "part-00000", "year=2026/part-00000"])
+def test_a_job_never_replaces_files_that_are_no_earlier_result(spark, books, tmp_path, name):
+    precious = write_files(tmp_path / "home", {name: "keep"})
     with pytest.raises(JobFailed, match="no earlier result"):
         word_count.count_into_files(spark, books, str(tmp_path / "result"), precious)
-    assert (tmp_path / "home/notes.txt").read_text() == "keep"
+    assert (tmp_path / "home" / name).read_text() == "keep"
 
 
 def test_merged_counts_can_be_merged_again(spark, tmp_path):
