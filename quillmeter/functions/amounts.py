@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 
 EXACT_PLACES = 6
 EXACT_TYPE = f"decimal(28, {EXACT_PLACES})"
+EXACT_LIMIT = 1e22
+
+_LAST_PLACE = Decimal(10) ** -EXACT_PLACES
+# Dividing a double by a power of two is exact.
+_HIGH_UNIT = 1 << 20
+# From here on a double has no room for hundredths.
+_LARGE_RATIO = 10**15
 
 
 def is_positive(name: str) -> Column:
@@ -21,15 +28,20 @@ def is_positive(name: str) -> Column:
 def exact_sum(name: str, times: Column | None = None) -> Column:
     """Aggregate: the decimal sum of a column, each value taken to six places, `times` times.
 
-    Whole parts and millionths are added as two 64-bit integers. That holds trillions of rows, and
-    is several times faster than turning every double into a decimal.
+    Millions, units and millionths are added as 64-bit integers. That holds trillions of rows, and
+    is several times faster than turning every double into a decimal. Values whose sizes add up to
+    `EXACT_LIMIT`, or that are not finite, raise an error whether or not ANSI mode is on.
     """
-    whole = F.floor(name)
-    fraction = F.rint((F.col(name) - whole) * 10**EXACT_PLACES).cast("long")
-    wholes, fractions = (
-        F.sum(part if times is None else part * times) for part in (whole, fraction)
+    high = F.rint(F.col(name) / _HIGH_UNIT)
+    rest = F.col(name) - high * _HIGH_UNIT
+    fraction = F.floor(F.rint((rest - F.floor(rest)) * 10**EXACT_PLACES))
+    size, highs, wholes, fractions = (
+        F.sum(part if times is None else part * times)
+        for part in (F.abs(name), F.floor(high), F.floor(rest), fraction)
     )
-    return (wholes + fractions * F.lit(Decimal(10) ** -EXACT_PLACES)).cast(EXACT_TYPE)
+    total = highs * F.lit(Decimal(_HIGH_UNIT)) + wholes + fractions * F.lit(_LAST_PLACE)
+    too_large = F.raise_error(f"the values of {name} are too large to be added exactly")
+    return F.when(size >= EXACT_LIMIT, too_large).otherwise(total.cast(EXACT_TYPE))
 
 
 def total_of(name: str, times: Column | None = None) -> Column:
@@ -51,7 +63,9 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     hundredths = F.call_function(
         "div", F.abs(numerator).cast(EXACT_TYPE) * 200 + denominator, divisor
     )
-    return F.signum(numerator).cast("long") * hundredths / 100
+    plain = F.try_divide(numerator.cast("double"), denominator)
+    rounded = F.signum(numerator).cast("long") * hundredths / 100
+    return F.when(F.abs(plain) >= _LARGE_RATIO, plain).otherwise(rounded)
 
 
 def rounded_mean(name: str) -> Column:

@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from quillmeter.operators import reports
 from quillmeter.operators.trips import curate
 from quillmeter.plans.steps import JobRun, side_by_side
-from quillmeter.sources.catalog import database_location, declare_external_table, replace_table
+from quillmeter.sources.catalog import (
+    database_location,
+    declare_external_table,
+    declare_view,
+    replace_table,
+)
 from quillmeter.sources.files import require_apart
 from quillmeter.sources.monthly import MonthlyTable
-from quillmeter.sources.raw_trips import bind_delivery
-from quillmeter.sources.tables import spread_small_scan
+from quillmeter.sources.raw_trips import bind_by_position, declared_trips_sql, read_by_layout
 from quillmeter.sources.tsv import read_tsv, write_tsv
 
 
@@ -75,10 +79,18 @@ class TripAnalyticsJob:
         return run
 
     def curate(self) -> None:
-        """Declare the external table `raw_trips` and replace the curated table from it."""
-        raw = declare_external_table(self.spark, self._table("raw_trips"), self.source, "parquet")
-        layouts = map(spread_small_scan, bind_delivery(raw, self.source, by_position=True))
-        self.trips.replace(reduce(DataFrame.union, map(curate, layouts)))
+        """Replace the curated table from the files, and give both their names in the database.
+
+        `raw_files` is the external table over the files as they are, `raw_trips` shows them in the
+        18 declared columns, and `trips` is the curated table with its partitions.
+        """
+        layouts = read_by_layout(self.spark, self.source)
+        trips = reduce(DataFrame.union, [curate(bind_by_position(part)) for part in layouts])
+        files = self._table("raw_files")
+        declare_external_table(self.spark, files, self.source, "parquet", layouts[0].schema)
+        declare_view(self.spark, self._table("raw_trips"), declared_trips_sql(layouts, files))
+        self.trips.replace(trips)
+        self.trips.declare(self._table("trips"))
 
     def build_report(self, name: str) -> DataFrame:
         """Replace one tab-separated report table from the curated table, and return it."""

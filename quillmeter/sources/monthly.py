@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from quillmeter.sources.catalog import declare_partitioned_table
 from quillmeter.sources.files import exists, replaceable
 from quillmeter.sources.tsv import FORMATS
 
@@ -47,6 +48,11 @@ class MonthlyTable:
         source, options = FORMATS[self.storage]
         return self.spark.read.load(self.path, source, self.schema, **options).select(self.columns)
 
+    def declare(self, name: str) -> DataFrame:
+        """Put a table name on the partitions that exist now, so that SQL can read and prune them."""
+        layout = self.storage, self.schema, self.partition_keys
+        return declare_partitioned_table(self.spark, name, self.path, *layout)
+
     def read_months(self, months: Iterable[tuple[str | None, str | None]]) -> DataFrame:
         """The rows of the given pairs of year and month; no other partition is opened."""
         labels = ["-".join(key for key in month if key is not None) for month in months]

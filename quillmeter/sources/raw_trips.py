@@ -1,15 +1,18 @@
 """Deliveries of raw trips, conformed to the 18 declared columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from os.path import commonprefix
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
-from quillmeter.sources.files import literal
+from quillmeter.session import share_package
+from quillmeter.sources.files import literal, resolve
 
 # The declared columns of a trip record and their types, in the order of the files.
 TRIP_COLUMNS = {
@@ -50,6 +53,11 @@ NEEDED_COLUMNS = (
     "total_amount",
 )
 
+_EPOCH_SECONDS = {
+    TimestampType(): "unix_seconds({})",
+    TimestampNTZType(): "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {})",
+}
+
 
 class TripLayoutError(ValueError):
     """The columns of a delivery cannot be read as trips."""
@@ -63,21 +71,23 @@ def require_needed_columns(delivery: DataFrame) -> None:
         raise TripLayoutError(f"the delivery lacks the columns: {', '.join(missing)}")
 
 
-def _conformed(field: StructField | None, name: str) -> Column:
-    """A delivered column as the declared one. Real timestamps stay; misfits become null."""
+def _conformed(field: StructField | None, name: str, times_as_text: bool = False) -> str:
+    """SQL for a delivered column as the declared one. Real timestamps stay; misfits become null."""
     if field is None:
-        return F.lit(None).cast(TRIP_COLUMNS[name]).alias(name)
-    value = F.col("`" + field.name.replace("`", "``") + "`")
-    if name in TIME_COLUMNS and isinstance(field.dataType, TimestampType | TimestampNTZType):
-        return value.alias(name)
-    return value.try_cast(TRIP_COLUMNS[name]).alias(name)
+        return f"CAST(NULL AS {TRIP_COLUMNS[name]}) AS {name}"
+    value = "`" + field.name.replace("`", "``") + "`"
+    if name in TIME_COLUMNS and field.dataType in _EPOCH_SECONDS:
+        if not times_as_text:
+            return f"{value} AS {name}"
+        value = _EPOCH_SECONDS[field.dataType].format(value)
+    return f"TRY_CAST({value} AS {TRIP_COLUMNS[name]}) AS {name}"
 
 
 def bind_by_name(delivery: DataFrame) -> DataFrame:
     """Find the declared columns by name, in any case and order. Optional ones may be absent."""
     require_needed_columns(delivery)
     fields = {field.name.lower(): field for field in delivery.schema}
-    return delivery.select([_conformed(fields.get(name), name) for name in TRIP_COLUMNS])
+    return delivery.selectExpr([_conformed(fields.get(name), name) for name in TRIP_COLUMNS])
 
 
 def bind_by_position(delivery: DataFrame) -> DataFrame:
@@ -87,48 +97,63 @@ def bind_by_position(delivery: DataFrame) -> DataFrame:
         raise TripLayoutError(
             f"binding by position needs {len(TRIP_COLUMNS)} columns, found {len(fields)}"
         )
-    return delivery.select([_conformed(field, name) for field, name in zip(fields, TRIP_COLUMNS)])
+    return delivery.selectExpr(*map(_conformed, fields, TRIP_COLUMNS))
 
 
-def _by_layout(delivery: DataFrame, paths: Sequence[str]) -> list[DataFrame]:
-    """Split the Parquet files of `delivery`, read from `paths`, into reads of one layout each.
+def read_by_layout(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The Parquet files in and below `path`, as one read for each order of names and types.
 
-    Spark reads all files by the names and types of one of them, and would see only nulls in a
-    file with other names. Layouts change rarely, so halving the files soon separates them.
+    Spark would read all files by the columns of one, and see nulls or the wrong column in a file
+    with others. So the executors read every footer first. Only if the layouts do differ are the
+    names of the files fetched.
     """
-    spark = delivery.sparkSession
-    if _merged_types(spark, paths) == delivery.dtypes:
+    delivery = spark.read.parquet(path, recursiveFileLookup=True)
+    if len(delivery._jdf.inputFiles()) == 1:
+        return [delivery]
+    share_package(spark)
+    paths = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path")
+    files = paths.mapInArrow(_with_layouts, "path string, layout string")
+    if files.select("layout").distinct().count() == 1:
         return [delivery]
-    files = sorted(literal(unquote(name)) for name in delivery.inputFiles())
-    halves = filter(None, (files[: len(files) // 2], files[len(files) // 2 :]))
-    return [part for half in halves for part in _by_layout(_read(spark, half), half)]
+    groups = files.groupBy("layout").agg(F.sort_array(F.collect_list("path"))).collect()
+    return [spark.read.parquet(*map(literal, members)) for _, members in sorted(groups)]
 
 
-def _read(spark: SparkSession, paths: Sequence[str], **options: bool) -> DataFrame:
-    return spark.read.parquet(*paths, recursiveFileLookup=True, **options)
+def _with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        layouts = []
+        for file_system, path in map(resolve, batch["path"].to_pylist()):
+            schema = pq.read_schema(path, filesystem=file_system)
+            layouts.append(repr([(field.name, str(field.type)) for field in schema]))
+        yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
 
-def _merged_types(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, str]] | None:
-    """The columns of all files together, which the executors look up; None if types conflict."""
-    try:
-        return _read(spark, paths, mergeSchema=True).dtypes
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
-        return None
+def declared_trips_sql(layouts: Sequence[DataFrame], table: str) -> str:
+    """A query for exactly the declared columns and types, bound by position.
 
+    `table` names all the files of `layouts`, and serves if there is only one of those.
+    """
 
-def bind_delivery(delivery: DataFrame, path: str, by_position: bool = False) -> list[DataFrame]:
-    """The files at `path`, which `delivery` reads, as declared trips: one frame per layout."""
-    bind = bind_by_position if by_position else bind_by_name
-    return [bind(part) for part in _by_layout(delivery, [path])]
+    def files_of(layout: DataFrame) -> str:
+        paths = sorted(map(unquote, layout.inputFiles()))
+        folder = commonprefix(paths).rpartition("/")[0]
+        names = [literal(path[len(folder) + 1 :]).replace(",", "\\,") for path in paths]
+        return "parquet.`" + f"{literal(folder)}/{{{','.join(names)}}}".replace("`", "``") + "`"
+
+    def selection(layout: DataFrame) -> str:
+        columns = [_conformed(*pair, times_as_text=True) for pair in zip(layout.schema, TRIP_COLUMNS)]
+        return f"SELECT {', '.join(columns)} FROM {files_of(layout) if layouts[1:] else table}"
+
+    return " UNION ALL ".join(map(selection, layouts))
 
 
 def read_trips(spark: SparkSession, paths: Sequence[str], by_position: bool = False) -> DataFrame:
-    """Read Parquet deliveries, whose files may differ in layout, as one table of declared trips."""
-    parts = [
-        part for path in paths for part in bind_delivery(_read(spark, [path]), path, by_position)
-    ]
+    """Read Parquet deliveries, whose files may differ in layout, as one table of declared trips.
+
+    Every layout is checked and bound on its own, so one unfit file refuses the whole read.
+    """
+    bind = bind_by_position if by_position else bind_by_name
+    parts = [bind(layout) for path in paths for layout in read_by_layout(spark, path)]
     if len({tuple(part.dtypes) for part in parts}) != 1:
         raise TripLayoutError("the files store their times in different types; curate them apart")
     return reduce(DataFrame.union, parts)

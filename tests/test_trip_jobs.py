@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quillmeter.operators import reports
@@ -11,8 +12,9 @@ from quillmeter.operators.trips import curate, with_whole_second_epochs
 from quillmeter.plans import trip_loads
 from quillmeter.plans.steps import JobFailed
 from quillmeter.plans.trip_analytics import TripAnalyticsJob
+from quillmeter.session import tuned
 from quillmeter.sources.monthly import MonthlyTable
-from quillmeter.sources.raw_trips import read_trips
+from quillmeter.sources.raw_trips import TRIP_COLUMNS, read_trips
 from tests.support import (
     Stop,
     assert_rows,
@@ -72,6 +74,8 @@ def test_a_restart_replaces_all_that_earlier_runs_left(spark, job, tmp_path):
     assert {name: part_files(f"{job.export}/{name}")[0] for name in EXPORTS} == EXPORTS
     assert_rows(job.read_export("hourly_average_for_year"), [(0, 30.0), (7, 5.5), (18, 20.0)])
     assert not (tmp_path / "curated/year=2019").exists()
+    months = [row[0] for row in spark.sql(f"SHOW PARTITIONS {job.database}.trips").collect()]
+    assert months == ["year=2025/month=12", "year=2026/month=01", "year=2026/month=02"]
     assert file_states(job.source) == source
 
 
@@ -94,6 +98,29 @@ def test_files_below_one_folder_may_differ_in_names_and_types(spark, job, tmp_pa
         delivered(layout.coalesce(1), tmp_path / f"all months/month={month}")
     replace(job, source=str(tmp_path / "all months")).curate()
     assert_rows(job.trips.read(), curate(raw).collect() * 3)
+    assert_rows(curate(spark.table(f"{job.database}.raw_trips")), job.trips.read())
+
+
+@pytest.mark.parametrize("storage", ["parquet", "tsv"])
+def test_raw_and_curated_trips_can_be_queried_by_name(spark, job, storage):
+    replace(job, storage=storage).curate()
+    raw = spark.table(f"{job.database}.raw_trips")
+    assert raw.dtypes == list(TRIP_COLUMNS.items()) and raw.count() == len(TRIPS)
+    yearly = spark.sql(f"SELECT month, payment_type FROM {job.database}.trips WHERE year = '2026'")
+    assert_rows(yearly, [("01", 1), ("01", 1), ("01", None), ("02", 0)])
+    assert "PartitionFilters: [isnotnull(year" in plan_of(yearly)
+
+
+@pytest.mark.parametrize("ansi", [True, False])
+def test_a_huge_value_is_added_exactly_or_refused(spark, ansi):
+    def summary(miles):
+        return reports.summary(curate(raw_trips(spark, trip(), trip(trip_distance=miles)))).first()
+
+    with tuned(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert summary(1e19).avg_distance == 5e18
+        assert summary(2e12 + 0.02).avg_distance == 1e12 + 1.01
+        with pytest.raises(PySparkException, match="too large to be added exactly"):
+            summary(1e23)
 
 
 def test_too_few_columns_are_refused(spark, job, tmp_path):
