@@ -1,8 +1,8 @@
 """A stored index and stored word totals that follow the uploads to a text folder.
 
 An upload, or drop, is a row of `drop_id`, `file_path`, `dropped_at` and `content`. It replaces or
-adds a whole file, or removes it if the content is null. Only dropped files are tokenized, and only
-rows that change are written.
+adds a whole file, or removes it if the content is null. Only dropped files are tokenized, only
+their buckets of the stored tables are read, and only rows that change are written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,22 @@ from quillmeter.scratch import temporarily
 from quillmeter.sources.keyed import KeyedTable
 
 DROP_SCHEMA = "drop_id long, file_path string, dropped_at timestamp_ntz, content string"
+# An update reads whole buckets, so a large corpus should have one for each gigabyte or so.
+BUCKETS = 8
+
+
+class StoredTotals(KeyedTable):
+    """The `total` of every `word`, in a table that counts can be added to."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        super().__init__(spark, folder, COUNT_SCHEMA, ("word",), buckets=buckets)
+
+    def add(self, growth: DataFrame, version: int) -> None:
+        """Write `version` as the one before it plus `growth`. A word that reaches zero goes."""
+        with temporarily(growth.where(F.col("total") != 0), "growth") as changed:
+            before = self.read(version - 1, changed.select("word"))
+            totals = changed.unionByName(before).groupBy("word").agg(F.sum("total").alias("total"))
+            self.merge(totals, version, delete_if=F.col("total") == 0)
 
 
 class StoredIndex:
@@ -26,18 +42,20 @@ class StoredIndex:
     stops half-way thus changes nothing, and the next run takes its place.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         self._drops = KeyedTable(
             spark,
             f"{folder}/drops",
             "file_path string, dropped_at timestamp_ntz, drop_id long",
             ("file_path",),
+            buckets=buckets,
         )
         self._postings = KeyedTable(
             spark,
             f"{folder}/postings",
             "file_path string, word string, occurrences long",
             ("file_path", "word"),
+            buckets=buckets,
         )
 
     def version(self) -> int:
@@ -76,7 +94,8 @@ class StoredIndex:
         visible = drops.where(~is_hidden(document_name("file_path")))
         latest = top_per_group(visible, ["file_path"], [F.desc("dropped_at"), F.desc("drop_id")], 1)
         age = F.struct("dropped_at", "drop_id")
-        applied = self._drops.read(version).select("file_path", age.alias("applied"))
+        known = self._drops.read(version, visible.select("file_path"))
+        applied = known.select("file_path", age.alias("applied"))
         return (
             latest.join(applied, "file_path", "left")
             .where(F.col("applied").isNull() | (age > F.col("applied")))
@@ -106,9 +125,9 @@ class StoredIndex:
 class StoredWordCounts(StoredIndex):
     """A stored index that also keeps the total of every word."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._totals = KeyedTable(spark, f"{folder}/totals", COUNT_SCHEMA, ("word",))
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        super().__init__(spark, folder, buckets)
+        self._totals = StoredTotals(spark, f"{folder}/totals", buckets)
 
     def totals(self, as_of: int | None = None) -> DataFrame:
         """The `total` of each `word` now, or as of an earlier version."""
@@ -122,15 +141,5 @@ class StoredWordCounts(StoredIndex):
     def _store_changes(self, changes: DataFrame, version: int) -> None:
         with temporarily(changes, "posting_changes") as stored:
             super()._store_changes(stored, version)
-            self._update_totals(stored, version)
-
-    def _update_totals(self, changes: DataFrame, version: int) -> None:
-        growth = (
-            changes.groupBy("word")
-            .agg(F.sum(F.col("occurrences") - F.col("before")).alias("growth"))
-            .where(F.col("growth") != 0)
-        )
-        totals = growth.join(self._totals.read(version - 1), "word", "left").withColumn(
-            "total", F.coalesce("total", F.lit(0)) + F.col("growth")
-        )
-        self._totals.merge(totals, version, delete_if=F.col("total") == 0)
+            growth = F.sum(F.col("occurrences") - F.col("before")).alias("total")
+            self._totals.add(stored.groupBy("word").agg(growth), version)

@@ -1,6 +1,9 @@
 """A Parquet table whose rows can be inserted, updated and deleted by key."""
 
-from dataclasses import dataclass
+import re
+from collections import Counter
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillmeter.operators.ranking import top_per_group
-from quillmeter.sources.files import matching_paths
+from quillmeter.sources.files import literal, locate, matching_paths
 
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
+class _Part(NamedTuple):
+    """What a version holds of a bucket, or of all: its whole content or only changes."""
+
+    version: int
+    bucket: int | None
+    is_whole: bool
     folder: str
 
 
@@ -21,9 +27,13 @@ class _Version(NamedTuple):
 class KeyedTable:
     """A table kept as a snapshot and the changes made since, one folder for each version.
 
-    An update writes only the rows that changed, and `snapshot_every` versions are folded into a
-    new snapshot, so reads stay cheap. A version counts once Spark has marked its folder complete.
-    It depends on earlier versions only, so writing it again after a stop is safe.
+    An update writes only the rows that changed. Rows are dealt into `buckets` by their first key,
+    so a lookup opens only its own buckets, and a bucket is folded into a new snapshot on its own
+    once it has `snapshot_every` parts. The number of buckets is fixed by the first write.
+
+    A version counts once Spark has marked its folder complete. It depends on earlier versions
+    only, so writing it again after a stop is safe. The last two versions can always be read. Older
+    parts are removed if this object has written them; `superseded_folders` lists the others.
     """
 
     spark: SparkSession
@@ -31,6 +41,8 @@ class KeyedTable:
     schema: str
     keys: tuple[str, ...] = ()
     snapshot_every: int = 16
+    buckets: int = 1
+    _own_versions: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @property
     def columns(self) -> list[str]:
@@ -39,73 +51,139 @@ class KeyedTable:
 
     def latest_version(self) -> int:
         """The number of the last complete version, or -1 if there is none."""
-        return max((version.number for version in self._versions()), default=-1)
+        return max((part.version for part in self._versions()), default=-1)
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows as of a version, by default the latest.
 
-        With `matching`, a frame of some of the key columns, only rows with those values are read.
+        With `matching`, a stored frame of the first key columns, only rows with those values are
+        returned, and only their buckets are opened.
         """
-
-        def restricted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        folders = [version.folder for version in self._live_versions(as_of)]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = restricted(self.spark.read.schema(self.schema).parquet(folders[0]))
-        if len(folders) > 1:
-            reader = self.spark.read.schema(f"{self.schema}, deleted boolean, version long")
-            changes = restricted(reader.parquet(*folders[1:]))
-            rows = self._changed(rows, top_per_group(changes, self.keys, [F.desc("version")], 1))
-        return rows.select(self.columns)
+        parts = self._live(self._parts(), as_of)
+        if matching is None or not parts:
+            return self._content(parts)
+        wanted = {row[0] for row in matching.select(self._bucket()).distinct().collect()}
+        return self._content(
+            [part for part in parts if part.bucket in wanted],
+            lambda rows: rows.join(matching, matching.columns, "left_semi"),
+        )
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make `rows` the whole content as of `version`."""
-        self._write(rows.select(self.columns), "snapshot", version)
+        self._write(rows.select(*self.columns, F.lit(True).alias("whole")), "snapshot", version)
 
     def merge(self, rows: DataFrame, version: int, delete_if: Column | None = None) -> None:
         """Insert or update `rows`, one per key; those that meet `delete_if` delete their key."""
         deleted = F.lit(False) if delete_if is None else delete_if
-        changes = rows.select(*self.columns, deleted.alias("deleted"))
-        live = len(self._live_versions(version - 1))
-        if live == 0:
-            self.replace(changes.where(~F.col("deleted")), version)
-        elif live >= self.snapshot_every:
-            self.replace(self._changed(self.read(version - 1), changes), version)
-        else:
-            numbered = changes.withColumn("version", F.lit(version).cast("long"))
-            self._write(numbered, "changes", version)
+        number = F.lit(version).cast("long").alias("version")
+        changes = rows.select(*self.columns, deleted.alias("deleted"), number)
+        live = self._live(self._parts(), version - 1)
+        if not live:
+            return self.replace(changes.where(~F.col("deleted")), version)
+
+        part_counts = Counter(part.bucket for part in live)
+        due = [bucket for bucket, count in part_counts.items() if count >= self.snapshot_every]
+        if due:
+            # Deletions stay in the folded bucket, so that it exists even if it has become empty.
+            earlier = self._content([part for part in live if part.bucket in due])
+            changes = changes.unionByName(self._without(earlier, changes), allowMissingColumns=True)
+        kind = "snapshot" if len(due) == self.buckets else "changes"
+        self._write(changes.withColumn("whole", self._bucket().isin(due)), kind, version)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the latest version nor its repetition needs; safe to expire."""
-        needed = self._live_versions(self.latest_version() - 1)
-        return [version.folder for version in self._versions() if needed and version < needed[0]]
-
-    def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return [part.folder for part in self._superseded()]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets))
+
+    def _content(
+        self, parts: list[_Part], restricted: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, version long")
+        whole = [literal(part.folder) for part in parts if part.is_whole]
+        changed = [literal(part.folder) for part in parts if not part.is_whole]
+        rows = restricted(reader.parquet(*whole))
+        if changed:
+            changes = restricted(reader.parquet(*changed))
+            latest = top_per_group(changes, self.keys, [F.desc("version")], 1).drop("place")
+            rows = self._without(rows, latest).unionByName(latest)
+        return rows.where(~F.col("deleted").eqNullSafe(True)).select(self.columns)
+
+    def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
-        untouched = rows.alias("old").join(changes.alias("new"), same_key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col("deleted")).select(self.columns))
+        return rows.alias("old").join(changes.alias("new"), same_key, "left_anti")
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         latest = self.latest_version()
         if version < latest:
             raise ValueError(f"{self.path} is at version {latest}; cannot write version {version}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if self.buckets == 1:
+            writer = rows.drop("whole").write
+        else:
+            label = F.format_string("%d-of-%d", self._bucket(), F.lit(self.buckets))
+            dealt = rows.withColumn("bucket", label).hint("rebalance", "bucket")
+            writer = dealt.write.partitionBy("bucket", "whole")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.path}/{version:08d}-{kind}", mode="overwrite")
 
-    def _versions(self) -> list[_Version]:
+        self._own_versions.add(version)
+        for part in self._superseded():
+            if part.version in self._own_versions:
+                file_system, location = locate(self.spark, part.folder)
+                file_system.delete(location, True)
+
+    def _versions(self) -> list[_Part]:
         versions = []
-        for marker in matching_paths(self.spark, f"{self.path}/*-{{snapshot,changes}}/_SUCCESS"):
+        pattern = f"{literal(self.path)}/*-{{snapshot,changes}}/_SUCCESS"
+        for marker in matching_paths(self.spark, pattern):
             folder = marker.removesuffix("/_SUCCESS")
             number, kind = folder.rpartition("/")[2].split("-")
-            versions.append(_Version(int(number), kind, folder))
-        return sorted(versions)
-
-    def _live_versions(self, as_of: int | None) -> list[_Version]:
-        """The last snapshot up to `as_of`, followed by the changes since."""
-        live = []
-        for version in self._versions():
-            if as_of is None or version.number <= as_of:
-                live = [version] if version.kind == "snapshot" else [*live, version]
-        return live
+            versions.append(_Part(int(number), None, kind == "snapshot", folder))
+        return sorted(versions, key=lambda part: part.version)
+
+    def _parts(self) -> list[_Part]:
+        """Each complete version, followed by its parts."""
+        return [part for whole in self._versions() for part in (whole, *self._buckets_of(whole))]
+
+    def _buckets_of(self, version: _Part) -> Iterable[_Part]:
+        folders = matching_paths(self.spark, f"{literal(version.folder)}/bucket=*/whole=*")
+        for folder in folders:
+            bucket, count, whole = re.search(r"=(\d+)-of-(\d+)/whole=(\w+)$", folder).groups()
+            if int(count) != self.buckets:
+                raise ValueError(f"{self.path} has {count} buckets, not {self.buckets}")
+            yield _Part(version.version, int(bucket), whole == "true", folder)
+        if self.buckets == 1:
+            yield version._replace(bucket=0)
+        elif matching_paths(self.spark, f"{literal(version.folder)}/part-*"):
+            raise ValueError(f"{self.path} has one bucket, not {self.buckets}")
+
+    @staticmethod
+    def _live(parts: list[_Part], as_of: int | None) -> list[_Part]:
+        """Per bucket, its last whole part up to `as_of` and the changes since."""
+        by_bucket: dict[int, list[_Part]] = {}
+        for part in (part for part in parts if as_of is None or part.version <= as_of):
+            if part.bucket is not None:
+                earlier = [] if part.is_whole else by_bucket.get(part.bucket, [])
+                by_bucket[part.bucket] = [*earlier, part]
+            elif part.is_whole:
+                by_bucket = {}
+        return [part for own_parts in by_bucket.values() for part in own_parts]
+
+    def _superseded(self) -> list[_Part]:
+        """Old versions of which nothing is needed, and the needless parts of the other old ones."""
+        parts = self._parts()
+        previous = parts[-1].version - 1 if parts else -1
+        needed = set(self._live(parts, previous))
+        # Even an empty snapshot is needed, to hide what came before it.
+        snapshots = [part.version for part in parts if part.bucket is None and part.is_whole]
+        last_snapshot = max((number for number in snapshots if number <= previous), default=-1)
+        in_use = {last_snapshot, *(part.version for part in needed)}
+        return [
+            part
+            for part in parts
+            if part.version < previous
+            and part not in needed
+            and (part.version not in in_use if part.bucket is None else part.version in in_use)
+        ]

@@ -1,21 +1,24 @@
 """Word totals and an inverted index, kept current from streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quillmeter.functions.words import each_word
-from quillmeter.plans.corpus_refresh import StoredIndex
-from quillmeter.plans.word_count import COUNT_SCHEMA
-from quillmeter.sources.keyed import KeyedTable
+from quillmeter.operators.counts import word_counts
+from quillmeter.plans.corpus_refresh import BUCKETS, StoredIndex, StoredTotals
 from quillmeter.streaming.job import LiveJob
 
 
 class LiveWordTotals(LiveJob):
-    """The total of every word in a stream of lines. A batch writes only the words it changed."""
+    """The total of every word in a stream of lines.
 
-    def __init__(self, spark: SparkSession, folder: str, tokenizer: str = "folded"):
-        self._totals = KeyedTable(spark, folder, COUNT_SCHEMA, ("word",))
+    Each batch is counted and added to the stored totals of its own words. There is no streaming
+    state, so the vocabulary never has to fit into memory.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, tokenizer: str = "folded", buckets: int = BUCKETS
+    ):
+        self._totals = StoredTotals(spark, folder, buckets)
         self._tokenizer = tokenizer
 
     def read(self) -> DataFrame:
@@ -23,9 +26,10 @@ class LiveWordTotals(LiveJob):
         return self._totals.read()
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        occurrences = lines.select(each_word("line", self._tokenizer))
-        counts = occurrences.groupBy("word").agg(F.count("*").alias("total"))
-        return counts.writeStream.outputMode("update").foreachBatch(self._totals.merge)
+        return lines.writeStream.foreachBatch(self._add)
+
+    def _add(self, lines: DataFrame, batch_id: int) -> None:
+        self._totals.add(word_counts(lines, self._tokenizer), batch_id)
 
 
 class LiveIndex(LiveJob):
@@ -35,8 +39,8 @@ class LiveIndex(LiveJob):
     drop that comes late, and likewise a batch that comes a second time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._index = StoredIndex(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        self._index = StoredIndex(spark, folder, buckets)
 
     def read(self) -> DataFrame:
         """The `occurrences` of each `word` in each `document` that exists now."""

@@ -1,10 +1,12 @@
 """Reading and writing files and tables."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from quillmeter import scratch
@@ -75,6 +77,41 @@ def test_tab_separated_files_are_unquoted_and_read_back_exactly(spark, tmp_path)
     assert_rows(read_tsv(spark, str(tmp_path), rows.schema), rows)
 
 
+@pytest.mark.parametrize("value", ["a\tb", "a\nb"])
+def test_a_value_that_a_tab_separated_file_cannot_hold_is_refused(spark, tmp_path, value):
+    with pytest.raises(PySparkException, match="holds a separator"):
+        write_tsv(spark.createDataFrame([(value,)], "text string"), str(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["sub/10:30.txt", "b.txt._COPYING_"])
+def test_a_file_that_cannot_be_read_under_its_name_is_named(spark, tmp_path, name):
+    with pytest.raises(ValueError, match=f"{name} cannot be read"):
+        read_corpus(spark, write_files(tmp_path, {"a.txt": "uno", name: "dos"}))
+
+
+def write_deliveries(folder, **deliveries):
+    for name, rows in deliveries.items():
+        pq.write_table(rows.toArrow(), folder / f"{name} %20.parquet")
+    return [str(folder)]
+
+
+@pytest.mark.parametrize("short_file", ["a", "c"])
+@pytest.mark.parametrize("by_position", [False, True])
+def test_one_short_file_refuses_its_folder(spark, tmp_path, short_file, by_position):
+    full = raw_trips(spark, trip()).drop("delivery_date")
+    paths = write_deliveries(tmp_path, b=full, **{short_file: full.drop("total_amount")})
+    with pytest.raises(TripLayoutError, match="found 17" if by_position else "total_amount"):
+        read_trips(spark, paths, by_position)
+
+
+def test_swapped_names_matter_by_name_but_not_by_position(spark, tmp_path):
+    raw = raw_trips(spark, trip(fare_amount=7.0, total_amount=9.0))
+    swap = {"fare_amount": "total_amount", "total_amount": "fare_amount"}
+    paths = write_deliveries(tmp_path, a=raw, b=raw.toDF(*[swap.get(n, n) for n in raw.columns]))
+    assert_rows(read_trips(spark, paths, by_position=True).select("total_amount"), [(9.0,)] * 2)
+    assert_rows(read_trips(spark, paths).select("total_amount"), [(9.0,), (7.0,)])
+
+
 def test_deliveries_are_bound_by_name_in_any_case_order_and_width(spark, tmp_path):
     raw = raw_trips(spark, trip(dolocationid=2**40, extra=1.0))
     raw.toDF(*map(str.upper, raw.columns)).write.parquet(str(tmp_path / "a"))
@@ -110,8 +147,9 @@ def test_months_are_replaced_singly_or_all_at_once(spark, tmp_path, storage):
     assert [path.name for path in tmp_path.glob("year=*/*")] == ["month=02"]
 
 
-def test_a_keyed_table_follows_its_changes_through_new_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ("key",), snapshot_every=2)
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_a_keyed_table_follows_its_changes_through_new_snapshots(spark, tmp_path, buckets):
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ("key",), 2, buckets)
     expected = {}
     history = [{"a": 1, None: 2, "x": 0}, {"a": 0, "b": 3}, {None: 4}, {"a": 5, None: 0}, {"b": 6}]
     for version, changes in enumerate(history):
@@ -119,13 +157,36 @@ def test_a_keyed_table_follows_its_changes_through_new_snapshots(spark, tmp_path
         table.merge(rows, version, delete_if=F.col("value") == 0)
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_rows(table.read(), expected.items())
-    assert_rows(table.read(as_of=1), [(None, 2), ("b", 3)])
-    superseded = [folder.rpartition("/")[2] for folder in table.superseded_folders()]
-    assert superseded == ["00000000-snapshot", "00000001-changes"]
+    assert_rows(table.read(as_of=3), [("a", 5), ("b", 3)])
     with pytest.raises(ValueError, match="is at version 4"):
         table.merge(rows, 0)
 
 
+def test_an_update_opens_and_folds_only_its_own_bucket_and_leaves_few_versions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long, value int", ("id",), 2, buckets=5)
+    table.replace(spark.range(100).withColumn("value", F.lit(0)), 0)
+    first_files, one_key = file_states(tmp_path), spark.range(7, 8)
+    for version in range(1, 9):
+        table.merge(one_key.withColumn("value", F.lit(version)), version)
+
+    assert_rows(table.read(), [(key, 8 * (key == 7)) for key in range(100)])
+    lookup = table.read(matching=one_key)
+    [bucket] = {Path(path).parts[-3] for path in lookup.inputFiles()}
+    assert lookup.collect() == [(7, 8)]
+    changed = first_files.items() ^ file_states(tmp_path).items()
+    assert {path.parts[-3] for path, _ in changed if path.suffix == ".parquet"} == {bucket}
+    assert len(list(tmp_path.iterdir())) <= 4 and table.superseded_folders() == []
+    with pytest.raises(ValueError, match="has 5 buckets, not 1"):
+        replace(table, buckets=1).read()
+
+
+def test_versions_of_an_earlier_run_are_listed_but_never_removed(spark, tmp_path):
+    for version in range(3):
+        table = KeyedTable(spark, str(tmp_path), "id long")
+        table.replace(spark.range(version), version)
+    assert table.superseded_folders() == [f"file:{tmp_path}/00000000-snapshot"]
+
+
 def test_an_unfinished_version_is_not_seen_and_can_be_written_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id long", ("id",))
     table.merge(spark.range(1), 0)
