@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from quillmeter.functions.words import TOKENIZERS
 from quillmeter.operators.pairs import merged_postings
-from quillmeter.operators.search import rank_documents
 from quillmeter.plans import inverted_index, word_count
-from quillmeter.plans.corpus_refresh import DROP_SCHEMA, StoredWordCounts
+from quillmeter.plans.corpus_refresh import BUCKETS, DROP_SCHEMA, StoredWordCounts
+from quillmeter.plans.search_index import SearchIndex
 from quillmeter.plans.steps import JobFailed, log
 from quillmeter.plans.trip_analytics import TripAnalyticsJob
 from quillmeter.plans.trip_loads import DeliveryLoader
@@ -44,6 +44,10 @@ def _database(spark: SparkSession, name: str) -> str:
     return name
 
 
+def _store(spark: SparkSession, args: argparse.Namespace) -> StoredWordCounts:
+    return StoredWordCounts(spark, args.store, args.buckets)
+
+
 def _word_count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the words of a text folder into sorted files, and export them."""
     word_count.count_into_files(
@@ -91,20 +95,26 @@ def _merge_postings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _store_index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a stored index and its word totals from a text folder."""
-    StoredWordCounts(spark, args.store).build(read_corpus(spark, args.source, with_paths=True))
+    _store(spark, args).build(read_corpus(spark, args.source, with_paths=True))
 
 
 def _apply_drops(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a stored index and its word totals up to date with a Parquet table of uploads."""
-    StoredWordCounts(spark, args.store).apply(spark.read.parquet(args.drops))
+    _store(spark, args).apply(spark.read.parquet(args.drops))
+
+
+def _publish_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Lay the current state of a stored index out for searching."""
+    require_apart(spark, store=args.store, index=args.index)
+    SearchIndex(spark, args.index).publish(_store(spark, args).document_postings())
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the documents of a stored index that best match a text."""
+    """Show the documents of a published index that best match a text."""
     searches = spark.range(1).select(
         F.col("id").alias("search_id"), F.lit(args.text).alias("search_text")
     )
-    hits = rank_documents(StoredWordCounts(spark, args.store).file_postings(), searches)
+    hits = SearchIndex(spark, args.index).rank(searches)
     hits.orderBy("place").drop("search_id").show(truncate=False)
 
 
@@ -164,9 +174,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_index, "source", "result", "export", tokenizer="folded")
     command(_index_table, "source", "database", "export", tokenizer="letters")
     command(_merge_postings, "source", "result")
-    command(_store_index, "source", "store")
-    command(_apply_drops, "drops", "store")
-    command(_search, "store", "text")
+    for stored in (
+        command(_store_index, "source", "store"),
+        command(_apply_drops, "drops", "store"),
+        command(_publish_index, "store", "index"),
+    ):
+        stored.add_argument("--buckets", type=int, default=BUCKETS, help="the same for one store")
+    command(_search, "index", "text")
 
     reports = command(_trips, "source", "curated", "database", "export")
     reports.add_argument("--year", type=int, required=True, help="the year of the hourly averages")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quillmeter.functions.words import each_word, words
 from quillmeter.operators.ranking import with_range_blocks, with_running_total
 from quillmeter.operators.skew import join_group_figures
+from quillmeter.scratch import materialize
 
 DOCUMENT_SEPARATOR = ", "
 LINES_PER_BLOCK = 4_096
@@ -93,7 +94,8 @@ def word_positions(corpus: DataFrame, lines_per_block: int = LINES_PER_BLOCK) ->
         F.floor(F.col("line_no") / lines_per_block).alias("block"),
         words("line").alias("words"),
     )
-    length = F.array_size("words")
+    # Numbering reads the lines twice, for the blocks' totals and for the rows themselves.
+    lines, length = materialize(lines, "tokenized_lines"), F.array_size("words")
     numbered = with_running_total(lines, ["file_path"], ["line_no"], last_word_no=length)
     return numbered.select("*", F.posexplode("words").alias("position", "word")).select(
         "word",

@@ -1,4 +1,4 @@
-"""Answering a whole table of searches in one pass over a corpus.
+"""Answering a whole table of searches in one pass over an index or a corpus.
 
 Searches have the columns `search_id`, `search_text` and, where it is used, `exclude_text`. They
 meet the corpus in equi-joins on the word. Spark broadcasts them while their measured size allows,
@@ -89,26 +89,19 @@ def match_phrases(positions: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def rank_documents(
-    posting_rows: DataFrame, searches: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
+    hits: DataFrame,
+    lengths: DataFrame,
+    searches: DataFrame,
+    k: int = 10,
+    k1: float = 1.2,
+    b: float = 0.75,
 ) -> DataFrame:
     """The `k` documents with the highest BM25 `score` for each search.
 
-    `posting_rows` have `word`, `document` and `occurrences`; a pair may come in several rows.
+    `hits` are the stored postings of the search words: one row of `occurrences` per `word` and
+    `document`. `lengths` has the `length` of every `document` with words.
     """
-    # Words that nobody searches for matter only to a document's length, so they are counted
-    # together under a null term.
-    asked = search_vocabulary(searches).withColumn("term", F.col("word"))
-    counts = materialize(
-        posting_rows.join(asked, "word", "left")
-        .groupBy("document", F.col("term").alias("word"))
-        .agg(F.sum("occurrences").alias("occurrences")),
-        "term_counts",
-    )
-    lengths = counts.groupBy("document").agg(F.sum("occurrences").alias("length"))
-    documents = lengths.agg(F.count("length")).scalar()
-    mean_length = lengths.agg(F.avg("length")).scalar()
-
-    hits = counts.where(F.col("word").isNotNull())
+    documents, mean_length = lengths.agg(F.count("length"), F.avg("length")).first()
     spread = hits.groupBy("word").agg(F.count("*").alias("document_count"))
     rarity = F.log((documents + 1) / (F.col("document_count") + 0.5))
     damping = k1 * (1 - b + b * F.col("length") / mean_length)

@@ -1,14 +1,22 @@
 """Queries that answer the saved searches."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quillmeter.operators import search
 from quillmeter.operators.counts import word_counts
-from quillmeter.operators.index import occurrences, word_positions
+from quillmeter.operators.index import postings, word_positions
+from quillmeter.plans.search_index import SearchIndex
 from quillmeter.queries import sql
+from quillmeter.scratch import new_folder
 from quillmeter.sources.tables import load_book_lines, load_table
 
+
+def _search_index(spark: SparkSession, data_dir: str) -> SearchIndex:
+    index = SearchIndex(spark, new_folder(spark, "search_index"))
+    index.publish(postings(load_book_lines(spark, data_dir)))
+    return index
+
+
 _TERMS = f"""
 terms AS (
     SELECT DISTINCT search_id, unnest({sql.words("search_text")}) AS word FROM saved_searches)"""
@@ -25,8 +33,8 @@ EXCEPT SELECT search_id, document FROM excluded JOIN postings USING (word)"""
 
 def search_all_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the documents with every wanted word of a search and no unwanted one."""
-    pairs = occurrences(load_book_lines(spark, data_dir))
-    return search.match_all_words(pairs, load_table(spark, data_dir, "saved_searches"))
+    searches = load_table(spark, data_dir, "saved_searches")
+    return _search_index(spark, data_dir).match_all_words(searches)
 
 
 SEARCH_PHRASE_SQL = f"""
@@ -73,8 +81,7 @@ FROM scores QUALIFY place <= 10"""
 
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten best documents for each search by BM25."""
-    postings = occurrences(load_book_lines(spark, data_dir)).withColumn("occurrences", F.lit(1))
-    return search.rank_documents(postings, load_table(spark, data_dir, "saved_searches"))
+    return _search_index(spark, data_dir).rank(load_table(spark, data_dir, "saved_searches"))
 
 
 # DuckDB counts edits in bytes, so ñ is first replaced by a single byte that no word holds.

@@ -177,11 +177,16 @@ TABLES = {
 }
 
 
-def write_odd_tables(folder: Path, empty: bool = False) -> str:
-    """Write every table to `folder`, with its odd rows or with none at all."""
-    for name, (columns, rows) in TABLES.items():
-        fields = [column.split() for column in columns.split(", ")]
+def write_tables(folder: Path, **tables: list[tuple]) -> str:
+    """Write the given rows of some of the tables to `folder`."""
+    for name, rows in tables.items():
+        fields = [column.split() for column in TABLES[name][0].split(", ")]
         schema = pa.schema([(field, ARROW_TYPES[kind]) for field, kind in fields])
-        records = [] if empty else [dict(zip(schema.names, row, strict=True)) for row in rows]
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_odd_tables(folder: Path, empty: bool = False) -> str:
+    """Write every table to `folder`, with its odd rows or with none at all."""
+    return write_tables(folder, **{name: [] if empty else rows for name, (_, rows) in TABLES.items()})

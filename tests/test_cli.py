@@ -57,7 +57,8 @@ def test_a_stored_index_follows_uploads_and_can_be_searched(spark, odd_tables, t
     books, store = write_files(tmp_path / "my books", files), str(tmp_path / "store")
     assert main(["store-index", books, store]) == 0
     assert main(["apply-drops", f"{odd_tables}/file_drops.parquet", store]) == 0
-    assert main(["search", store, "¿Luna?"]) == 0
+    assert main(["publish-index", store, str(tmp_path / "index")]) == 0
+    assert main(["search", str(tmp_path / "index"), "¿Luna?"]) == 0
     assert re.findall(r"\w+\.txt", capsys.readouterr().out) == ["kept.txt", "libro.txt"]
 
 

@@ -54,6 +54,14 @@ def test_figures_reach_their_rows_and_a_hot_key_is_scattered(rows, monkeypatch,
     assert largest_task_share(result) < 0.15 < largest_task_share(plain)
 
 
+def test_few_but_wide_figures_are_not_broadcast(rows, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000)
+    narrow = rows.where("key < 5").groupBy("key").agg(F.array(F.max("id")).alias("ids"))
+    wide = rows.where("key < 5").groupBy("key").agg(F.collect_list("id").alias("ids"))
+    assert "BroadcastExchange" in plan_of(skew.join_group_figures(rows, narrow, "key"))
+    assert "BroadcastExchange" not in plan_of(skew.join_group_figures(rows, wide, "key"))
+
+
 @pytest.mark.parametrize("k", [3, 1_500])
 def test_the_top_of_each_group_is_exact(rows, k):
     order = [F.desc("value"), F.asc("id")]
