@@ -2,44 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillmeter.operators.ranking import top_per_group
 
-_RANDOM_BITS = 52
 
+def place_in_files() -> Column:
+    """Where a row of a Parquet table is stored: an identity that tells even its copies apart."""
+    return F.struct("_metadata.file_name", "_metadata.row_index")
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Draw `size` rows from each stratum, or all, each with equal chance and without replacement.
 
-    A column `weight` tells how many rows each drawn one stands for. The draw depends on the seed
-    and the rows' values only, not on their order or partitioning.
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], identity: str, size: int, seed: int
+) -> DataFrame:
+    """Draw `size` rows from each stratum, or all, each with equal chance and without replacement.
 
-    Think of every row as arriving after a random, exponential wait; the first `size` are drawn.
-    Equal rows are counted rather than listed: among n copies the next one arrives n times as
-    fast, and only the first `size` copies of the first `size` distinct rows can matter.
+    The column `identity` must differ between equal rows. It is replaced by `weight`, which tells
+    how many rows each drawn one stands for. The draw depends on the seed and the rows only, not on
+    their partitioning, and each task passes on no more than its own best `size` per stratum.
     """
-    columns = rows.columns
-    random_bits = F.shiftrightunsigned(
-        F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns), "copy"), 64 - _RANDOM_BITS
-    )
-    wait = -F.log((random_bits + 0.5) / 2**_RANDOM_BITS) / (F.col("copies") - F.col("copy"))
-
-    distinct = rows.groupBy(columns).agg(F.count("*").alias("copies"))
-    first_copies = distinct.withColumn("copy", F.lit(0).cast("long")).withColumn("wait", wait)
-    contenders = (
-        top_per_group(first_copies, strata, ["wait", *columns], size)
-        .withColumn("copy", F.explode(F.sequence("copy", F.least("copies", F.lit(size)) - 1)))
-        .withColumn("arrival", F.sum(wait).over(Window.partitionBy(*columns).orderBy("copy")))
-    )
-    drawn = top_per_group(contenders, strata, ["arrival", *columns], size)
+    columns = [name for name in rows.columns if name != identity]
+    lots = rows.select(*columns, F.xxhash64(F.lit(seed), *rows.columns).alias("lot"))
+    drawn = top_per_group(lots, strata, ["lot", *columns], size)
 
     # As a struct, a stratum with nulls is a join key like any other.
-    stratum = F.struct(*strata).alias("stratum")
-    population = F.sum("copies")
+    stratum, population = F.struct(*strata).alias("stratum"), F.count("*")
     weights = (
-        distinct.groupBy(*strata)
+        rows.groupBy(*strata)
         .agg((population / F.least(population, F.lit(size))).alias("weight"))
         .select(stratum, "weight")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quillmeter.operators import sketches
-from quillmeter.operators.sampling import stratified_sample
+from quillmeter.operators.sampling import place_in_files, stratified_sample
 from quillmeter.operators.traffic import estimated_percentiles_by_zone
 from quillmeter.operators.trips import pickup_time, valid_trips
 from quillmeter.scratch import materialize
@@ -44,9 +44,10 @@ def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a hundred trips from each hour of the day, weighted to stand for all of them."""
-    trips = valid_trips(load_table(spark, data_dir, "raw_trips")).select(
-        "pickup_hour", "pickup_second", "trip_distance", "total_amount"
+    raw = load_table(spark, data_dir, "raw_trips").withColumn("stored_at", place_in_files())
+    trips = valid_trips(raw).select(
+        "pickup_hour", "pickup_second", "trip_distance", "total_amount", "stored_at"
     )
-    return stratified_sample(trips, ["pickup_hour"], size=100, seed=1).select(
+    return stratified_sample(trips, ["pickup_hour"], "stored_at", size=100, seed=1).select(
         "pickup_hour", pickup_time(), "trip_distance", "total_amount", "weight"
     )

@@ -1,6 +1,7 @@
 """Estimates and samples keep the error bounds that they promise."""
 
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -12,7 +13,7 @@ from quillmeter.operators import sketches
 from quillmeter.operators.sampling import stratified_sample
 from quillmeter.queries import estimates
 from tests import brute_force
-from tests.support import SEARCH_SCHEMA, assert_rows, corpus
+from tests.support import SEARCH_SCHEMA, assert_rows, corpus, plan_of
 
 SHELF = "CASE WHEN file_path LIKE '%/%' THEN split_part(file_path, '/', 1) END"
 FOUR_LETTER_WORDS = ["".join(letters) for letters in product("abcdefghijklm", repeat=4)]
@@ -116,10 +117,21 @@ def test_the_sample_is_drawn_from_the_trips_and_resembles_them(spark, tables):
 def test_copies_are_drawn_as_separate_rows_whatever_the_partitioning(spark):
     # In each of 40 strata, a third of the rows are copies of one.
     rows = spark.range(36_000).select(
-        (F.col("id") % 40).alias("stratum"), F.when(F.col("id") % 3 > 0, F.col("id")).alias("value")
+        "id",
+        (F.col("id") % 40).alias("stratum"),
+        F.when(F.col("id") % 3 > 0, F.col("id")).alias("value"),
     )
-    sample = stratified_sample(rows, ["stratum"], size=60, seed=7)
+    sample = stratified_sample(rows, ["stratum"], "id", size=60, seed=7)
     drawn = sample.collect()
     assert np.mean([row.value is None for row in drawn]) == pytest.approx(1 / 3, abs=0.035)
-    assert_rows(stratified_sample(rows.repartition(7), ["stratum"], size=60, seed=7), drawn)
-    assert set(stratified_sample(rows, ["stratum"], size=60, seed=8).collect()) != set(drawn)
+    assert_rows(stratified_sample(rows.repartition(7), ["stratum"], "id", size=60, seed=7), drawn)
+    assert set(stratified_sample(rows, ["stratum"], "id", size=60, seed=8).collect()) != set(drawn)
+
+
+def test_only_drawn_trips_and_counts_are_shuffled_for_a_sample(spark, sample_tables):
+    sample = estimates.sample_trips_by_hour(spark, sample_tables)
+    plan = plan_of(sample)
+    assert "row_number(), 100, Partial" in plan
+    assert set(re.findall(r"hashpartitioning\((\w+)#\d+, \d+\)", plan)) <= {"pickup_hour", "stratum"}
+    assert plan.count("hashpartitioning") == len(re.findall(r"hashpartitioning\(\S+ \d+\)", plan))
+    assert_rows(sample, estimates.sample_trips_by_hour(spark, sample_tables))
