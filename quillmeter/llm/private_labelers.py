@@ -182,7 +182,9 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"[A-ZÀ-Þ](?<!\p{{L}}.)\p{{Ll}}++(?<!\b{_any_of(_TITLES)}) {_CAPITALISED}",
+        # Neither a title nor the first word of a sentence may take a given name away from its pair.
+        rf"[A-ZÀ-Þ](?<!\p{{L}}.)\p{{Ll}}++(?= [A-ZÀ-Þ])(?<!\b{_any_of(_TITLES)})"
+        rf"(?:(?<=\b{_GIVEN_NAME}) {_GIVEN_NAME}|(?! {_GIVEN_NAME} [A-ZÀ-Þ])) {_CAPITALISED}",
         _is_name,
         cues=_TITLES,
         known=f"^{_GIVEN_NAME} {_FAMILY_NAME}$",
@@ -211,8 +213,12 @@ def _by_boundary(kind: Kind, span: Span) -> Column:
 
 
 def _by_gazetteer(kind: Kind, span: Span) -> Column:
-    lists = kind.known, kind.harmless
-    return _vote(*[span.value.rlike(entries) if entries else False for entries in lists])
+    """No list is complete, so it does not object to a span that the text itself announces."""
+    known, harmless = (
+        span.value.rlike(entries) if entries else F.lit(False)
+        for entries in (kind.known, kind.harmless)
+    )
+    return _vote(known, harmless & ~_follows(span, kind.cues))
 
 
 def _by_context(kind: Kind, span: Span) -> Column:

@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 
 from quillmeter.llm.arrays import as_binary, text_slices
 from quillmeter.llm.huffman import CanonicalCode, code_lengths
-from quillmeter.llm.storage import published, resolve
 from quillmeter.llm.tokenizing import Encoder
 from quillmeter.operators.ranking import with_running_total
 from quillmeter.scratch import materialize, temporarily
 from quillmeter.session import share_package, shuffle_partitions
-from quillmeter.sources.files import create_folder, exists, qualified
+from quillmeter.sources.files import create_folder, exists, published, qualified, resolve
 
 MAGIC = b"QHUFTOK1"
 FRAME_IDS = 1 << 20

@@ -25,9 +25,9 @@ from quillmeter.session import share_package
 MAX_LABELLED = 50_000
 MAX_REMEMBERED_WORDS = 500_000
 STEM_LENGTHS = range(3, 9)
-MIN_TOXIC_DOCUMENTS = 2
-MIN_PRECISION = 0.75
-VOTES_PER_DOCUMENT = 2
+MIN_PRECISION = 0.6
+VOTES_PER_TEXT = 2
+MIN_VOTES = 2
 
 # Common words of each class in English, Spanish, French and German. A star ends a stem.
 SEED_WORDS = {
@@ -141,51 +141,66 @@ def _calibrate(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
     return tuple(fit_logistic(table[:, :-2], table[:, -2], table[:, -1], prior, 1.0).tolist())
 
 
-def _learn_insults(examples: DataFrame) -> dict[str, float]:
-    """The words and stems that mark toxic texts, each with the share of its texts that are toxic.
+def _distinct_words() -> Column:
+    """A generator of the column `word`, once for each distinct word of the text."""
+    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
+    return F.explode(F.array_distinct(words)).alias("word")
 
-    Many rare words occur only in toxic texts by chance. So each distinct toxic text votes for its
-    most significant entries, and those that never are the best explanation fall away. That leaves
-    no more entries than there are labelled texts.
-    """
 
-    def entries_of(word: Column) -> Column:
-        lengths = F.filter(F.lit(list(STEM_LENGTHS)), lambda size: size < F.length(word))
-        stems = F.transform(lengths, lambda size: F.concat(F.substring(word, 1, size), F.lit("*")))
-        return F.array_append(stems, word)
-
-    words = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0))
-    entries = F.array_distinct(F.flatten(F.transform(words, entries_of)))
-    toxic_share = examples.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    toxic, total = F.col("toxic_texts"), F.col("texts")
-    precision = (toxic + toxic_share) / (total + 1)
-    significance = toxic * F.log(precision / toxic_share) + (total - toxic) * F.log(
-        (1 - precision) / (1 - toxic_share)
-    )
-    candidates = materialize(
-        examples.select("toxic", F.explode(entries).alias("entry"))
+def _entries_of_word() -> Column:
+    """A generator of the lexicon entries that would match the column `word`."""
+    lengths = F.filter(F.lit(list(STEM_LENGTHS)), lambda size: size < F.length("word"))
+    stems = F.transform(lengths, lambda size: F.concat(F.substring("word", 1, size), F.lit("*")))
+    return F.explode(F.array_append(stems, F.col("word")))
+
+
+def _insult_candidates(examples: DataFrame) -> DataFrame:
+    """Each `entry` whose uses lie mostly in toxic texts, with that share as its `strength`.
+
+    Its `significance` is the log-likelihood ratio against the share of toxic texts among all.
+    """
+    usual = examples.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 2)).first()[0]
+    toxic, uses = F.col("toxic"), F.col("uses")
+    share = (toxic + usual) / (uses + 1)
+    significance = toxic * F.log(share / usual) + (uses - toxic) * F.log((1 - share) / (1 - usual))
+    sums = F.sum(toxic).alias("toxic"), F.sum(uses).alias("uses")
+    return (
+        examples.select(toxic, F.lit(1).alias("uses"), _distinct_words())
+        .groupBy("word")
+        .agg(*sums)
+        .withColumn("entry", _entries_of_word())
         .groupBy("entry")
-        .agg(F.sum("toxic").alias("toxic_texts"), F.count("*").alias("texts"))
-        .where(toxic >= MIN_TOXIC_DOCUMENTS)
-        .where(toxic / total >= max(MIN_PRECISION, (1 + toxic_share) / 2))
-        .select("entry", precision.alias("strength"), significance.alias("significance")),
-        "insult_candidates",
+        .agg(*sums)
+        .where((toxic >= MIN_VOTES) & (toxic / uses >= max(MIN_PRECISION, (1 + usual) / 2)))
+        .select("entry", share.alias("strength"), significance.alias("significance"))
     )
+
+
+def _learn_insults(examples: DataFrame) -> dict[str, float]:
+    """The words and stems that mark toxic texts, with their strengths.
+
+    Many rare words occur only in toxic texts by chance. So each distinct toxic text votes for the
+    entries of its most significant words, and those that explain no text best fall away. That
+    leaves no more entries than there are labelled texts.
+    """
+    candidates = materialize(_insult_candidates(examples), "insult_candidates")
+    # Of entries that the labels cannot tell apart, the longest risks the fewest false alarms.
+    best = F.max(F.struct("significance", F.length("entry"), "entry", "strength"))
     explanations = (
         examples.where(F.col("toxic") == 1)
-        .select(text_key(), F.explode(words).alias("word"))
-        .withColumn("entry", F.explode(entries_of(F.col("word"))))
+        .select(text_key(), "text")
+        .select("text_key", _distinct_words())
+        .withColumn("entry", _entries_of_word())
         .join(broadcast_if_small(candidates), "entry")
         .groupBy("text_key", "word")
-        .agg(F.max(F.struct("significance", F.length("entry"), "entry", "strength")).alias("best"))
+        .agg(best.alias("best"))
         .select("text_key", "best.significance", "best.entry", "best.strength")
     )
-    votes = top_per_group(
-        explanations, ["text_key"], [F.desc("significance"), "entry"], VOTES_PER_DOCUMENT
-    )
+    order = [F.desc("significance"), "entry"]
     elected = (
-        votes.groupBy("entry", "strength")
+        top_per_group(explanations, ["text_key"], order, VOTES_PER_TEXT)
+        .groupBy("entry", "strength")
         .agg(F.count_distinct("text_key").alias("votes"))
-        .where(F.col("votes") >= MIN_TOXIC_DOCUMENTS)
+        .where(F.col("votes") >= MIN_VOTES)
     )
     return {row.entry: row.strength for row in elected.collect()}

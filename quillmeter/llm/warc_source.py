@@ -22,8 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quillmeter.llm.arrays import slices_by_size, text_slices
-from quillmeter.llm.storage import resolve
 from quillmeter.llm.warc_records import gzip_member, record_bytes, scan_records, split_http
+from quillmeter.sources.files import resolve
 
 BATCH_BYTES = 4 << 20
 BUFFER_BYTES = 256 << 10
