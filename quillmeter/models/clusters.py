@@ -16,7 +16,7 @@ AXES = ("log_miles", "log_minutes", "log_amount")
 
 # Trips within 5% of each other on every axis share a cell, so the cells don't grow with the trips.
 CELL_WIDTH = 0.05
-STAND_INS = 20_000
+STARTS = 2
 MAX_DRIFT = 0.015
 ROUNDING_ERROR = 1e-16
 
@@ -26,7 +26,7 @@ Point = tuple[float, ...]
 def cluster_trips(raw: DataFrame, k: int = 6, seed: int = 1) -> DataFrame:
     """`k` centres, numbered by distance, with their nearest `trips` and their `squared_error`.
 
-    The many passes of k-means run on a small likeness of the data. Its centres are then checked
+    The many passes of k-means run on cells of nearly equal trips. Its centres are then checked
     against all plausible trips, and moved until each lies within `MAX_DRIFT` of the mean of its
     own; usually the first check is the last. There are fewer centres only for fewer distinct trips.
     """
@@ -49,20 +49,19 @@ def cluster_trips(raw: DataFrame, k: int = 6, seed: int = 1) -> DataFrame:
 
 
 def _first_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
-    """K-means on about `STAND_INS` cell means, each repeated in proportion to its trips."""
+    """K-means on the means of all cells, each weighted by its trips."""
     cells = materialize(
         points.groupBy(*[F.floor(F.col(axis) / CELL_WIDTH) for axis in AXES])
         .agg(F.array(*map(F.avg, AXES)).alias("point"), F.count("*").alias("trips"))
-        .select("point", "trips"),
+        .select(array_to_vector("point").alias("features"), "trips"),
         "cells",
     )
-    trips = cells.agg(F.sum("trips")).first()[0]
-    if not trips:
+    if cells.isEmpty():
         return []
-    repeats = F.floor(F.col("trips") * min(STAND_INS / trips, 1.0) + F.rand(seed)).cast("int")
-    stand_ins = cells.select(F.explode(F.array_repeat("point", repeats)).alias("point"))
-    learner = KMeans(k=k, seed=seed, maxIter=100, tol=MAX_DRIFT / 3, solver="row")
-    model = learner.fit(stand_ins.select(array_to_vector("point").alias("features")))
+    # Spark's usual start ignores weights, and would spend centres on a few outlying trips.
+    learner = KMeans(k=k, initMode="random", maxIter=100, tol=MAX_DRIFT / 3, weightCol="trips")
+    fits = [learner.setSolver("row").setSeed(seed + start).fit(cells) for start in range(STARTS)]
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
 
 

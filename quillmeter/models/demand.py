@@ -20,8 +20,6 @@ HALF_LIFE_DAYS = 84
 # For an hour in which it expects this many pickups, a zone's own record counts as much as the
 # pattern of all zones.
 PATTERN_WEIGHT = 50
-# A count this many times that of all other weeks together is not expected to recur.
-SPIKE_FACTOR = 3
 
 
 def forecast_week(raw: DataFrame, zones: DataFrame, start: date) -> DataFrame:
@@ -56,8 +54,7 @@ def _weighted_history(counts: DataFrame) -> DataFrame:
     """The past counts by `hour` of the week, as `pickups` that weigh less the older they are.
 
     `days` is the weight of all the days of that weekday; a day without any trip is taken for a gap
-    in the data. A one-off spike, such as a delivery repeated many times over, is cut down to what
-    the other weeks make believable.
+    in the data. Every trip counts, repeats included.
     """
     day = whole_units(F.col("hour"), HOURS_PER_DAY)
     dated = counts.withColumns(
@@ -74,10 +71,7 @@ def _weighted_history(counts: DataFrame) -> DataFrame:
         .groupBy("weekday")
         .agg(F.sum("recency").alias("days"))
     )
-    same_hour = Window.partitionBy("locationid", "hour")
-    other_weeks = F.sum("trips").over(same_hour) - F.col("trips")
-    ceiling = F.when(F.col("days") > 1, (other_weeks + 1) * SPIKE_FACTOR)
-    pickups = F.least("trips", ceiling) * F.col("recency")
+    pickups = F.col("trips") * F.col("recency")
     return materialize(dated.join(days_seen, "weekday").withColumn("pickups", pickups), "history")
 
 

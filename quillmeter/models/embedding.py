@@ -1,91 +1,85 @@
 """Short dense vectors for the rows of a huge sparse matrix, by a randomized SVD.
 
-The matrix comes as rows of `item`, `bucket` and a positive `weight`. Features are hashed into a
-fixed number of buckets, which bounds both an item's row and the model, whatever the vocabulary.
-Each pass is one scan of the items, in which tasks multiply their share by the model.
+The matrix comes as rows of `item`, `feature` and a positive `weight`. The vectors of items and of
+features are tables too, with a column per axis, so a product is a join and a sum. Only a square
+matrix of the axes ever leaves the executors.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillmeter.operators.skew import join_group_figures
 from quillmeter.scratch import materialize
-
-BUCKETS = 1 << 16
+from quillmeter.session import share_package
 
 # Spare directions and repeated passes make subspace iteration accurate
 # (Halko, Martinsson and Tropp, 2011).
 SPARE_DIRECTIONS = 10
-PASSES = 3
-
-
-def bucket_of(feature: str) -> Column:
-    """The column `bucket` for a feature such as a word."""
-    return F.pmod(F.xxhash64(feature), F.lit(BUCKETS)).cast("int").alias("bucket")
+PASSES = 4
+# A direction this much weaker than the first is rounding noise.
+NEGLIGIBLE = 1e-12
 
 
 def embed(entries: DataFrame, dimensions: int, seed: int) -> DataFrame:
     """Each `item` with its `position` along the matrix's main directions, scaled to length one."""
-    items = materialize(
-        entries.repartition("item")
-        .groupBy("item")
-        .agg(F.collect_list(F.struct("bucket", "weight")).alias("entries")),
-        "sparse_rows",
+    share_package(entries.sparkSession)
+    entries = _with_unit_rows(materialize(entries, "entries"))
+    axes = [f"axis_{no}" for no in range(dimensions + SPARE_DIRECTIONS)]
+    placed = entries.withColumns({axis: F.hash(F.lit(seed), F.lit(axis), "item") for axis in axes})
+    for passes_left in reversed(range(PASSES)):
+        directions = _orthonormal(materialize(_summed(placed, "feature", axes), "directions"), axes)
+        positions = _summed(join_group_figures(entries, directions, "feature", "size"), "item", axes)
+        if passes_left:
+            placed = join_group_figures(entries, positions, "item", "size")
+
+    main_axes = [F.col(axis) for axis in axes[:dimensions]]
+    scaled = [F.coalesce(F.try_divide(axis, "length"), F.lit(0.0)) for axis in main_axes]
+    measured = positions.withColumn("length", F.sqrt(sum(axis * axis for axis in main_axes)))
+    return materialize(measured.select("item", F.array(*scaled).alias("position")), "positions")
+
+
+def _with_unit_rows(entries: DataFrame) -> DataFrame:
+    norms = entries.groupBy("item").agg(
+        F.count("*").alias("size"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
     )
-    directions = np.random.default_rng(seed).normal(size=(dimensions + SPARE_DIRECTIONS, BUCKETS))
-    for _ in range(PASSES):
-        directions = _sharpened(items, directions)
-    project = _projector(items, directions[:dimensions])
-
-    def locate(batches):
-        for batch in batches:
-            positions = project(batch)[-1]
-            lengths = np.linalg.norm(positions, axis=0)
-            scaled = positions / np.where(lengths > 0, lengths, 1.0)
-            yield pa.record_batch({"item": batch["item"], "position": scaled.T.tolist()})
-
-    return materialize(items.mapInArrow(locate, "item string, position array<double>"), "positions")
-
-
-def _projector(items: DataFrame, directions: np.ndarray) -> Callable:
-    """A function from a batch of items to their normalized entries and their projections.
-
-    Like the functions that use it, it is a closure so that it reaches the executors by value.
-    """
-    model = items.sparkSession.sparkContext.broadcast(directions)
-
-    def project(batch):
-        entries = batch["entries"].flatten()
-        owners = batch["entries"].value_parent_indices().to_numpy()
-        buckets, weights = (entries.field(name).to_numpy() for name in ("bucket", "weight"))
-        weights = weights / np.sqrt(np.bincount(owners, weights**2))[owners]
-        positions = [np.bincount(owners, weights * axis[buckets]) for axis in model.value]
-        return owners, buckets, weights, np.array(positions)
-
-    return project
-
-
-def _sharpened(items: DataFrame, directions: np.ndarray) -> np.ndarray:
-    """One pass that turns `directions` towards the matrix's main ones, strongest first."""
-    project, shape = _projector(items, directions), directions.shape
-    axes = [f"axis_{axis}" for axis in range(len(directions))]
-
-    def multiply(batches):
-        sums = np.zeros(shape)
-        for batch in batches:
-            owners, buckets, weights, positions = project(batch)
-            for total, position in zip(sums, positions):
-                total += np.bincount(buckets, weights * position[owners], len(total))
-        used = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([used, *sums[:, used]], ["bucket", *axes])
-
-    schema = ", ".join(["bucket long", *[f"{axis} double" for axis in axes]])
-    partial_sums = items.select("entries").mapInArrow(multiply, schema)
-    # One row per bucket comes back: the model itself, a few megabytes.
-    sums = partial_sums.groupBy("bucket").sum(*axes).toArrow()
-    product = np.zeros(shape)
-    product[:, sums["bucket"].to_numpy()] = [column.to_numpy() for column in sums.columns[1:]]
-    return np.ascontiguousarray(np.linalg.svd(product.T, full_matrices=False).U.T)
+    scaled = join_group_figures(entries, norms, "item", "size").select(
+        "item", "feature", (F.col("weight") / F.col("norm")).alias("weight")
+    )
+    return materialize(scaled, "unit_rows")
+
+
+def _summed(entries: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
+    """Per `key`, its number of entries as `size`, and the weighted sum of their vectors."""
+    sums = [F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes]
+    return entries.groupBy(key).agg(F.count("*").alias("size"), *sums)
+
+
+def _orthonormal(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """Turn the columns `axes` into an orthonormal basis of their span, strongest first."""
+    products = vectors.mapInArrow(partial(_inner_products, axes), "cell long, product double")
+    gram = np.zeros((len(axes), len(axes)))
+    for cell, product in products.groupBy("cell").sum("product").collect():
+        gram.flat[cell] = product
+    rotation, strengths, _ = np.linalg.svd(gram)
+    lengths = np.where(strengths > NEGLIGIBLE * strengths[0], np.sqrt(strengths), np.inf)
+    return vectors.mapInArrow(partial(_multiplied, axes, rotation / lengths), vectors.schema)
+
+
+def _inner_products(axes: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        columns = np.array([batch[axis].to_numpy() for axis in axes])
+        products = (columns @ columns.T).ravel()
+        yield pa.record_batch({"cell": np.arange(len(products)), "product": products})
+
+
+def _multiplied(
+    axes: list[str], matrix: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        columns = matrix.T @ np.array([batch[axis].to_numpy() for axis in axes])
+        yield pa.record_batch([*batch.drop_columns(axes).columns, *columns], batch.schema.names)

@@ -8,19 +8,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillmeter.models.embedding import bucket_of, embed
+from quillmeter.models.embedding import embed
+from quillmeter.operators.index import with_document_count
 from quillmeter.operators.ranking import top_per_group
 from quillmeter.operators.skew import join_group_figures
 from quillmeter.scratch import materialize
 
-# Words in fewer files than this say nothing about what files have in common.
-MIN_FILES = 3
-
 
 def assign_topics(file_postings: DataFrame, k: int = 6, seed: int = 1) -> DataFrame:
     """Each `file_path` with its `word_count`, `distinct_words` and `topic`, from 1 to `k`.
 
-    A file that has only rare words cannot be placed, and goes to the first topic.
+    Every word counts, weighed by the number of files that have it, and every file goes to the
+    topic whose centre is nearest.
     """
     files = materialize(
         file_postings.groupBy("file_path").agg(
@@ -34,27 +33,15 @@ def assign_topics(file_postings: DataFrame, k: int = 6, seed: int = 1) -> DataFr
     if points.isEmpty():
         return files.withColumn("topic", F.lit(1))
     clusters = KMeans(k=k, seed=seed, tol=0.01, solver="row").fit(points).transform(points)
-    topic = F.coalesce("prediction", F.lit(0)) + 1
-    return materialize(
-        files.join(clusters, "file_path", "left").select(*files.columns, topic.alias("topic")),
-        "topics",
-    )
+    topic = (F.col("prediction") + 1).alias("topic")
+    return materialize(files.join(clusters, "file_path").select(*files.columns, topic), "topics")
 
 
 def _weights(file_postings: DataFrame, file_count: int) -> DataFrame:
     """The TF-IDF matrix of the files, with the occurrences damped by a logarithm."""
-    rarity = (
-        file_postings.groupBy(bucket_of("word"))
-        .count()
-        .where(F.col("count") >= MIN_FILES)
-        .select("bucket", F.log1p(file_count / F.col("count")).alias("rarity"))
-    )
-    return (
-        file_postings.select(F.col("file_path").alias("item"), bucket_of("word"), "occurrences")
-        .join(F.broadcast(rarity), "bucket")
-        .groupBy("item", "bucket")
-        .agg(F.sum(F.log1p("occurrences") * F.col("rarity")).alias("weight"))
-    )
+    weight = F.log1p("occurrences") * F.log1p(file_count / F.col("document_count"))
+    weighted = with_document_count(file_postings).select("file_path", "word", weight)
+    return weighted.toDF("item", "feature", "weight")
 
 
 def describe_topics(file_postings: DataFrame, topics: DataFrame, words: int = 10) -> DataFrame:

@@ -5,91 +5,99 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quillmeter.graphs.edges import undirected_edges
-from quillmeter.models.embedding import bucket_of, embed
+from quillmeter.models.embedding import embed
 from quillmeter.operators.counts import word_counts, word_pairs
-from quillmeter.operators.ranking import top_per_group
+from quillmeter.operators.ranking import top_per_group, with_range_blocks, with_running_total
+from quillmeter.operators.skew import join_group_figures
 from quillmeter.scratch import materialize
-from quillmeter.session import shuffle_partitions
+from quillmeter.session import share_package
 
-# A frequent word makes up at least one in this many occurrences. No corpus has more frequent words
-# than that, which bounds everything that is broadcast here.
-MAX_FREQUENT_WORDS = 500_000
 # Raising context counts to this power keeps rare contexts from dominating a vector.
 CONTEXT_SMOOTHING = 0.75
-WORDS_PER_PRODUCT = 32
+SIGNATURE_BITS = 48
 
 
 def learn_word_vectors(
     corpus: DataFrame, min_total: int = 20, reach: int = 3, dimensions: int = 16, seed: int = 1
 ) -> DataFrame:
-    """A unit `vector` for each frequent `word` that occurs at least `min_total` times.
+    """A unit `vector` for each `word` that occurs at least `min_total` times and has company.
 
-    A word is described by its positive pointwise mutual information with the frequent words at
-    most `reach` away, and that matrix is reduced by an SVD. This matches skip-gram training (Levy,
+    A word is described by its positive pointwise mutual information with such words at most
+    `reach` away, and that matrix is reduced by an SVD. This matches skip-gram training (Levy,
     Goldberg and Dagan, 2015), but reads the corpus only twice.
     """
-    counts = materialize(word_counts(corpus), "vocabulary")
-    least = counts.agg(F.sum("total")).scalar() / MAX_FREQUENT_WORDS
-    frequent = counts.where(F.col("total") >= F.greatest(least, F.lit(min_total))).select("word")
-
+    frequent = materialize(word_counts(corpus).where(F.col("total") >= min_total), "vocabulary")
     pairs = word_pairs(corpus, reach)
-    for side in pairs.columns:
-        pairs = pairs.join(F.broadcast(frequent.toDF(side)), side, "left_semi")
-    together = materialize(
-        undirected_edges(pairs, *pairs.columns)
-        .groupBy(F.col("source").alias("item"), bucket_of("target"))
-        .agg(F.sum("weight").alias("count")),
-        "contexts",
-    )
-    return embed(_mutual_information(together), dimensions, seed).toDF("word", "vector")
+    together = undirected_edges(pairs, *pairs.columns).toDF("item", "feature", "count")
+    for side in ("item", "feature"):
+        known = join_group_figures(together, frequent.toDF(side, "total"), side, "total")
+        together = known.where(F.col("total").isNotNull()).drop("total")
+    information = _mutual_information(materialize(together, "contexts"))
+    return embed(information, dimensions, seed).toDF("word", "vector")
 
 
 def _mutual_information(together: DataFrame) -> DataFrame:
-    items = together.groupBy("item").agg(F.sum("count").alias("item_count"))
-    contexts = together.groupBy("bucket").agg((F.sum("count") ** CONTEXT_SMOOTHING).alias("odds"))
-    expected = F.col("item_count") * F.col("odds") / contexts.agg(F.sum("odds")).scalar()
+    # Company is mutual, so a word has the same count as an item and as a context.
+    totals = materialize(together.groupBy("item").agg(F.sum("count").alias("own")), "company")
+    all_odds = totals.agg(F.sum(F.col("own") ** CONTEXT_SMOOTHING)).scalar()
+    expected = F.col("own") * F.col("other") ** CONTEXT_SMOOTHING / all_odds
+    counted = join_group_figures(together, totals, "item", "own")
     return (
-        together.join(F.broadcast(items), "item")
-        .join(F.broadcast(contexts), "bucket")
-        .select("item", "bucket", F.log(F.col("count") / expected).alias("weight"))
+        join_group_figures(counted, totals.toDF("feature", "other"), "feature", "other")
+        .select("item", "feature", F.log(F.col("count") / expected).alias("weight"))
         .where(F.col("weight") > 0)
     )
 
 
-def closest_words(vectors: DataFrame, k: int = 5) -> DataFrame:
-    """For each `word` of `learn_word_vectors`, exactly its `k` closest by `place` and cosine.
+def closest_words(
+    vectors: DataFrame, k: int = 5, orderings: int = 12, cell_size: int = 512, seed: int = 1
+) -> DataFrame:
+    """For each `word` of `learn_word_vectors`, its `k` closest by `place` and exact cosine.
 
-    The vectors are a model of bounded size. Each task holds them and searches for its own words.
+    The words are sorted by the sides of random planes on which they lie, which brings close ones
+    together (Charikar, 2002), and cut into cells of `cell_size`. Words meet only within cells. A
+    neighbour is missed if all `orderings` part it from its word, so more of them raise the recall.
     """
-    if vectors.count() > MAX_FREQUENT_WORDS:
-        raise ValueError(f"expected the vectors of at most {MAX_FREQUENT_WORDS} words")
-    table = vectors.toArrow().sort_by("word").combine_chunks()
-    model = vectors.sparkSession.sparkContext.broadcast(table)
-    k = min(k, len(table) - 1)
-    schema = StructType.fromDDL("word string, neighbour string, similarity double")
-
-    def search(batches):
-        def matrix(rows):
-            return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
-
-        if k < 1:
-            return
-        names, known = np.array(model.value["word"].to_pylist(), object), matrix(model.value)
-        for batch in batches:
-            for start in range(0, len(batch), WORDS_PER_PRODUCT):
-                asked = batch.slice(start, WORDS_PER_PRODUCT)
-                words = np.array(asked["word"].to_pylist(), object)
-                cosines = matrix(asked) @ known.T
-                cosines[np.arange(len(words)), np.searchsorted(names, words)] = -np.inf
-                best = np.argpartition(-cosines, k - 1)[:, :k]
-                columns = np.repeat(words, k), names[best], np.take_along_axis(cosines, best, 1)
-                yield pa.record_batch([column.ravel() for column in columns], schema.names)
-
-    spread = vectors.repartition(shuffle_partitions(vectors.sparkSession), "word")
-    found = spread.mapInArrow(search, schema)
+    share_package(vectors.sparkSession)
+
+    @F.arrow_udf("array<long>")
+    def signatures(batch: pa.Array) -> pa.Array:
+        points = _matrix(batch)
+        shape = orderings, points.shape[1], SIGNATURE_BITS
+        sides = points @ np.random.default_rng(seed).normal(size=shape) > 0
+        return pa.array((sides @ (1 << np.arange(SIGNATURE_BITS))).T.tolist())
+
+    def search(cell: pa.Table) -> pa.Table:
+        return _closest_in_cell(cell, k)
+
+    order = ["signature", "word"]
+    signed = vectors.select("*", F.posexplode(signatures("vector")).alias("ordering", "signature"))
+    ranged = with_range_blocks(signed, ["ordering", *order])
+    found = (
+        with_running_total(ranged, ["ordering"], order, rank=F.lit(1))
+        .withColumn("cell", F.floor((F.col("rank") - 1) / cell_size))
+        .groupBy("ordering", "cell")
+        .applyInArrow(search, "word string, neighbour string, cosine double")
+        .groupBy("word", "neighbour")
+        .agg(F.max("cosine").alias("similarity"))
+    )
     return top_per_group(found, ["word"], [F.desc("similarity"), "neighbour"], k).select(
         "word", "place", "neighbour", "similarity"
     )
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def _closest_in_cell(cell: pa.Table, k: int) -> pa.Table:
+    points, k = _matrix(cell["vector"]), min(k, len(cell) - 1)
+    cosines = points @ points.T
+    np.fill_diagonal(cosines, -np.inf)
+    own, best = np.repeat(np.arange(len(cell)), k), np.argpartition(-cosines, k)[:, :k].ravel()
+    words = cell["word"]
+    return pa.table(
+        {"word": words.take(own), "neighbour": words.take(best), "cosine": cosines[own, best]}
+    )

@@ -58,7 +58,7 @@ def keywords(corpus: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def similar_documents(corpus: DataFrame, k: int = 5, quality: float = 0.9) -> DataFrame:
+def similar_documents(corpus: DataFrame, k: int = 5, quality: float = 0.85) -> DataFrame:
     """For each `document`, up to `k` neighbours with the cosine `similarity` of their TF-IDF."""
     vectors = (
         weighted_postings(corpus)

@@ -1,113 +1,149 @@
-"""Nearest neighbours of sparse vectors by cosine, without comparing all pairs.
+"""Nearest neighbours of sparse vectors by cosine, with a proven bound on what is missed.
 
 Vectors are rows of `item`, `feature` and a positive `weight`. They stay rows throughout, so neither
 a huge item nor a feature that every item has ends up in one place.
+
+This is the threshold algorithm of Fagin, Lotem and Naor. Each feature lists its items by weight,
+and the lists are read to some depth. No unread entry outweighs the first unread one, which bounds
+every item's similarity to all those that it has not been compared with.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillmeter.operators.ranking import top_per_group
-from quillmeter.operators.skew import join_group_figures
+from quillmeter.operators.skew import broadcast_if_small, join_group_figures
 from quillmeter.scratch import materialize
+from quillmeter.session import shuffle_partitions
 
-AUDITED_ITEMS = 64
-FEATURES_PER_DEPTH = 4
+FIRST_DEPTH = 16
+DEEPENING = 4
 ROUNDING_ERROR = 1e-9
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, quality: float = 0.9) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int, quality: float = 0.85) -> DataFrame:
     """Up to `k` rows of `item`, `neighbour` and their exact cosine `similarity`.
 
-    Two items are compared if one is among the strongest in a leading feature of the other, so the
-    work grows with the items and not with their pairs. How deep that goes is not fixed. Some items
-    are also searched exhaustively, and the search widens, up to an exact one if need be, until
-    their similarities add up to the share `quality` of the best possible.
+    The similarities add up to at least the share `quality` of what the true nearest would give.
+    The lists are read deeper, for the items still in doubt only, until the bounds prove that. So
+    the work is small where neighbours stand out, and grows where all items are about equally far.
     """
     vectors = materialize(vectors.select("item", "feature", "weight"), "vectors")
-    norms = vectors.groupBy("item").agg(
-        F.count("*").alias("features"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
+    checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "feature", "weight")) for seed in (1, 2)]
+    items = materialize(
+        vectors.groupBy("item").agg(
+            F.array(*checksums).alias("content"),
+            F.count("*").alias("features"),
+            F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
+        ),
+        "items",
     )
-    # The search runs on numbers instead of names. They are stored, so that they stay as they are.
-    items = materialize(norms.withColumn("number", F.monotonically_increasing_id()), "items")
+    # Of identical vectors, `k` + 1 are enough for everybody. The search knows them by number.
+    searched = top_per_group(items, ["content"], ["item"], k + 1)
+    searched = materialize(searched.withColumn("number", F.monotonically_increasing_id()), "items")
+    scales = searched.select("item", "features", "norm", "number")
     units = materialize(
-        join_group_figures(vectors, items, "item", "features")
+        join_group_figures(vectors, scales, "item", "features")
+        .where(F.col("number").isNotNull())
         .select("number", "feature", F.col("weight") / F.col("norm"))
         .toDF("item", "feature", "weight"),
         "unit_vectors",
     )
-    audited = items.orderBy(F.xxhash64("item")).limit(AUDITED_ITEMS).select("number").toDF("item")
-    found = _audited_search(units, audited, k, quality)
-
+    found = _search(units, k, quality)
     for side in ("item", "neighbour"):
-        names = items.select("number", "item").toDF(side, f"{side}_name")
+        names = searched.select("number", "item").toDF(side, f"{side}_name")
         found = join_group_figures(found, names, side)
-    return found.select("item_name", "neighbour_name", "similarity").toDF(
-        "item", "neighbour", "similarity"
+    named = found.select("item_name", "neighbour_name", "similarity")
+    return _further_copies(items, searched, k).union(named)
+
+
+def _further_copies(items: DataFrame, searched: DataFrame, k: int) -> DataFrame:
+    """The copies that were left out of the search, each with `k` that were not."""
+    twins = searched.groupBy("content").agg(F.sort_array(F.collect_list("item")).alias("twins"))
+    return (
+        join_group_figures(items, twins.where(F.size("twins") > k), "content")
+        .where(~F.array_contains("twins", F.col("item")))
+        .select("item", F.explode(F.slice("twins", 1, k)).alias("neighbour"))
+        .withColumn("similarity", F.lit(1.0))
     )
 
 
-def _audited_search(units: DataFrame, audited: DataFrame, k: int, quality: float) -> DataFrame:
-    audited_units = materialize(units.join(F.broadcast(audited), "item"), "audited_vectors")
-    best_possible = _total_similarity(_best(_overlaps(audited_units, units), k))
-    depth = k + 1
+def _search(units: DataFrame, k: int, quality: float) -> DataFrame:
+    found = units.select("item", F.col("item").alias("neighbour"), F.lit(0.0).alias("similarity"))
+    found, in_doubt, depth = found.limit(0), units, max(FIRST_DEPTH, k + 1)
+    settled_surplus = 0.0
     while True:
-        found = materialize(_search(units, k, depth), "neighbours")
-        reached = _total_similarity(found.join(audited_units, "item", "left_semi"))
-        if reached >= quality * best_possible - ROUNDING_ERROR:
+        candidates, limits = _candidates(in_doubt, _lists(units, depth), 2 * k)
+        unscored = candidates.join(found, ["item", "neighbour"], "left_anti")
+        scored = found.union(_cosines(unscored, in_doubt, units))
+        best = top_per_group(scored, ["item"], [F.desc("similarity"), "neighbour"], k)
+        found = materialize(best.drop("place"), "neighbours")
+
+        surpluses = materialize(_surpluses(found, limits, k, quality), "surpluses")
+        is_settled = F.col("surplus") >= -ROUNDING_ERROR
+        sums = dict(surpluses.groupBy(is_settled).sum("surplus").collect())
+        settled_surplus += sums.get(True, 0.0)
+        if False not in sums or settled_surplus + sums[False] >= 0:
             return found
-        depth *= 2
-
-
-def _as_neighbours(units: DataFrame) -> DataFrame:
-    return units.withColumnsRenamed({"item": "neighbour", "weight": "neighbour_weight"})
-
-
-def _summed_products(products: DataFrame) -> DataFrame:
-    return products.groupBy("item", "neighbour").agg(
-        F.sum(F.col("weight") * F.col("neighbour_weight")).alias("similarity")
+        in_doubt = units.join(surpluses.where(~is_settled), "item", "left_semi")
+        depth *= DEEPENING
+
+
+def _lists(units: DataFrame, depth: int) -> DataFrame:
+    """Each feature's `depth` heaviest entries, beside the most that an `unread` one can weigh."""
+    ranked = top_per_group(units, ["feature"], [F.desc("weight"), "item"], depth + 1)
+    beyond = F.when(F.col("place") > depth, F.col("weight")).otherwise(0.0)
+    return materialize(
+        ranked.withColumn("unread", F.max(beyond).over(Window.partitionBy("feature")))
+        .where(F.col("place") <= depth)
+        .withColumnsRenamed({"item": "neighbour", "weight": "neighbour_weight"}),
+        "feature_lists",
     )
 
 
-def _overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The part of the cosine of different items that the given entries account for."""
-    products = left.join(_as_neighbours(right), "feature")
-    return _summed_products(products.where(F.col("item") != F.col("neighbour")))
-
+def _candidates(asking: DataFrame, lists: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Each item's `count` most promising pairs, and the `limit` of its similarity to all others.
 
-def _best(pairs: DataFrame, k: int) -> DataFrame:
-    return top_per_group(pairs, ["item"], [F.desc("similarity"), "neighbour"], k)
-
-
-def _total_similarity(pairs: DataFrame) -> float:
-    return pairs.agg(F.sum("similarity")).first()[0] or 0.0
-
-
-def _candidates(units: DataFrame, depth: int) -> DataFrame:
-    """For each `item`, the `depth` others that overlap most with its leading features."""
-    strongest = materialize(
-        top_per_group(units, ["feature"], [F.desc("weight"), "item"], depth), "strongest_items"
+    A pair's bound is what the item would share with a vector of all the `unread` weights, plus
+    the `lead` of the neighbour's read entries over those.
+    """
+    lists, weight = broadcast_if_small(lists), F.col("weight")
+    leads = (
+        asking.repartition(shuffle_partitions(asking.sparkSession), "item")
+        .join(lists, "feature")
+        .where(F.col("item") != F.col("neighbour"))
+        .groupBy("item", "neighbour")
+        .agg(F.sum(weight * (F.col("neighbour_weight") - F.col("unread"))).alias("lead"))
     )
-    # A feature of one item alone leads to no other, however heavy it is.
-    shared = units.join(strongest.where(F.col("place") == 2), "feature", "left_semi")
-    leading = top_per_group(
-        shared, ["item"], [F.desc("weight"), "feature"], FEATURES_PER_DEPTH * depth
+    ranked = top_per_group(leads, ["item"], [F.desc("lead"), "neighbour"], count + 1)
+    ranked = materialize(ranked, "candidates")
+    limits = (
+        asking.join(lists.where(F.col("place") == 1), "feature")
+        .select("item", (weight * F.col("unread")).alias("part"))
+        .union(ranked.where(F.col("place") > count).select("item", "lead"))
+        .groupBy("item")
+        .agg(F.least(F.sum("part"), F.lit(1.0)).alias("limit"))
     )
-    pairs = _best(_overlaps(leading.drop("place"), strongest.drop("place")), depth)
-    return pairs.groupBy("item").agg(F.collect_list("neighbour").alias("candidates"))
+    return ranked.where(F.col("place") <= count).select("item", "neighbour"), limits
 
 
-def _search(units: DataFrame, k: int, depth: int) -> DataFrame:
-    """The best `k` among each item's candidates, by their cosine over all features."""
-    exact = _summed_products(
-        join_group_figures(units, _candidates(units, depth), "item")
-        .select(*units.columns, F.explode("candidates").alias("neighbour"))
-        .join(_as_neighbours(units), ["neighbour", "feature"])
+def _cosines(pairs: DataFrame, asking: DataFrame, units: DataFrame) -> DataFrame:
+    wanted = pairs.groupBy("item").agg(F.collect_list("neighbour").alias("neighbours"))
+    return (
+        join_group_figures(asking, wanted, "item")
+        .select(*units.columns, F.explode("neighbours").alias("neighbour"))
+        .join(units.toDF("neighbour", "feature", "neighbour_weight"), ["neighbour", "feature"])
+        .groupBy("item", "neighbour")
+        .agg(F.sum(F.col("weight") * F.col("neighbour_weight")).alias("similarity"))
     )
-    # A pair found from one side serves the other as well.
-    both_ways = exact.select(
-        F.stack(F.lit(2), "item", "neighbour", "neighbour", "item").alias("item", "neighbour"),
-        "similarity",
+
+
+def _surpluses(found: DataFrame, limits: DataFrame, k: int, quality: float) -> DataFrame:
+    """By how much each item's similarities exceed the share `quality` of the most they could be."""
+    similarity, limit = F.coalesce("similarity", F.lit(0.0)), F.col("limit")
+    most = k * F.max(limit) + F.sum(F.greatest(similarity - limit, F.lit(0.0)))
+    return (
+        limits.join(found, "item", "left")
+        .groupBy("item")
+        .agg((F.sum(similarity) - quality * most).alias("surplus"))
     )
-    pairs = both_ways.groupBy("item", "neighbour").agg(F.max("similarity").alias("similarity"))
-    return _best(pairs, k)

@@ -4,15 +4,17 @@ import math
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from quillmeter.models.clusters import cluster_trips
-from quillmeter.models.demand import forecast_week
+from quillmeter.models.demand import HALF_LIFE_DAYS, forecast_week
 from quillmeter.models.fares import fit_fares
-from quillmeter.models.topics import assign_topics
+from quillmeter.models.subjects import predict_subjects, train_subject_model
+from quillmeter.models.topics import assign_topics, topic_purity
 from quillmeter.models.word_vectors import closest_words, learn_word_vectors
 from quillmeter.operators.index import postings
 from quillmeter.operators.neighbours import nearest_neighbours
@@ -135,13 +137,41 @@ def test_the_forecast_continues_a_steady_pattern_and_ignores_the_future(spark):
     assert rows == [(1, "2026-03-02 08:00:00", 0, pytest.approx(3))]
 
 
-@pytest.mark.parametrize("hour", ["08", "03"], ids=["a usual hour", "an empty hour"])
-def test_the_forecast_does_not_expect_a_spike_to_recur(spark, hour):
-    mondays = [trip(f"2026-02-{day:02d} 08:15:00") for day in (2, 9, 16, 23)]
-    mondays += [trip(f"2026-02-23 {hour}:15:00")] * 400
+def test_the_forecast_learns_from_every_repeat_of_a_trip(spark):
+    days = (2, 9, 16, 23)
+    mondays = [trip(f"2026-02-{day:02d} 08:15:00") for day in days]
     zones = spark.createDataFrame([(1, "North", "Park", "core")], ZONE_SCHEMA)
-    rows = forecast_week(raw_trips(spark, *mondays), zones, date(2026, 3, 1)).collect()
-    assert 1 <= max(row.forecast for row in rows) < 4
+    rows = forecast_week(raw_trips(spark, *mondays, *mondays[-1:] * 400), zones, date(2026, 3, 1))
+    recencies = [2 ** (day / HALF_LIFE_DAYS) for day in days]
+    expected = np.average([1, 1, 1, 401], weights=recencies)
+    assert max(row.forecast for row in rows.collect()) == pytest.approx(expected)
+
+
+def test_the_forecast_of_a_planted_rush_hour_beats_the_mean_of_february(spark):
+    hours = [datetime(2026, 2, 1) + timedelta(hours=hour) for hour in range(5 * 168)]
+    rates = np.outer([1, 2], [3.0 if hour.hour in (8, 17, 18) else 0.3 for hour in hours])
+    counts = np.random.default_rng(1).poisson(rates)
+    trips = [
+        trip(str(hours[hour]), pulocationid=zone)
+        for (zone, hour), count in np.ndenumerate(counts)
+        for _ in range(count)
+    ]
+    zones = spark.createDataFrame([(zone, None, None, None) for zone in (0, 1)], ZONE_SCHEMA)
+    rows = sorted(forecast_week(raw_trips(spark, *trips), zones, date(2026, 3, 1)).collect())
+    february, truth = counts[:, :-168], counts[:, -168:]
+    error = np.mean((np.reshape([row.forecast for row in rows], (2, 168)) - truth) ** 2)
+    assert error <= 0.85 * np.mean((february.mean(axis=1, keepdims=True) - truth) ** 2)
+    assert error <= 0.75 * np.mean((february[:, -168:] - truth) ** 2)
+
+
+def test_planted_subjects_are_given_to_files_that_were_not_trained_on(spark, tmp_path):
+    files = themed_files()
+    training = [(path, path[0]) for path in files if len(path) == len("b/0.txt")]
+    entries = spark.createDataFrame([*training, ("b/0.txt", "c")], "file_path string, subject string")
+    file_postings, model = postings(corpus(spark, files), unit="file_path"), str(tmp_path / "model")
+    train_subject_model(file_postings, entries, model)
+    predicted = predict_subjects(file_postings, model).drop("word_count")
+    assert len(training) == 60 and dict(predicted.collect()) == {path: path[0] for path in files}
 
 
 def test_subjects_come_from_training_and_agree_with_held_out_entries(spark, tables):
@@ -174,10 +204,17 @@ def test_topics_are_described_by_their_own_words_and_scored_by_the_catalogue(spa
     assert purity >= 0.7 or len(entries) < 1_000
 
 
-def test_planted_topics_are_recovered(spark):
-    topics = assign_topics(postings(corpus(spark, themed_files()), unit="file_path")).collect()
-    assert len({(row.file_path[0], row.topic) for row in topics}) == 6
-    assert {row.topic for row in topics} == {1, 2, 3, 4, 5, 6}
+def test_planted_topics_are_recovered_and_a_file_of_rare_words_is_placed_by_them(spark):
+    files = themed_files()
+    for theme in "bcdfgh":
+        files[f"{theme}/0.txt"].append(f"rare{theme}")
+        files[f"{theme}/rare.txt"] = [f"rare{theme}"]
+    topics = assign_topics(postings(corpus(spark, files), unit="file_path"))
+    assert len({(row.file_path[0], row.topic) for row in topics.collect()}) == 6
+    assert {row.topic for row in topics.collect()} == {1, 2, 3, 4, 5, 6}
+    catalogue = [(path, path[0]) for path in files] + [("b/1.txt", "c")] * 4 + [("b/2.txt", None)]
+    entries = spark.createDataFrame(catalogue, "file_path string, subject string")
+    assert topic_purity(topics, entries).first().purity == 0.96
 
 
 def test_words_of_one_theme_are_each_others_exact_neighbours(spark):
@@ -191,6 +228,22 @@ def test_words_of_one_theme_are_each_others_exact_neighbours(spark):
         assert word[0] in ("x", neighbour[0])
 
 
+def test_every_word_that_reaches_the_least_total_gets_a_vector(spark):
+    files = themed_files("b", 4) | {"rare.txt": ["twice xal", "twice xal", "once xal"]}
+    words = {row.word for row in learn_word_vectors(corpus(spark, files), 2, dimensions=2).collect()}
+    assert "twice" in words and "once" not in words
+
+
+def test_small_cells_still_hold_nearly_all_true_neighbours(spark):
+    points = np.random.default_rng(1).normal(size=(3_000, 6))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    rows = [(str(no), point.tolist()) for no, point in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "word string, vector array<double>")
+    found = closest_words(vectors, cell_size=100).collect()
+    nearest = np.argsort(-points @ points.T)[:, 1:6]
+    assert sum(int(row.neighbour) in nearest[int(row.word)] for row in found) >= 0.95 * nearest.size
+
+
 def assert_good_neighbours(rows, weights, quality):
     shared = weights[:, (weights > 0).sum(axis=0) > 1]
     lengths = np.linalg.norm(weights, axis=1).clip(min=1e-300)[:, None]
@@ -219,3 +272,15 @@ def test_the_search_for_neighbours_widens_until_it_is_as_good_as_asked(spark):
     vectors = spark.createDataFrame(entries, "item long, feature long, weight double")
     found = nearest_neighbours(vectors, 5, quality=1.0)
     assert_good_neighbours(found.collect(), weights, 1 - 1e-9)
+
+
+def test_a_few_hard_documents_among_many_easy_ones_get_their_neighbours(spark):
+    # One-word files head the list of each shared word, and hide the copies that lie deeper.
+    shared = [[word] for word in range(8)] * 20 + list(combinations(range(8), 4))[::3] * 6
+    weights = np.zeros((len(shared) + 1_500, 1_508))
+    for item, words in enumerate(shared + [[word] for word in range(8, 1_508)]):
+        weights[item, list(words)] = 1 + (item // 8 if len(words) == 1 else 0)
+    weights = np.vstack([weights, weights[[len(shared) - 1] * 9]])
+    entries = [(int(at), int(word), float(weights[at, word])) for at, word in np.argwhere(weights)]
+    vectors = spark.createDataFrame(entries, "item long, feature long, weight double")
+    assert_good_neighbours(nearest_neighbours(vectors, 5, quality=0.99).collect(), weights, 0.99)
