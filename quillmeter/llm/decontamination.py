@@ -1,10 +1,12 @@
 """Documents that contain an item of a benchmark, word for word or nearly so.
 
 The items are indexed in shards of a bounded size, each shard is sent to the executors, and every
-whole text is searched where it lies. No document is shuffled. `window_index` has the method.
+whole text is searched where it lies. With one shard nothing is shuffled. `window_index` has the
+method.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -12,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
 from quillmeter.llm.arrays import text_slices
-from quillmeter.llm.columns import whole_text
+from quillmeter.llm.columns import text_key, whole_text, with_findings
 from quillmeter.llm.window_index import MatchRule, WindowIndex
-from quillmeter.scratch import checkpoint
+from quillmeter.scratch import materialize
 from quillmeter.session import share_package
 
 SHARD_CHARS = 4 << 20
@@ -34,10 +36,8 @@ def find_contamination(
     item, and the first of equally good ones. Case and punctuation do not matter. A text or an item
     that is null or shorter than a shingle matches nothing, and repeated items count once.
     """
-    rows = docs.select("doc_id", whole_text().alias("text"))
-    return _searched(rows, benchmark, rule, shard_chars).select(
-        "doc_id", F.sort_array("matches").alias("matches")
-    )
+    searched = _searched(docs, F.col("doc_id"), benchmark, rule, shard_chars)
+    return searched.select("doc_id", F.sort_array("matches").alias("matches"))
 
 
 def drop_contaminated(
@@ -47,20 +47,26 @@ def drop_contaminated(
     shard_chars: int = SHARD_CHARS,
 ) -> DataFrame:
     """The rows of `docs` in which `find_contamination` finds nothing."""
-    rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
-    searched = _searched(rows, benchmark, rule, shard_chars)
+    searched = _searched(docs, F.struct("*").alias("row"), benchmark, rule, shard_chars)
     return searched.where(F.size("matches") == 0).select("row.*")
 
 
-def _searched(rows: DataFrame, benchmark: DataFrame, rule: MatchRule, shard_chars: int) -> DataFrame:
-    """Add `matches`. Each further shard takes a further pass, so a task holds only one of them."""
-    share_package(rows.sparkSession)
-    shards = _shards(benchmark, shard_chars)
-    rows = rows.withColumn("matches", _matches(benchmark, next(shards), rule))
-    for items in shards:
-        more = _matches(benchmark, items, rule)
-        rows = checkpoint(rows).withColumn("matches", F.concat("matches", more))
-    return rows
+def _searched(
+    docs: DataFrame, carried: Column, benchmark: DataFrame, rule: MatchRule, shard_chars: int
+) -> DataFrame:
+    """`carried` and `matches`. Each further shard takes its own pass, so a task holds only one."""
+    share_package(docs.sparkSession)
+    searches = (_matches(benchmark, items, rule) for items in _shards(benchmark, shard_chars))
+    first = next(searches).alias("matches")
+    further = [
+        materialize(docs.select(text_key(), F.explode(search).alias("match")), "matches")
+        for search in searches
+    ]
+    if not further:
+        return docs.select(carried, first)
+    more = reduce(DataFrame.union, further).groupBy("text_key").agg(F.collect_set("match"))
+    found = with_findings(docs, more.toDF("text_key", "more"), carried, first)
+    return found.withColumn("matches", F.concat("matches", F.coalesce("more", F.array())))
 
 
 def _shards(benchmark: DataFrame, shard_chars: int) -> Iterator[list[Row]]:
@@ -97,4 +103,4 @@ def _matches(benchmark: DataFrame, items: list[Row], rule: MatchRule) -> Column:
                 found[part.start + text].append((item_ids[item], *window))
         return pa.array(found, result_type)
 
-    return search("text")
+    return search(whole_text())

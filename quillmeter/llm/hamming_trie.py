@@ -24,7 +24,8 @@ from quillmeter.session import share_package
 
 BITS = 64
 BITS_PER_DESCENT = 6
-MAX_LEAVES = 8192
+# At a distance of two, evenly spread fingerprints stay below this up to some 60 billion of them.
+MAX_LEAVES = 32_768
 
 # A pair of nodes: its trie, the smaller of its two paths, and the bits in which they differ.
 _PAIR = ["trie", "path", "difference"]

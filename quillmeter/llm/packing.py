@@ -20,9 +20,41 @@ TOKEN_BUDGET = 65_536
 
 
 def pack_documents(docs: DataFrame, encoder: Encoder, **settings: int) -> DataFrame:
-    """`plan_batches` for the tokens of `docs`. A null or empty text is one token, the end id."""
-    lengths = docs.select("doc_id", encoder.id_counts(docs.sparkSession).alias("n_tokens"))
-    return plan_batches(lengths, **settings)
+    """`plan_batches` for the tokens of `docs`, with each piece's `ids` in place of `row`.
+
+    The ids are the bytes of an array of the encoder's `id_type`. Texts are tokenized once, and
+    only their lengths take part in the planning. A null or empty text is one token, the end id.
+    """
+    ids, width = encoder.packed_ids(docs.sparkSession).alias("ids"), encoder.id_type.itemsize
+    row = F.monotonically_increasing_id().alias("row")
+    tokenized = materialize(docs.select("doc_id", ids, row), "ids")
+    lengths = tokenized.select("row", "doc_id", (F.length("ids") / width).alias("n_tokens"))
+    first_byte, size = F.col("token_start") * width + 1, F.col("n_tokens") * width
+    return (
+        plan_batches(lengths, **settings)
+        .hint("shuffle_hash")
+        .join(tokenized.select("row", "ids"), "row")
+        .withColumn("ids", F.substring("ids", first_byte.cast("int"), size.cast("int")))
+        .drop("row")
+    )
+
+
+def padded_batches(pieces: DataFrame, encoder: Encoder, pad_id: int = 0) -> DataFrame:
+    """One row per batch of `pack_documents`, as a trainer reads it; never over the token budget.
+
+    `input_ids` has the bytes of a matrix with a row of `padded_length` ids per slot, and `doc_ids`
+    and `lengths` tell whose tokens each row holds, and how many.
+    """
+    filler = np.array(pad_id, encoder.id_type).tobytes()
+    padded = F.rpad("ids", (F.col("padded_length") * len(filler)).cast("int"), F.lit(filler))
+    slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded.alias("ids"))))
+    batches = pieces.groupBy("batch_id", "bucket", "padded_length").agg(slots.alias("slots"))
+    return batches.select(
+        *["batch_id", "bucket", "padded_length"],
+        F.col("slots.doc_id").alias("doc_ids"),
+        F.col("slots.n_tokens").alias("lengths"),
+        F.aggregate("slots.ids", F.lit(b""), lambda rows, ids: F.concat(rows, ids)).alias("input_ids"),
+    )
 
 
 def plan_batches(
@@ -32,10 +64,11 @@ def plan_batches(
     token_budget: int = TOKEN_BUDGET,
     seed: int = 0,
 ) -> DataFrame:
-    """Place every token of the documents given by `doc_id` and `n_tokens` in exactly one batch.
+    """Place every token of every document in exactly one batch.
 
+    `lengths` is a stored table of `doc_id`, `n_tokens` and a number `row` that is never repeated.
     A longer document is cut into pieces of `max_length`; one with null or no tokens has no piece.
-    Per piece, the result has `doc_id`, `token_start` in the document, `n_tokens`, `bucket`,
+    Per piece, the result has `row`, `doc_id`, `token_start` in the document, `n_tokens`, `bucket`,
     `padded_length`, `padding`, `batch_id` and its `slot` in the batch. A batch has at most
     `token_budget` tokens with padding, and only the last of a bucket has room for another piece.
 
@@ -44,10 +77,9 @@ def plan_batches(
     """
     if not 0 < max_length <= token_budget or bucket_count < 1:
         raise ValueError("need at least one bucket, and a max_length from 1 to the token_budget")
-    documents = lengths.select("doc_id", "n_tokens", F.monotonically_increasing_id().alias("row"))
     total, start = F.col("n_tokens").cast("long"), F.col("token_start")
     pieces = (
-        materialize(documents, "lengths")
+        lengths.select("row", "doc_id", "n_tokens")
         .where(total > 0)
         .withColumn("token_start", F.explode(F.sequence(F.lit(0), total - 1, F.lit(max_length))))
         .withColumn("n_tokens", F.least(total - start, F.lit(max_length)))
@@ -63,7 +95,7 @@ def plan_batches(
     padded, capacity = F.lit(bounds)[bucket].cast("long"), F.lit(capacities)[bucket]
     below = F.filter(F.lit(bounds), lambda bound: bound < F.col("n_tokens"))
     return _numbered(pieces.withColumn("bucket", F.size(below)), seed).select(
-        *["doc_id", "token_start", "n_tokens", "bucket"],
+        *["row", "doc_id", "token_start", "n_tokens", "bucket"],
         padded.alias("padded_length"),
         (padded - F.col("n_tokens")).alias("padding"),
         (F.lit(first_batches)[bucket] + F.call_function("div", place, capacity)).alias("batch_id"),

@@ -87,7 +87,7 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def length_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The bucket, batch and slot of every piece of every tokenized document."""
+    """Every piece of every tokenized document, with its ids and its bucket, batch and slot."""
     return packing.pack_documents(load_table(spark, folder, "documents"), default_encoder())
 
 

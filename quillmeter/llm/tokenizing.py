@@ -2,7 +2,6 @@
 
 import json
 import os
-from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -54,15 +53,19 @@ class Encoder:
 
     def packed_ids(self, spark: SparkSession) -> Column:
         """The ids of the column `text`, as the bytes of an array of `id_type`."""
+        share_package(spark)
+        shared = spark.sparkContext.broadcast(self)
 
-        def packed(ids: pa.ListArray) -> pa.Array:
+        def packed(texts: pa.Array) -> pa.Array:
+            ids = shared.value.encode(texts)
             return as_binary(ids.values.to_numpy(), ids.offsets.to_numpy())
 
-        return self._column(spark, packed, "binary")
+        @F.arrow_udf("binary")
+        def tokenize(texts: pa.Array) -> pa.Array:
+            parts = text_slices(texts, BYTES_BY_WORD)
+            return pa.concat_arrays([packed(texts[part]) for part in parts])
 
-    def id_counts(self, spark: SparkSession) -> Column:
-        """How many ids the column `text` has."""
-        return self._column(spark, lambda ids: ids.value_lengths(), "int")
+        return tokenize(whole_text())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of texts without nulls."""
@@ -78,17 +81,6 @@ class Encoder:
         ended = np.insert(values.to_numpy(), offsets[1:], self.end_id)
         return pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), ended)
 
-    def _column(self, spark: SparkSession, finish: Callable, result_type: str) -> Column:
-        share_package(spark)
-        shared = spark.sparkContext.broadcast(self)
-
-        @F.arrow_udf(result_type)
-        def tokenize(texts: pa.Array) -> pa.Array:
-            parts = text_slices(texts, BYTES_BY_WORD)
-            return pa.concat_arrays([finish(shared.value.encode(texts[part])) for part in parts])
-
-        return tokenize(whole_text())
-
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task on every core.

@@ -73,6 +73,7 @@ def fit_toxicity(
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     drawn = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled), "labels")
     examples = docs.select("doc_id", "text").join(broadcast_if_few(drawn, max_labelled), "doc_id")
+    examples = materialize(examples, "labelled_texts")
     model = ToxicityModel(_learn_insults(examples))
     return replace(model, weights=_calibrate(examples, model))
 

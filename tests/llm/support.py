@@ -5,6 +5,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from quillmeter.llm.tokenizing import tokenizer_file
+
+WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = (
@@ -34,6 +39,12 @@ def prose(words: int, seed: int, vocabulary: int = 3_000) -> str:
     return " ".join(_SYLLABLES[a] + _SYLLABLES[b] + end for (a, b), end in zip(drawn, ends))
 
 
+def library_ids(name: str, texts: Iterable[str | None]) -> list[list[int]]:
+    """The ids of whole texts straight from the tokenizer, each followed by the end id 1."""
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+
+
 def odd_rows(first_id: int = 1_000) -> list[tuple]:
     """Null and empty texts, null and repeated ids, repeated rows, and one very long text."""
     repeated = first_id + 4, prose(40, seed=901)

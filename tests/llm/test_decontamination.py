@@ -85,7 +85,7 @@ def test_documents_with_an_item_are_found_and_dropped(spark, shard_chars):
         [(1, 1, 0, 14, 1.0), (2, None, 70_000, 70_060, 1.0), (2, 1, 70_060, 70_074, 1.0)],
     )
     clean = drop_contaminated(docs, benchmark, shard_chars=shard_chars)
-    assert clean.columns == docs.columns and "Exchange" not in plan_of(clean)
+    assert clean.columns == docs.columns and ") Exchange" not in plan_of(clean)
     assert_rows(clean["doc_id", "text"], halves + odd_rows())
 
 

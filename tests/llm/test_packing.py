@@ -4,15 +4,15 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
-from quillmeter.llm.packing import optimal_bounds, pack_documents, plan_batches
+from quillmeter.llm.packing import optimal_bounds, pack_documents, padded_batches, plan_batches
 from quillmeter.llm.tokenizing import Encoder, tokenizer_file
 from quillmeter.session import tuned
-from tests.llm.support import documents, odd_rows
+from tests.llm.support import WORD_BPE, documents, library_ids, odd_rows
 from tests.support import assert_rows
 
 
@@ -41,13 +41,14 @@ def test_every_token_is_placed_once_in_full_batches(spark):
     chance = random.Random(1)
     rows = [(no, chance.choice([7, 7, chance.randrange(1, 70)])) for no in range(600)]
     rows += [(None, 5), (None, 5), (3, 9), (3, 9), (700, None), (701, 0), (702, 1_000)]
-    lengths = spark.createDataFrame(rows, "doc_id long, n_tokens int")
+    numbered = [(no, *row) for no, row in enumerate(rows)]
+    lengths = spark.createDataFrame(numbered, "row long, doc_id long, n_tokens int")
     limits = {"max_length": 20, "bucket_count": 4, "token_budget": 90}
     with tuned(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         plan = plan_batches(lengths, **limits).collect()
 
     pieces = [(no, at, min(20, n - at)) for no, n in rows for at in range(0, n or 0, 20)]
-    assert Counter(piece[:3] for piece in plan) == Counter(pieces)
+    assert Counter(piece[1:4] for piece in plan) == Counter(pieces)
     histogram = Counter(size for *_, size in pieces)
     assert sum(piece.padding for piece in plan) == least_padding(histogram, 4)
     assert min(piece.padding for piece in plan) == 0
@@ -62,13 +63,21 @@ def test_every_token_is_placed_once_in_full_batches(spark):
     assert_rows(plan_batches(lengths.repartition(5), **limits), plan)
 
 
-def test_documents_are_packed_by_their_tokens(spark):
-    path, totals = tokenizer_file("word_bpe_49k.json"), Counter()
-    tokenizer = Tokenizer.from_file(path)
-    for doc_id, text in odd_rows():
-        totals[doc_id] += len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
-    plan = pack_documents(documents(spark, odd_rows()), Encoder(path, 1))
-    assert_rows(plan.groupBy("doc_id").sum("n_tokens"), totals.items())
+def test_the_padded_batches_hold_exactly_the_tokens_of_the_documents(spark):
+    encoder, rows = Encoder(tokenizer_file(WORD_BPE), 1), odd_rows()
+    expected = Counter(
+        (doc_id, *ids[at : at + 100])
+        for (doc_id, _), ids in zip(rows, library_ids(WORD_BPE, [text for _, text in rows]))
+        for at in range(0, len(ids), 100)
+    )
+    pieces = pack_documents(documents(spark, rows), encoder, max_length=100, bucket_count=3)
+    found = Counter()
+    for batch in padded_batches(pieces, encoder, pad_id=258).collect():
+        matrix = np.frombuffer(batch.input_ids, encoder.id_type).reshape(-1, batch.padded_length)
+        for doc_id, length, ids in zip(batch.doc_ids, batch.lengths, matrix.tolist(), strict=True):
+            found[doc_id, *ids[:length]] += 1
+            assert set(ids[length:]) <= {258}
+    assert found == expected
 
 
 def test_a_budget_below_one_sequence_is_refused(spark):

@@ -9,24 +9,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
-from tokenizers import Tokenizer
 
 from quillmeter.llm import tokenizing
 from quillmeter.llm.huffman import CanonicalCode, code_lengths
 from quillmeter.llm.token_files import read_token_files, read_token_range, write_token_files
 from quillmeter.llm.tokenizing import Encoder, tokenizer_file
 from quillmeter.session import tuned
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import BYTE_BPE, WORD_BPE, documents, library_ids, odd_rows, prose
 
-WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 examples = settings(deadline=None, database=None, derandomize=True)
 
 
-def library_ids(name, texts):
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
-
-
 @pytest.mark.parametrize(("name", "is_wordwise"), [(WORD_BPE, True), (BYTE_BPE, False)])
 @pytest.mark.parametrize("memory", [0, 1 << 20])
 def test_ids_are_those_of_the_whole_text(monkeypatch, name, is_wordwise, memory):
