@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmeter.llm.decontamination import drop_contaminated
-from quillmeter.llm.packing import pack_documents
+from quillmeter.llm.packing import pack_documents, padded_batches
 from quillmeter.llm.private_data import redact_private_data
 from quillmeter.llm.quality import fit_log_ratios, keep_quality
 from quillmeter.llm.queries import default_encoder, trusted_documents
@@ -71,6 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="From raw documents to training batches.")
     parser.add_argument("tables", help="the folder of the input tables")
-    parser.add_argument("target", help="a new folder for the plan of the batches")
+    parser.add_argument("target", help="a new folder for the padded batches")
     arguments = parser.parse_args()
-    run(get_session(), arguments.tables).write.parquet(arguments.target)
+    pieces = run(get_session(), arguments.tables)
+    padded_batches(pieces, default_encoder()).write.parquet(arguments.target)
