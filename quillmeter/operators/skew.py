@@ -47,7 +47,8 @@ def join_group_figures(
     hot = F.broadcast(hot) if _bytes_of(hot) <= MAX_BROADCAST_BYTES else hot
     # The other keys cannot have a constant salt: Spark would fold it away and shuffle by key alone.
     is_scattered = F.col("hot_size").isNotNull() | F.col(key).isNull()
-    salt = F.when(is_scattered, F.xxhash64(*rows.columns)).otherwise(F.xxhash64(key))
+    hashable = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
+    salt = F.when(is_scattered, F.xxhash64(*hashable)).otherwise(F.xxhash64(key))
     return (
         rows.join(hot, key, "left")
         .withColumn("salt", salt)
