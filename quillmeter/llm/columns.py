@@ -27,7 +27,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, *carried: Column) -> DataFrame:
-    """The `carried` values of each row of `docs`, beside the `findings` for its `text_key` or nulls.
+    """The `carried` values of each row, beside the `findings` for its `text_key` or else nulls.
 
     Findings belong to texts rather than ids, so null and repeated ids cannot mix them up.
     """

@@ -72,7 +72,8 @@ def _searched(
 def _shards(benchmark: DataFrame, shard_chars: int) -> Iterator[list[Row]]:
     """The distinct items, in at least one list. Only a lone item can exceed `shard_chars`."""
     items, size = [], 0
-    for item in benchmark.select("item_id", whole_text().alias("text")).distinct().toLocalIterator():
+    distinct = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    for item in distinct.toLocalIterator():
         cost = max(len(item.text), MIN_ITEM_COST)
         if items and size + cost > shard_chars:
             yield items

@@ -82,6 +82,6 @@ class CanonicalCode:
 
     @cached_property
     def _table(self) -> np.ndarray:
-        """For every `max_length` bits: the symbol they begin with, and in five low bits its length."""
+        """For any `max_length` bits: their first symbol, and in five low bits its length."""
         entries = self._symbols.astype(np.uint32) << 5 | self.lengths[self._symbols]
         return np.repeat(entries, self._table_shares)

@@ -47,13 +47,16 @@ def padded_batches(pieces: DataFrame, encoder: Encoder, pad_id: int = 0) -> Data
     """
     filler = np.array(pad_id, encoder.id_type).tobytes()
     padded = F.rpad("ids", (F.col("padded_length") * len(filler)).cast("int"), F.lit(filler))
-    slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded.alias("ids"))))
-    batches = pieces.groupBy("batch_id", "bucket", "padded_length").agg(slots.alias("slots"))
+    slot = F.struct("slot", "doc_id", "n_tokens", padded.alias("ids"))
+    batches = pieces.groupBy("batch_id", "bucket", "padded_length").agg(
+        F.sort_array(F.collect_list(slot)).alias("slots")
+    )
+    matrix = F.aggregate("slots.ids", F.lit(b""), lambda rows, ids: F.concat(rows, ids))
     return batches.select(
         *["batch_id", "bucket", "padded_length"],
         F.col("slots.doc_id").alias("doc_ids"),
         F.col("slots.n_tokens").alias("lengths"),
-        F.aggregate("slots.ids", F.lit(b""), lambda rows, ids: F.concat(rows, ids)).alias("input_ids"),
+        matrix.alias("input_ids"),
     )
 
 
@@ -124,7 +127,8 @@ def optimal_bounds(histogram: Mapping[int, int], bucket_count: int) -> list[int]
                 tried = slice(first_cut, min(last_cut + 1, end))
                 totals = tokens[tried] + lengths[end] * (up_to[end] - up_to[tried])
                 better[end], cut[end] = totals.min(), first_cut + totals.argmin()
-                pending += [(low, end - 1, first_cut, cut[end]), (end + 1, high, cut[end], last_cut)]
+                pending.append((low, end - 1, first_cut, cut[end]))
+                pending.append((end + 1, high, cut[end], last_cut))
         tokens = better
         cuts.append(cut)
     ends = [last] if last else []

@@ -138,7 +138,9 @@ def fit_span_model(candidates: DataFrame) -> SpanModel:
     values, counts = table[:, :-1], table[:, -1]
     accuracies, soft_labels = estimate_accuracies(values[:, : len(LABELERS)], counts)
     weights = fit_logistic(values, soft_labels, counts, _prior_weights(accuracies), pull=1.0)
-    return SpanModel(dict(zip(LABELERS, accuracies.tolist())), dict(zip(features, weights.tolist())))
+    return SpanModel(
+        dict(zip(LABELERS, accuracies.tolist())), dict(zip(features, weights.tolist()))
+    )
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

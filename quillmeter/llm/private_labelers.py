@@ -63,7 +63,9 @@ _STREET = _any_of("avenue ave boulevard blvd drive lane road rd street")
 _TITLES = "mr mrs ms miss dr prof dear name herr frau monsieur madame mme señor señora sr sra"
 
 # Words after which a number or a code names a thing rather than a person.
-_IMPERSONAL_CUES = "build checksum commit invoice isbn model order release section serial sku version"
+_IMPERSONAL_CUES = (
+    "build checksum commit invoice isbn model order release section serial sku version"
+)
 
 
 def _digits(value: Column) -> Column:
@@ -209,7 +211,8 @@ def _by_format(kind: Kind, span: Span) -> Column:
 
 def _by_boundary(kind: Kind, span: Span) -> Column:
     """A candidate that is cut out of a longer word or number is suspect."""
-    return _vote(is_against=span.before.rlike(r"[\p{L}\p{N}]\z") | span.after.rlike(r"[\p{L}\p{N}]"))
+    is_glued = span.before.rlike(r"[\p{L}\p{N}]\z") | span.after.rlike(r"[\p{L}\p{N}]")
+    return _vote(is_against=is_glued)
 
 
 def _by_gazetteer(kind: Kind, span: Span) -> Column:

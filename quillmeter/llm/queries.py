@@ -74,9 +74,11 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     def of_kinds(*names: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*names))
 
+    def spelled(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
-        return F.array_join(entries, ",")
+        return F.array_join(F.transform(spans, spelled), ",")
 
     return private_data.find_private_data(load_table(spark, folder, "documents")).select(
         "doc_id",

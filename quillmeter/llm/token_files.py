@@ -177,7 +177,8 @@ def _read_frame(folder: str, entry: Mapping[str, int], block_size: int) -> _Fram
         raise ValueError(f"damaged frame at byte {entry['offset']} of {path}")
     documents = np.frombuffer(body, _DOCUMENT, count)
     blocks = -(-int(documents["n_tokens"].sum()) // block_size)
-    return _Frame(documents, np.frombuffer(body, "<u8", blocks, documents.nbytes), body[-bit_bytes:])
+    checkpoints = np.frombuffer(body, "<u8", blocks, documents.nbytes)
+    return _Frame(documents, checkpoints, body[-bit_bytes:])
 
 
 def _read_frames(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

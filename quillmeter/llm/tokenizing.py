@@ -127,11 +127,12 @@ def _is_wordwise(definition: dict) -> bool:
         return stage.get(parts, [stage]) if stage else []
 
     normalizers = steps(definition.get("normalizer"), "normalizers")
+    added = [token["content"] for token in definition["added_tokens"]]
     splitter, *later = steps(definition.get("pre_tokenizer"), "pretokenizers") or [None]
     return (
-        all(step["type"] in _WORDWISE_NORMALIZERS or step == _SQUEEZE_SPACES for step in normalizers)
+        {step["type"] for step in normalizers if step != _SQUEEZE_SPACES} <= _WORDWISE_NORMALIZERS
         and splitter in ({"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _KEEP_WORD_PIECES)
         and all(step["type"] in ("ByteLevel", "Digits", "Punctuation") for step in later)
-        and all(added["content"].split() == [added["content"]] for added in definition["added_tokens"])
+        and all(token.split() == [token] for token in added)
         and not definition["model"].get("dropout")
     )

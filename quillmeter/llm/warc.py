@@ -16,7 +16,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _DIGEST_LABEL = "sha256:"
 _OWN_HEADERS = ("Page-ID", "Payload-Length", "Refers-To-Page-ID")
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def register_warc(spark: SparkSession) -> None:
@@ -104,7 +106,8 @@ def _records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     def record_id(page_id: Column) -> Column:
         """A name-based UUID, so that a revisit can tell its response's id without a lookup."""
         name = F.md5(F.concat_ws(" ", F.lit(date), page_id, "digest"))
-        return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        fields = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+        return F.regexp_replace(name, fields, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
     own_values = F.col("page_id"), F.col("size"), F.when(is_revisit, first_id)
     further = dict(zip(_OWN_HEADERS, own_values))

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quillmeter.llm.arrays import slices_by_size, text_slices
-from quillmeter.llm.warc_records import gzip_member, record_bytes, scan_records, split_http
+from quillmeter.llm.warc_records import Headers, gzip_member, record_bytes, scan_records, split_http
 from quillmeter.sources.files import resolve
 
 BATCH_BYTES = 4 << 20
@@ -146,17 +146,25 @@ class WarcReader(ds.DataSourceReader):
         with io.BufferedReader(file_system.open_input_file(path), BUFFER_BYTES) as stream:
             try:
                 for offset, headers, read_block in scan_records(stream):
-                    row = {column: headers.get(name) for column, name in self.header_columns.items()}
-                    row |= {"file": path, "offset": offset, "headers": headers}
-                    row["content_length"] = int(headers["content-length"])
+                    row = self._described(path, offset, headers)
                     if all(_holds(condition, row) for condition in self.filters):
                         yield row | _payload_of(row, read_block) if with_payloads else row
             except (ValueError, zlib.error) as damage:
                 raise ValueError(f"{path} is damaged: {damage}") from damage
 
+    def _described(self, path: str, offset: int, headers: Headers) -> dict:
+        """All of a record's row that is known before its block is read."""
+        return {
+            "file": path,
+            "offset": offset,
+            **{column: headers.get(name) for column, name in self.header_columns.items()},
+            "content_length": int(headers["content-length"]),
+            "headers": headers,
+        }
+
 
 class WarcWriter(ds.DataSourceArrowWriter):
-    """Tasks write hidden files, and the commit reveals those of the attempts that Spark accepted."""
+    """Tasks write hidden files, and the commit reveals those of the accepted attempts."""
 
     def __init__(self, options: dict):
         self.folder = options["path"]
@@ -171,7 +179,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
         names = []
         for first in records:
             names.append(f"part-{task:05d}-{uuid.uuid4().hex}{suffix}")
-            with file_system.open_output_stream(f"{folder}/.{names[-1]}", None, BUFFER_BYTES) as out:
+            hidden = f"{folder}/.{names[-1]}"
+            with file_system.open_output_stream(hidden, None, BUFFER_BYTES) as out:
                 size = out.write(first)
                 while size < self.file_bytes and (record := next(records, None)):
                     size += out.write(record)

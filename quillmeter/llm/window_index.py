@@ -66,12 +66,13 @@ class WindowIndex:
         }
 
     def search(self, texts: Sequence[str]) -> list[Match]:
-        """The most similar window, or the first of those, of each text for each item found in it."""
+        """For each text and each item found in it, the first of the most similar windows."""
         shingles = self._near_known(word_shingles(texts, self.rule.shingle_words))
         overlap = max(self._by_size, default=0)
         best: dict[tuple[int, int], Match] = {}
         for first in range(0, len(shingles.hashes), WINDOWS_AT_ONCE):
-            for match in self._matches(shingles.take(slice(first, first + WINDOWS_AT_ONCE + overlap))):
+            stretch = shingles.take(slice(first, first + WINDOWS_AT_ONCE + overlap))
+            for match in self._matches(stretch):
                 if match.similarity > best.setdefault(match[:2], match).similarity:
                     best[match[:2]] = match
         return sorted(best.values())
@@ -90,7 +91,7 @@ class WindowIndex:
         return self._shingles.take(slice(*self._bounds[item : item + 2]))
 
     def _block_table(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-        """Sorted keys and their items: each block, in every variant within its share of the radius."""
+        """Sorted keys and their items: each block, in all variants within its own radius."""
         flips = np.flatnonzero(np.bitwise_count(np.arange(256)) <= self.rule.radius // BLOCKS)
         keys = (_block_keys(self._prints[items])[:, :, None] ^ flips.astype(np.int16)).ravel()
         order = np.argsort(keys)

@@ -46,7 +46,8 @@ def test_each_text_goes_to_the_profile_in_which_it_is_least_out_of_place(spark):
     labelled = [(None, text, language) for language, text in TRAINING.items()] * 2
     labelled += [(1, prose(500, 1), None), (2, None, "en"), (3, "123", "xx")]
     profiles = fit_profiles(documents(spark, labelled, ", lang string"), SIZE)
-    unseen = ["Wo sind die Kinder der Stadt?", "Where are the others?", "Las nubes de los días", "城市"]
+    unseen = ["Wo sind die Kinder der Stadt?", "Where are the others?", "Las nubes de los días"]
+    unseen.append("城市")
     rows = [*enumerate([*unseen, "42 ½ _!", "ж"]), *odd_rows()]
     found = identify_languages(documents(spark, rows), profiles).drop("margin")
     assert_rows(found, [(doc_id, *plain_prediction(text)) for doc_id, text in rows])

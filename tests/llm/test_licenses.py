@@ -43,7 +43,7 @@ def test_base_phrases_are_found_wherever_their_words_stand_together(spark):
 def test_edits_move_votes_to_neighbouring_diagonals_but_order_matters(spark):
     notice, before = words_of(TEMPLATES[LONG_TEMPLATE][1]), words_of(prose(30, 1))
     size = len(notice)
-    swapped = [word for at in range(0, size, 8) for word in notice[at + 4 : at + 8] + notice[at:][:4]]
+    swapped = [notice[at ^ 4] for at in range(size // 8 * 8)]
     versions = [
         notice,
         notice[:12] + ["added", "words"] + notice[12:30] + notice[31:],

@@ -17,7 +17,8 @@ from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_rows, plan_of
 
 PAGE_SCHEMA = "page_id long, url string, html string"
-BLOCKS = [b"", b"short", prose(9_000, 1).encode(), b"WARC/1.1\r\nContent-Length: 5\r\n\r\n", b"\r\n"]
+LIKE_A_RECORD = b"WARC/1.1\r\nContent-Length: 5\r\n\r\n"
+BLOCKS = [b"", b"short", prose(9_000, 1).encode(), LIKE_A_RECORD, b"\r\n"]
 RECORDS = [
     record_bytes({"WARC-Type": "resource" if no % 2 else "metadata", "X-No": str(no)}, block)
     for no, block in enumerate(BLOCKS)
