@@ -33,7 +33,8 @@ def embed(entries: DataFrame, dimensions: int, seed: int) -> DataFrame:
     placed = entries.withColumns({axis: F.hash(F.lit(seed), F.lit(axis), "item") for axis in axes})
     for passes_left in reversed(range(PASSES)):
         directions = _orthonormal(materialize(_summed(placed, "feature", axes), "directions"), axes)
-        positions = _summed(join_group_figures(entries, directions, "feature", "size"), "item", axes)
+        directed = join_group_figures(entries, directions, "feature", "size")
+        positions = _summed(directed, "item", axes)
         if passes_left:
             placed = join_group_figures(entries, positions, "item", "size")
 

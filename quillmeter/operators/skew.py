@@ -1,6 +1,6 @@
 """Joins for keys as uneven as the words of a language."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -47,8 +47,7 @@ def join_group_figures(
     hot = F.broadcast(hot) if _bytes_of(hot) <= MAX_BROADCAST_BYTES else hot
     # The other keys cannot have a constant salt: Spark would fold it away and shuffle by key alone.
     is_scattered = F.col("hot_size").isNotNull() | F.col(key).isNull()
-    hashable = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
-    salt = F.when(is_scattered, F.xxhash64(*hashable)).otherwise(F.xxhash64(key))
+    salt = F.when(is_scattered, _hash_of_row(rows)).otherwise(F.xxhash64(key))
     return (
         rows.join(hot, key, "left")
         .withColumn("salt", salt)
@@ -57,6 +56,13 @@ def join_group_figures(
     )
 
 
+def _hash_of_row(rows: DataFrame) -> Column:
+    """Spark refuses to hash maps, so they are hashed as text."""
+    return F.xxhash64(
+        *[F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
+    )
+
+
 def _hot_keys(sizes: DataFrame) -> DataFrame:
     """The keys with over 1/MAX_HOT_KEYS of the rows, so always fewer than MAX_HOT_KEYS."""
     return sizes.where(F.col("size") > sizes.agg(F.sum("size")).scalar() / MAX_HOT_KEYS)

@@ -30,9 +30,12 @@ from quillmeter.operators.trips import (
     valid_trips,
 )
 from quillmeter.scratch import materialize
+from quillmeter.session import tuned
 
 PERCENTS = (50, 90, 99)
 
+_SKETCHES_PER_TASK = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
 
 def roll_up(raw: DataFrame) -> DataFrame:
     """The summary figures at each `depth` from the grand total to year, month, hour and payment."""
@@ -134,7 +137,7 @@ def estimated_percentiles_by_zone(
     estimates = F.percentile_approx(
         "total_amount", [percent / 100 for percent in percents], round(1 / rank_error)
     )
-    return (
+    zones = (
         valid_trips(raw)
         .groupBy("pulocationid")
         .agg(
@@ -142,6 +145,9 @@ def estimated_percentiles_by_zone(
             *[estimates[index].alias(f"p{percent}") for index, percent in enumerate(percents)],
         )
     )
+    # With more groups than this, by default 128, a task would sort its rows instead.
+    with tuned(raw.sparkSession, {_SKETCHES_PER_TASK: 1_024}):
+        return materialize(zones, "zone_percentiles")
 
 
 def flows_between_zones(raw: DataFrame, zones: DataFrame) -> DataFrame:

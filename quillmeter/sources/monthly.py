@@ -49,7 +49,7 @@ class MonthlyTable:
         return self.spark.read.load(self.path, source, self.schema, **options).select(self.columns)
 
     def declare(self, name: str) -> DataFrame:
-        """Put a table name on the partitions that exist now, so that SQL can read and prune them."""
+        """Put a table name on the partitions that exist now, for SQL to read and prune."""
         layout = self.storage, self.schema, self.partition_keys
         return declare_partitioned_table(self.spark, name, self.path, *layout)
 

@@ -1,7 +1,7 @@
 """Deliveries of raw trips, conformed to the 18 declared columns."""
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from os.path import commonprefix
 from urllib.parse import unquote
 
@@ -141,7 +141,7 @@ def declared_trips_sql(layouts: Sequence[DataFrame], table: str) -> str:
         return "parquet.`" + f"{literal(folder)}/{{{','.join(names)}}}".replace("`", "``") + "`"
 
     def selection(layout: DataFrame) -> str:
-        columns = [_conformed(*pair, times_as_text=True) for pair in zip(layout.schema, TRIP_COLUMNS)]
+        columns = map(partial(_conformed, times_as_text=True), layout.schema, TRIP_COLUMNS)
         return f"SELECT {', '.join(columns)} FROM {files_of(layout) if layouts[1:] else table}"
 
     return " UNION ALL ".join(map(selection, layouts))

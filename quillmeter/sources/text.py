@@ -28,8 +28,8 @@ def _require_readable_names(spark: SparkSession, folder: str) -> None:
     file_system, path = resolve(qualified(spark, folder))
     if file_system.get_file_info(path).type == FileType.Directory:
         for file in file_system.get_file_info(FileSelector(path, recursive=True)):
-            name = file.base_name
-            if file.is_file and name[0] not in "._" and (":" in name or name.endswith("._COPYING_")):
+            is_data = file.is_file and not file.base_name.startswith(("_", "."))
+            if is_data and (":" in file.base_name or file.base_name.endswith("._COPYING_")):
                 raise ValueError(f"{file.path} cannot be read under this name")
 
 

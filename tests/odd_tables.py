@@ -189,4 +189,5 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 
 def write_odd_tables(folder: Path, empty: bool = False) -> str:
     """Write every table to `folder`, with its odd rows or with none at all."""
-    return write_tables(folder, **{name: [] if empty else rows for name, (_, rows) in TABLES.items()})
+    tables = {name: [] if empty else rows for name, (_, rows) in TABLES.items()}
+    return write_tables(folder, **tables)

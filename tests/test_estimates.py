@@ -132,6 +132,6 @@ def test_only_drawn_trips_and_counts_are_shuffled_for_a_sample(spark, sample_tab
     sample = estimates.sample_trips_by_hour(spark, sample_tables)
     plan = plan_of(sample)
     assert "row_number(), 100, Partial" in plan
-    assert set(re.findall(r"hashpartitioning\((\w+)#\d+, \d+\)", plan)) <= {"pickup_hour", "stratum"}
-    assert plan.count("hashpartitioning") == len(re.findall(r"hashpartitioning\(\S+ \d+\)", plan))
+    shuffle_keys = re.findall(r"hashpartitioning\((.+)#\d+, \d+\)", plan)
+    assert shuffle_keys and set(shuffle_keys) <= {"pickup_hour", "stratum"}
     assert_rows(sample, estimates.sample_trips_by_hour(spark, sample_tables))

@@ -167,7 +167,7 @@ def test_the_forecast_of_a_planted_rush_hour_beats_the_mean_of_february(spark):
 def test_planted_subjects_are_given_to_files_that_were_not_trained_on(spark, tmp_path):
     files = themed_files()
     training = [(path, path[0]) for path in files if len(path) == len("b/0.txt")]
-    entries = spark.createDataFrame([*training, ("b/0.txt", "c")], "file_path string, subject string")
+    entries = spark.createDataFrame([*training, ("b/0.txt", "c")], ["file_path", "subject"])
     file_postings, model = postings(corpus(spark, files), unit="file_path"), str(tmp_path / "model")
     train_subject_model(file_postings, entries, model)
     predicted = predict_subjects(file_postings, model).drop("word_count")
@@ -230,7 +230,7 @@ def test_words_of_one_theme_are_each_others_exact_neighbours(spark):
 
 def test_every_word_that_reaches_the_least_total_gets_a_vector(spark):
     files = themed_files("b", 4) | {"rare.txt": ["twice xal", "twice xal", "once xal"]}
-    words = {row.word for row in learn_word_vectors(corpus(spark, files), 2, dimensions=2).collect()}
+    words = dict(learn_word_vectors(corpus(spark, files), 2, dimensions=2).collect())
     assert "twice" in words and "once" not in words
 
 

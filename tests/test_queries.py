@@ -6,11 +6,16 @@ import pytest
 
 from quillmeter.queries.registry import QUERIES, defining_sql
 from tests.odd_tables import write_odd_tables
+from tests.result_columns import RESULT_COLUMNS
 from tests.support import assert_matches_sql, plan_of
 
 STATED = [name for name in QUERIES if defining_sql(name)]
 
 
+def columns_of(result):
+    return ", ".join(map(" ".join, result.dtypes))
+
+
 @pytest.fixture(scope="module")
 def empty_tables(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("empty"), empty=True)
@@ -19,6 +24,7 @@ def empty_tables(tmp_path_factory):
 @pytest.mark.parametrize("name", STATED)
 def test_query_agrees_with_its_sql_and_stays_in_the_jvm(spark, tables, name):
     result = QUERIES[name](spark, tables)
+    assert columns_of(result) == RESULT_COLUMNS[name]
     assert_matches_sql(result, defining_sql(name), tables)
     for operator in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert operator not in plan_of(result)
@@ -35,7 +41,9 @@ def test_estimate_or_model_copes_with_empty_tables(spark, empty_tables, name):
         "approx_vocabulary_size": [(True, None, 0, 0)],
         "fare_model": [(0, None, None, None, None)],
     }
-    assert QUERIES[name](spark, empty_tables).collect() == overall_rows.get(name, [])
+    result = QUERIES[name](spark, empty_tables)
+    assert columns_of(result) == RESULT_COLUMNS[name]
+    assert result.collect() == overall_rows.get(name, [])
 
 
 def test_every_query_is_documented():

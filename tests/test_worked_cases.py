@@ -35,7 +35,7 @@ def test_a_void_cancels_one_trip_and_only_one_that_agrees_in_every_key(answer):
         "trip_distance": 2.5,
         "total_amount": -10.01,
     }
-    near_misses = [trip(**{"total_amount": -10.0, key: value}) for key, value in differences.items()]
+    near_misses = [trip(**{"total_amount": -10.0, key: odd}) for key, odd in differences.items()]
     february = {"pickup": "2026-02-01 10:00:00", "vendorid": None}
     copies = [trip(**february, total_amount=7.5)] * 2
     void = trip(**february, total_amount=-7.5, payment_type=4, passenger_count=3)
