@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillmeter.operators.ranking import top_per_group
-from quillmeter.operators.skew import broadcast_if_small, join_group_figures
+from quillmeter.operators.skew import join_group_figures, stored_for_join
 from quillmeter.scratch import materialize
 from quillmeter.session import shuffle_partitions
 
@@ -93,7 +93,7 @@ def _lists(units: DataFrame, depth: int) -> DataFrame:
     """Each feature's `depth` heaviest entries, beside the most that an `unread` one can weigh."""
     ranked = top_per_group(units, ["feature"], [F.desc("weight"), "item"], depth + 1)
     beyond = F.when(F.col("place") > depth, F.col("weight")).otherwise(0.0)
-    return materialize(
+    return stored_for_join(
         ranked.withColumn("unread", F.max(beyond).over(Window.partitionBy("feature")))
         .where(F.col("place") <= depth)
         .withColumnsRenamed({"item": "neighbour", "weight": "neighbour_weight"}),
@@ -107,7 +107,7 @@ def _candidates(asking: DataFrame, lists: DataFrame, count: int) -> tuple[DataFr
     A pair's bound is what the item would share with a vector of all the `unread` weights, plus
     the `lead` of the neighbour's read entries over those.
     """
-    lists, weight = broadcast_if_small(lists), F.col("weight")
+    weight = F.col("weight")
     leads = (
         asking.repartition(shuffle_partitions(asking.sparkSession), "item")
         .join(lists, "feature")

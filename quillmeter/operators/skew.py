@@ -16,14 +16,10 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a stored table has few enough rows and bytes to be sent to every executor."""
-    return stored.count() <= MAX_BROADCAST_ROWS and _bytes_of(stored) <= MAX_BROADCAST_BYTES
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcasting if it fits; a larger one is joined by a shuffle."""
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+def stored_for_join(rows: DataFrame, label: str) -> DataFrame:
+    """Store `rows`, and mark them for broadcasting if both their number and their bytes are few."""
+    stored, count, size = _measured(rows, label)
+    return broadcast_if_few(stored, count) if size <= MAX_BROADCAST_BYTES else stored
 
 
 def join_group_figures(
@@ -36,15 +32,15 @@ def join_group_figures(
     If a column of `figures` tells how many rows its key has, name it as `size` to save a scan.
     """
     names = [name for name in figures.columns if name != key]
-    figures = materialize(figures, "figures")
-    if fits_broadcast(figures):
+    figures, count, figure_bytes = _measured(figures, "figures")
+    if count <= MAX_BROADCAST_ROWS and figure_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(figures), key, "left").select(*rows.columns, *names)
 
     sizes = figures.select(key, size) if size else rows.groupBy(key).count()
     packed = figures.select(key, F.struct(*names).alias("figures"))
     hot = _hot_keys(sizes.toDF(key, "size")).join(packed, key, "left").toDF(key, "hot_size", "hot")
-    hot = materialize(hot, "hot_figures")
-    hot = F.broadcast(hot) if _bytes_of(hot) <= MAX_BROADCAST_BYTES else hot
+    hot, _, hot_bytes = _measured(hot, "hot_figures")
+    hot = F.broadcast(hot) if hot_bytes <= MAX_BROADCAST_BYTES else hot
     # The other keys cannot have a constant salt: Spark would fold it away and shuffle by key alone.
     is_scattered = F.col("hot_size").isNotNull() | F.col(key).isNull()
     salt = F.when(is_scattered, _hash_of_row(rows)).otherwise(F.xxhash64(key))
@@ -68,11 +64,13 @@ def _hot_keys(sizes: DataFrame) -> DataFrame:
     return sizes.where(F.col("size") > sizes.agg(F.sum("size")).scalar() / MAX_HOT_KEYS)
 
 
-def _bytes_of(stored: DataFrame) -> int:
-    """About how many bytes the columns take whose width the number of rows does not bound."""
+def _measured(rows: DataFrame, label: str) -> tuple[DataFrame, int, int]:
+    """The stored `rows`, their number, and roughly the bytes of their columns of open width."""
     widths = [
         F.sum(F.octet_length(F.col(field.name).cast("string")))
-        for field in stored.schema
+        for field in rows.schema
         if not isinstance(field.dataType, NumericType)
     ]
-    return sum(size or 0 for size in stored.agg(*widths).first()) if widths else 0
+    stored = materialize(rows, label)
+    count, *sizes = stored.agg(F.count("*"), *widths).first()
+    return stored, count, sum(size or 0 for size in sizes)
