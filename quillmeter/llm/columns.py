@@ -9,8 +9,8 @@ from quillmeter.operators.skew import join_group_figures
 
 
 def whole_text() -> Column:
-    """The column `text`, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The column `text`, with null read as empty and bytes that are no UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def text_key() -> Column:

@@ -18,7 +18,7 @@ from quillmeter.llm.columns import text_key, whole_text
 from quillmeter.llm.logistic import fit_logistic
 from quillmeter.llm.toxic_grammar import Word, attack_grammar
 from quillmeter.operators.ranking import top_per_group
-from quillmeter.operators.skew import broadcast_if_few, broadcast_if_small
+from quillmeter.operators.skew import broadcast_if_few, stored_for_join
 from quillmeter.scratch import materialize
 from quillmeter.session import share_package
 
@@ -180,11 +180,11 @@ def _insult_candidates(examples: DataFrame) -> DataFrame:
 def _learn_insults(examples: DataFrame) -> dict[str, float]:
     """The words and stems that mark toxic texts, with their strengths.
 
-    Many rare words occur only in toxic texts by chance. So each distinct toxic text votes for the
-    entries of its most significant words, and those that explain no text best fall away. That
+    Many rare words occur only in toxic texts by chance. So each distinct toxic text votes for its
+    most significant entries, and those that explain no text best fall away. That
     leaves no more entries than there are labelled texts.
     """
-    candidates = materialize(_insult_candidates(examples), "insult_candidates")
+    candidates = stored_for_join(_insult_candidates(examples), "insult_candidates")
     # Of entries that the labels cannot tell apart, the longest risks the fewest false alarms.
     best = F.max(F.struct("significance", F.length("entry"), "entry", "strength"))
     explanations = (
@@ -192,10 +192,11 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
         .select(text_key(), "text")
         .select("text_key", _distinct_words())
         .withColumn("entry", _entries_of_word())
-        .join(broadcast_if_small(candidates), "entry")
+        .join(candidates, "entry")
         .groupBy("text_key", "word")
         .agg(best.alias("best"))
         .select("text_key", "best.significance", "best.entry", "best.strength")
+        .distinct()
     )
     order = [F.desc("significance"), "entry"]
     elected = (
