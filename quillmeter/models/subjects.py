@@ -48,7 +48,7 @@ def train_subject_model(file_postings: DataFrame, entries: DataFrame, path: str)
     in_general = F.sum("uses").over(Window.partitionBy("word")) / F.col("all_uses")
     lift = F.col("uses") / F.col("subject_uses") / in_general
     evidence = (
-        usage.join(subjects, "subject")
+        join_group_figures(usage, subjects, "subject")
         .withColumn("all_uses", usage.agg(F.sum("uses")).scalar())
         .select("word", "subject", F.log1p(lift * SUBJECT_SHARE / (1 - SUBJECT_SHARE)))
     )

@@ -130,7 +130,7 @@ class StoredWordCounts(StoredIndex):
         self._totals = StoredTotals(spark, f"{folder}/totals", buckets)
 
     def totals(self, as_of: int | None = None) -> DataFrame:
-        """The `total` of each `word` now, or as of an earlier version."""
+        """The `total` of each `word` now, or as of the version before."""
         return self._totals.read(self.version() if as_of is None else as_of)
 
     def _store_first(self, file_postings: DataFrame) -> None:

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quillmeter.models import clusters, demand, durations, fares, subjects, tips, topics
 from quillmeter.models.word_vectors import closest_words, learn_word_vectors
@@ -64,7 +65,8 @@ def document_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _file_postings(spark, data_dir)
     assigned = topics.assign_topics(files)
     purity = topics.topic_purity(assigned, load_table(spark, data_dir, "book_subjects"))
-    return assigned.join(topics.describe_topics(files, assigned), "topic").select(
+    six_descriptions = F.broadcast(topics.describe_topics(files, assigned))
+    return assigned.join(six_descriptions, "topic").select(
         "file_path", "word_count", "topic", "topic_words", purity.scalar().alias("purity")
     )
 

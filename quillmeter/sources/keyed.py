@@ -54,12 +54,15 @@ class KeyedTable:
         return max((part.version for part in self._versions()), default=-1)
 
     def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest.
+        """The rows as of the latest version, or of the one before it.
 
         With `matching`, a stored frame of the first key columns, only rows with those values are
         returned, and only their buckets are opened.
         """
-        parts = self._live(self._parts(), as_of)
+        parts = self._parts()
+        if parts and as_of is not None and as_of < parts[-1].version - 1:
+            raise ValueError(f"{self.path} is at version {parts[-1].version}; {as_of} has expired")
+        parts = self._live(parts, as_of)
         if matching is None or not parts:
             return self._content(parts)
         wanted = {row[0] for row in matching.select(self._bucket()).distinct().collect()}

@@ -158,6 +158,8 @@ def test_a_keyed_table_follows_its_changes_through_new_snapshots(spark, tmp_path
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_rows(table.read(), expected.items())
     assert_rows(table.read(as_of=3), [("a", 5), ("b", 3)])
+    with pytest.raises(ValueError, match="1 has expired"):
+        table.read(as_of=1)
     with pytest.raises(ValueError, match="is at version 4"):
         table.merge(rows, 0)
 
