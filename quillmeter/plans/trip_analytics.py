@@ -72,6 +72,8 @@ class TripAnalyticsJob:
         run = JobRun("trip analytics")
         with run.step("curate"):
             self.curate()
+        with run.step("declare"):
+            self.declare()
         with run.step("report"):
             side_by_side(self.spark, self.build_report, self.report_names)
         with run.step("export"):
@@ -79,17 +81,19 @@ class TripAnalyticsJob:
         return run
 
     def curate(self) -> None:
-        """Replace the curated table from the files, and give both their names in the database.
+        """Replace the curated table from the files, each layout of which is checked on its own."""
+        layouts = map(bind_by_position, read_by_layout(self.spark, self.source))
+        self.trips.replace(reduce(DataFrame.union, map(curate, layouts)))
+
+    def declare(self) -> None:
+        """Give the files and the curated table their names in the database, for use in SQL.
 
         `raw_files` is the external table over the files as they are, `raw_trips` shows them in the
         18 declared columns, and `trips` is the curated table with its partitions.
         """
-        layouts = read_by_layout(self.spark, self.source)
-        trips = reduce(DataFrame.union, [curate(bind_by_position(part)) for part in layouts])
-        files = self._table("raw_files")
+        layouts, files = read_by_layout(self.spark, self.source), self._table("raw_files")
         declare_external_table(self.spark, files, self.source, "parquet", layouts[0].schema)
         declare_view(self.spark, self._table("raw_trips"), declared_trips_sql(layouts, files))
-        self.trips.replace(trips)
         self.trips.declare(self._table("trips"))
 
     def build_report(self, name: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import permutations
 from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # What a finished or a stopped write of this library can leave in its folder.
 _RESULT_ENTRIES = "{part-*,.part-*,year=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
@@ -39,6 +39,11 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """The percent-encoded paths that `rows` read. They can be counted without being fetched."""
+    return rows._jdf.inputFiles()
+
+
 def literal(path: str) -> str:
     """`path` as a glob pattern that matches only itself."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)

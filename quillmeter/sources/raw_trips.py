@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
 from quillmeter.session import share_package
-from quillmeter.sources.files import literal, resolve
+from quillmeter.sources.files import input_files, literal, resolve
 
 # The declared columns of a trip record and their types, in the order of the files.
 TRIP_COLUMNS = {
@@ -108,7 +108,7 @@ def read_by_layout(spark: SparkSession, path: str) -> list[DataFrame]:
     names of the files fetched.
     """
     delivery = spark.read.parquet(path, recursiveFileLookup=True)
-    if len(delivery._jdf.inputFiles()) == 1:
+    if len(input_files(delivery)) == 1:
         return [delivery]
     share_package(spark)
     paths = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path")

@@ -1,12 +1,16 @@
 """The input tables of the ready-made queries: one `<name>.parquet` each, in one folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillmeter.functions.paths import document_name
+from quillmeter.sources.files import input_files, locate
 
 # Neighbouring lines travel together, so that counts per document still shrink before a shuffle.
 LINES_PER_STRETCH = 256
+SMALL_SCAN_BYTES = 256 << 20
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,16 +24,17 @@ def table_path(folder: str, name: str) -> str:
 
 
 def spread_small_scan(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Give every core some rows if the scan would leave most idle. A large scan is left alone.
+    """Give every core some rows if a few small files would leave most idle. Else do nothing.
 
     Tokenizing and curating cost far more than reading, so a few row groups are worth a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = rows.rdd.getNumPartitions()
-    if cores / 2 < tasks <= 2 * cores:
-        # A row group is read by one task, however many splits it spans. This reads no column.
-        tasks = len(rows.select(F.spark_partition_id()).distinct().collect())
-    return rows.repartition(cores, *keys) if tasks <= cores / 2 else rows
+    spark = rows.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, input_files(rows)
+    if len(files) > cores / 2:
+        return rows
+    places = [locate(spark, unquote(file)) for file in files]
+    size = sum(file_system.getFileStatus(location).getLen() for file_system, location in places)
+    return rows.repartition(cores, *keys) if size <= SMALL_SCAN_BYTES else rows
 
 
 def load_book_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quillmeter.sources.files import input_files
+
 FILES_PER_BATCH = 1_000
 
 
@@ -28,5 +30,5 @@ def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     if splits < batches * spark.sparkContext.defaultParallelism:
         rows = rows.repartition(batches * max(splits, 2))
     rows.write.parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    files = len(input_files(spark.read.schema(rows.schema).parquet(folder)))
     return file_feed(spark, folder, rows.schema, files_per_batch=math.ceil(files / batches))

@@ -70,7 +70,7 @@ def test_a_restart_replaces_all_that_earlier_runs_left(spark, job, tmp_path):
         job.run()
     assert file_states(job.export) == exports
 
-    assert list(job.run().seconds) == ["curate", "report", "export"]
+    assert list(job.run().seconds) == ["curate", "declare", "report", "export"]
     assert {name: part_files(f"{job.export}/{name}")[0] for name in EXPORTS} == EXPORTS
     assert_rows(job.read_export("hourly_average_for_year"), [(0, 30.0), (7, 5.5), (18, 20.0)])
     assert not (tmp_path / "curated/year=2019").exists()
@@ -96,14 +96,14 @@ def test_files_below_one_folder_may_differ_in_names_and_types(spark, job, tmp_pa
     ]
     for month, layout in enumerate(layouts):
         delivered(layout.coalesce(1), tmp_path / f"all months/month={month}")
-    replace(job, source=str(tmp_path / "all months")).curate()
+    replace(job, source=str(tmp_path / "all months")).run()
     assert_rows(job.trips.read(), curate(raw).collect() * 3)
     assert_rows(curate(spark.table(f"{job.database}.raw_trips")), job.trips.read())
 
 
 @pytest.mark.parametrize("storage", ["parquet", "tsv"])
 def test_raw_and_curated_trips_can_be_queried_by_name(spark, job, storage):
-    replace(job, storage=storage).curate()
+    replace(job, storage=storage).run()
     raw = spark.table(f"{job.database}.raw_trips")
     assert raw.dtypes == list(TRIP_COLUMNS.items()) and raw.count() == len(TRIPS)
     yearly = spark.sql(f"SELECT month, payment_type FROM {job.database}.trips WHERE year = '2026'")
