@@ -20,7 +20,7 @@ from quillmeter.llm.private_labelers import KINDS
 from quillmeter.llm.tokenizing import Encoder, tokenizer_file
 from quillmeter.operators.skew import broadcast_if_few
 from quillmeter.scratch import new_folder
-from quillmeter.sources.tables import load_table
+from quillmeter.sources.tables import load_table, spread_small_scan
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
@@ -36,7 +36,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     shards = new_folder(spark, "tokens")
-    token_files.write_token_files(load_table(spark, folder, "documents"), shards, default_encoder())
+    token_files.write_token_files(load_documents(spark, folder), shards, default_encoder())
     return token_files.read_token_files(spark, shards).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
@@ -44,7 +44,7 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near duplicates."""
-    return simhash.near_duplicate_groups(load_table(spark, folder, "documents"))
+    return simhash.near_duplicate_groups(load_documents(spark, folder))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +54,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(f"{notices}.label")), ",")
 
     base = F.filter("notices", lambda notice: notice["template"] < len(BASE_PHRASES))
-    scanned = licenses.scan_licenses(load_table(spark, folder, "documents"))
+    scanned = licenses.scan_licenses(load_documents(spark, folder))
     return scanned.withColumn("base", base).select(
         "doc_id",
         "n_words",
@@ -80,7 +80,7 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, spelled), ",")
 
-    return private_data.find_private_data(load_table(spark, folder, "documents")).select(
+    return private_data.find_private_data(load_documents(spark, folder)).select(
         "doc_id",
         *[F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in certain],
         F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
@@ -90,12 +90,12 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def length_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every tokenized document, with its ids and its bucket, batch and slot."""
-    return packing.pack_documents(load_table(spark, folder, "documents"), default_encoder())
+    return packing.pack_documents(load_documents(spark, folder), default_encoder())
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document contains items of the table `benchmark`, and which."""
-    docs, benchmark = (load_table(spark, folder, name) for name in ("documents", "benchmark"))
+    docs, benchmark = load_documents(spark, folder), load_table(spark, folder, "benchmark")
     return decontamination.find_contamination(docs, benchmark).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
@@ -107,7 +107,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, learned from two thirds of the documents."""
-    docs, held_out = load_table(spark, folder, "documents"), _in_fold(1, of=3)
+    docs, held_out = load_documents(spark, folder), _in_fold(1, of=3)
     profiles = languages.fit_profiles(docs.where(~held_out))
     predicted = languages.identify_languages(docs, profiles)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
@@ -115,14 +115,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures and verdict, trusting the documents labelled as good."""
-    docs = load_table(spark, folder, "documents")
+    docs = load_documents(spark, folder)
     log_ratios = quality.fit_log_ratios(docs, trusted_documents(spark, folder))
     return quality.assess_quality(docs, log_ratios)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learned from four fifths of the table `labels`."""
-    docs, held_out = load_table(spark, folder, "documents"), _in_fold(0, of=5)
+    docs, held_out = load_documents(spark, folder), _in_fold(0, of=5)
     model = toxicity.fit_toxicity(docs, load_table(spark, folder, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
@@ -133,10 +133,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The table `documents`, spread over the cores if it is only a small file or two."""
+    return spread_small_scan(load_table(spark, folder, "documents"), "doc_id")
+
+
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that the table `labels` marks as of good quality."""
     good = load_table(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
-    docs = load_table(spark, folder, "documents")
+    docs = load_documents(spark, folder)
     return docs.join(broadcast_if_few(good.distinct(), good.count()), "doc_id", "left_semi")
 
 
