@@ -16,7 +16,7 @@ from quillmeter.llm.decontamination import drop_contaminated
 from quillmeter.llm.packing import pack_documents, padded_batches
 from quillmeter.llm.private_data import redact_private_data
 from quillmeter.llm.quality import fit_log_ratios, keep_quality
-from quillmeter.llm.queries import default_encoder, trusted_documents
+from quillmeter.llm.queries import default_encoder, load_documents, trusted_documents
 from quillmeter.llm.simhash import drop_near_duplicates
 from quillmeter.scratch import materialize
 from quillmeter.session import get_session
@@ -62,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each is stored as Parquet in the shared folder."""
-    docs = load_table(spark, sf_dir, "documents")
+    docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
