@@ -118,9 +118,13 @@ def _words(text: Column) -> Column:
 
 
 def _buckets(previous: Column, word: Column, bucket_count: int) -> list[Column]:
-    """The buckets of a word's n-grams: itself, its pair with the word before, and its ending."""
+    """The buckets of a word's n-grams: itself, its pair with the word before, and its ending.
+
+    All pairs of a word with itself are one n-gram, so that stuttering is known whatever the word.
+    """
+    pair = F.when(previous == word, 0).otherwise(F.hash(previous, word))
     ending = F.substring(word.cast("binary"), -ENDING_BYTES, ENDING_BYTES)
-    hashes = F.hash(word), F.hash(previous, word), F.bitwise_not(F.hash(ending))
+    hashes = F.hash(word), pair, F.bitwise_not(F.hash(ending))
     return [value.bitwiseAND(bucket_count - 1) for value in hashes]
 
 

@@ -37,9 +37,10 @@ def test_without_trusted_text_the_plain_measures_decide(spark):
 
 def test_text_unlike_the_trusted_goes_and_unseen_clean_text_stays(spark):
     clean = [(no, prose(150, no)) for no in range(300)]
-    # Made-up junk that passes the plain measures: menus, shouting and runs of symbols.
+    # Made-up junk that passes the plain measures: menus, shouting, symbols and stuttering.
     spoilers = [" | ", "!! ", "### "]
     junk = [(-no, prose(150, no + 500).replace(" ", spoilers[no % 3])) for no in range(1, 31)]
+    junk += [(-no, re.sub(r"(\S+\s)", r"\1" * 5, prose(30, no + 500))) for no in range(31, 41)]
     docs = documents(spark, clean + junk)
     kept = keep_quality(docs, fit_log_ratios(docs, documents(spark, clean[:100])))
     assert kept.columns == docs.columns
