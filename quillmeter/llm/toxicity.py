@@ -155,26 +155,39 @@ def _entries_of_word() -> Column:
     return F.explode(F.array_append(stems, F.col("word")))
 
 
-def _insult_candidates(examples: DataFrame) -> DataFrame:
-    """Each `entry` whose uses lie mostly in toxic texts, with that share as its `strength`.
+def _marking_entries(words: DataFrame, usual: float) -> DataFrame:
+    """Those `words` whose `entry` is used mostly in toxic texts, with that share as `strength`.
 
-    Its `significance` is the log-likelihood ratio against the share of toxic texts among all.
+    The entry's `significance` is its log-likelihood ratio against the `usual` share.
     """
-    usual = examples.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 2)).first()[0]
-    toxic, uses = F.col("toxic"), F.col("uses")
+    toxic, uses = F.sum("toxic"), F.sum("uses")
     share = (toxic + usual) / (uses + 1)
     significance = toxic * F.log(share / usual) + (uses - toxic) * F.log((1 - share) / (1 - usual))
-    sums = F.sum(toxic).alias("toxic"), F.sum(uses).alias("uses")
-    return (
-        examples.select(toxic, F.lit(1).alias("uses"), _distinct_words())
+    marks = (toxic >= MIN_VOTES) & (toxic / uses >= max(MIN_PRECISION, (1 + usual) / 2))
+    entries = words.groupBy("entry").agg(
+        share.alias("strength"), significance.alias("significance"), marks.alias("marks")
+    )
+    return words.join(stored_for_join(entries.where("marks").drop("marks"), "entries"), "entry")
+
+
+def _suspect_words(examples: DataFrame) -> DataFrame:
+    """Each `word` that a marking entry matches, with the most significant such `entry`.
+
+    Entries are judged a second time, by only the words that they won. A short stem thus cannot
+    borrow its standing from one insult and pass it on to harmless words that begin alike.
+    """
+    usual = examples.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("*") + 2)).first()[0]
+    vocabulary = materialize(
+        examples.select("toxic", _distinct_words())
         .groupBy("word")
-        .agg(*sums)
-        .withColumn("entry", _entries_of_word())
-        .groupBy("entry")
-        .agg(*sums)
-        .where((toxic >= MIN_VOTES) & (toxic / uses >= max(MIN_PRECISION, (1 + usual) / 2)))
-        .select("entry", share.alias("strength"), significance.alias("significance"))
+        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("uses")),
+        "labelled_words",
     )
+    # Of entries that the labels cannot tell apart, the longest risks the fewest false alarms.
+    best = F.max(F.struct("significance", F.length("entry"), "entry"))["entry"]
+    matched = _marking_entries(vocabulary.withColumn("entry", _entries_of_word()), usual)
+    won = matched.groupBy(*vocabulary.columns).agg(best.alias("entry"))
+    return _marking_entries(materialize(won, "won_words"), usual).drop("toxic", "uses")
 
 
 def _learn_insults(examples: DataFrame) -> dict[str, float]:
@@ -184,18 +197,12 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
     most significant entries, and those that explain no text best fall away. That
     leaves no more entries than there are labelled texts.
     """
-    candidates = stored_for_join(_insult_candidates(examples), "insult_candidates")
-    # Of entries that the labels cannot tell apart, the longest risks the fewest false alarms.
-    best = F.max(F.struct("significance", F.length("entry"), "entry", "strength"))
     explanations = (
         examples.where(F.col("toxic") == 1)
         .select(text_key(), "text")
         .select("text_key", _distinct_words())
-        .withColumn("entry", _entries_of_word())
-        .join(candidates, "entry")
-        .groupBy("text_key", "word")
-        .agg(best.alias("best"))
-        .select("text_key", "best.significance", "best.entry", "best.strength")
+        .join(stored_for_join(_suspect_words(examples), "suspect_words"), "word")
+        .drop("word")
         .distinct()
     )
     order = [F.desc("significance"), "entry"]

@@ -65,7 +65,7 @@ def test_insults_of_an_unknown_language_are_learned_as_stems(spark):
         words = prose(40 + no % 200, no).split()
         if no % 7 == 0:
             words[5], words[25] = f"zyx{words[5]}", f"quarv{words[25]}"
-        return " ".join(words)
+        return " ".join([*words, "quart" * (no % 20 == 0)])
 
     rows = [(no, text(no)) for no in range(700)]
     labels = [(no, int(no % 7 == 0)) for no in range(500)] + [(0, 0), (1, None), (None, 1)]
