@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
-from itertools import combinations
+from itertools import combinations, islice, product
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ from quillmeter.models.fares import fit_fares
 from quillmeter.models.subjects import predict_subjects, train_subject_model
 from quillmeter.models.topics import assign_topics, topic_purity
 from quillmeter.models.word_vectors import closest_words, learn_word_vectors
+from quillmeter.operators.documents import similar_documents
 from quillmeter.operators.index import postings
 from quillmeter.operators.neighbours import nearest_neighbours
 from quillmeter.queries import learning, sql
@@ -274,7 +275,7 @@ def test_the_search_for_neighbours_widens_until_it_is_as_good_as_asked(spark):
     assert_good_neighbours(found.collect(), weights, 1 - 1e-9)
 
 
-def test_a_few_hard_documents_among_many_easy_ones_get_their_neighbours(spark):
+def test_neighbours_are_found_deep_in_the_lists_and_among_many_copies(spark):
     # One-word files head the list of each shared word, and hide the copies that lie deeper.
     shared = [[word] for word in range(8)] * 20 + list(combinations(range(8), 4))[::3] * 6
     weights = np.zeros((len(shared) + 1_500, 1_508))
@@ -284,3 +285,15 @@ def test_a_few_hard_documents_among_many_easy_ones_get_their_neighbours(spark):
     entries = [(int(at), int(word), float(weights[at, word])) for at, word in np.argwhere(weights)]
     vectors = spark.createDataFrame(entries, "item long, feature long, weight double")
     assert_good_neighbours(nearest_neighbours(vectors, 5, quality=0.99).collect(), weights, 0.99)
+
+
+def test_a_few_hard_documents_among_thousands_of_loners_get_their_neighbours(spark):
+    shared = [f"s{letter}" for letter in "abcdefgh"]
+    hard = [[word] for word in shared] * 6 + list(combinations(shared, 4))[::3] * 6
+    loners = map("".join, islice(product("abcdefghijklm", repeat=4), 28_000))
+    files = {str(no): [" ".join(words)] for no, words in enumerate(hard)}
+    rows = similar_documents(corpus(spark, files | {word: [word] for word in loners})).collect()
+    has_word = np.array([[word in words for word in shared] for words in hard])
+    weights = has_word * np.log(28_192 / has_word.sum(axis=0))
+    numbered = [(int(one), int(other), cosine) for one, other, cosine in rows]
+    assert_good_neighbours(numbered, weights, 0.85)
