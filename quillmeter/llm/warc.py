@@ -22,19 +22,27 @@ _HTTP_HEAD = (
 
 
 def register_warc(spark: SparkSession) -> None:
-    """Make `format("warc")` available in the session, and let Spark push filters into it."""
+    """Make `format("warc")` available in the session, and let Spark push filters into it.
+
+    Use each loaded source only once; `read_warc` tells why, and has no such limit.
+    """
     share_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
     spark.dataSource.register(WarcSource)
 
 
 def read_warc(
-    spark: SparkSession, path: str, headers: Sequence[str] = (), payloads: bool = True
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    headers: Sequence[str] = (),
+    payloads: bool = True,
 ) -> DataFrame:
-    """One row per record of the archives at `path`; `WarcSource` describes the options.
+    """The records at `path` that meet `where`, which is pushed down as far as it is about headers.
 
-    Spark keeps one set of pushed filters per loaded source. So call this once for each place at
-    which a query reads the archives, rather than joining or uniting a result with itself.
+    Spark keeps only one set of pushed filters per loaded source, so two uses of a source with
+    different filters get each other's rows. Later filters are therefore kept out of the scan, and
+    the result is safe to reuse, join or unite with itself. `WarcSource` describes the options.
     """
     register_warc(spark)
     reader = spark.read.format("warc").options(
@@ -42,8 +50,8 @@ def read_warc(
         payloads=payloads,
         minPartitions=spark.sparkContext.defaultParallelism,
     )
-    # A query without any filter would be given those that an earlier query has pushed.
-    return reader.load(qualified(spark, path)).where(F.col("offset") >= 0)
+    records = reader.load(qualified(spark, path)).where(where)
+    return records.select(F.inline(F.array(F.struct("*"))))
 
 
 def archive_pages(
@@ -58,6 +66,9 @@ def archive_pages(
     The payload is the html in UTF-8, and empty for null. Among equal payloads of at least
     `min_revisit_bytes`, the rows with the smallest id are responses and the others revisit them.
     Null ids come last, and a null url is left out. Other columns are ignored.
+
+    A payload of any size is one record, a repeated row is written again, and an empty table leaves
+    an empty folder.
     """
     spark = pages.sparkSession
     register_warc(spark)
@@ -84,8 +95,8 @@ def list_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def of_type(record_type: str, size: Column, digest: Column, payloads: bool) -> DataFrame:
-        records = read_warc(spark, folder, _OWN_HEADERS, payloads)
-        return records.where(F.col("record_type") == record_type).select(
+        wanted = F.col("record_type") == record_type
+        return read_warc(spark, folder, wanted, _OWN_HEADERS, payloads).select(
             F.col("page_id").cast("long"),
             size.cast("long").alias("payload_bytes"),
             digest.alias("payload_digest"),

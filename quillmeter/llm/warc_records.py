@@ -15,7 +15,8 @@ from typing import BinaryIO
 
 READ_BYTES = 16 << 10
 HEADER_STEP = 512
-MAX_HEADER_BYTES = 1 << 20
+BLOCK_STEP = 1 << 20
+MAX_HEADER_BYTES = 64 << 20
 
 _BLANK_LINE = b"\r\n\r\n"
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)(?:;[^\r]*)?\r\n")
@@ -113,7 +114,7 @@ class _Plain:
         while _BLANK_LINE not in text:
             if len(text) > MAX_HEADER_BYTES:
                 raise ValueError(f"endless headers at byte {self.record_offset}")
-            text += self._read_some(HEADER_STEP)
+            text += self._read_some(max(HEADER_STEP, len(text)))
         head, _, self.ahead = text.partition(_BLANK_LINE)
         return head
 
@@ -133,7 +134,7 @@ class _Plain:
     def _rest_of_block(self) -> Iterator[bytes]:
         yield self._from_ahead()
         while self.unread:
-            part = self._read_some(min(self.unread, MAX_HEADER_BYTES))
+            part = self._read_some(min(self.unread, BLOCK_STEP))
             self.unread -= len(part)
             yield part
 

@@ -48,6 +48,7 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(
     htmls = ["é" * 50, "x" * 99, None, "", "a\r\n\r\nWARC/1.1\r\n\r\n" * 9, prose(300_000, 2)]
     pages = [(20 - no, f"http://example.org/é{no}", html) for no, html in enumerate(htmls * 2)]
     pages += [(None, None, htmls[0]), (None, None, "y" * 200), (None, "", "y" * 200), *pages[::6]]
+    pages.append((99, "http://example.org/" + "long" * 600_000, "<p>"))
     folder = str(tmp_path / "a b%20")
     table = with_clashing_columns(spark.createDataFrame(pages, PAGE_SCHEMA))
     archive_pages(table, folder, fileBytes=1_000)
@@ -102,13 +103,12 @@ def test_an_unwanted_payload_is_never_inflated(spark, tmp_path):
     damaged = bytearray(LAYOUTS["members with their size"])
     damaged[9_000:9_100] = bytes(100)
     (tmp_path / "a.warc.gz").write_bytes(damaged)
-    records = read_warc(spark, str(tmp_path))
-    resources = records.where("record_type = 'resource'").select("payload")
+    resources = read_warc(spark, str(tmp_path), "record_type = 'resource'").select("payload")
     assert_rows(resources, [(BLOCKS[1],), (BLOCKS[3],)])
     assert ") Filter" not in plan_of(resources)
     assert read_warc(spark, str(tmp_path), payloads=False).count() == len(RECORDS)
     with pytest.raises(PySparkException, match="a.warc.gz is damaged"):
-        records.collect()
+        read_warc(spark, str(tmp_path)).collect()
 
 
 def test_pushed_filters_treat_missing_headers_as_sql_does(spark, tmp_path):
@@ -120,8 +120,16 @@ def test_pushed_filters_treat_missing_headers_as_sql_does(spark, tmp_path):
         ~F.col("x_no").eqNullSafe("1") & (F.col("content_length") > 2),
         F.col("x_no").isNull() | F.col("payload").contains(b"short"),
     ):
-        assert_rows(records.where(condition), in_memory.where(condition))
-    assert records.count() == len(RECORDS) + 1
+        pushed = read_warc(spark, str(tmp_path), condition, ["X-No"]).drop("headers")
+        assert_rows(pushed, in_memory.where(condition))
+
+
+def test_one_read_can_be_used_with_different_filters(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(LAYOUTS["plain"])
+    records = read_warc(spark, str(tmp_path), "x_no > '0'", ["X-No"]).select("x_no")
+    both = records.where("x_no = '1'").union(records.where("x_no = '2'"))
+    assert_rows(both, [("1",), ("2",)])
+    assert records.count() == len(RECORDS) - 1
 
 
 def test_files_are_pruned_and_gathered_into_partitions(tmp_path):
