@@ -35,6 +35,10 @@ def find_contamination(
     A match has `item_id`, `start_word`, `end_word` and `similarity`, for the best window of each
     item, and the first of equally good ones. Case and punctuation do not matter. A text or an item
     that is null or shorter than a shingle matches nothing, and repeated items count once.
+
+    Long texts are searched whole, and an empty benchmark matches nothing. Every row gets its own
+    result, also if its id is null or it is a repeat. Other columns are ignored, and an empty table
+    gives no rows.
     """
     searched = _searched(docs, F.col("doc_id"), benchmark, rule, shard_chars)
     return searched.select("doc_id", F.sort_array("matches").alias("matches"))
@@ -46,7 +50,7 @@ def drop_contaminated(
     rule: MatchRule = MatchRule(),
     shard_chars: int = SHARD_CHARS,
 ) -> DataFrame:
-    """The rows of `docs` in which `find_contamination` finds nothing."""
+    """The rows of `docs` in which `find_contamination` finds nothing, with all their columns."""
     searched = _searched(docs, F.struct("*").alias("row"), benchmark, rule, shard_chars)
     return searched.where(F.size("matches") == 0).select("row.*")
 

@@ -86,6 +86,9 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
     The score is one less the out-of-place distance as a share of the largest possible. A tie goes
     to the first language by name. A text that is null or has no letter gets `und` and zero, and so
     does every text if no language was learned.
+
+    Every row gets its own result, also if its id is null or it is a repeat. Other columns are
+    ignored, and an empty table gives no rows.
     """
     share_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(profiles)

@@ -45,6 +45,10 @@ def scan_licenses(
     counted from zero and without the end, the `template`'s number, its `label`, and as `score`
     the share of its words that were found in order. Notices of different templates may overlap.
     ASCII punctuation and the case of A to Z do not matter. A null text is an empty one.
+
+    Long texts are scanned whole, and notices with equal spans go by template. Every row gets its
+    own result, also if its id is null or it is a repeat. Other columns are ignored, and an empty
+    table gives no rows.
     """
     share_package(docs.sparkSession)
     hits = _hits(docs, [(label, _words_of(wording)) for label, wording in templates], gram_words)

@@ -24,6 +24,9 @@ def pack_documents(docs: DataFrame, encoder: Encoder, **settings: int) -> DataFr
 
     The ids are the bytes of an array of the encoder's `id_type`. Texts are tokenized once, and
     only their lengths take part in the planning. A null or empty text is one token, the end id.
+
+    A long text is cut into pieces and never truncated. Rows with null or repeated ids are packed
+    like any other. Other columns are ignored, and an empty table gives no rows.
     """
     ids, width = encoder.packed_ids(docs.sparkSession).alias("ids"), encoder.id_type.itemsize
     row = F.monotonically_increasing_id().alias("row")

@@ -51,6 +51,9 @@ def find_private_data(docs: DataFrame) -> DataFrame:
 
     A span has `kind`, `start`, `end` and `probability`; it counts code points from zero and
     excludes its end. Spans of different kinds may overlap. Null and empty texts have none.
+
+    Long texts are searched whole. Every row gets its own result, also if its id is null or it is a
+    repeat. Other columns are ignored, and an empty table gives no rows.
     """
     spans = F.sort_array(F.collect_list(F.struct("kind_no", "start", "end", "probability")))
     found = _accepted_spans(docs).groupBy("text_key").agg(spans.alias("spans"))
@@ -68,6 +71,8 @@ def redact_private_data(docs: DataFrame) -> DataFrame:
     """All rows of `docs`, with each span in `text` replaced by its kind, as in `[EMAIL]`.
 
     Overlapping spans become one mark, named after the first. Other texts, null too, are unchanged.
+
+    No row is added or lost, whatever its id, and other columns pass through untouched.
     """
     earlier = Window.partitionBy("text_key").orderBy("start", F.desc("end"), "kind_no")
     covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))

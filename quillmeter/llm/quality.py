@@ -74,6 +74,9 @@ def assess_quality(
     - `kept`: not `base_failed`, and `log_ratio` reaches `threshold`. A tie is kept.
 
     A null or empty text has all measures zero and fails. Long texts are measured whole.
+
+    Every row gets its own result, also if its id is null or it is a repeat. Other columns are
+    ignored, and an empty table gives no rows.
     """
     assessed = _assessed(docs, F.col("doc_id"), log_ratios, threshold)
     return assessed.withColumnRenamed("row", "doc_id")
@@ -82,7 +85,7 @@ def assess_quality(
 def keep_quality(
     docs: DataFrame, log_ratios: Sequence[float], threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows of `docs` that `assess_quality` keeps."""
+    """The rows of `docs` that `assess_quality` keeps, with all their columns and repeats."""
     return _assessed(docs, F.struct("*"), log_ratios, threshold).where("kept").select("row.*")
 
 

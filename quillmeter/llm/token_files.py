@@ -55,6 +55,9 @@ def write_token_files(
 
     One code is built from the counts of all ids. Documents without an id come last, and those
     with equal ids go by a hash of their tokens. An empty table gives an empty manifest.
+
+    A null or empty text is the end id alone, a long text is a frame of its own, and a repeated row
+    is written again. Other columns are ignored.
     """
     spark = docs.sparkSession
     folder = qualified(spark, folder)

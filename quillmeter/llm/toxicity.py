@@ -83,6 +83,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A clause has `start` and `end` in code points and its `weight`. Only the whole text counts for
     the score. A null or empty text has no clause, and scores like a short harmless one.
+
+    Every row gets its own result, also if its id is null or it is a repeat. Other columns are
+    ignored, and an empty table gives no rows.
     """
     logit = sum(weight * feature for weight, feature in zip(model.weights, _features()))
     score = (1 / (1 + F.exp(-logit))).alias("score")
