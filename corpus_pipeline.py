@@ -3,8 +3,9 @@
     python corpus_pipeline.py TABLES TARGET
 
 `TABLES` holds `documents`, `labels` and `benchmark` as Parquet. Each stage takes all that the one
-before it kept, and all but the last return the columns of `documents`. Documents with null or
-very short texts go in the first stage, but every stage accepts them, and empty tables too.
+before it kept, and all but the last return the columns that they were given, whatever their names.
+Every stage reads whole texts of any length, accepts nulls in any column, and turns an empty table
+into an empty one.
 """
 
 import argparse
@@ -24,22 +25,35 @@ from quillmeter.sources.tables import load_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive, or unlike the documents labelled as good."""
+    """Drop what is too short, too repetitive, or unlike the documents labelled as good.
+
+    Null and empty texts go. A score on the threshold stays, and so do repeats of a good row.
+    """
     return keep_quality(docs, fit_log_ratios(docs, trusted_documents(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Exactly one row stays even if ids tie or rows repeat, and null ids come last. Null and empty
+    texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark."""
+    """Drop the documents that contain an item of the benchmark.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the characters anew."""
+    """Replace personal data by the name of its kind, and count the characters anew.
+
+    Every row stays. A null text stays null, and so has null for `n_chars`.
+    """
     redacted = redact_private_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -47,7 +61,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place every piece of them in a length bucket and a batch."""
+    """Tokenize the documents, and place every piece of them in a length bucket and a batch.
+
+    A null or empty text is one piece of one token, and repeated rows are placed once each.
+    """
     return pack_documents(docs, default_encoder())
 
 
