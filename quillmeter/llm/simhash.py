@@ -15,7 +15,7 @@ from quillmeter.llm.arrays import hash_bits, pack_bits
 from quillmeter.llm.columns import text_key, whole_text
 from quillmeter.llm.components import connected_components
 from quillmeter.llm.hamming_trie import spanning_links
-from quillmeter.operators.skew import join_group_figures
+from quillmeter.operators.skew import join_group_figures, stored_for_join
 from quillmeter.scratch import materialize
 from quillmeter.session import share_package
 
@@ -33,6 +33,9 @@ def near_duplicate_groups(
     Fingerprints that differ in at most `max_distance` bits are linked, and `component_id` is the
     smallest id that links lead to; it is null only if all of those are. Null texts and texts
     without words have the fingerprint zero and are linked like any other.
+
+    Long texts are hashed whole. Every row gets its own result, also if its id is null or it is a
+    repeat. Other columns are ignored, and an empty table gives no rows.
     """
     prints = _fingerprinted(docs, shingle_words, F.col("doc_id").alias("member"))
     firsts = _first_members(prints, max_distance)
@@ -49,14 +52,24 @@ def drop_near_duplicates(
     """Exactly one row of each group of `near_duplicate_groups`: that with the smallest id.
 
     Null ids come last. Among equal ids the digest of the text decides, and of rows that agree in
-    both any one stays.
+    both any one stays. All columns pass through, and an empty table stays empty.
     """
     member = F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", text_key())
     prints = _fingerprinted(docs, shingle_words, member.alias("member"))
     grouped = join_group_figures(prints, _first_members(prints, max_distance), "fingerprint")
-    surplus = grouped.where(F.col("member") != F.col("first")).select("member").distinct()
+    is_first = F.col("member") == F.col("first")
+    surplus = stored_for_join(
+        grouped.where(F.col("first").isNotNull())
+        .groupBy("member", is_first.alias("is_first"))
+        .count()
+        .where(~F.col("is_first") | (F.col("count") > 1)),
+        "surplus_members",
+    )
     rows = docs.select(F.struct("*").alias("row"), member.alias("member"))
-    return rows.dropDuplicates(["member"]).join(surplus, "member", "left_anti").select("row.*")
+    # A first member that is itself repeated goes with the surplus, and one of its rows comes back.
+    repeated = stored_for_join(surplus.where("is_first").select("member"), "repeated_members")
+    restored = rows.join(repeated, "member", "left_semi").dropDuplicates(["member"])
+    return rows.join(surplus, "member", "left_anti").union(restored).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
