@@ -29,12 +29,13 @@ def pack_documents(docs: DataFrame, encoder: Encoder, **settings: int) -> DataFr
     like any other. Other columns are ignored, and an empty table gives no rows.
     """
     ids, width = encoder.packed_ids(docs.sparkSession).alias("ids"), encoder.id_type.itemsize
-    row = F.monotonically_increasing_id().alias("row")
-    tokenized = materialize(docs.select("doc_id", ids, row), "ids")
-    lengths = tokenized.select("row", "doc_id", (F.length("ids") / width).alias("n_tokens"))
+    tokenized = docs.select("doc_id", ids).withColumns(
+        {"row": F.monotonically_increasing_id(), "n_tokens": (F.length("ids") / width).cast("long")}
+    )
+    tokenized = materialize(tokenized, "ids")
     first_byte, size = F.col("token_start") * width + 1, F.col("n_tokens") * width
     return (
-        plan_batches(lengths, **settings)
+        plan_batches(tokenized, **settings)
         .hint("shuffle_hash")
         .join(tokenized.select("row", "ids"), "row")
         .withColumn("ids", F.substring("ids", first_byte.cast("int"), size.cast("int")))

@@ -17,7 +17,7 @@ from quillmeter.llm.columns import whole_text
 from quillmeter.session import share_package
 
 BYTES_BY_WORD = 8 << 20
-BYTES_AT_ONCE = 256 << 10
+BYTES_AT_ONCE = 8 << 10
 MAX_REMEMBERED_BYTES = 64 << 20
 
 # Steps of a tokenizer that treat each word alike wherever it stands.
