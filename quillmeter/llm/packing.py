@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillmeter.llm.tokenizing import Encoder
+from quillmeter.llm.tokenizing import Encoder, in_small_batches
 from quillmeter.operators.ranking import with_range_blocks, with_running_total
 from quillmeter.scratch import materialize
 
@@ -32,7 +32,8 @@ def pack_documents(docs: DataFrame, encoder: Encoder, **settings: int) -> DataFr
     tokenized = docs.select("doc_id", ids).withColumns(
         {"row": F.monotonically_increasing_id(), "n_tokens": (F.length("ids") / width).cast("long")}
     )
-    tokenized = materialize(tokenized, "ids")
+    with in_small_batches(docs.sparkSession):
+        tokenized = materialize(tokenized, "ids")
     first_byte, size = F.col("token_start") * width + 1, F.col("n_tokens") * width
     return (
         plan_batches(tokenized, **settings)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quillmeter.llm.arrays import as_binary, text_slices
 from quillmeter.llm.huffman import CanonicalCode, code_lengths
-from quillmeter.llm.tokenizing import Encoder
+from quillmeter.llm.tokenizing import Encoder, in_small_batches
 from quillmeter.operators.ranking import with_running_total
 from quillmeter.scratch import materialize, temporarily
 from quillmeter.session import share_package, shuffle_partitions
@@ -65,7 +65,8 @@ def write_token_files(
         raise FileExistsError(folder)
     create_folder(spark, folder)
     tokenized = docs.select(F.col("doc_id").cast("long"), encoder.packed_ids(spark).alias("ids"))
-    with temporarily(tokenized.withColumn("row", F.monotonically_increasing_id()), "ids") as stored:
+    tokenized = tokenized.withColumn("row", F.monotonically_increasing_id())
+    with in_small_batches(spark), temporarily(tokenized, "ids") as stored:
         lengths = code_lengths(_id_counts(stored, encoder), max_code_length)
         with published(folder, "code.bin") as stream:
             stream.write(_CODE_HEAD.pack(MAGIC, block_size) + lengths.tobytes())

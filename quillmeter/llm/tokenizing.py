@@ -2,6 +2,7 @@
 
 import json
 import os
+from contextlib import AbstractContextManager
 from functools import cached_property
 from pathlib import Path
 
@@ -14,9 +15,9 @@ from tokenizers import Tokenizer
 
 from quillmeter.llm.arrays import as_binary, text_slices
 from quillmeter.llm.columns import whole_text
-from quillmeter.session import share_package
+from quillmeter.session import share_package, tuned
 
-BYTES_BY_WORD = 8 << 20
+BYTES_BY_WORD = 6 << 20
 BYTES_AT_ONCE = 8 << 10
 MAX_REMEMBERED_BYTES = 64 << 20
 
@@ -36,6 +37,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def in_small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Settings under which texts reach the workers in portions that leave room for an `Encoder`."""
+    return tuned(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": BYTES_BY_WORD * 9 // 10})
+
+
 class Encoder:
     """Turns texts into their ids followed by `end_id`. A null or empty text has only that id.
 
@@ -58,6 +64,7 @@ class Encoder:
 
         def packed(texts: pa.Array) -> pa.Array:
             ids = shared.value.encode(texts)
+            pa.default_memory_pool().release_unused()
             return as_binary(ids.values.to_numpy(), ids.offsets.to_numpy())
 
         @F.arrow_udf("binary")
