@@ -88,15 +88,23 @@ def with_running_total(
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], block_width: float
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Sequence[int],
+    block_width: float,
+    times: Column | int = 1,
 ) -> DataFrame:
     """Per group, its `row_count` and for each percent p a column such as `p50`.
 
     That is the smallest `value` which at least p percent of the rows don't exceed. Rows are first
     reduced to a count per distinct value, and those are summed in ranges of `block_width`.
+    Each row counts `times` times.
     """
     histogram = (
-        rows.groupBy(*keys, value).count().withColumn("block", F.floor(F.col(value) / block_width))
+        rows.groupBy(*keys, value)
+        .agg(F.sum(F.lit(times)).alias("count"))
+        .withColumn("block", F.floor(F.col(value) / block_width))
     )
     reached, size = F.col("reached"), F.col("final_reached")
     return (
