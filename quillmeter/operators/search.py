@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quillmeter.functions.words import each_word, words
 from quillmeter.operators.ranking import best_score_first, top_per_group
-from quillmeter.operators.skew import join_group_figures
+from quillmeter.operators.skew import join_group_figures, stored_for_join
 from quillmeter.scratch import materialize
 
 
@@ -118,6 +118,28 @@ def rank_documents(
     )
 
 
+def best_lines(hits: DataFrame, line_postings: DataFrame, searches: DataFrame) -> DataFrame:
+    """Add to each hit, a `document` found for a search, the place of its best line.
+
+    That line has the most distinct search words, `matched_words`. Ties go to the first `file_path`,
+    null last, then to the first `line_no`. `matching_lines` counts the lines with any search word.
+    `line_postings` has one row for each `word` of each line.
+    """
+    wanted = stored_for_join(hits.join(search_terms(searches), "search_id"), "wanted_words")
+    lines = (
+        line_postings.join(wanted, ["word", "document"])
+        .groupBy(*hits.columns, "file_path", "line_no")
+        .agg(F.count("*").cast("int").alias("matched_words"))
+    )
+    shown = "matched_words", "file_path", "line_no"
+    best = F.min(F.struct(-F.col("matched_words"), F.isnull("file_path"), *shown))
+    return (
+        lines.groupBy(*hits.columns)
+        .agg(F.count("*").alias("matching_lines"), best.alias("best"))
+        .select(*hits.columns, "matching_lines", *[f"best.{name}" for name in shown])
+    )
+
+
 def _segment(
     word: str, length: Column, part: Column, parts: int, shift: Column | int = 0
 ) -> Column:

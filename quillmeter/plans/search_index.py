@@ -9,12 +9,24 @@ from quillmeter.functions.words import each_word
 from quillmeter.operators.search import match_all_words, rank_documents
 from quillmeter.sources.files import replaceable
 
-MAX_PUSHED_WORDS = 2_000
+MAX_PUSHED_KEYS = 2_000
 
 _POSTING_SCHEMA = "word string, document string, occurrences long"
 _LENGTH_SCHEMA = "document string, length long"
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a table, stored in order of the one column of `keys`, that have any of those.
+
+    A few keys go into the scan, which skips the other files and pages. Many are joined.
+    """
+    (name,) = keys.columns
+    few = [row[name] for row in keys.distinct().take(MAX_PUSHED_KEYS + 1)]
+    if len(few) > MAX_PUSHED_KEYS:
+        return stored.join(keys, name, "left_semi")
+    return stored.where(F.col(name).isin(few))
+
+
 @dataclass(frozen=True)
 class SearchIndex:
     """A folder with the postings in order of their words, and the length of every document."""
@@ -40,12 +52,7 @@ class SearchIndex:
         return rank_documents(hits, self._read("lengths", _LENGTH_SCHEMA), searches, k)
 
     def _postings_for(self, words: DataFrame) -> DataFrame:
-        """A few words go into the scan, which skips the other files and pages. Many are joined."""
-        postings = self._read("postings", _POSTING_SCHEMA)
-        few = [row.word for row in words.distinct().take(MAX_PUSHED_WORDS + 1)]
-        if len(few) > MAX_PUSHED_WORDS:
-            return postings.join(words, "word", "left_semi")
-        return postings.where(F.col("word").isin(few))
+        return rows_with_keys(self._read("postings", _POSTING_SCHEMA), words)
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")

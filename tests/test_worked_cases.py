@@ -86,7 +86,7 @@ def test_a_trip_is_under_way_past_midnight_but_not_at_its_drop_off(answer):
 
 @pytest.mark.parametrize("pushed_words", [0, 10])
 def test_a_document_needs_all_wanted_words_and_no_unwanted_one(answer, monkeypatch, pushed_words):
-    monkeypatch.setattr(search_index, "MAX_PUSHED_WORDS", pushed_words)
+    monkeypatch.setattr(search_index, "MAX_PUSHED_KEYS", pushed_words)
     found = answer("search_all_words", book_lines=BOOK_LINES, saved_searches=SEARCHES)
     assert_rows(found, [(1, "a.txt"), (2, "b.txt"), (3, "a.txt"), (3, "b.txt"), (3, "c.txt")])
     assert ("PushedFilters: [In(word" in plan_of(found)) == bool(pushed_words)
