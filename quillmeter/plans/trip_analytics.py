@@ -9,15 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quillmeter.operators import reports
 from quillmeter.operators.trips import curate
 from quillmeter.plans.steps import JobRun, side_by_side
-from quillmeter.sources.catalog import (
-    database_location,
-    declare_external_table,
-    declare_view,
-    replace_table,
-)
+from quillmeter.sources.catalog import database_location, replace_table
 from quillmeter.sources.files import require_apart
 from quillmeter.sources.monthly import MonthlyTable
-from quillmeter.sources.raw_trips import bind_by_position, declared_trips_sql, read_by_layout
+from quillmeter.sources.raw_trips import bind_by_position, declare_raw_trips, read_by_layout
 from quillmeter.sources.tsv import read_tsv, write_tsv
 
 
@@ -91,9 +86,8 @@ class TripAnalyticsJob:
         `raw_files` is the external table over the files as they are, `raw_trips` shows them in the
         18 declared columns, and `trips` is the curated table with its partitions.
         """
-        layouts, files = read_by_layout(self.spark, self.source), self._table("raw_files")
-        declare_external_table(self.spark, files, self.source, "parquet", layouts[0].schema)
-        declare_view(self.spark, self._table("raw_trips"), declared_trips_sql(layouts, files))
+        layouts = read_by_layout(self.spark, self.source)
+        declare_raw_trips(layouts, self.source, self._table("raw_files"), self._table("raw_trips"))
         self.trips.declare(self._table("trips"))
 
     def build_report(self, name: str) -> DataFrame:

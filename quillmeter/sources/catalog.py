@@ -70,11 +70,20 @@ def declare_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     return spark.table(name)
 
 
+def require_redeclarable(spark: SparkSession, name: str) -> None:
+    """Refuse a name whose data would be lost if it were declared anew."""
+    if _kind_of(spark, name) not in (None, "EXTERNAL", "VIEW"):
+        raise ValueError(f"{name} exists and is not an external table")
+
+
+def _kind_of(spark: SparkSession, name: str) -> str | None:
+    is_known = spark.catalog.tableExists(_checked(name))
+    return spark.catalog.getTable(name).tableType if is_known else None
+
+
 def _forget(spark: SparkSession, name: str) -> None:
-    if spark.catalog.tableExists(_checked(name)):
-        kind = spark.catalog.getTable(name).tableType
-        if kind not in ("EXTERNAL", "VIEW"):
-            raise ValueError(f"{name} exists and is not an external table")
+    if kind := _kind_of(spark, name):
+        require_redeclarable(spark, name)
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 

@@ -12,7 +12,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 # What a finished or a stopped write of this library can leave in its folder.
-_RESULT_ENTRIES = "{part-*,.part-*,year=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
+_RESULT_ENTRIES = (
+    "{part-*,.part-*,year=*,refused,_manifest,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
+)
 
 
 def locate(spark: SparkSession, path: str):

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -19,6 +19,18 @@ CURATED_SCHEMA = (
     "year string, month string"
 )
 
+# What Spark calls the partition of a null key.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def month_of_partition(path: str) -> list[Column]:
+    """The `year` and `month` that a column of paths such as 'year=2026/month=01' names."""
+    pattern = "^(?:.*/)?year=([^/]*)/month=([^/]*)"
+    return [
+        F.nullif(F.regexp_extract(path, pattern, group), F.lit(_NULL_PARTITION)).alias(key)
+        for group, key in enumerate(MONTH_KEYS, 1)
+    ]
+
 
 @dataclass(frozen=True)
 class MonthlyTable:
@@ -34,6 +46,26 @@ class MonthlyTable:
     storage: str = "parquet"
     partition_keys: tuple[str, ...] = MONTH_KEYS
 
+    @classmethod
+    def of_curated_files(cls, spark: SparkSession, path: str) -> "MonthlyTable":
+        """The Parquet table of curated trips at `path`, with every column that its files have.
+
+        Other data, further levels of partitions and the output of a stream are refused.
+        """
+        table = cls(spark, path)
+        if exists(spark, f"{path}/_spark_metadata"):
+            raise ValueError(f"{path} belongs to a stream, which keeps its own list of the files")
+        in_a_month = F.col("path").rlike(r"/year=[^/]*/month=[^/]*/[^/]*\.parquet$")
+        files, fitting = table.files().agg(F.count("*"), F.count_if(in_a_month)).first()
+        if fitting < files:
+            raise ValueError(f"{path} holds more than Parquet files by year and month")
+        if not files:
+            return table
+        stored = spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True)
+        if missing := set(table.columns) - {*stored.columns, *MONTH_KEYS}:
+            raise ValueError(f"{path} lacks the curated columns: {', '.join(sorted(missing))}")
+        return cls(spark, path, f"{stored.schema.toDDL()}, year string, month string")
+
     @property
     def columns(self) -> list[str]:
         """The column names in their declared order."""
@@ -48,6 +80,11 @@ class MonthlyTable:
         source, options = FORMATS[self.storage]
         return self.spark.read.load(self.path, source, self.schema, **options).select(self.columns)
 
+    def files(self) -> DataFrame:
+        """The `path` of every data file."""
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return listing.select("path")
+
     def declare(self, name: str) -> DataFrame:
         """Put a table name on the partitions that exist now, for SQL to read and prune."""
         layout = self.storage, self.schema, self.partition_keys

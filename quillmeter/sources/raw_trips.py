@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
 from quillmeter.session import share_package
+from quillmeter.sources.catalog import declare_external_table, declare_view
 from quillmeter.sources.files import input_files, literal, resolve
 
 # The declared columns of a trip record and their types, in the order of the files.
@@ -119,12 +120,16 @@ def read_by_layout(spark: SparkSession, path: str) -> list[DataFrame]:
     return [spark.read.parquet(*map(literal, members)) for _, members in sorted(groups)]
 
 
+def layout_of(schema: pa.Schema) -> str:
+    """A text that is equal for files with the same order of names and types."""
+    return repr([(field.name, str(field.type)) for field in schema])
+
+
 def _with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         layouts = []
         for file_system, path in map(resolve, batch["path"].to_pylist()):
-            schema = pq.read_schema(path, filesystem=file_system)
-            layouts.append(repr([(field.name, str(field.type)) for field in schema]))
+            layouts.append(layout_of(pq.read_schema(path, filesystem=file_system)))
         yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
 
@@ -147,6 +152,13 @@ def declared_trips_sql(layouts: Sequence[DataFrame], table: str) -> str:
     return " UNION ALL ".join(map(selection, layouts))
 
 
+def declare_raw_trips(layouts: Sequence[DataFrame], folder: str, table: str, view: str) -> None:
+    """Name the `layouts` of `folder` twice: `table` as they are, `view` as declared trips."""
+    spark = layouts[0].sparkSession
+    declare_external_table(spark, table, folder, "parquet", layouts[0].schema)
+    declare_view(spark, view, declared_trips_sql(layouts, table))
+
+
 def read_trips(spark: SparkSession, paths: Sequence[str], by_position: bool = False) -> DataFrame:
     """Read Parquet deliveries, whose files may differ in layout, as one table of declared trips.
 
