@@ -13,14 +13,19 @@ from quillmeter.functions.words import TOKENIZERS
 from quillmeter.operators.pairs import merged_postings
 from quillmeter.plans import inverted_index, word_count
 from quillmeter.plans.corpus_refresh import BUCKETS, DROP_SCHEMA, StoredWordCounts
+from quillmeter.plans.corpus_search import CorpusSearch
 from quillmeter.plans.search_index import SearchIndex
 from quillmeter.plans.steps import JobFailed, log
 from quillmeter.plans.trip_analytics import TripAnalyticsJob
+from quillmeter.plans.trip_catalog import TripCatalogJob
+from quillmeter.plans.trip_compaction import DEFAULT_ROW_LIMIT, TripCompactionJob
+from quillmeter.plans.trip_intake import TripIntakeJob
 from quillmeter.plans.trip_loads import DeliveryLoader
 from quillmeter.queries.registry import QUERIES
 from quillmeter.session import get_session
 from quillmeter.sources.files import require_apart
 from quillmeter.sources.raw_trips import DELIVERED_SCHEMA
+from quillmeter.sources.tables import load_book_lines
 from quillmeter.sources.text import LINE_SCHEMA, read_corpus
 from quillmeter.sources.tsv import FORMATS
 from quillmeter.streaming import text, trips
@@ -118,6 +123,19 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     hits.orderBy("place").drop("search_id").show(truncate=False)
 
 
+def _build_search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the index that result pages are made from, of a folder's table book_lines."""
+    require_apart(spark, tables=args.tables, index=args.index)
+    CorpusSearch(spark, args.index).build(load_book_lines(spark, args.tables))
+
+
+def _result_pages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a Parquet table of searches into the table result_pages, and show its first rows."""
+    table = f"{_database(spark, args.database)}.result_pages"
+    pages = CorpusSearch(spark, args.index).store_pages(spark.read.parquet(args.searches), table)
+    pages.orderBy("search_id", "place").show(truncate=60)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a result current from the files that arrive in a folder."""
     job_type, source, schema = STREAMS[args.job]
@@ -141,6 +159,25 @@ def _load_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("loaded %d deliveries", loaded)
 
 
+def _intake_trips(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Curate the usable files of a trip folder, and copy the others to quarantine."""
+    refused = TripIntakeJob(spark, args.source, args.curated, args.quarantine).run()
+    log.info("refused %d files", refused)
+
+
+def _publish_trips(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish trip files as the tables raw_trips and trips, and show their figures by month."""
+    database = _database(spark, args.database)
+    job = TripCatalogJob(spark, args.source, f"{database}.raw_trips", f"{database}.trips")
+    job.run()
+    job.reconcile().orderBy(F.desc("raw_rows")).show()
+
+
+def _compact_trips(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a curated table, and show the months that were rewritten."""
+    TripCompactionJob(spark, args.curated, args.row_limit).run().where("rewritten").show()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     result = QUERIES[args.name](spark, args.tables)
@@ -181,12 +218,18 @@ def _parser() -> argparse.ArgumentParser:
     ):
         stored.add_argument("--buckets", type=int, default=BUCKETS, help="the same for one store")
     command(_search, "index", "text")
+    command(_build_search, "tables", "index")
+    command(_result_pages, "index", "searches", "database")
 
     reports = command(_trips, "source", "curated", "database", "export")
     reports.add_argument("--year", type=int, required=True, help="the year of the hourly averages")
     reports.add_argument("--costliest", type=int, default=10, help="how many costly trips to list")
     reports.add_argument("--storage", choices=FORMATS, default="parquet")
     command(_load_deliveries, "source", "store")
+    command(_intake_trips, "source", "curated", "quarantine")
+    command(_publish_trips, "source", "database")
+    compaction = command(_compact_trips, "curated")
+    compaction.add_argument("--row-limit", type=int, default=DEFAULT_ROW_LIMIT, help="per file")
 
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)

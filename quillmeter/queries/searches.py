@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quillmeter.operators import search
 from quillmeter.operators.counts import word_counts
 from quillmeter.operators.index import postings, word_positions
+from quillmeter.plans.corpus_search import CorpusSearch
 from quillmeter.plans.search_index import SearchIndex
 from quillmeter.queries import sql
-from quillmeter.scratch import new_folder
+from quillmeter.scratch import new_database, new_folder
 from quillmeter.sources.tables import load_book_lines, load_table
 
 
@@ -84,6 +85,31 @@ def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     return _search_index(spark, data_dir).rank(load_table(spark, data_dir, "saved_searches"))
 
 
+CORPUS_SEARCH_JOB_SQL = f"""
+WITH {sql.CORPUS}, {_TERMS},
+hits AS ({SEARCH_RANKED_SQL}),
+matching AS (
+    SELECT search_id, place, document, score, file_path, line_no,
+           count(DISTINCT word)::INTEGER AS matched_words
+    FROM hits JOIN terms USING (search_id) JOIN tokens USING (word, document) GROUP BY ALL)
+SELECT search_id, place, document, score,
+       count(*) OVER (PARTITION BY search_id, place) AS matching_lines,
+       matched_words, m.file_path, m.line_no, line_text AS snippet
+FROM matching m
+JOIN book_lines b ON m.file_path IS NOT DISTINCT FROM b.file_path AND m.line_no = b.line_no
+QUALIFY row_number() OVER (
+    PARTITION BY search_id, place
+    ORDER BY matched_words DESC, m.file_path NULLS LAST, m.line_no) = 1"""
+
+
+def corpus_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a search index, then store each search's ten best documents with their best lines."""
+    index = CorpusSearch(spark, new_folder(spark, "corpus_search"))
+    index.build(load_book_lines(spark, data_dir))
+    table = f"{new_database(spark, 'search')}.result_pages"
+    return index.store_pages(load_table(spark, data_dir, "saved_searches"), table)
+
+
 # DuckDB counts edits in bytes, so ñ is first replaced by a single byte that no word holds.
 SEARCH_SPELLING_SUGGESTIONS_SQL = f"""
 WITH {sql.CORPUS}, {_TERMS},

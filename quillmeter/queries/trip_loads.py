@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from quillmeter.operators.quality import compare_deliveries
 from quillmeter.operators.reports import monthly_totals, pickup_span
 from quillmeter.operators.trips import curate, curate_sources
+from quillmeter.plans.trip_catalog import TripCatalogJob
 from quillmeter.plans.trip_loads import DeliveryLoader, HourlyTrafficReport
 from quillmeter.queries import sql
 from quillmeter.queries.trip_reports import HOURLY_FIGURES
-from quillmeter.scratch import new_folder
+from quillmeter.scratch import new_database, new_folder
 from quillmeter.sources.monthly import CURATED_SCHEMA, MonthlyTable
 from quillmeter.sources.raw_trips import read_trips
 from quillmeter.sources.tables import load_table, table_path
@@ -128,3 +129,26 @@ def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_deliveries(
         load_table(spark, data_dir, "raw_trips"), load_table(spark, data_dir, "reissued_trips")
     )
+
+
+TRIP_CATALOG_JOB_SQL = f"""
+WITH records AS (
+    SELECT {sql.time_text(sql.seconds("tpep_pickup_datetime"))} AS pickup_time,
+           try_cast(pulocationid AS INTEGER) AS zone,
+           CASE WHEN tpep_pickup_datetime IS NOT NULL AND trip_distance > 0 AND total_amount > 0
+                THEN {sql.exact("total_amount")} END AS amount
+    FROM raw_trips)
+SELECT pickup_time[:4] AS year, pickup_time[6:7] AS month, count(*) AS raw_rows,
+       count(DISTINCT zone) AS pickup_zones, count(amount) AS trips,
+       coalesce(sum(amount), 0)::DOUBLE AS revenue, count(amount) > 0 AS listed
+FROM records GROUP BY ALL"""
+
+
+def trip_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one delivery and then another under the same table names, and reconcile those."""
+    database = new_database(spark, "trips")
+    for delivery in ("reissued_trips", "raw_trips"):
+        source = table_path(data_dir, delivery)
+        job = TripCatalogJob(spark, source, f"{database}.raw_trips", f"{database}.trips")
+        job.run()
+    return job.reconcile()

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quillmeter.operators import traffic
+from quillmeter.operators.encounters import pickup_waits, sharing_potential
+from quillmeter.operators.trips import plausible_trips
 from quillmeter.queries import sql
 from quillmeter.sources.tables import load_table
 
@@ -122,3 +124,39 @@ WHERE change = 1 GROUP BY pickup_date"""
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many taxis each day needed at its busiest second."""
     return traffic.daily_peaks(load_table(spark, data_dir, "raw_trips"))
+
+
+SHAREABLE_TRIPS_SQL = f"""
+WITH {sql.TRIPS},
+partnered AS (
+    SELECT *, count(*) OVER (PARTITION BY pulocationid, dolocationid ORDER BY pickup_second
+                             RANGE BETWEEN 300 PRECEDING AND 300 FOLLOWING) - 1 AS nearby
+    FROM plausible WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL)
+SELECT pulocationid, pickup_hour, count(*) AS trips, count(*) FILTER (nearby > 0) AS shareable,
+       coalesce(sum(miles) FILTER (nearby > 0), 0)::DOUBLE AS shareable_miles,
+       sum(nearby)::BIGINT AS partners
+FROM partnered GROUP BY ALL"""
+
+
+def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count by zone and hour the trips that had another going their way within five minutes."""
+    return sharing_potential(plausible_trips(load_table(spark, data_dir, "raw_trips")))
+
+
+ZONE_PICKUP_WAITS_SQL = f"""
+WITH {sql.TRIPS},
+waits AS (
+    SELECT d.dolocationid, d.dropoff_time[12:13]::INTEGER AS dropoff_hour,
+           p.pickup_second - d.dropoff_second AS wait
+    FROM plausible d ASOF LEFT JOIN plausible p
+        ON p.pulocationid = d.dolocationid AND d.dropoff_second < p.pickup_second
+    WHERE d.dolocationid IS NOT NULL)
+SELECT dolocationid, dropoff_hour, count(*) AS dropoffs, count(wait) AS followed,
+       list(wait ORDER BY wait NULLS LAST)[(count(wait) * 50 + 99) // 100] AS p50_seconds,
+       list(wait ORDER BY wait NULLS LAST)[(count(wait) * 90 + 99) // 100] AS p90_seconds
+FROM waits GROUP BY dolocationid, dropoff_hour"""
+
+
+def zone_pickup_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by zone and hour how long after a drop-off the next fare starts there."""
+    return pickup_waits(plausible_trips(load_table(spark, data_dir, "raw_trips")))

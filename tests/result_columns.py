@@ -113,6 +113,14 @@ RESULT_COLUMNS = {
     "stream_distinct_trips": "year string, month string, trips bigint, revenue double",
     "stream_zone_busy_spells": "pulocationid bigint, spell_start string, spell_end string, "
     "trips bigint, revenue double",
+    "corpus_search_job": "search_id bigint, place int, document string, score double, "
+    "matching_lines bigint, matched_words int, file_path string, line_no bigint, snippet string",
+    "shareable_trips": "pulocationid bigint, pickup_hour int, trips bigint, shareable bigint, "
+    "shareable_miles double, partners bigint",
+    "zone_pickup_waits": "dolocationid bigint, dropoff_hour int, dropoffs bigint, followed bigint, "
+    "p50_seconds bigint, p90_seconds bigint",
+    "trip_catalog_job": "year string, month string, raw_rows bigint, pickup_zones bigint, "
+    "trips bigint, revenue double, listed boolean",
     "approx_vocabulary_size": "is_total boolean, shelf string, word_count bigint, "
     "distinct_words bigint",
     "approx_frequent_words": "word string, estimate bigint, corpus_total bigint",
