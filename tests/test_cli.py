@@ -73,3 +73,20 @@ def test_a_stream_catches_up_with_new_files(spark, tmp_path):
 def test_a_failure_gives_status_one_and_names_the_step(spark, tmp_path, caplog):
     assert main(["index", *[str(tmp_path / name) for name in ("missing", "result", "export")]]) == 1
     assert "failed in step 'index'" in caplog.text
+
+
+def test_trip_files_are_taken_in_compacted_and_published(spark, catalog, sample_tables, tmp_path):
+    source, curated = f"{sample_tables}/raw_trips.parquet", str(tmp_path / "curated")
+    assert main(["intake-trips", source, curated, str(tmp_path / "aside")]) == 0
+    assert main(["compact-trips", curated, "--row-limit", "300"]) == 0
+    assert main(["publish-trips", source, catalog]) == 0
+    assert spark.read.parquet(curated).count() == spark.table(f"{catalog}.trips").count() > 0
+
+
+def test_result_pages_need_a_built_index(spark, catalog, sample_tables, tmp_path):
+    index = str(tmp_path / "index")
+    answer = ["result-pages", index, f"{sample_tables}/saved_searches.parquet", catalog]
+    assert main(answer) == 1
+    assert main(["build-search", sample_tables, index]) == 0
+    assert main(answer) == 0
+    assert not spark.table(f"{catalog}.result_pages").isEmpty()
