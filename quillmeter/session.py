@@ -34,6 +34,7 @@ LOCAL_SETTINGS = {
 }
 
 MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -101,6 +102,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int | None = None) -> int:
+    """Enough tasks to keep the `rows` of each bounded, and to use all cores if that pays."""
+    busy = min(rows // MIN_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    return max(rows // (rows_per_task or MAX_ROWS_PER_TASK) + 1, busy)
+
+
+def bounded_tasks(spark: SparkSession, rows: int) -> AbstractContextManager:
+    """Settings for scanning and shuffling this many `rows`: more rows make more tasks, not larger.
+
+    Spark sizes tasks by compressed bytes, of which rows of repeated words and names take very few.
+    """
+    tasks = task_count(spark, rows)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+    }
+    return tuned(spark, settings)
+
+
 def iterating(spark: SparkSession, rows: int) -> AbstractContextManager:
     """Settings for repeating a step over about this many `rows`.
 
