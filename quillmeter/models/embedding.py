@@ -1,21 +1,20 @@
 """Short dense vectors for the rows of a huge sparse matrix, by a randomized SVD.
 
 The matrix comes as rows of `item`, `feature` and a positive `weight`. The vectors of items and of
-features are tables too, with a column per axis, so a product is a join and a sum. Only a square
-matrix of the axes ever leaves the executors.
+features are tables too, with a column per axis, and travel to the tiles of the matrix for each
+product. Only a square matrix of the axes ever leaves the executors.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillmeter.operators.skew import join_group_figures
+from quillmeter.operators.tiles import TiledMatrix, tiled
 from quillmeter.scratch import materialize
-from quillmeter.session import share_package
 
 # Spare directions and repeated passes make subspace iteration accurate
 # (Halko, Martinsson and Tropp, 2011).
@@ -25,39 +24,45 @@ PASSES = 4
 NEGLIGIBLE = 1e-12
 
 
-def embed(entries: DataFrame, dimensions: int, seed: int) -> DataFrame:
-    """Each `item` with its `position` along the matrix's main directions, scaled to length one."""
-    share_package(entries.sparkSession)
-    entries = _with_unit_rows(materialize(entries, "entries"))
+def embed(
+    entries: DataFrame,
+    dimensions: int,
+    seed: int,
+    rarity: Callable[[Column], Column] = lambda size: F.lit(1.0),
+) -> DataFrame:
+    """Each `item` with its `position` along the matrix's main directions, scaled to length one.
+
+    The weights of a feature count times the `rarity` of its number of items. Then the row of each
+    item is scaled to length one. The entries are read twice.
+    """
     axes = [f"axis_{no}" for no in range(dimensions + SPARE_DIRECTIONS)]
-    placed = entries.withColumns({axis: F.hash(F.lit(seed), F.lit(axis), "item") for axis in axes})
-    for passes_left in reversed(range(PASSES)):
-        directions = _orthonormal(materialize(_summed(placed, "feature", axes), "directions"), axes)
-        directed = join_group_figures(entries, directions, "feature", "size")
-        positions = _summed(directed, "item", axes)
-        if passes_left:
-            placed = join_group_figures(entries, positions, "item", "size")
-
-    main_axes = [F.col(axis) for axis in axes[:dimensions]]
-    scaled = [F.coalesce(F.try_divide(axis, "length"), F.lit(0.0)) for axis in main_axes]
-    measured = positions.withColumn("length", F.sqrt(sum(axis * axis for axis in main_axes)))
-    return materialize(measured.select("item", F.array(*scaled).alias("position")), "positions")
-
-
-def _with_unit_rows(entries: DataFrame) -> DataFrame:
-    norms = entries.groupBy("item").agg(
-        F.count("*").alias("size"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")
-    )
-    scaled = join_group_figures(entries, norms, "item", "size").select(
-        "item", "feature", (F.col("weight") / F.col("norm")).alias("weight")
-    )
-    return materialize(scaled, "unit_rows")
-
-
-def _summed(entries: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
-    """Per `key`, its number of entries as `size`, and the weighted sum of their vectors."""
-    sums = [F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes]
-    return entries.groupBy(key).agg(F.count("*").alias("size"), *sums)
+    with tiled(entries) as matrix:
+        # The scales are applied to the vectors, so that the entries need not be joined to them.
+        features = matrix.margins("feature").withColumn("scale", rarity(F.col("size")))
+        squares = matrix.sums("item", features.select("feature", F.pow("scale", 2).alias("sum")), 2)
+        items = matrix.margins("item").join(squares, "item").withColumn("scale", 1 / F.sqrt("sum"))
+        items = materialize(items.select("item", "tiles", "scale"), "items")
+        features = features.select("feature", "tiles", "scale")
+
+        positions = items.withColumns(
+            {axis: F.hash(F.lit(seed), F.lit(axis), "item") for axis in axes}
+        )
+        for _ in range(PASSES):
+            directions = materialize(_summed(matrix, features, positions, axes), "directions")
+            positions = _summed(matrix, items, _orthonormal(directions, axes), axes)
+
+        main_axes = [F.col(axis) for axis in axes[:dimensions]]
+        scaled = [F.coalesce(F.try_divide(axis, "length"), F.lit(0.0)) for axis in main_axes]
+        measured = positions.withColumn("length", F.sqrt(sum(axis * axis for axis in main_axes)))
+        return materialize(measured.select("item", F.array(*scaled).alias("position")), "positions")
+
+
+def _summed(matrix: TiledMatrix, keys: DataFrame, vectors: DataFrame, axes: list[str]) -> DataFrame:
+    """Add to `keys` the weighted sum of their entries' `vectors`, under the `scale` of both."""
+    side, scaled = keys.columns[0], {axis: F.col(axis) * F.col("scale") for axis in axes}
+    parts = matrix.partial_sums(side, vectors.withColumns(scaled).drop("scale"))
+    sums = parts.groupBy(side).agg(*[F.sum(axis).alias(axis) for axis in axes])
+    return keys.join(sums, side).withColumns(scaled)
 
 
 def _orthonormal(vectors: DataFrame, axes: list[str]) -> DataFrame:

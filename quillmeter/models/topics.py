@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillmeter.models.embedding import embed
-from quillmeter.operators.index import with_document_count
 from quillmeter.operators.ranking import top_per_group
 from quillmeter.operators.skew import join_group_figures
 from quillmeter.scratch import materialize
@@ -27,21 +26,23 @@ def assign_topics(file_postings: DataFrame, k: int = 6, seed: int = 1) -> DataFr
         ),
         "files",
     )
-    points = embed(_weights(file_postings, files.count()), k, seed).select(
-        F.col("item").alias("file_path"), array_to_vector("position").alias("features")
-    )
-    if points.isEmpty():
+    file_count = files.count()
+    if not file_count:
         return files.withColumn("topic", F.lit(1))
+    positions = _positions(file_postings, file_count, k, seed)
+    points = materialize(join_group_figures(files, positions, "file_path"), "points")
+    points = points.withColumn("features", array_to_vector("position"))
     clusters = KMeans(k=k, seed=seed, tol=0.01, solver="row").fit(points).transform(points)
     topic = (F.col("prediction") + 1).alias("topic")
-    return materialize(files.join(clusters, "file_path").select(*files.columns, topic), "topics")
+    return materialize(clusters.select(*files.columns, topic), "topics")
 
 
-def _weights(file_postings: DataFrame, file_count: int) -> DataFrame:
-    """The TF-IDF matrix of the files, with the occurrences damped by a logarithm."""
-    weight = F.log1p("occurrences") * F.log1p(file_count / F.col("document_count"))
-    weighted = with_document_count(file_postings).select("file_path", "word", weight)
-    return weighted.toDF("item", "feature", "weight")
+def _positions(file_postings: DataFrame, file_count: int, dimensions: int, seed: int) -> DataFrame:
+    """Embed the TF-IDF matrix of the files, with the occurrences damped by a logarithm."""
+    damped = file_postings.select("file_path", "word", F.log1p("occurrences"))
+    entries = damped.toDF("item", "feature", "weight")
+    positions = embed(entries, dimensions, seed, lambda files: F.log1p(file_count / files))
+    return positions.toDF("file_path", "position")
 
 
 def describe_topics(file_postings: DataFrame, topics: DataFrame, words: int = 10) -> DataFrame:
