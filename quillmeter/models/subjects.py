@@ -8,8 +8,8 @@ is joined to the files instead of being held in memory. Files come as postings:
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillmeter.operators.ranking import top_per_group
 from quillmeter.operators.skew import join_group_figures
+from quillmeter.operators.tiles import tiled
 from quillmeter.scratch import materialize
 
 # The share of a file's words that its subject accounts for; the rest is common language.
@@ -64,19 +64,26 @@ def predict_subjects(file_postings: DataFrame, path: str) -> DataFrame:
     files = materialize(
         file_postings.groupBy("file_path").agg(F.sum("occurrences").alias("word_count")), "files"
     )
-    terms = file_postings.select("file_path", "word", F.log1p("occurrences").alias("uses")).union(
-        files.select("file_path", F.lit(PRIOR_WORD), F.lit(1.0))
-    )
-    clues = model.groupBy("word").agg(
-        F.collect_list(F.struct("subject", "evidence")).alias("clues")
-    )
-    scores = (
-        join_group_figures(terms, clues, "word")
-        .select("file_path", "uses", F.inline("clues"))
-        .groupBy("file_path", "subject")
-        .agg(F.sum(F.col("uses") * F.col("evidence")).alias("score"))
-    )
-    best = top_per_group(scores, ["file_path"], [F.desc("score"), "subject"], 1)
-    return files.join(best, "file_path", "left").select(
-        "file_path", "word_count", F.col("subject").alias("predicted_subject")
+    priors = model.where(F.col("word") == PRIOR_WORD).orderBy("subject").collect()
+    if not priors:
+        no_subject = F.lit(None).cast(model.schema["subject"].dataType)
+        return files.withColumn("predicted_subject", no_subject)
+
+    axes = {f"subject_{no}": prior for no, prior in enumerate(priors)}
+    clues = model.groupBy(F.col("word").alias("feature")).agg(
+        *[
+            F.sum(F.when(F.col("subject") == prior.subject, F.col("evidence"))).alias(axis)
+            for axis, prior in axes.items()
+        ]
     )
+    # Scores are compared at nine decimals, so that rounding noise cannot break a tie.
+    choices = [
+        F.struct(F.rint((F.col(axis) + prior.evidence) * -1e9), F.lit(prior.subject).alias("name"))
+        for axis, prior in axes.items()
+    ]
+    likeliest = F.array_min(F.array(*choices))["name"].cast(model.schema["subject"].dataType)
+    terms = file_postings.select("file_path", "word", F.log1p("occurrences"))
+    with tiled(terms.toDF("item", "feature", "weight")) as matrix:
+        best = matrix.sums("item", clues).select("item", likeliest)
+        best = materialize(best.toDF("file_path", "predicted_subject"), "subjects")
+    return files.join(best, "file_path", "left")
