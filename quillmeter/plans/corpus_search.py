@@ -10,6 +10,7 @@ from quillmeter.operators.search import best_lines, search_vocabulary
 from quillmeter.operators.skew import stored_for_join
 from quillmeter.plans.search_index import SearchIndex, rows_with_keys
 from quillmeter.scratch import temporarily
+from quillmeter.session import bounded_tasks
 from quillmeter.sources.catalog import replace_table
 from quillmeter.sources.files import exists, replaceable
 
@@ -42,17 +43,9 @@ class CorpusSearch:
         self._record(is_complete=False)
         tokenized = corpus.select(*_LINE_KEYS, "line", words("line").alias("words"))
         with temporarily(tokenized, "tokenized_lines") as lines:
-            self._write(lines.drop("words").orderBy(*_LINE_KEYS), "lines")
-            # One shuffle both counts and orders. The further keys spread a common word.
-            postings = (
-                lines.select(F.explode("words").alias("word"), *_LINE_KEYS)
-                .repartitionByRange("word", *_LINE_KEYS)
-                .groupBy("word", *_LINE_KEYS)
-                .agg(F.count("*").alias("occurrences"))
-            )
-            self._write(postings.sortWithinPartitions("word", *_LINE_KEYS), "line_postings")
-        by_document = self._read("line_postings").groupBy("word", "document")
-        self._documents.publish(by_document.agg(F.sum("occurrences").alias("occurrences")))
+            line_count, word_count = lines.agg(F.count("*"), F.sum(F.array_size("words"))).first()
+            with bounded_tasks(self.spark, max(line_count, word_count or 0)):
+                self._index(lines)
         self._record(is_complete=True)
 
     def pages(self, searches: DataFrame, k: int = 10) -> DataFrame:
@@ -75,6 +68,19 @@ class CorpusSearch:
     def _documents(self) -> SearchIndex:
         return SearchIndex(self.spark, self.folder)
 
+    def _index(self, lines: DataFrame) -> None:
+        self._write(lines.drop("words").orderBy(*_LINE_KEYS), "lines")
+        # One shuffle both counts and orders. The further keys spread a common word.
+        postings = (
+            lines.select(F.explode("words").alias("word"), *_LINE_KEYS)
+            .repartitionByRange("word", *_LINE_KEYS)
+            .groupBy("word", *_LINE_KEYS)
+            .agg(F.count("*").alias("occurrences"))
+        )
+        self._write(postings.sortWithinPartitions("word", *_LINE_KEYS), "line_postings")
+        by_document = self._read("line_postings").groupBy("word", "document")
+        self._documents.publish(by_document.agg(F.sum("occurrences").alias("occurrences")))
+
     def _is_complete(self) -> bool:
         has_state = exists(self.spark, f"{self.folder}/state")
         return has_state and not self._read("state").where("is_complete").isEmpty()

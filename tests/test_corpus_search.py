@@ -1,7 +1,9 @@
 """Result pages from the stored index."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from quillmeter import session
 from quillmeter.plans import search_index
 from quillmeter.plans.corpus_search import CorpusSearch
 from tests.support import SEARCH_SCHEMA, Stop, assert_rows, corpus, plan_of, stopping
@@ -47,3 +49,12 @@ def test_a_stopped_rebuild_is_not_searched_and_the_next_leaves_one_index(spark,
     index.build(newer)
     pages = index.store_pages(wanted, f"{catalog}.pages")
     assert_rows(pages.select("document", "line_no", "snippet"), [("new.txt", 2, "el sol")])
+
+
+def test_more_words_make_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "MAX_ROWS_PER_TASK", 200)
+    files = {f"{no}.txt": ["el sol y mar"] for no in range(400)}
+    CorpusSearch(spark, str(tmp_path)).build(corpus(spark, files))
+    for table in ("line_postings", "postings"):
+        sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / table).glob("part-*")]
+        assert sum(sizes) == 1_600 and max(sizes) <= 300
