@@ -10,13 +10,15 @@ from quillmeter.graphs.edges import undirected_edges
 from quillmeter.models.embedding import embed
 from quillmeter.operators.counts import word_counts, word_pairs
 from quillmeter.operators.ranking import top_per_group, with_range_blocks, with_running_total
-from quillmeter.operators.skew import join_group_figures
+from quillmeter.operators.skew import join_group_figures, stored_for_join
 from quillmeter.scratch import materialize
 from quillmeter.session import share_package
 
 # Raising context counts to this power keeps rare contexts from dominating a vector.
 CONTEXT_SMOOTHING = 0.75
 SIGNATURE_BITS = 48
+# A frequent word has hundreds of contexts, so even many are cheaper to broadcast than to join.
+MAX_BROADCAST_WORDS = 2_000_000
 
 
 def learn_word_vectors(
@@ -28,12 +30,13 @@ def learn_word_vectors(
     `reach` away, and that matrix is reduced by an SVD. This matches skip-gram training (Levy,
     Goldberg and Dagan, 2015), but reads the corpus only twice.
     """
-    frequent = materialize(word_counts(corpus).where(F.col("total") >= min_total), "vocabulary")
+    frequent = word_counts(corpus).where(F.col("total") >= min_total).select("word")
+    known = stored_for_join(frequent, "vocabulary", MAX_BROADCAST_WORDS)
     pairs = word_pairs(corpus, reach)
+    # Pairs with a rare word hardly repeat, so counting them first would not shrink them.
+    for side in pairs.columns:
+        pairs = pairs.join(known, F.col(side) == F.col("word"), "left_semi")
     together = undirected_edges(pairs, *pairs.columns).toDF("item", "feature", "count")
-    for side in ("item", "feature"):
-        known = join_group_figures(together, frequent.toDF(side, "total"), side, "total")
-        together = known.where(F.col("total").isNotNull()).drop("total")
     information = _mutual_information(materialize(together, "contexts"))
     return embed(information, dimensions, seed).toDF("word", "vector")
 
@@ -43,12 +46,11 @@ def _mutual_information(together: DataFrame) -> DataFrame:
     totals = materialize(together.groupBy("item").agg(F.sum("count").alias("own")), "company")
     all_odds = totals.agg(F.sum(F.col("own") ** CONTEXT_SMOOTHING)).scalar()
     expected = F.col("own") * F.col("other") ** CONTEXT_SMOOTHING / all_odds
-    counted = join_group_figures(together, totals, "item", "own")
-    return (
-        join_group_figures(counted, totals.toDF("feature", "other"), "feature", "other")
-        .select("item", "feature", F.log(F.col("count") / expected).alias("weight"))
-        .where(F.col("weight") > 0)
-    )
+    for side, total in (("item", "own"), ("feature", "other")):
+        figures = totals.toDF(side, total)
+        together = join_group_figures(together, figures, side, total, MAX_BROADCAST_WORDS)
+    weight = F.log(F.col("count") / expected).alias("weight")
+    return together.select("item", "feature", weight).where(F.col("weight") > 0)
 
 
 def closest_words(

@@ -16,24 +16,26 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
-def stored_for_join(rows: DataFrame, label: str) -> DataFrame:
+def stored_for_join(rows: DataFrame, label: str, few: int | None = None) -> DataFrame:
     """Store `rows`, and mark them for broadcasting if both their number and their bytes are few."""
     stored, count, size = _measured(rows, label)
-    return broadcast_if_few(stored, count) if size <= MAX_BROADCAST_BYTES else stored
+    is_small = count <= (few or MAX_BROADCAST_ROWS) and size <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored
 
 
 def join_group_figures(
-    rows: DataFrame, figures: DataFrame, key: str, size: str | None = None
+    rows: DataFrame, figures: DataFrame, key: str, size: str | None = None, few: int | None = None
 ) -> DataFrame:
     """Put the `figures` of each `key`, one row per key, beside its rows, or else nulls.
 
     The figures are computed once and measured. Few are broadcast. Of many, only those of the hot
     keys are, whose rows are scattered over all tasks, and the other keys meet in a shuffle.
     If a column of `figures` tells how many rows its key has, name it as `size` to save a scan.
+    For narrow figures, `few` may name a higher number of rows that is still worth broadcasting.
     """
     names = [name for name in figures.columns if name != key]
     figures, count, figure_bytes = _measured(figures, "figures")
-    if count <= MAX_BROADCAST_ROWS and figure_bytes <= MAX_BROADCAST_BYTES:
+    if count <= (few or MAX_BROADCAST_ROWS) and figure_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(figures), key, "left").select(*rows.columns, *names)
 
     sizes = figures.select(key, size) if size else rows.groupBy(key).count()

@@ -21,6 +21,7 @@ from quillmeter.operators.index import postings
 from quillmeter.operators.neighbours import nearest_neighbours
 from quillmeter.queries import learning, sql
 from tests import brute_force
+from tests.shuffles import shuffled_rows
 from tests.support import ZONE_SCHEMA, assert_matches_sql, corpus, raw_trips, trip
 
 LATER = "pickup_time >= '2026-03-01'"
@@ -235,6 +236,12 @@ def test_every_word_that_reaches_the_least_total_gets_a_vector(spark):
     assert "twice" in words and "once" not in words
 
 
+def test_contexts_of_rare_words_are_dropped_before_they_are_shuffled(spark):
+    rare = ["".join(letters) for letters in islice(product("abcdefghij", repeat=4), 2_000)]
+    lines = corpus(spark, {"a.txt": [f"el sol y {word} la luna es" for word in rare]})
+    assert shuffled_rows(spark, lambda: learn_word_vectors(lines, dimensions=2)) < 3 * len(rare)
+
+
 def test_small_cells_still_hold_nearly_all_true_neighbours(spark):
     points = np.random.default_rng(1).normal(size=(3_000, 6))
     points /= np.linalg.norm(points, axis=1)[:, None]
