@@ -2,16 +2,15 @@
 
 import math
 from collections.abc import Callable
-from functools import partial, reduce
-from itertools import count
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillmeter.operators.tiles import TiledMatrix, tiled
 from quillmeter.scratch import checkpoint, materialize
-from quillmeter.session import iterating, shuffle_partitions
+from quillmeter.session import iterating
 
-STEPS_PER_PLAN = 5
 STEPS_PER_CHECK = 10
 
 
@@ -25,35 +24,27 @@ def pagerank(
     fraction `tolerance` of its limit. Say `symmetric` if every edge has an equal reverse edge;
     that allows steps which converge several times faster.
     """
-    spark = edges.sparkSession
-    edges = materialize(edges, "edges")
-    edge_count = edges.count()
-    with iterating(spark, edge_count):
-        partitions = shuffle_partitions(spark)
-        nodes = materialize(_nodes(edges, edge_count // (2 * partitions) + 1), "nodes")
-        if edge_count == 0:
-            return nodes.drop("shards").withColumn("score", F.lit(0.0))
-
-        id_of = _numbering(nodes)
-        nodes = nodes.withColumn("id", id_of("node"))
-        keys = ["id"] if nodes.where(F.col("shards") > 1).isEmpty() else ["id", "shard"]
-        # The links stay where they are, and only the scores travel. Should an executor be lost,
-        # its links are rebuilt from the stored edges.
-        links = _links(edges, nodes, id_of).repartition(partitions, *keys).persist()
-        try:
-            scores = _converge(nodes, _stepper(links, keys, damping), tolerance, damping, symmetric)
-        finally:
-            links.unpersist()
-    return nodes.join(scores, "id").drop("id", "shards")
+    edges = materialize(edges.select("source", "target", "weight"), "edges")
+    # The edges stay in their tiles, and only the scores travel.
+    with tiled(edges.toDF("feature", "item", "weight")) as matrix:
+        nodes = materialize(_nodes(matrix, edges.select(F.sum("weight")).dtypes[0][1]), "nodes")
+        routes = nodes.agg(F.sum(F.array_size("tiles"))).first()[0]
+        if not routes:
+            return nodes.drop("tiles").withColumn("score", F.lit(0.0))
+        with iterating(edges.sparkSession, routes):
+            senders = checkpoint(nodes.select("node", "tiles", "out_weight").repartition("node"))
+            step = partial(_step, matrix, senders, damping)
+            scores = _converge(nodes, step, tolerance, damping, symmetric)
+    return nodes.join(scores, "node").drop("tiles")
 
 
 def _converge(
     nodes: DataFrame, step: Callable, tolerance: float, damping: float, symmetric: bool
 ) -> DataFrame:
-    """Repeat `step` until the `score` of every `id` is close enough. Until then their mean is 1."""
+    """Repeat `step` until each node's `score` is close enough. Until then their mean is 1."""
     node_count, total_weight = nodes.agg(F.count("*"), F.sum("in_weight")).first()
     start = 1 - damping + damping * node_count * F.col("in_weight") / total_weight
-    scores = nodes.select("id", "shards", "out_weight", start.alias("score"))
+    scores = nodes.select("node", "out_edges", start.alias("score"))
 
     # A change that is small relative to every score can add up for only so many further steps,
     # until damping has shrunk all the mass there is below the smallest score.
@@ -61,54 +52,21 @@ def _converge(
     allowed_change = tolerance / (2 * horizon)
     change = 1.0
     while True:
-        strides = _strides(allowed_change / change, damping, symmetric)
-        for first in range(0, len(strides), STEPS_PER_PLAN):
-            scores = checkpoint(reduce(step, strides[first : first + STEPS_PER_PLAN], scores))
+        for stride in _strides(allowed_change / change, damping, symmetric):
+            scores = checkpoint(step(scores, stride))
         scores, change, mass = _rescaled(scores, node_count, damping)
         if change <= allowed_change:
-            return scores.select("id", (F.col("score") / mass).alias("score"))
+            return scores.select("node", (F.col("score") / mass).alias("score"))
 
 
-def _nodes(edges: DataFrame, edges_per_shard: int) -> DataFrame:
-    """The degrees of each node, and the number of `shards` that its edges fill."""
-    ends = edges.select("weight", F.posexplode(F.array("source", "target")).alias("end", "node"))
-    leaves = F.col("end") == 0
-    return (
-        ends.groupBy("node")
-        .agg(
-            F.count_if(leaves).alias("out_edges"),
-            F.sum(F.when(leaves, F.col("weight")).otherwise(0)).alias("out_weight"),
-            F.sum(F.when(~leaves, F.col("weight")).otherwise(0)).alias("in_weight"),
-        )
-        .withColumn("shards", F.ceil(F.col("out_edges") / edges_per_shard))
-    )
-
-
-def _numbering(nodes: DataFrame) -> Callable[[str], Column]:
-    """A hash that gives every node a number of its own. Steps join numbers faster than names."""
-    hashes = (partial(F.xxhash64, F.lit(seed)) for seed in count())
-    return next(
-        id_of
-        for id_of in hashes
-        if nodes.agg(F.count_distinct(id_of("node")) == F.count("*")).first()[0]
-    )
-
-
-def _links(edges: DataFrame, nodes: DataFrame, id_of: Callable[[str], Column]) -> DataFrame:
-    """The edges from an `id` to a `target`, those of a hub dealt out over its shards.
-
-    Each node also has a link to itself without a weight. It keeps the node in every step and
-    brings its old score along, which saves a second join.
-    """
-    # A hub has over half a partition's worth of edges, so there are fewer than two per partition.
-    hubs = nodes.where(F.col("shards") > 1).select(F.col("node").alias("source"), "shards")
-    passing = edges.join(F.broadcast(hubs), "source", "left").select(
-        id_of("source").alias("id"),
-        F.pmod(id_of("target"), F.coalesce("shards", F.lit(1))).alias("shard"),
-        id_of("target").alias("target"),
-        "weight",
+def _nodes(matrix: TiledMatrix, weight_type: str) -> DataFrame:
+    """The degrees of each node, and the `tiles` that hold the edges which leave it."""
+    sources = matrix.margins("feature").toDF("node", "tiles", "out_edges", "out_weight")
+    targets = matrix.margins("item").select("item", "total").toDF("node", "in_weight")
+    kinds = {"out_edges": "long", "out_weight": weight_type, "in_weight": weight_type}
+    return sources.join(targets, "node", "full").withColumns(
+        {name: F.coalesce(name, F.lit(0)).cast(kind) for name, kind in kinds.items()}
     )
-    return passing.union(nodes.select("id", F.lit(0), "id", F.lit(None)))
 
 
 def _strides(reduction: float, damping: float, symmetric: bool) -> list[float]:
@@ -126,27 +84,21 @@ def _strides(reduction: float, damping: float, symmetric: bool) -> list[float]:
     return [*(1 / (1 - root) for root in reversed(roots)), 1.0]
 
 
-def _stepper(links: DataFrame, keys: list[str], damping: float) -> Callable:
-    """A function that takes scores one step of a given stride along `links`."""
-    own_shards, own_out_weight, own_score = (
-        F.max(F.when(F.col("weight").isNull(), F.col(name))).alias(name)
-        for name in ("shards", "out_weight", "score")
+def _step(
+    matrix: TiledMatrix, senders: DataFrame, damping: float, scores: DataFrame, stride: float
+) -> DataFrame:
+    """Take `scores` one step of the given `stride` along the edges."""
+    sent = senders.join(scores.hint("shuffle_hash"), "node").select(
+        F.col("node").alias("feature"), "tiles", F.try_divide("score", "out_weight").alias("inflow")
+    )
+    inflows = matrix.partial_sums("item", sent).withColumnRenamed("item", "node")
+    score, out_edges = (F.max(name).alias(name) for name in ("score", "out_edges"))
+    change = 1 - damping + damping * F.coalesce(F.sum("inflow"), F.lit(0.0)) - score
+    return (
+        inflows.unionByName(scores, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(out_edges, (score + stride * change).alias("score"), change.alias("change"))
     )
-    inflow = F.sum(F.try_divide(F.col("score") * F.col("weight"), "out_weight"))
-    change = (1 - damping + damping * F.coalesce(inflow, F.lit(0.0)) - own_score).alias("change")
-    every_shard = F.explode(F.sequence(F.lit(0), F.greatest(F.col("shards") - 1, F.lit(0))))
-    receiver = F.col("target").alias("id")
-
-    def step(scores: DataFrame, stride: float) -> DataFrame:
-        if "shard" in keys:
-            scores = scores.withColumn("shard", every_shard)
-        return (
-            links.join(scores.hint("shuffle_hash"), keys)
-            .groupBy(receiver)
-            .agg(own_shards, own_out_weight, (own_score + stride * change).alias("score"), change)
-        )
-
-    return step
 
 
 def _rescaled(scores: DataFrame, node_count: int, damping: float) -> tuple[DataFrame, float, float]:
@@ -157,7 +109,7 @@ def _rescaled(scores: DataFrame, node_count: int, damping: float) -> tuple[DataF
     change, mass, passed_on = scores.agg(
         F.max(F.abs(F.try_divide("change", "score"))),
         F.sum("score"),
-        F.sum(F.when(F.col("shards") > 0, F.col("score"))),
+        F.sum(F.when(F.col("out_edges") > 0, F.col("score"))),
     ).first()
     factor = (1 - damping) * node_count / (mass - damping * passed_on)
     return scores.withColumn("score", F.col("score") * factor), change, mass * factor

@@ -11,8 +11,10 @@ from quillmeter import session
 from quillmeter.graphs.communities import find_communities
 from quillmeter.graphs.pagerank import pagerank
 from quillmeter.graphs.paths import shortest_paths
+from quillmeter.operators import tiles
 from quillmeter.queries import networks
 from tests import brute_force
+from tests.shuffles import shuffled_rows
 from tests.support import assert_rows
 
 EDGE_SCHEMA = "source long, target long, weight long"
@@ -76,6 +78,22 @@ def test_pagerank_splits_a_hub_and_settles_an_oscillating_walk(spark, monkeypatc
     assert_scores(scores.collect(), edges, 0.001)
 
 
+def test_steps_on_a_dense_graph_send_a_score_to_only_some_of_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "ENTRIES_PER_TILE", 5_000)
+    edges = [(one, other, 1 + one * other % 7) for one in range(130) for other in range(130)]
+    graph, multiply = spark.createDataFrame(edges, EDGE_SCHEMA), tiles.TiledMatrix.partial_sums
+    moved = []
+
+    def counted(*arguments):
+        if not moved:
+            moved.append(shuffled_rows(spark, multiply(*arguments).collect))
+        return multiply(*arguments)
+
+    monkeypatch.setattr(tiles.TiledMatrix, "partial_sums", counted)
+    assert_scores(pagerank(graph, 0.001, symmetric=True).collect(), edges, 0.001)
+    assert moved[0] <= 4 * 130
+
+
 def all_shortest_paths(edges):
     nodes, sources, targets, weights = numbered(edges)
     radix = len(nodes) + 1
