@@ -35,16 +35,20 @@ def with_document_count(posting_rows: DataFrame) -> DataFrame:
     return join_group_figures(posting_rows, counts, "word", "document_count")
 
 
-def posting_lists(pairs: DataFrame, ordered: bool = False) -> DataFrame:
+def posting_lists(pairs: DataFrame, ordered: bool = False, per_file: bool = False) -> DataFrame:
     """One row per `word`, with its distinct `documents` as a sorted array.
 
     A shuffle by word and document removes the repeats and spreads a common word over all tasks.
     Only the names that its row has to hold then meet in one. Where even those are too many for a
     row, use `postings` or `cut_into_blocks`. If `ordered`, the rows are sorted by word.
+
+    Pairs that come once `per_file` need no first shuffle: a word has no more of them than files.
     """
-    distinct = pairs.select("word", "document").distinct()
-    by_word = distinct.repartitionByRange("word") if ordered else distinct
-    lists = by_word.groupBy("word").agg(F.sort_array(F.collect_list("document")).alias("documents"))
+    pairs = pairs.select("word", "document")
+    pairs, gather = (pairs, F.collect_set) if per_file else (pairs.distinct(), F.collect_list)
+    if ordered or per_file:
+        pairs = pairs.repartitionByRange("word") if ordered else pairs.repartition("word")
+    lists = pairs.groupBy("word").agg(F.sort_array(gather("document")).alias("documents"))
     return lists.sortWithinPartitions("word") if ordered else lists
 
 

@@ -56,6 +56,7 @@ class StoredIndex:
             "file_path string, word string, occurrences long",
             ("file_path", "word"),
             buckets=buckets,
+            changes_by_group=True,
         )
 
     def version(self) -> int:
@@ -116,7 +117,7 @@ class StoredIndex:
         )
 
     def _store_first(self, file_postings: DataFrame) -> None:
-        self._postings.replace(file_postings, 0)
+        self._postings.replace(file_postings, 0, balanced=True)
 
     def _store_changes(self, changes: DataFrame, version: int) -> None:
         self._postings.merge(changes, version, delete_if=F.col("occurrences") == 0)

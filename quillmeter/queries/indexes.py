@@ -84,7 +84,7 @@ def inverted_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = StoredIndex(spark, new_folder(spark, "index"))
     stored.build(load_book_lines(spark, data_dir))
     stored.apply(load_table(spark, data_dir, "file_drops"))
-    return index.joined_lists(index.posting_lists(stored.file_postings()))
+    return index.joined_lists(index.posting_lists(stored.file_postings(), per_file=True))
 
 
 WORD_DOCUMENT_POSTINGS_SQL = f"WITH {sql.CORPUS} SELECT * FROM postings"

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from quillmeter.operators.ranking import top_per_group
 from quillmeter.sources.files import literal, locate, matching_paths
 
+MAX_BROADCAST_GROUPS = 2_000_000
+
 
 class _Part(NamedTuple):
     """What a version holds of a bucket, or of all: its whole content or only changes."""
@@ -34,6 +36,9 @@ class KeyedTable:
     A version counts once Spark has marked its folder complete. It depends on earlier versions
     only, so writing it again after a stop is safe. The last two versions can always be read. Older
     parts are removed if this object has written them; `superseded_folders` lists the others.
+
+    Say `changes_by_group` if an update touches few values of the first key, but many rows of each.
+    The rows of all other values are then read without a shuffle.
     """
 
     spark: SparkSession
@@ -42,6 +47,7 @@ class KeyedTable:
     keys: tuple[str, ...] = ()
     snapshot_every: int = 16
     buckets: int = 1
+    changes_by_group: bool = False
     _own_versions: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @property
@@ -71,9 +77,13 @@ class KeyedTable:
             lambda rows: rows.join(matching, matching.columns, "left_semi"),
         )
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make `rows` the whole content as of `version`."""
-        self._write(rows.select(*self.columns, F.lit(True).alias("whole")), "snapshot", version)
+    def replace(self, rows: DataFrame, version: int, balanced: bool = False) -> None:
+        """Make `rows` the whole content as of `version`.
+
+        Rows that a shuffle has `balanced` over their tasks are written from where they are.
+        """
+        whole = rows.select(*self.columns, F.lit(True).alias("whole"))
+        self._write(whole, "snapshot", version, balanced)
 
     def merge(self, rows: DataFrame, version: int, delete_if: Column | None = None) -> None:
         """Insert or update `rows`, one per key; those that meet `delete_if` delete their key."""
@@ -110,14 +120,24 @@ class KeyedTable:
         if changed:
             changes = restricted(reader.parquet(*changed))
             latest = top_per_group(changes, self.keys, [F.desc("version")], 1).drop("place")
-            rows = self._without(rows, latest).unionByName(latest)
+            rows = self._unchanged(rows, changes).unionByName(latest)
         return rows.where(~F.col("deleted").eqNullSafe(True)).select(self.columns)
 
+    def _unchanged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The `rows` whose keys have no stored `changes`."""
+        group = F.xxhash64(self.keys[0])
+        groups = changes.select(group.alias("changed_group")).distinct()
+        if not self.changes_by_group or groups.count() > MAX_BROADCAST_GROUPS:
+            return self._without(rows, changes)
+        touched = F.broadcast(groups), group == F.col("changed_group")
+        others = rows.join(*touched, "left_anti")
+        return others.unionByName(self._without(rows.join(*touched, "left_semi"), changes))
+
     def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
         return rows.alias("old").join(changes.alias("new"), same_key, "left_anti")
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _write(self, rows: DataFrame, kind: str, version: int, balanced: bool = False) -> None:
         latest = self.latest_version()
         if version < latest:
             raise ValueError(f"{self.path} is at version {latest}; cannot write version {version}")
@@ -125,7 +145,8 @@ class KeyedTable:
             writer = rows.drop("whole").write
         else:
             label = F.format_string("%d-of-%d", self._bucket(), F.lit(self.buckets))
-            dealt = rows.withColumn("bucket", label).hint("rebalance", "bucket")
+            dealt = rows.withColumn("bucket", label)
+            dealt = dealt if balanced else dealt.hint("rebalance", "bucket")
             writer = dealt.write.partitionBy("bucket", "whole")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.option("partitionOverwriteMode", "static")
