@@ -104,9 +104,9 @@ class MonthlyTable:
         """Replace the partitions that `rows` fill and leave the files of all others alone."""
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` to their partitions."""
-        self._writer(rows).save(self.path, mode="append")
+    def append(self, rows: DataFrame, balanced: bool = False) -> None:
+        """Add `rows` to their partitions, unshuffled if they come `balanced` in ranges of those."""
+        self._writer(rows, balanced).save(self.path, mode="append")
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds each row of a stream exactly once, by Spark's own file log."""
@@ -114,9 +114,10 @@ class MonthlyTable:
         writer = self._balanced(rows).writeStream.format(source)
         return writer.options(path=self.path, **options).partitionBy(*self.partition_keys)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, balanced: bool = False) -> DataFrameWriter:
         source, options = FORMATS[self.storage]
-        writer = self._balanced(rows).write.format(source)
+        rows = rows.select(self.columns) if balanced else self._balanced(rows)
+        writer = rows.write.format(source)
         return writer.options(**options).partitionBy(*self.partition_keys)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:

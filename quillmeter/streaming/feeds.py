@@ -26,9 +26,7 @@ def file_feed(
 def replay(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Lay a table out as files in the new `folder`, and stream them in about `batches` batches."""
     spark = rows.sparkSession
-    splits = rows.rdd.getNumPartitions()
-    if splits < batches * spark.sparkContext.defaultParallelism:
-        rows = rows.repartition(batches * max(splits, 2))
-    rows.write.parquet(folder)
+    pieces = batches * max(rows.rdd.getNumPartitions(), 2)
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)
     files = len(input_files(spark.read.schema(rows.schema).parquet(folder)))
     return file_feed(spark, folder, rows.schema, files_per_batch=math.ceil(files / batches))

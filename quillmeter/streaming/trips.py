@@ -1,13 +1,12 @@
 """Curated trips and their reports, kept current from a stream of raw trip records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quillmeter.functions.amounts import EXACT_TYPE, mean_of, total_of
 from quillmeter.functions.times import SECONDS_PER_HOUR, time_text, whole_units
-from quillmeter.operators import reports, spells
-from quillmeter.operators.skew import broadcast_if_few
+from quillmeter.operators import reports, skew, spells
 from quillmeter.operators.trips import curate, valid_trips
 from quillmeter.scratch import temporarily
 from quillmeter.sources.keyed import KeyedTable
@@ -58,16 +57,28 @@ class LiveDistinctTrips(LiveJob):
         return raw.writeStream.foreachBatch(lambda batch, _: self._add_unseen(batch))
 
     def _add_unseen(self, raw: DataFrame) -> None:
-        with temporarily(curate(raw, _fingerprint()).distinct(), "arrived") as arrived:
-            self._trips.append(self._without_known(arrived) if self._trips.exists() else arrived)
+        with temporarily(curate(raw, _fingerprint()), "arrived") as arrived:
+            rows = arrived.withColumn("is_new", F.lit(True))
+            if self._trips.exists():
+                rows = rows.unionByName(self._known(arrived), allowMissingColumns=True)
+            # One shuffle finds the copies in the batch and in the table, and lays out the files.
+            copies = Window.partitionBy(*MONTH_KEYS, "fingerprint").orderBy("is_new")
+            unseen = (
+                rows.repartitionByRange(*MONTH_KEYS, "fingerprint")
+                .withColumn("place", F.row_number().over(copies))
+                .where((F.col("place") == 1) & F.col("is_new"))
+            )
+            self._trips.append(unseen, balanced=True)
 
-    def _without_known(self, arrived: DataFrame) -> DataFrame:
+    def _known(self, arrived: DataFrame) -> DataFrame:
+        """The stored fingerprints that `arrived` may repeat."""
         # Copies share their pickup, so only the batch's own months can hold earlier ones.
         months = arrived.groupBy(*MONTH_KEYS).agg(F.count("*").alias("trips")).collect()
         stored = self._trips.read_months((month.year, month.month) for month in months)
-        asked = broadcast_if_few(arrived.select("fingerprint"), sum(row.trips for row in months))
-        known = stored.join(asked, "fingerprint", "left_semi")
-        return arrived.join(known, "fingerprint", "left_anti")
+        if sum(month.trips for month in months) <= skew.MAX_BROADCAST_ROWS:
+            asked = F.broadcast(arrived.select("fingerprint"))
+            stored = stored.join(asked, "fingerprint", "left_semi")
+        return stored.select(*MONTH_KEYS, "fingerprint", F.lit(False).alias("is_new"))
 
 
 class LiveHourlyTraffic(LiveJob):

@@ -4,11 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
-from quillmeter.operators import reports
+from quillmeter.operators import reports, skew
 from quillmeter.operators.trips import curate
 from quillmeter.plans.corpus_refresh import DROP_SCHEMA
 from quillmeter.streaming import text, trips
 from quillmeter.streaming.feeds import file_feed, replay
+from tests.shuffles import shuffled_rows
 from tests.support import RAW_SCHEMA, assert_rows, raw_trips, trip
 
 
@@ -101,3 +102,17 @@ def test_a_table_is_replayed_in_several_batches(spark, tmp_path):
     query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint"))
     query.awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == 600
+
+
+def test_a_table_is_laid_out_for_replay_without_a_shuffle(spark, tmp_path):
+    assert shuffled_rows(spark, lambda: replay(spark.range(600), str(tmp_path / "feed"))) < 10
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_a_batch_is_shuffled_once_to_drop_its_copies(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = [trip(tpep_pickup_datetime="N/A"), *[trip(extra=float(no)) for no in range(500)]]
+    job = trips.LiveDistinctTrips(spark, str(tmp_path / "result"))
+    job._add_unseen(raw_trips(spark, *rows[:20]))
+    assert shuffled_rows(spark, lambda: job._add_unseen(raw_trips(spark, *rows, rows[-1]))) < 600
+    assert_rows(job.read(), curate(raw_trips(spark, *rows)))
